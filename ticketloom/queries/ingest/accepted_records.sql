@@ -1,0 +1,6 @@
+-- The accepted CSV records as a raw incident table in arrival order.
+-- uses: csv_ingest
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS ingest_seq,
+       * EXCLUDE (file_name, line_no, reject_reason)
+FROM csv_ingest
+WHERE reject_reason IS NULL

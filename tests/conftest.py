@@ -3,15 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables, write_tables
 from ticketloom.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any expression that depends on the session's zone.
@@ -26,3 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

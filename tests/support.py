@@ -1,10 +1,14 @@
 """Builders of small tables, and comparisons of results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.queries.statements import statement
-from ticketloom.schemas import INCIDENT_FEED, RAW_INCIDENTS
+from ticketloom.schemas import INCIDENT_COLUMNS, INCIDENT_FEED, RAW_INCIDENTS
+from ticketloom.sources.loads import LoadFolder
 
 # A made-up ticket without defects; tests override the fields that they are about.
 TICKET = {
@@ -54,6 +59,15 @@ def messages(overrides: Iterable[dict]) -> list[dict]:
     ]
 
 
+def csv_text(rows: Iterable[dict], columns: Sequence[str] = INCIDENT_COLUMNS) -> str:
+    """The rows as a headed CSV file."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, columns, extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows(rows)
+    return text.getvalue()
+
+
 def _arrow(rows: Sequence[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -134,3 +148,27 @@ def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The text that `explain` prints."""
+    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping_in(table: str, write: int) -> Iterator[None]:
+    """Stop the job in its n-th write to a table, with the data there but not yet marked complete."""
+    real_write, writes = LoadFolder.write, count(1)
+
+    def interrupted(folder: LoadFolder, rows: DataFrame, load: int, *more) -> None:
+        real_write(folder, rows, load, *more)
+        if Path(folder.path).name == table and next(writes) == write:
+            Path(folder.path, f"load={load}", "_SUCCESS").unlink()
+            raise Stopped
+
+    with patch.object(LoadFolder, "write", interrupted):
+        yield

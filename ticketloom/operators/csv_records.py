@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import split_fields, unquote
 from ticketloom.functions.evaluation import own_method
 from ticketloom.functions.text import is_blank
+from ticketloom.operators.joins import broadcast_if_small
+from ticketloom.operators.running import over_slices
 from ticketloom.schemas import CSV_RECORDS, INCIDENT_COLUMNS
 
 REJECT_REASONS = BAD_HEADER, BAD_LINE = "bad_header", "bad_line"
@@ -43,6 +45,19 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_raw_table(records: DataFrame) -> DataFrame:
+    """Accepted records as a raw incident table, whose `ingest_seq` follows their arrival order.
+
+    Each file's lines are numbered on from those of the files before it, so no record is sorted.
+    """
+    origin = ["file_name", "part"]
+    files = records.groupBy(*origin).agg(F.max("line_no").alias("lines"))
+    offsets = over_slices(files, [], origin, {"lines_before": (F.sum, F.col("lines"))})
+    sequence = F.coalesce("lines_before", F.lit(0)) + F.col("line_no")
+    numbered = records.join(broadcast_if_small(offsets), origin)
+    return numbered.select(sequence.alias("ingest_seq"), *INCIDENT_COLUMNS)
+
+
 def file_ledger(records: DataFrame, files: DataFrame) -> DataFrame:
     """For each `file_name` of `files`: its accepted and rejected records and its distinct ids."""
     reason = F.col("reject_reason")

@@ -62,6 +62,7 @@ def user_volume_deciles(clean: DataFrame) -> DataFrame:
     inside = F.least(end, first_position(part + 1)) - F.greatest(start, first_position(part))
     deciles = (
         levels.withColumn("part", F.explode(parts))
+        .where(inside > 0)
         .groupBy((part + 1).alias("decile"), "all_incidents")
         .agg(
             F.sum(inside).alias("users"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.evaluation import own_method
 from ticketloom.functions.months import month_index, month_label
 from ticketloom.functions.text import is_blank
 from ticketloom.operators.cleaning import STANDARD_RULES, read_values, with_month_and_hours
@@ -36,7 +37,7 @@ def _field_differences(raw: DataFrame) -> DataFrame:
         F.abs(stored - reported) > HOURS_TOLERANCE, stored.isNull() != reported.isNull()
     )
     names = F.concat_ws(",", *(F.when(test, name) for name, test in differs.items()))
-    return both.select("ingest_seq", "table.incident_id", names.alias("fields"))
+    return both.select("ingest_seq", "table.incident_id", own_method(names).alias("fields"))
 
 
 def cleaning_rule_diff(raw: DataFrame) -> DataFrame:

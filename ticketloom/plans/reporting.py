@@ -9,7 +9,7 @@ Every step replaces its own folder, so a stopped run is finished by running it a
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -109,21 +109,23 @@ def _summarize(clean: DataFrame, exports: dict[str, DataFrame], folder: str) ->
     return run_together(clean.sparkSession, jobs)
 
 
-def run_reporting(spark: SparkSession, input_folder: str, output_folder: str) -> ReportingRun:
-    """Read a folder of raw CSV files, clean them, and replace all exports and the summary."""
-    intake = ingest_csv(read_lines(spark, input_folder), f"{output_folder}/raw")
-    rows_read = intake.accepted.count()
-    log.info("read %d rows and quarantined %d lines", rows_read, intake.quarantined.count())
-
-    first_arrivals = clean_incidents(intake.accepted, ARRIVAL_ORDER)
-    clean = replace_table(
-        first_arrivals.select(*schemas.CLEAN_INCIDENTS.names), f"{output_folder}/clean"
-    )
-    clean_rows = clean.count()
-    log.info("removed %d duplicates", rows_read - clean_rows)
-
+def report_on(raw: DataFrame, output_folder: str, arrival: Sequence[str]) -> ReportingRun:
+    """Clean raw rows, keeping the first by `arrival`, and replace all exports and the summary."""
+    first_arrivals = clean_incidents(raw, arrival).select(*schemas.CLEAN_INCIDENTS.names)
+    clean = replace_table(first_arrivals, f"{output_folder}/clean")
     exports = export_reports(clean, f"{output_folder}/exports", EXPORT_SCHEMAS)
-    report_rows = run_together(spark, {name: exports[name].count for name in REPORT_KEYS})
-    for name, rows in {"clean_incidents": clean_rows, **report_rows}.items():
-        log.info("exported %d rows of %s", rows, name)
+
+    counted = {**exports, "raw": raw, "clean_incidents": clean}
+    rows = run_together(raw.sparkSession, {name: table.count for name, table in counted.items()})
+    log.info("read %d rows", rows["raw"])
+    log.info("removed %d duplicates", rows["raw"] - rows["clean_incidents"])
+    for name in exports:
+        log.info("exported %d rows of %s", rows[name], name)
     return ReportingRun(exports, _summarize(clean, exports, f"{output_folder}/summary"))
+
+
+def run_reporting(spark: SparkSession, input_folder: str, output_folder: str) -> ReportingRun:
+    """The whole job, from a folder of raw CSV files. Bad lines are quarantined and left out."""
+    intake = ingest_csv(read_lines(spark, input_folder), f"{output_folder}/raw")
+    log.info("quarantined %d lines", intake.quarantined.count())
+    return report_on(intake.accepted, output_folder, ARRIVAL_ORDER)

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.plans.ingest import ingest_csv
+from ticketloom.operators.csv_records import as_raw_table
+from ticketloom.plans.ingest import Intake, ingest_csv
 from ticketloom.plans.reporting import REPORT_KEYS, run_reporting
 from ticketloom.schemas import INCIDENT_COLUMNS
 from ticketloom.sources.line_archive import archived_lines, restore_files
@@ -13,11 +14,20 @@ from ticketloom.sources.scratch import scratch_folder
 from ticketloom.sources.tables import read_spread, read_table, table_path
 
 
+def _ingested(spark: SparkSession, tables: str) -> Intake:
+    archive = read_spread(spark, table_path(tables, "export_lines"), ["file_name", "line_no"])
+    return ingest_csv(archived_lines(archive), f"{scratch_folder(spark, 'csv-ingest')}/raw")
+
+
 def csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Every CSV record with its file and line: its columns bound by header, or why it is rejected."""
-    archive = read_spread(spark, table_path(tables, "export_lines"), ["file_name", "line_no"])
-    intake = ingest_csv(archived_lines(archive), f"{scratch_folder(spark, 'csv-ingest')}/raw")
-    return intake.rows.select("file_name", "line_no", "reject_reason", *INCIDENT_COLUMNS)
+    records = _ingested(spark, tables).rows
+    return records.select("file_name", "line_no", "reject_reason", *INCIDENT_COLUMNS)
+
+
+def csv_raw_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The accepted CSV records as a raw incident table, numbered in arrival order."""
+    return as_raw_table(_ingested(spark, tables).accepted)
 
 
 def _cells(name: str, report: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Every non-null report cell, and the number of clean rows, of the accepted CSV records.
 -- uses: clean_incidents, retention_long, retention_wide, monthly_trend, resolution_quality
--- reads accepted_records as raw_rows
+-- reads csv_raw_table as raw_rows
 WITH cells AS (
     SELECT 'retention_long' AS report, cohort_month || '|' || months_since_onboard AS row_key,
            * EXCLUDE (cohort_month, months_since_onboard)

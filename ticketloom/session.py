@@ -4,20 +4,22 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; the library also runs on a session built elsewhere.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings; the library also runs on a session built elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Leave whole-stage code generation where the JVM would refuse to compile its output.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams drop no late row, so their state keeps growing and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,10 +28,16 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "ticketloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with `RECOMMENDED_SETTINGS`, overridden by `settings`."""
-    chosen = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=chosen).getOrCreate()
+def build_session(
+    name: str = "ticketloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. A recommended setting applies only where nobody chose another."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = builder.getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

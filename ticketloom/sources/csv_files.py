@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import broadcast_if_small
-from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.schemas import INCIDENT_COLUMNS, require_columns
 from ticketloom.sources.filesystem import qualified
 from ticketloom.sources.scratch import materialize
 
@@ -48,10 +48,10 @@ def _names_below(spark: SparkSession, folder: str) -> dict[str, Column]:
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/")))
     relative = _unescaped(F.regexp_replace("path", rf"\A(?:[^/]*/+){{1,{depth}}}", ""))
     entry = F.substring_index(relative, "/", 1)
-    prefix = "file_name="
-    partition_value = _unescaped(F.substr(entry, F.lit(len(prefix) + 1)))
+    partition = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__)?"
+    partition_value = _unescaped(F.regexp_replace(entry, partition, ""))
     return {
-        "file_name": F.when(entry.startswith(prefix), partition_value).otherwise(entry),
+        "file_name": F.when(entry.rlike(partition), partition_value).otherwise(entry),
         "part": F.substr(relative, F.length(entry) + 2),
     }
 
@@ -108,3 +108,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all CSV files in `folder`, headers included."""
     text = read_text(spark, folder)
     return number_lines(text, index_splits(text, folder))
+
+
+def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows, with `ARRIVAL_ORDER`, from CSV files whose quoted values may hold line breaks.
+
+    This is Spark's own reader: each file is read by one task, all files must have the same header,
+    and a malformed record is an error. `line_no` only orders the records and does not count them.
+    """
+    options = {"escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    rows = spark.read.options(**options).csv(path, header=True)
+    require_columns(rows, INCIDENT_COLUMNS)
+    return rows.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit("").alias("part"),
+        F.monotonically_increasing_id().alias("line_no"),
+        *INCIDENT_COLUMNS,
+    ).fillna("")

@@ -11,6 +11,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = _DIALECT | {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # The default is the NUL character, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -23,11 +30,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Values may hold line breaks, so each part file is read by one task.
     """
-    options = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_STRICT_READING).csv(path).columns
     if header != schema.names:
         raise ValueError(f"{path} has the columns {header}, not {schema.names}")
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**_STRICT_READING).csv(path)
 
 
 def export_and_read(rows: DataFrame, path: str, schema: StructType) -> DataFrame:

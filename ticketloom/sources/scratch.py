@@ -11,7 +11,7 @@ from ticketloom.sources.tables import replace_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
@@ -23,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     make_temporary_folder(spark, folder)
     return folder
 

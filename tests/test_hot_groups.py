@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of, settings
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.feed_history import late_arrival_audit, state_history
-from ticketloom.operators.joins import broadcast_if_small, possibly_matching
+from ticketloom.operators.hot_keys import split_off_hot_keys
+from ticketloom.operators.joins import Lookup, possibly_matching
 from ticketloom.operators.repeats import repeat_incidents
-from ticketloom.operators.running import over_slices, split_off_hot_groups
+from ticketloom.operators.running import over_slices
+from ticketloom.queries.catalogue import QUERIES
 from ticketloom.sources.tables import read_table
 
 
@@ -39,9 +41,9 @@ def test_slices_carry_aggregates_across_tasks(spark):
 
 def test_hot_groups_are_set_apart_whole(spark):
     rows = spark.createDataFrame([(key,) for key in [None] * 5 + ["a"] * 4 + ["b"] * 3], "key string")
-    ordinary, hot = split_off_hot_groups(rows, ["key"], hot_rows=3)
+    ordinary, hot = split_off_hot_keys(rows, ["key"], hot_rows=3)
     assert (rows_of(ordinary), hot.count()) == ([("b",)] * 3, 9)
-    assert split_off_hot_groups(rows, ["key"], hot_rows=5)[1] is None
+    assert split_off_hot_keys(rows, ["key"], hot_rows=5)[1] is None
 
 
 def test_repeats_of_hot_users(spark, awkward_dir):
@@ -67,8 +69,34 @@ def test_the_key_filter_loses_no_match_and_passes_few_others(spark):
     assert passed.count() < 1010
 
 
-def test_only_a_small_lookup_is_broadcast(spark):
-    rows, lookup = spark.range(100), spark.range(10)
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(Lookup, "broadcast_bytes", 0)
+    monkeypatch.setattr(Lookup, "hot_rows", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in plan_of(rows.join(broadcast_if_small(lookup, max_rows=10), "id"))
-        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, max_rows=9), "id"))
+        yield
+
+
+def skewed_join(spark):
+    """Key 0 has most of the rows, and keys from 500 have no match."""
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 1000, F.col("id")).otherwise(0))
+    table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    return Lookup(table, ["key"]).joined_to(rows, "left")
+
+
+def test_a_small_lookup_is_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in plan_of(skewed_join(spark))
+
+
+def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, nothing_is_small):
+    joined = skewed_join(spark)
+    keys = [n if n < 1000 else 0 for n in range(9000)]
+    assert_same_rows(joined, [(key, n, key + 1 if key < 500 else None) for n, key in enumerate(keys)])
+    assert "Broadcast" not in plan_of(joined)
+    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (3000,)
+
+
+@pytest.mark.parametrize("name", ["csv_raw_table", "linked_ticket_groups", "stream_csv_ingest"])
+def test_queries_give_the_same_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
+    assert_matches_statement(QUERIES[name](spark, str(awkward_dir)), awkward_dir, name)

@@ -6,7 +6,7 @@ rules, which keeps more of the source text.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,15 +67,18 @@ def read_values(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
     return raw.withColumns(rules.stripped).withColumns(rules.typed)
 
 
+@cache
+def _month_and_hours() -> dict[str, Column]:
+    opened, resolved = F.col("opened_at"), F.col("resolved_at")
+    return {
+        "incident_month": month_label(opened),
+        "resolution_hrs_calc": hours_between(opened, resolved, Ties.TO_EVEN),
+    }
+
+
 def with_month_and_hours(values: DataFrame) -> DataFrame:
     """Add the opening month and the hours from opening to resolution, negatives included."""
-    opened, resolved = F.col("opened_at"), F.col("resolved_at")
-    return values.withColumns(
-        {
-            "incident_month": month_label(opened),
-            "resolution_hrs_calc": hours_between(opened, resolved, Ties.TO_EVEN),
-        }
-    )
+    return values.withColumns(_month_and_hours())
 
 
 def clean_incidents(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import split_fields, unquote
 from ticketloom.functions.evaluation import own_method
 from ticketloom.functions.text import is_blank
-from ticketloom.operators.joins import broadcast_if_small
+from ticketloom.operators.joins import Lookup
 from ticketloom.operators.running import over_slices
 from ticketloom.schemas import CSV_RECORDS, INCIDENT_COLUMNS
 
@@ -54,7 +54,7 @@ def as_raw_table(records: DataFrame) -> DataFrame:
     files = records.groupBy(*origin).agg(F.max("line_no").alias("lines"))
     offsets = over_slices(files, [], origin, {"lines_before": (F.sum, F.col("lines"))})
     sequence = F.coalesce("lines_before", F.lit(0)) + F.col("line_no")
-    numbered = records.join(broadcast_if_small(offsets), origin)
+    numbered = Lookup(offsets, origin).joined_to(records)
     return numbered.select(sequence.alias("ingest_seq"), *INCIDENT_COLUMNS)
 
 

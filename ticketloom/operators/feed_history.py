@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.evaluation import computed_once
 from ticketloom.functions.months import month_index
 from ticketloom.operators.cleaning import read_values
-from ticketloom.operators.running import (
-    HOT_GROUP_ROWS,
-    Runner,
-    over_slices,
-    over_window,
-    split_off_hot_groups,
-)
+from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
+from ticketloom.operators.running import Runner, over_slices, over_window
 
 TRACKED_FIELDS = ("state", "priority", "assignment_group")
 
@@ -46,7 +41,7 @@ def _versions(messages: DataFrame, running: Runner) -> DataFrame:
     )
 
 
-def state_history(feed: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def state_history(feed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per stretch of time in which an incident kept its state, priority and group.
 
     Messages are ordered by `updated_at`, not by arrival; those without it or without an id are
@@ -55,7 +50,7 @@ def state_history(feed: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     timed = read_values(feed.where(F.col("updated_at").isNotNull()))
     messages = computed_once(timed.select("incident_id", "updated_at", "feed_seq", *TRACKED_FIELDS))
     identified = messages.dropna(subset="incident_id")
-    ordinary, hot = split_off_hot_groups(identified, ["incident_id"], hot_rows)
+    ordinary, hot = split_off_hot_keys(identified, ["incident_id"], hot_rows)
     history = _versions(ordinary.repartition("incident_id").distinct(), over_window)
     return history if hot is None else history.unionByName(_versions(hot.distinct(), over_slices))
 

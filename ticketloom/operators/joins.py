@@ -6,17 +6,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.hot_keys import HOT_KEY_ROWS, hot_key_test
+
 # The key filter has at most this many 64-bit words, whatever it is built from.
 FILTER_WORDS = 2**22
-BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a table of short rows and mark it for broadcast if it has at most `max_rows`.
+class Lookup:
+    """A table with one row per key, to be joined to rows among which a key may be hot.
 
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
+    The table is measured first, so it should be stored or cheap. It is broadcast if it is small.
+    Otherwise it is shuffled, with its rows for hot keys copied so that these spread over all tasks.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+    broadcast_bytes = 64 * 2**20
+    hot_rows = HOT_KEY_ROWS
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
+        self.table = table
+        self.keys = list(keys)
+        self.bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+
+    def joined_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows` with the table's other columns, by an inner or left join on the keys."""
+        if self.bytes <= self.broadcast_bytes:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        is_hot = hot_key_test(rows, self.keys, self.hot_rows)
+        if is_hot is None:
+            return rows.join(self.table, self.keys, how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(is_hot, 4 * tasks).otherwise(1)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.evaluation import computed_once
 from ticketloom.operators.cleaning import read_values
+from ticketloom.operators.joins import Lookup
 from ticketloom.sources.scratch import materialize
 
 
@@ -25,11 +26,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The edges between leaders, each once and without loops."""
     for end in ("a", "b"):
-        moved = edges.join(leaders.withColumnRenamed("node", end), end)
-        edges = moved.withColumn(end, F.col("leader")).select("a", "b")
+        moved = leaders.joined_to(edges.withColumnRenamed(end, "node"))
+        edges = moved.withColumnRenamed("leader", end).select("a", "b")
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -45,17 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges, "edges")
     passes = []
     for seed in count():
-        passes.append(materialize(_leaders(edges, seed), "leaders"))
+        passes.append(Lookup(materialize(_leaders(edges, seed), "leaders"), ["node"]))
         edges = materialize(_contracted(edges, passes[-1]), "edges")
         if edges.isEmpty():
             break
-    components = passes.pop()
+    later = passes.pop()
     for leaders in reversed(passes):
-        later = components.toDF("leader", "final")
-        components = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
+        followed = later.joined_to(leaders.table.toDF("member", "node"), "left").select(
+            F.col("member").alias("node"), F.coalesce("leader", "node").alias("leader")
         )
-    return materialize(components, "components")
+        later = Lookup(materialize(followed, "components"), ["node"])
+    return later.table
 
 
 def linked_ticket_groups(raw: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def linked_ticket_groups(raw: DataFrame) -> DataFrame:
         .drop("greatest")
     )
     edges = (
-        pairs.join(materialize(shared, "shared-numbers"), "number")
+        Lookup(materialize(shared, "shared-numbers"), ["number"])
+        .joined_to(pairs)
         .select("a", F.col("incident_id").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
@@ -81,6 +83,5 @@ def linked_ticket_groups(raw: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups, "groups"), "leader").select(
-        F.col("node").alias("incident_id"), "group_id", "group_size"
-    )
+    grouped = Lookup(materialize(groups, "groups"), ["leader"]).joined_to(members)
+    return grouped.select(F.col("node").alias("incident_id"), "group_id", "group_size")

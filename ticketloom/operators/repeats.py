@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import SECONDS_PER_HOUR, epoch_seconds, seconds_between
-from ticketloom.operators.running import HOT_GROUP_ROWS, over_slices, split_off_hot_groups
+from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
+from ticketloom.operators.joins import Lookup
+from ticketloom.operators.running import over_slices
 from ticketloom.sources.scratch import materialize
 
 _TOPIC = ("user_id", "category")
@@ -47,7 +49,7 @@ def _predecessors_in_slices(openings: DataFrame, span: int) -> DataFrame:
 
 
 def repeat_incidents(
-    clean: DataFrame, within_hours: int = 168, hot_rows: int = HOT_GROUP_ROWS
+    clean: DataFrame, within_hours: int = 168, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Incidents opened within `within_hours` of an earlier one of the same user and category.
 
@@ -61,7 +63,7 @@ def repeat_incidents(
         F.lower("category").alias("category"),
         epoch_seconds(F.col("opened_at")).alias("second"),
     )
-    ordinary, hot = split_off_hot_groups(materialize(openings, "openings"), _TOPIC, hot_rows)
+    ordinary, hot = split_off_hot_keys(materialize(openings, "openings"), _TOPIC, hot_rows)
     counted = _predecessors_in_window(ordinary, span)
     if hot is not None:
         counted = counted.unionByName(_predecessors_in_slices(hot, span), allowMissingColumns=True)
@@ -90,4 +92,4 @@ def with_burst_start(openings: DataFrame, max_gap_seconds: int) -> DataFrame:
         .withColumn("start", F.when(gap.isNull() | (gap > max_gap_seconds), F.col("first")))
         .select("user_id", "slot", F.max("start").over(in_order).alias("burst_start"))
     )
-    return slotted.join(slots, ["user_id", "slot"]).drop("slot")
+    return Lookup(materialize(slots, "slots"), ["user_id", "slot"]).joined_to(slotted).drop("slot")

@@ -2,7 +2,7 @@
 
 A window puts a whole group into one task. `over_window` does just that and suits ordinary groups.
 `over_slices` gives the same result for groups of any size, at the price of a second shuffle, and
-`split_off_hot_groups` tells which rows need it.
+`hot_keys.split_off_hot_keys` tells which rows need it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,9 +16,6 @@ from ticketloom.sources.scratch import materialize
 Aggregates = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 Runner = Callable[[DataFrame, Sequence[str], Sequence[str], Aggregates], DataFrame]
 
-HOT_GROUP_ROWS = 250_000
-MAX_HOT_GROUPS = 10_000
-
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -54,20 +51,3 @@ def over_slices(
     seeded = sliced.unionByName(seeds, allowMissingColumns=True)
     result = over_window(seeded, [*keys, "_slice"], ["_is_row", *order], again)
     return result.where("_is_row").drop("_slice", "_is_row")
-
-
-def split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of groups above `hot_rows` rows if there are any.
-
-    Only the `MAX_HOT_GROUPS` largest are set apart. Any other is still processed whole, and cannot
-    hold more than that fraction of the rows. This runs one counting pass over `rows`.
-    """
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > hot_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-    if not largest:
-        return rows, None
-    is_hot = group.isin([row["group"] for row in largest])
-    return rows.where(~is_hot), rows.where(is_hot)

@@ -38,10 +38,16 @@ def _date_texts() -> dict[str, Column]:
     )
 
 
+@cache
+def _times() -> dict[str, Column]:
+    return _step(
+        _opened=dates.read_iso(F.col("opened_at")), _resolved=dates.read_iso(F.col("resolved_at"))
+    )
+
+
 @cache
 def _calendar_parts() -> dict[str, Column]:
-    opened = F.col("opened_at")
-    readable = F.when(dates.read_iso(opened).isNotNull(), opened)
+    readable = F.when(F.col("_opened").isNotNull(), F.col("opened_at"))
     return _step(
         incident_month=F.substring(readable, 1, 7),
         incident_year=F.substring(readable, 1, 4),
@@ -78,11 +84,14 @@ def _numbers() -> dict[str, Column]:
 
 @cache
 def _hours() -> dict[str, Column]:
-    opened, resolved = F.col("opened_at"), F.col("resolved_at")
-    start, end = own_method(dates.read_iso(opened)), own_method(dates.read_iso(resolved))
-    elapsed = dates.hours_between(start, end, Ties.AWAY_FROM_ZERO)
-    reported = F.when(opened.isNull() | resolved.isNull(), F.col("resolution_hrs"))
-    return {"calc_resolution_hrs": F.coalesce(reported, elapsed)}
+    a_date_is_absent = F.col("opened_at").isNull() | F.col("resolved_at").isNull()
+    reported = F.when(a_date_is_absent, F.col("resolution_hrs"))
+    elapsed = dates.hours_between(F.col("_opened"), F.col("_resolved"), Ties.AWAY_FROM_ZERO)
+    return _step(calc_resolution_hrs=F.coalesce(elapsed, reported))
+
+
+def _with_times(raw: DataFrame) -> DataFrame:
+    return raw.withColumns(_date_texts()).withColumns(_times()).withColumns(_calendar_parts())
 
 
 def rewrite_dates(raw: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def rewrite_dates(raw: DataFrame) -> DataFrame:
 
     An opening date of unknown shape becomes null; a resolution date of unknown shape stays.
     """
-    return raw.withColumns(_date_texts()).withColumns(_calendar_parts())
+    return _with_times(raw).drop(*_times())
 
 
 def normalize_labels(raw: DataFrame) -> DataFrame:
@@ -110,7 +119,8 @@ def read_table_values(raw: DataFrame) -> DataFrame:
     not where one is present and unreadable.
     """
     require_columns(raw, INCIDENT_COLUMNS)
-    return coerce_numbers(normalize_labels(rewrite_dates(raw))).withColumns(_hours())
+    values = coerce_numbers(normalize_labels(_with_times(raw)))
+    return values.withColumns(_hours()).drop(*_times())
 
 
 def clean_table(raw: DataFrame, arrival: Sequence[str] = ("ingest_seq",)) -> DataFrame:

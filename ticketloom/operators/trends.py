@@ -5,6 +5,7 @@ so their size depends on the span of time and not on the amount of data.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ticketloom.functions.rounding import (
 from ticketloom.schemas import MONTHLY_TREND
 
 
+@cache
 def trend_addends() -> dict[str, Column]:
     """What one clean incident adds to each sum of its month."""
     hours = F.col("resolution_hrs_calc")
@@ -32,33 +34,39 @@ def trend_addends() -> dict[str, Column]:
     }
 
 
-def trend_from_totals(totals: DataFrame, smoothing: int = 3, by: Sequence[str] = ()) -> DataFrame:
-    """The trend report from each month's `active_users` and its sums of `trend_addends`."""
+@cache
+def _trend_columns(smoothing: int, by: tuple[str, ...]) -> list[dict[str, Column]]:
+    """The report's derived columns, in steps that each build on the one before."""
     ties = Ties.TO_EVEN
     in_order = Window.partitionBy(*by).orderBy("incident_month")
     recent = in_order.rowsBetween(1 - smoothing, 0)
     total, previous, rate = F.col("total_incidents"), F.col("previous"), F.col("breach_rate_pct")
-    rated = totals.withColumn(
-        "breach_rate_pct", rounded_percent(F.col("sla_breached_count"), total, ties)
-    )
-    windowed = rated.withColumns(
+
+    def mean_of(sum_of_hundredths: str, count: str) -> Column:
+        return rounded_ratio(F.col(sum_of_hundredths), F.col(count) * 100, ties)
+
+    return [
+        {
+            "avg_resolution_hrs": mean_of("hour_hundredths", "timed_incidents"),
+            "breach_rate_pct": rounded_percent(F.col("sla_breached_count"), total, ties),
+        },
         {
             "previous": F.lag(total).over(in_order),
             "recent_sum": F.sum(hundredths(rate)).over(recent),
             "recent_count": F.count(rate).over(recent),
-        }
-    )
-    mean_hours = rounded_ratio(F.col("hour_hundredths"), F.col("timed_incidents") * 100, ties)
-    mean_rate = rounded_ratio(F.col("recent_sum"), F.col("recent_count") * 100, ties)
-    finished = windowed.withColumns(
+        },
         {
-            "avg_resolution_hrs": mean_hours,
             "mom_incident_change_pct": rounded_percent(total - previous, previous, ties),
-        }
-    )
-    return finished.select(
-        *by, *MONTHLY_TREND.names[:-1], mean_rate.alias(f"rolling_{smoothing}m_breach_pct")
-    )
+            f"rolling_{smoothing}m_breach_pct": mean_of("recent_sum", "recent_count"),
+        },
+    ]
+
+
+def trend_from_totals(totals: DataFrame, smoothing: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    """The trend report from each month's `active_users` and its sums of `trend_addends`."""
+    for step in _trend_columns(smoothing, tuple(by)):
+        totals = totals.withColumns(step)
+    return totals.select(*by, *MONTHLY_TREND.names[:-1], f"rolling_{smoothing}m_breach_pct")
 
 
 def monthly_trend(clean: DataFrame, smoothing: int = 3, by: Sequence[str] = ()) -> DataFrame:

@@ -12,13 +12,13 @@ from ticketloom.sources.tables import read_table
 def incident_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw row and rule that it breaks, read from the quarantine that the rows are put in."""
     path = f"{scratch_folder(spark, 'validation')}/checked"
-    intake = validate_incidents(read_table(spark, tables, "incidents_raw"), path)
+    intake = validate_incidents(raw_rows(spark, tables), path)
     return validation.violations(intake.quarantined)
 
 
 def duplicate_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated incidents and the fields in which their copies disagree."""
-    return validation.duplicate_conflicts(read_table(spark, tables, "incidents_raw"))
+    return validation.duplicate_conflicts(raw_rows(spark, tables))
 
 
 def date_format_census(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,7 +28,7 @@ def date_format_census(spark: SparkSession, tables: str) -> DataFrame:
 
 def ambiguous_date_repair(spark: SparkSession, tables: str) -> DataFrame:
     """Opening dates whose day and month could be swapped, settled by cohort and period."""
-    return date_audits.ambiguous_date_repair(read_table(spark, tables, "incidents_raw"))
+    return date_audits.ambiguous_date_repair(raw_rows(spark, tables))
 
 
 def cleaning_rule_diff(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,4 +54,4 @@ def label_alias_discovery(spark: SparkSession, tables: str) -> DataFrame:
 
 def linked_ticket_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Incident ids that shared ticket numbers tie into one case."""
-    return linking.linked_ticket_groups(read_table(spark, tables, "incidents_raw"))
+    return linking.linked_ticket_groups(raw_rows(spark, tables))

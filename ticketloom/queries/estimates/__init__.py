@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.models import forecast, incident_outcomes, matrix_completion, segments, user_return
 from ticketloom.operators import sketches
 from ticketloom.operators.retention import retention_long
-from ticketloom.queries.inputs import clean_rows
+from ticketloom.queries.inputs import clean_rows, raw_rows
 from ticketloom.sources.scratch import scratch_folder
-from ticketloom.sources.tables import read_table, replace_table
+from ticketloom.sources.tables import replace_table
 
 
 def approx_retention(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +29,7 @@ def approx_resolution_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_heavy_users(spark: SparkSession, tables: str) -> DataFrame:
     """The accounts with 0.2 percent or more of the raw rows, found without counting every user."""
-    return sketches.heavy_users(read_table(spark, tables, "incidents_raw"))
+    return sketches.heavy_users(raw_rows(spark, tables))
 
 
 def retention_matrix_completion(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,11 +11,11 @@ from ticketloom.plans.reporting import REPORT_KEYS, run_reporting
 from ticketloom.schemas import INCIDENT_COLUMNS
 from ticketloom.sources.line_archive import archived_lines, restore_files
 from ticketloom.sources.scratch import scratch_folder
-from ticketloom.sources.tables import read_spread, read_table, table_path
+from ticketloom.sources.tables import read_table
 
 
 def _ingested(spark: SparkSession, tables: str) -> Intake:
-    archive = read_spread(spark, table_path(tables, "export_lines"), ["file_name", "line_no"])
+    archive = read_table(spark, tables, "export_lines")
     return ingest_csv(archived_lines(archive), f"{scratch_folder(spark, 'csv-ingest')}/raw")
 
 

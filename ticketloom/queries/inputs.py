@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.table_cleaning import clean_table
 from ticketloom.sources.scratch import materialize
-from ticketloom.sources.tables import read_spread, table_path
+from ticketloom.sources.tables import read_table
 
 
 def raw_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw incident extract, ready for row-by-row cleaning."""
-    return read_spread(spark, table_path(tables, "incidents_raw"), ["ingest_seq"])
+    """The raw incident extract."""
+    return read_table(spark, tables, "incidents_raw")
 
 
 def clean_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators import quality, retention, summaries, trends
 from ticketloom.plans.reporting import REPORT_INPUTS, build_report
-from ticketloom.queries.inputs import clean_rows, stored_clean_rows
+from ticketloom.queries.inputs import clean_rows, raw_rows, stored_clean_rows
 from ticketloom.schemas import CLEAN_INCIDENTS
 from ticketloom.sources.exports import export_and_read
 from ticketloom.sources.scratch import scratch_folder
-from ticketloom.sources.tables import read_table
 
 
 def _wide(clean: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def run_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The rows at each stage of a reporting run, from raw input to each export."""
     clean = stored_clean_rows(spark, tables, *REPORT_INPUTS)
     return summaries.stage_counts(
-        read_table(spark, tables, "incidents_raw"),
+        raw_rows(spark, tables),
         clean,
         retention.retention_long(clean),
         trends.monthly_trend(clean),

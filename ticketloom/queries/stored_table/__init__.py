@@ -7,64 +7,60 @@ from ticketloom.plans.table_analysis import run_table_analysis
 from ticketloom.queries.inputs import raw_rows, table_rows
 from ticketloom.schemas import TIME_COLUMNS
 from ticketloom.sources.scratch import scratch_folder
-from ticketloom.sources.tables import read_table, replace_table
-
-
-def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "incidents_raw")
+from ticketloom.sources.tables import replace_table
 
 
 def raw_profile(spark: SparkSession, tables: str) -> DataFrame:
     """All six audits of the raw table, as one long table of counts."""
-    return profiling.raw_profile(_raw(spark, tables))
+    return profiling.raw_profile(raw_rows(spark, tables))
 
 
 def duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows, distinct incident ids and their difference."""
-    return profiling.duplicate_audit(_raw(spark, tables))
+    return profiling.duplicate_audit(raw_rows(spark, tables))
 
 
 def blank_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Blank values in each of the raw table's seven key fields."""
-    return profiling.blank_audit(_raw(spark, tables))
+    return profiling.blank_audit(raw_rows(spark, tables))
 
 
 def priority_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw spelling of the priority, the most frequent first."""
-    return profiling.value_counts(_raw(spark, tables), "priority")
+    return profiling.value_counts(raw_rows(spark, tables), "priority")
 
 
 def state_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw spelling of the state, the most frequent first."""
-    return profiling.value_counts(_raw(spark, tables), "state")
+    return profiling.value_counts(raw_rows(spark, tables), "state")
 
 
 def cohort_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Users and rows under each raw cohort label."""
-    return profiling.cohort_distribution(_raw(spark, tables))
+    return profiling.cohort_distribution(raw_rows(spark, tables))
 
 
 def resolved_missing_date(spark: SparkSession, tables: str) -> DataFrame:
     """How many raw rows are resolved or closed without a resolution date."""
-    return profiling.resolved_missing_date(_raw(spark, tables))
+    return profiling.resolved_missing_date(raw_rows(spark, tables))
 
 
 def date_text_rewrite(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw row's date texts in ISO order, and the calendar parts of its opening."""
-    rewritten = table_cleaning.rewrite_dates(_raw(spark, tables))
+    rewritten = table_cleaning.rewrite_dates(raw_rows(spark, tables))
     return rewritten.select("ingest_seq", *TIME_COLUMNS, *table_cleaning.CALENDAR_COLUMNS)
 
 
 def label_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw row's six labels as the stored table spells them."""
-    return table_cleaning.normalize_labels(_raw(spark, tables)).select(
+    return table_cleaning.normalize_labels(raw_rows(spark, tables)).select(
         "ingest_seq", "priority", "state", "sla_breached", "category", "assignment_group", "location"
     )
 
 
 def number_coerce(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw row's period, reported hours and reopen count as numbers."""
-    coerced = table_cleaning.coerce_numbers(_raw(spark, tables))
+    coerced = table_cleaning.coerce_numbers(raw_rows(spark, tables))
     return coerced.select("ingest_seq", "months_since_onboard", "resolution_hrs", "reopen_count")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.csv_text import header_layout
-from ticketloom.operators.joins import broadcast_if_small
+from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS, require_columns
 from ticketloom.sources.filesystem import qualified
 from ticketloom.sources.scratch import materialize
@@ -97,8 +97,8 @@ def index_splits(text: DataFrame, folder: str) -> DataFrame:
 def number_lines(text: DataFrame, splits: DataFrame) -> DataFrame:
     """Give lines their `ARRIVAL_ORDER` and their header's `layout`, from their `index_splits`."""
     return (
-        _positioned(text)
-        .join(broadcast_if_small(splits), ["path", "offset"])
+        Lookup(splits, ["path", "offset"])
+        .joined_to(_positioned(text))
         .withColumn("line_no", F.col("position") + F.col("to_line_no"))
         .select(*ARRIVAL_ORDER, "line_text", "layout")
     )

@@ -21,12 +21,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist, and have it removed when the application ends."""
     file_system, located = _locate(spark, path)

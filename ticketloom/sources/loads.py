@@ -49,6 +49,9 @@ class LoadFolder:
         if partition:
             chosen &= set(self.loads(containing=partition))
         paths = [f"{self.path}/load={load}/{partition}" for load in sorted(chosen)]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_last(self) -> DataFrame:

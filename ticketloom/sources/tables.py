@@ -4,12 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.sources.filesystem import size_in_bytes
-
-# Spark does not cut a scan into splits below this size, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_TASK_BYTES = 2**18
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the one called `name`, as a file or a folder of parts."""
@@ -21,23 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_spread(spark: SparkSession, path: str, row_id: Sequence[str]) -> DataFrame:
-    """Scan a table whose rows are costly to process, keeping all cores busy even if it is small.
-
-    A table too small to give each core a split is dealt out by `row_id`. Any larger table is a
-    plain scan.
-    """
-    rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = size_in_bytes(spark, path)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, *row_id)
-
-
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the table at `path`, in place of any earlier one, and return that table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

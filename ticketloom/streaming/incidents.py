@@ -59,7 +59,7 @@ class ReportStream(StreamJob):
         self.report = report(self.store, folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_month_and_hours(read_values(stream)).select(*self.store.followed)
+        return with_month_and_hours(read_values(stream)).select(*self.store.columns)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         self.store.merge(batch, number)
@@ -84,8 +84,11 @@ class OverdueStream(StreamJob):
         self.store = IncidentStore(spark, f"{folder}/incidents", NEWEST_MESSAGE, columns)
         self._overdue = LoadFolder(spark, f"{folder}/overdue", listed)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return read_values(stream).select(*self.store.columns)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self.store.merge(read_values(batch), number)
+        self.store.merge(batch, number)
         now = self.store.changes_through(number).select(F.max("updated_at")).scalar()
         identified = self.store.current().where(F.col("incident_id").isNotNull())
         self._overdue.write(overdue_incidents(identified, self.targets, now), number)

@@ -29,8 +29,9 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     require_columns(table, schema.names)
     files = len(table.inputFiles())
     if files < batches:
-        useful_files = math.ceil(table.count() / (batches * _SMALLEST_FILE_ROWS))
-        files = batches * max(1, min(useful_files, spark.sparkContext.defaultParallelism))
+        batch_rows = max(1, math.ceil(table.count() / batches))
+        batch_files = min(batch_rows // _SMALLEST_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
         path = f"{scratch_folder(spark, 'replay')}/table"
-        table.repartition(files).write.parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return stream_folder(spark, path, schema, math.ceil(files / batches))

@@ -104,10 +104,12 @@ def _ticket(rng: random.Random, ids: int) -> dict:
 def _feed(rng: random.Random) -> list[dict]:
     feed = []
     for number in range(900):
-        updated = datetime(2025, 3, 8) + timedelta(hours=number // 5 - rng.choice([0, 0, 24, 25, 90]))
+        hours = number // 5 - rng.choice([0, 0, 24, 25, 90])
+        days = number // 150 + rng.choice([0, 0, 0, 40])
+        updated = datetime(2025, 3, 8) + timedelta(hours=hours)
         message = _ticket(rng, 400) | {
             "feed_seq": number * 7 - 100,
-            "batch_date": date(2025, 3, 8) + timedelta(days=number // 150 + rng.choice([0, 0, 0, 40])),
+            "batch_date": date(2025, 3, 8) + timedelta(days=days),
             "updated_at": None if rng.random() < 0.05 else updated,
         }
         feed += [message] * rng.choice([1, 1, 1, 2])

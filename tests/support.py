@@ -161,7 +161,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_in(table: str, write: int) -> Iterator[None]:
-    """Stop the job in its n-th write to a table, with the data there but not yet marked complete."""
+    """Stop the job in its n-th write to a table, with the data there but not marked complete."""
     real_write, writes = LoadFolder.write, count(1)
 
     def interrupted(folder: LoadFolder, rows: DataFrame, load: int, *more) -> None:

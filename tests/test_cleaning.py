@@ -66,10 +66,10 @@ def test_the_first_arrival_wins_whole_wherever_it_lies(spark):
 def test_the_cleanings_treat_odd_ids_differently(spark):
     raw = raw_frame(spark, [{"incident_id": key} for key in ["", " ", "N/A", None, " A", "A"]])
     assert_same_rows(clean_table(raw).select("incident_id"), [("N/A",), (" A",), ("A",)])
-    assert_same_rows(clean_incidents(raw).select("incident_id", "ingest_seq"), [(None, 1), ("A", 5)])
-    assert_same_rows(
-        cleaning_rule_diff(raw), [(1, "only_in_reports"), (3, "only_in_table"), (6, "only_in_table")]
-    )
+    reported = clean_incidents(raw).select("incident_id", "ingest_seq")
+    assert_same_rows(reported, [(None, 1), ("A", 5)])
+    differences = [(1, "only_in_reports"), (3, "only_in_table"), (6, "only_in_table")]
+    assert_same_rows(cleaning_rule_diff(raw), differences)
 
 
 @pytest.mark.parametrize("clean", [clean_incidents, clean_table])
@@ -84,7 +84,6 @@ def test_rules_can_be_replaced(spark):
         layouts=["M/d/yyyy"],
         vocabularies=VOCABULARIES | {"priority": Vocabulary({"Low": ["P4"]}, "Other")},
     )
-    raw = raw_frame(spark, [{"user_id": "-", "number": "TBD", "opened_at": "3/4/2023", "priority": "p4"}])
-    assert rows_of(clean_incidents(raw, rules=rules), "user_id", "number", "opened_at", "priority") == [
-        (None, "TBD", datetime(2023, 3, 4), "Low")
-    ]
+    texts = {"user_id": "-", "number": "TBD", "opened_at": "3/4/2023", "priority": "p4"}
+    clean = clean_incidents(raw_frame(spark, [texts]), rules=rules)
+    assert rows_of(clean, *texts) == [(None, "TBD", datetime(2023, 3, 4), "Low")]

@@ -52,9 +52,11 @@ def test_from_files_to_a_query_and_on_with_the_feed(spark, run, files, tmp_path)
     assert rows_of(read_table(spark, f"{tmp_path}/out", "cohort_sizes")) == [("2025-01", 2)]
 
     moved = messages([{"opened_at": "2025-06-30"}])
-    write_parquet(tmp_path / "incident_feed.parquet" / "0.parquet", moved, INCIDENT_FEED)
-    assert "2025-06" in run(f"feed --tables {tmp_path} --output {tmp_path}/a --keep latest --compact")
-    assert "i0001" in run(f"stream clean --landing {tmp_path}/incident_feed.parquet --output {tmp_path}/b")
+    feed = tmp_path / "incident_feed.parquet"
+    write_parquet(feed / "0.parquet", moved, INCIDENT_FEED)
+    nightly = run(f"feed --tables {tmp_path} --output {tmp_path}/a --keep latest --compact")
+    assert "2025-06" in nightly
+    assert "i0001" in run(f"stream clean --landing {feed} --output {tmp_path}/b --compact")
 
 
 def test_the_table_job_delivers_every_stage(spark, run, awkward_dir, tmp_path):

@@ -50,7 +50,8 @@ def test_ingest_binds_by_header_quarantines_and_can_be_repeated(spark, tmp_path)
     (folder / "b.csv").write_text("incident_id\ni9\n")
     for _ in range(2):
         intake = ingest_csv(read_lines(spark, str(folder)), str(tmp_path / "raw"))
-    assert rows_of(intake.accepted, "user_id", "location", "category") == [(" NULL", 'a "b", c', "")]
+    accepted = rows_of(intake.accepted, "user_id", "location", "category")
+    assert accepted == [(" NULL", 'a "b", c', "")]
     assert_same_rows(
         intake.quarantined.select("file_name", "line_no", "reject_reason", "rejected_text"),
         [("a.csv", 5, "bad_line", "x,y"), ("b.csv", 2, "bad_header", "i9")],
@@ -90,7 +91,8 @@ def test_exports_come_back_exactly(spark, tmp_path_factory, texts):
 
 
 def test_an_export_is_headed_shows_null_as_nothing_and_has_its_header_checked(spark, tmp_path):
-    write_export(spark.createDataFrame([(None, 1)], "a string, b long").coalesce(1), f"{tmp_path}/x")
+    rows = spark.createDataFrame([(None, 1)], "a string, b long")
+    write_export(rows.coalesce(1), f"{tmp_path}/x")
     assert [part.read_text() for part in tmp_path.glob("x/*.csv")] == ["a,b\n,1\n"]
     with pytest.raises(ValueError, match="has the columns"):
         read_export(spark, f"{tmp_path}/x", schema(b=LONG, a=TEXT))

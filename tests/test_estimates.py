@@ -145,7 +145,7 @@ def test_the_forecast_keeps_up_with_the_recent_mean(spark, tables, clean):
 
 def test_the_forecast_ignores_held_out_rows(spark):
     history = [{"opened_at": f"2025-{month:02d}-01"} for month in range(1, 9)] * 4
-    surge = [{"opened_at": "2025-08-02", "assignment_group": group} for group in ["Desk", "New"] * 9]
+    surge = [{"opened_at": "2025-08-02", "assignment_group": team} for team in ["Desk", "New"] * 9]
     assert_same_rows(
         volume_forecast(clean_frame(spark, history + surge)),
         [("Desk", "2025-06", 4, 4.0), ("Desk", "2025-07", 4, 4.0), ("Desk", "2025-08", 13, 4.0)],

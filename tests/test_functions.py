@@ -73,7 +73,8 @@ def test_truncated_number_is_exact(check):
 
     rng = random.Random(0)
     texts = ["".join(rng.choices("00123999.e-+", k=rng.randrange(1, 8))) for _ in range(3000)]
-    texts += ["2." + "9" * 40, f"{LONG_MAX}.9", f"{LONG_MAX + 1}", f"{-LONG_MAX - 1}", "3 mo", "NaN"]
+    texts += ["2." + "9" * 40, f"{LONG_MAX}.9", f"{LONG_MAX + 1}", f"{-LONG_MAX - 1}"]
+    texts += ["3 mo", "NaN"]
     texts += ["9.223372036854775807e18", "1e-999999999", "1e999999999999", "0." + "0" * 50 + "7e51"]
     check(numbers.truncated_number, {value: exact(value) for value in texts} | {None: 0})
 
@@ -138,7 +139,8 @@ def test_only_real_padded_iso_text_is_readable(check):
     check(
         dates.read_iso,
         {"2024-02-29": datetime(2024, 2, 29), "2024-02-29T10:05  ": datetime(2024, 2, 29, 10, 5)}
-        | dict.fromkeys(["2025-02-29", "2024-2-9", " 2024-02-29", "2024-02-29 24:00", "0000-01-01"]),
+        | dict.fromkeys(["2025-02-29", "2024-02-29 24:00", "0000-01-01"])
+        | dict.fromkeys(["2024-2-9", " 2024-02-29"]),
     )
 
 

@@ -25,7 +25,7 @@ def many_small_tasks(spark):
 
 def test_slices_carry_aggregates_across_tasks(spark):
     rng = random.Random(0)
-    groups = {key: [rng.randrange(100) for _ in range(n)] for key, n in [(None, 90), ("a", 400), ("b", 1)]}
+    groups = {key: rng.choices(range(100), k=n) for key, n in [(None, 90), ("a", 400), ("b", 1)]}
     rows = [(key, n, value) for key, values in groups.items() for n, value in enumerate(values)]
     table = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, n int, value long")
     aggregates = {"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))}
@@ -40,7 +40,7 @@ def test_slices_carry_aggregates_across_tasks(spark):
 
 
 def test_hot_groups_are_set_apart_whole(spark):
-    rows = spark.createDataFrame([(key,) for key in [None] * 5 + ["a"] * 4 + ["b"] * 3], "key string")
+    rows = spark.createDataFrame([(None,)] * 5 + [("a",)] * 4 + [("b",)] * 3, "key string")
     ordinary, hot = split_off_hot_keys(rows, ["key"], hot_rows=3)
     assert (rows_of(ordinary), hot.count()) == ([("b",)] * 3, 9)
     assert split_off_hot_keys(rows, ["key"], hot_rows=5)[1] is None
@@ -92,7 +92,8 @@ def test_a_small_lookup_is_broadcast(spark):
 def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, nothing_is_small):
     joined = skewed_join(spark)
     keys = [n if n < 1000 else 0 for n in range(9000)]
-    assert_same_rows(joined, [(key, n, key + 1 if key < 500 else None) for n, key in enumerate(keys)])
+    expected = [(key, n, key + 1 if key < 500 else None) for n, key in enumerate(keys)]
+    assert_same_rows(joined, expected)
     assert "Broadcast" not in plan_of(joined)
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (3000,)
 

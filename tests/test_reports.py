@@ -138,7 +138,8 @@ def test_heatmap_hits_its_anchors(spark):
 
 def test_slicing_by_chosen_values(spark):
     clean = clean_frame(spark, [{"priority": "P1"}, {"priority": "P1", "state": "New"}, {}])
-    chosen = slicers.slice_incidents(clean, priority=["1 - Critical"], state=["Closed"], location=[])
+    filters = {"priority": ["1 - Critical"], "state": ["Closed"], "location": []}
+    chosen = slicers.slice_incidents(clean, **filters)
     assert rows_of(chosen, "incident_id") == [("i0001",)]
 
 
@@ -162,8 +163,12 @@ def test_open_incidents_stay_at_risk(spark):
 @pytest.mark.parametrize(("incidents", "flagged"), [(5, False), (6, True)])
 def test_a_spike_lies_strictly_above_the_threshold(spark, incidents, flagged):
     daily = [1, 3] * 14 + [incidents]
-    days = [date(2025, 1, 1) + timedelta(days=n) for n, count in enumerate(daily) for _ in range(count)]
-    spikes = volume_spikes(clean_frame(spark, [{"opened_at": str(day)} for day in days]))
+    tickets = [
+        {"opened_at": str(date(2025, 1, 1) + timedelta(days=day))}
+        for day, count in enumerate(daily)
+        for _ in range(count)
+    ]
+    spikes = volume_spikes(clean_frame(spark, tickets))
     assert rows_of(spikes) == [("network", date(2025, 1, 29), 6, 2.0, 1.0)] * flagged
 
 

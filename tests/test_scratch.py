@@ -1,11 +1,11 @@
 """Intermediate results go to the shared folder that the session names."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from ticketloom.sources import scratch
-from ticketloom.sources.filesystem import make_temporary_folder
 
 
 def cluster_session(**configured: str) -> SimpleNamespace:
@@ -26,6 +26,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(cluster_session())
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+def test_a_scope_removes_the_folders_made_inside_it_and_no_others(spark):
+    before = Path(scratch.scratch_folder(spark, "before"))
+    with scratch.scratch_scope():
+        inside = Path(scratch.scratch_folder(spark, "inside"))
+        assert inside.is_dir()
+    after = Path(scratch.scratch_folder(spark, "after"))
+    assert (before.exists(), inside.exists(), after.exists()) == (True, False, True)

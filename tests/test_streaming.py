@@ -58,7 +58,7 @@ def test_a_shuffled_stream_resumes_after_a_stop(spark, tmp_path, awkward_dir, ta
         job = kind(spark, f"{tmp_path}/out", *([targets] if arguments is None else arguments))
         return job.catch_up(stream_folder(spark, f"{tmp_path}/in", SCHEMAS[source], 1))
 
-    with stopping_in(stopped_table, write=2), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_in(stopped_table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     assert_matches_statement(run(), awkward_dir, name)
 
@@ -76,6 +76,7 @@ def test_a_late_opening_joins_two_bursts(spark, tmp_path):
     assert rows_of(deliver(spark, job, tmp_path / "in", rows[-1:])) == [
         ("u1", datetime(2025, 7, 1, 9), datetime(2025, 7, 1, 10, 50), 7)
     ]
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_the_overdue_list_follows_the_clock_and_resolutions(spark, tmp_path, targets):
@@ -112,6 +113,6 @@ def test_csv_files_are_loaded_once_even_in_parts_and_after_a_stop(spark, tmp_pat
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, awkward_dir):
     stream = replay_table(spark, f"{awkward_dir}/incident_feed.parquet", INCIDENT_FEED, batches=3)
     sizes = []
-    writer = stream.writeStream.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == len(awkward_tables()["incident_feed"])

@@ -26,7 +26,7 @@ from ticketloom.streaming.inputs import stream_folder
 from ticketloom.streaming.monitors import BreachWindowStream, BurstStream
 
 SHOWN_ROWS = 50
-FEED_POLICIES = {"first": KEEP_FIRST, "latest": KEEP_LATEST}
+FEED_POLICIES = {policy.name: policy for policy in (KEEP_FIRST, KEEP_LATEST)}
 
 # The streaming jobs that read Parquet, each with the schema of the files that it expects.
 PARQUET_STREAMS = {
@@ -105,6 +105,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         job = kind(spark, args.output, *lookups)
         arrivals = stream_folder(spark, args.landing, schema, args.files_per_batch)
     job.start(arrivals, args.every).awaitTermination()
+    if args.compact:
+        job.compact()
     _show(result=job.result())
 
 
@@ -153,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, "landing", "output")
     command.add_argument("job", choices=["csv", *PARQUET_STREAMS])
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    command.add_argument("--compact", action="store_true", help="snapshot the store afterwards")
     command.add_argument("--files-per-batch", type=int, default=1000)
     command.add_argument("--targets", help="table of SLA targets, for the overdue job")
 

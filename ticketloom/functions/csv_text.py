@@ -17,13 +17,14 @@ _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes; null if the line is badly quoted."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED), with_quotes)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_FORMED), with_quotes)
 
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def header_layout(header: Column, required: Sequence[str]) -> Column:

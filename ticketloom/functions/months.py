@@ -24,7 +24,8 @@ def is_month_label(text: Column) -> Column:
 def label_to_index(text: Column) -> Column:
     """The month index of a real `yyyy-MM`; null for any other text and for year 0."""
     year, month = F.substring(text, 1, 4), F.substring(text, 6, 2)
-    return F.when(is_month_label(text) & (year != "0000"), year.cast("int") * 12 + month.cast("int") - 1)
+    index = year.cast("int") * 12 + month.cast("int") - 1
+    return F.when(is_month_label(text) & (year != "0000"), index)
 
 
 def index_to_label(index: Column) -> Column:

@@ -33,6 +33,11 @@ def decimal_prefix(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_PREFIX), number).when(text.isNotNull(), 0.0)
 
 
+def plain_decimal(text: Column) -> Column:
+    """The text as a number if it is a decimal number and nothing else; otherwise null."""
+    return F.when(text.rlike(_DECIMAL_PREFIX + r"\z"), text.cast("double"))
+
+
 def truncated_number(text: Column) -> Column:
     """The whole text as a decimal number cut toward zero; 0 if it is none or exceeds 64 bits.
 

@@ -57,7 +57,9 @@ def _fit_and_apply(
         tol=TOLERANCE,
     ).fit(_hashed(cells, features))
     # A fitted model refers to its session, which cannot always be sent to tasks; its weights can.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
+    weigh = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="terms"
+    )
     score = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
     estimate = 1 / (1 + F.exp(-score)) if isinstance(estimator, LogisticRegression) else score
     scored = weigh.transform(_hashed(cases, features))

@@ -34,7 +34,8 @@ def month_six_return(clean: DataFrame, held_out_cohorts: int = HELD_OUT_COHORTS)
     old_enough = label_to_index(F.col("cohort_month")) + TARGET_PERIOD <= F.lit(last_month)
     volume = F.col("early_incidents")
     steps = {f"at_least_{step}": F.when(volume >= step, True) for step in _VOLUME_STEPS}
-    cases = members.where(F.col("user_id").isNotNull() & old_enough & (volume > 0)).withColumns(steps)
+    is_case = F.col("user_id").isNotNull() & old_enough & (volume > 0)
+    cases = members.where(is_case).withColumns(steps)
     held_out = F.col("cohort_month").isin(latest_values(cases, "cohort_month", held_out_cohorts))
     scored = estimate_probability(
         cases.where(~held_out), cases.where(held_out), ["early_pattern", *steps], "actual"

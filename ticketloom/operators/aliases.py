@@ -25,7 +25,8 @@ def _each(first: Column | int, last: int) -> Column:
 def _stencils(labels: DataFrame, growth: int) -> DataFrame:
     """Each label's stencils, were it a common label with two pieces each `growth` off in length."""
     label, first, second = F.col("label"), F.col("first"), F.col("second")
-    first_growth, both_growths = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
+    first_growth = F.col("first_growth")
+    both_growths = first_growth + F.col("second_growth")
     length = F.col("length") - both_growths
 
     def start_of(piece: Column) -> Column:

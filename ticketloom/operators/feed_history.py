@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.functions.dates import SECONDS_PER_HOUR, seconds_between
 from ticketloom.functions.evaluation import computed_once
+from ticketloom.functions.labels import is_open
 from ticketloom.functions.months import month_index
 from ticketloom.operators.cleaning import read_values
 from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
@@ -63,7 +65,8 @@ def late_arrival_audit(feed: DataFrame, late_hours: int = 24) -> DataFrame:
     """
     messages = (
         read_values(feed)
-        .groupBy("feed_seq", "batch_date", "updated_at", month_index(F.col("opened_at")).alias("month"))
+        .withColumn("month", month_index(F.col("opened_at")))
+        .groupBy("feed_seq", "batch_date", "updated_at", "month")
         .agg(F.count("*").alias("copies"))
     )
     updated = F.col("updated_at")
@@ -78,3 +81,21 @@ def late_arrival_audit(feed: DataFrame, late_hours: int = 24) -> DataFrame:
         F.count(past_month).alias("backdated"),
         F.count_distinct(past_month).alias("months_touched"),
     )
+
+
+def time_in_state(history: DataFrame) -> DataFrame:
+    """Where open incidents spend their time, from the finished stretches of `state_history`.
+
+    Per assignment group and open state: stretches, incidents, hours, and hours per incident.
+    """
+    seconds = seconds_between(F.col("valid_from"), F.col("valid_to")).cast("decimal(18, 0)")
+    return (
+        history.where(is_open() & F.col("valid_to").isNotNull())
+        .groupBy("assignment_group", "state")
+        .agg(
+            F.count("*").alias("stretches"),
+            F.count_distinct("incident_id").alias("incidents"),
+            (F.sum(seconds).cast("double") / SECONDS_PER_HOUR).alias("total_hrs"),
+        )
+        .withColumn("hrs_per_incident", F.col("total_hrs") / F.col("incidents"))
+    )

@@ -9,7 +9,9 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> Column | None:
     """A test for the keys with more than `hot_rows` rows, or None if there are none.
 
     It takes one counting pass. Only the `MAX_HOT_KEYS` largest are named; any other key is still

@@ -1,10 +1,12 @@
-"""Where two accounts of the same incidents disagree: the two cleanings, or tickets and roster."""
+"""Where two accounts disagree: the two cleanings, tickets and roster, or hours and dates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.evaluation import own_method
+from ticketloom.functions.labels import is_done
 from ticketloom.functions.months import month_index, month_label
+from ticketloom.functions.numbers import plain_decimal
 from ticketloom.functions.text import is_blank
 from ticketloom.operators.cleaning import STANDARD_RULES, read_values, with_month_and_hours
 from ticketloom.operators.dedup import keep_first
@@ -98,4 +100,33 @@ def cohort_assignment_audit(clean: DataFrame, roster: DataFrame) -> DataFrame:
         )
     )
     contradicted = F.greatest(*contradictions) > 0
-    return users.where(F.col("roster_cohort").isNull() | (F.col("cohort_labels") > 1) | contradicted)
+    undated = F.col("roster_cohort").isNull()
+    return users.where(undated | (F.col("cohort_labels") > 1) | contradicted)
+
+
+def reported_hours_audit(clean: DataFrame, tolerance_hrs: float = 0.1) -> DataFrame:
+    """Resolved incidents per month, by how their reported hours compare with their dates.
+
+    A difference under a day is put down to `time_missing` if a date lies at midnight exactly, which
+    is how a date without a time is read, and where most negative durations come from.
+    """
+
+    def at_midnight(name: str) -> Column:
+        return F.col(name) == F.col(name).cast("date").cast("timestamp_ntz")
+
+    computed, reported = F.col("resolution_hrs_calc"), F.col("reported")
+    gap = F.round(F.abs(reported - computed), 6)
+    verdict = (
+        F.when(computed.isNull() & reported.isNull(), "neither")
+        .when(computed.isNull(), "reported_only")
+        .when(reported.isNull(), "dates_only")
+        .when(gap <= tolerance_hrs, "agrees")
+        .when((gap < 24) & (at_midnight("opened_at") | at_midnight("resolved_at")), "time_missing")
+        .otherwise("disagrees")
+    )
+    return (
+        clean.where(is_done())
+        .withColumn("reported", plain_decimal(F.col("resolution_hrs")))
+        .groupBy("incident_month", verdict.alias("verdict"))
+        .agg(F.count("*").alias("incidents"), F.count_if(computed < 0).alias("negative_durations"))
+    )

@@ -4,13 +4,20 @@ Each starts by reducing activity to one row per user and period. A window over o
 limited by the calendar, however many incidents the user has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.labels import UNKNOWN
-from ticketloom.functions.months import index_to_label, month_index
+from ticketloom.functions.months import index_to_label, label_to_index, month_index
 from ticketloom.functions.rounding import percent
-from ticketloom.operators.retention import bit_counts, period_mask, with_retention_pct
+from ticketloom.operators.retention import (
+    bit_counts,
+    period_mask,
+    retention_long,
+    with_retention_pct,
+)
 from ticketloom.operators.user_activity import dated_activity
 from ticketloom.schemas import HORIZON
 
@@ -62,6 +69,45 @@ def _by_month_number(cohorts: DataFrame, counts: str, name: str) -> DataFrame:
     return cells.withColumn("month_number", F.col("month_number").cast("long"))
 
 
+def _active_months(horizon: int) -> list[Column]:
+    """Aggregates over a user's rows of `month` and `cohort`, as `_cohort_cells` needs them."""
+    return [
+        period_mask(F.col("month") - F.col("cohort"), horizon).alias("periods"),
+        F.max("month").alias("last_month"),
+    ]
+
+
+def _cohort_cells(users: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Per `keys` and `month_number`: `size`, active `users`, and whether the month is `observed`.
+
+    `users` has each user's `periods` mask and `last_month`. The keys include `cohort`, a month
+    index, so the window that finds the last month of all runs over a few rows per calendar month.
+    """
+    periods = F.when(F.col("user_id").isNotNull(), F.col("periods"))
+    cohorts = (
+        users.groupBy(*keys)
+        .agg(
+            F.count("user_id").alias("size"),
+            bit_counts(periods, horizon).alias("active"),
+            F.max("last_month").alias("last_month"),
+        )
+        .withColumn("last_month", F.max("last_month").over(Window.partitionBy()))
+        .where(F.col("cohort").isNotNull() & (F.col("size") > 0))
+    )
+    observed = F.col("cohort") + F.col("month_number") <= F.col("last_month")
+    return _by_month_number(cohorts, "active", "users").withColumn("observed", observed)
+
+
+def _pooled(cells: DataFrame, *keys: str) -> DataFrame:
+    """The observed `_cohort_cells` added up over cohorts."""
+    return (
+        cells.where("observed")
+        .groupBy(*keys, "month_number")
+        .agg(F.sum("size").alias("eligible_users"), F.sum("users").alias("active_users"))
+        .withColumn("retention_pct", percent(F.col("active_users"), F.col("eligible_users")))
+    )
+
+
 def roster_retention(clean: DataFrame, roster: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Retention among everyone onboarded. A quiet month is 0; one not yet observed is null."""
     months = clean.select("user_id", month_index(F.col("opened_at")).alias("month")).distinct()
@@ -71,29 +117,15 @@ def roster_retention(clean: DataFrame, roster: DataFrame, horizon: int = HORIZON
         months.unionByName(onboarded, allowMissingColumns=True)
         .withColumn("cohort", F.max("cohort").over(Window.partitionBy("user_id")))
         .groupBy("user_id", "cohort")
-        .agg(
-            period_mask(F.col("month") - F.col("cohort"), horizon).alias("periods"),
-            F.max("month").alias("last_month"),
-        )
+        .agg(*_active_months(horizon))
     )
-    cohorts = (
-        users.groupBy("cohort")
-        .agg(
-            F.count("*").alias("onboarded_users"),
-            bit_counts(F.col("periods"), horizon).alias("active"),
-            F.max("last_month").alias("last_month"),
-        )
-        .withColumn("last_month", F.max("last_month").over(Window.partitionBy()))
-        .dropna(subset="cohort")
-    )
-    observed = F.col("cohort") + F.col("month_number") <= F.col("last_month")
-    active = F.when(observed, F.col("users"))
-    return _by_month_number(cohorts, "active", "users").select(
+    active = F.when(F.col("observed"), F.col("users"))
+    return _cohort_cells(users, ["cohort"], horizon).select(
         index_to_label(F.col("cohort")).alias("cohort_month"),
         "month_number",
-        "onboarded_users",
+        F.col("size").alias("onboarded_users"),
         active.alias("active_users"),
-        percent(active, F.col("onboarded_users")).alias("retention_pct"),
+        percent(active, F.col("size")).alias("retention_pct"),
     )
 
 
@@ -134,7 +166,6 @@ def retention_by_first_incident(clean: DataFrame, horizon: int = HORIZON) -> Dat
         F.col("priority").alias("first_priority"),
         F.coalesce("sla_breached", F.lit(UNKNOWN)).alias("first_breached"),
     )
-    month, start = F.col("month"), F.col("start")
     experience = ["first_priority", "first_breached"]
     users = (
         dated_activity(clean)
@@ -142,23 +173,37 @@ def retention_by_first_incident(clean: DataFrame, horizon: int = HORIZON) -> Dat
         .agg(F.min(incident).alias("first"))
         .withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
         .select("user_id", "month", "first.*")
-        .withColumn("start", month_index(F.col("opened_at")))
-        .groupBy("user_id", *experience, "start")
-        .agg(period_mask(month - start, horizon).alias("periods"), F.max(month).alias("last_month"))
+        .withColumn("cohort", month_index(F.col("opened_at")))
+        .groupBy("user_id", *experience, "cohort")
+        .agg(*_active_months(horizon))
     )
-    cohorts = (
-        users.groupBy(*experience, "start")
-        .agg(
-            F.count("*").alias("size"),
-            bit_counts(F.col("periods"), horizon).alias("active"),
-            F.max("last_month").alias("last_month"),
-        )
-        .withColumn("last_month", F.max("last_month").over(Window.partitionBy()))
+    cells = _cohort_cells(users, [*experience, "cohort"], horizon)
+    return _pooled(cells.where(F.col("month_number") > 0), *experience)
+
+
+def retention_by_attribute(
+    clean: DataFrame, roster: DataFrame, attribute: str, horizon: int = HORIZON
+) -> DataFrame:
+    """One long retention matrix per value of a roster column; users without one are `Unknown`."""
+    period = F.col("months_since_onboard")
+    activity = (
+        clean.dropna(subset=["cohort_month", "user_id"])
+        .withColumn("months_since_onboard", F.when(period.between(0, horizon - 1), period))
+        .select("user_id", "cohort_month", period)
+        .distinct()
     )
-    return (
-        _by_month_number(cohorts, "active", "users")
-        .where(F.col("month_number").between(1, F.col("last_month") - start))
-        .groupBy(*experience, "month_number")
-        .agg(F.sum("size").alias("eligible_users"), F.sum("users").alias("active_users"))
-        .withColumn("retention_pct", percent(F.col("active_users"), F.col("eligible_users")))
+    described = activity.join(roster.select("user_id", attribute), "user_id", "left")
+    return retention_long(described.fillna({attribute: UNKNOWN}), horizon, by=[attribute])
+
+
+def pooled_retention_curve(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """One retention curve for all cohorts, each period over the cohorts old enough to have it.
+
+    A plain mean of a matrix column overweighs small cohorts and skips those in which nobody was
+    active. Here users are pooled, and a silent cohort counts with all of its users.
+    """
+    members = clean.groupBy(label_to_index(F.col("cohort_month")).alias("cohort"), "user_id").agg(
+        period_mask(F.col("months_since_onboard"), horizon).alias("periods"),
+        month_index(F.max("opened_at")).alias("last_month"),
     )
+    return _pooled(_cohort_cells(members, ["cohort"], horizon))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.sources.scratch import materialize
 
-# By result name: an aggregate that can be applied to its own results (sum, min, max), and its input.
+# By result name: an aggregate that also applies to its own results (sum, min, max), and its input.
 Aggregates = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 Runner = Callable[[DataFrame, Sequence[str], Sequence[str], Aggregates], DataFrame]
 

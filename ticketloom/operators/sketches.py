@@ -24,7 +24,7 @@ def _user_sketch() -> Column:
 
 
 def approx_retention(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The long retention matrix from sketches: each task sends one per cell instead of its users."""
+    """The long retention matrix from sketches: a task sends one per cell instead of its users."""
     period = F.col("months_since_onboard")
     cell = F.when(period.between(0, horizon - 1), period).alias("months_since_onboard")
     whole_cohort = F.hll_union_agg("users").over(Window.partitionBy("cohort_month"))

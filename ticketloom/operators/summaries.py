@@ -10,8 +10,11 @@ from ticketloom.operators.joins import side_by_side
 from ticketloom.operators.retention import drop_points
 
 
-def run_summary(clean: DataFrame) -> DataFrame:
-    """One row: clean incidents, distinct users and cohorts, first and last opening month."""
+def clean_verification(clean: DataFrame) -> DataFrame:
+    """One row to check either cleaning by: rows, users, cohorts and the range of `opened_at`.
+
+    Two distinct counts make Spark copy every row twice, so rows are first reduced to members.
+    """
     per_member = clean.groupBy("cohort_month", "user_id").agg(
         F.count("*").alias("rows"),
         F.min("opened_at").alias("earliest"),
@@ -21,8 +24,19 @@ def run_summary(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).alias("clean_rows"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("cohort_month").alias("cohorts"),
-        month_label(F.min("earliest")).alias("first_month"),
-        month_label(F.max("latest")).alias("last_month"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )
+
+
+def run_summary(clean: DataFrame) -> DataFrame:
+    """One row: clean incidents, distinct users and cohorts, first and last opening month."""
+    return clean_verification(clean).select(
+        "clean_rows",
+        "unique_users",
+        "cohorts",
+        month_label(F.col("earliest")).alias("first_month"),
+        month_label(F.col("latest")).alias("last_month"),
     )
 
 
@@ -73,9 +87,12 @@ def top_breach_cohorts(quality: DataFrame, places: int = 3) -> DataFrame:
     return worst.select(place.alias("place"), "cohort_month", "breach_rate_pct", "avg_hrs")
 
 
-def best_retained_cohort(drops: DataFrame) -> DataFrame:
-    """The row of `retention_drop` with the smallest fall; the earlier cohort wins a tie."""
-    return drops.orderBy("drop_pp", "cohort_month").limit(1)
+def best_retained_cohort(drops: DataFrame, best_first: Column | str = "drop_pp") -> DataFrame:
+    """The row of `retention_drop` with the smallest fall; the earlier cohort wins a tie.
+
+    Pass `F.desc("m6_pct")` for the highest level in month 6, which can be another cohort.
+    """
+    return drops.orderBy(best_first, "cohort_month").limit(1)
 
 
 def _finding(name: str, subject: Column, figure: Column) -> Column:

@@ -25,22 +25,6 @@ HOURS = "calc_resolution_hrs"
 TIES = Ties.AWAY_FROM_ZERO
 
 
-def clean_verification(table: DataFrame) -> DataFrame:
-    """One row to check a rebuild by: rows, users, cohorts and the range of the opening texts."""
-    per_member = table.groupBy("cohort_month", "user_id").agg(
-        F.count("*").alias("rows"),
-        F.min("opened_at").alias("earliest"),
-        F.max("opened_at").alias("latest"),
-    )
-    return per_member.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("clean_rows"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("cohort_month").alias("cohorts"),
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-    )
-
-
 def cohort_sizes(table: DataFrame) -> DataFrame:
     """Distinct users per cohort, over all periods."""
     sizes = table.groupBy("cohort_month").agg(F.count_distinct("user_id").alias("cohort_size"))
@@ -114,9 +98,10 @@ def rolling_breach_rate(table: DataFrame, smoothing: int = 3) -> DataFrame:
     breached, total = F.col("breached"), F.col("total")
     # Giving up the last digits restores ties between repeating fractions such as 1/3 and 1/6.
     shares = F.sum(fine_ratio(breached, total)).over(recent).cast("decimal(28, 22)")
+    smoothed = rounded_percent(shares, F.count("*").over(recent), TIES)
     rates = {
         "breach_rate_pct": rounded_percent(breached, total, TIES),
-        f"rolling_{smoothing}m_breach_pct": rounded_percent(shares, F.count("*").over(recent), TIES),
+        f"rolling_{smoothing}m_breach_pct": smoothed,
     }
     return months.withColumns(rates).orderBy("incident_month")
 

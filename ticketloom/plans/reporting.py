@@ -25,7 +25,7 @@ from ticketloom.operators.trends import monthly_trend
 from ticketloom.plans.ingest import ingest_csv
 from ticketloom.session import run_together
 from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_lines
-from ticketloom.sources.exports import export_and_read, read_export
+from ticketloom.sources.exports import export_and_read, read_export, write_export
 from ticketloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -78,24 +78,33 @@ def build_report(name: str, clean: DataFrame) -> DataFrame:
     return _BUILDERS[name](clean).orderBy(*REPORT_KEYS[name])
 
 
-def export_reports(clean: DataFrame, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Replace the named CSV exports in `folder` and read them back. `clean` should be stored."""
+def export_reports(clean: DataFrame, folder: str, names: Iterable[str]) -> None:
+    """Replace the named CSV exports in `folder`. Each reads `clean`, so it should be stored."""
 
-    def export(name: str) -> DataFrame:
+    def export(name: str) -> None:
         rows = build_report(name, clean) if name in REPORT_KEYS else clean
-        return export_and_read(rows, f"{folder}/{name}", EXPORT_SCHEMAS[name])
+        write_export(rows.select(*EXPORT_SCHEMAS[name].names), f"{folder}/{name}")
 
-    return run_together(clean.sparkSession, {name: partial(export, name) for name in names})
+    run_together(clean.sparkSession, {name: partial(export, name) for name in names})
+
+
+def load_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named exports of `folder` with their declared types, each with its header checked."""
+
+    def load(name: str) -> DataFrame:
+        return read_export(spark, f"{folder}/{name}", EXPORT_SCHEMAS[name])
+
+    return run_together(spark, {name: partial(load, name) for name in names})
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the reports exported to `folder`, checking their headers, and compute the cards."""
-    return dashboard_measures(
-        *(read_export(spark, f"{folder}/{name}", EXPORT_SCHEMAS[name]) for name in DASHBOARD_REPORTS)
-    )
+    """The dashboard's cards, from the reports that were exported to `folder`."""
+    return dashboard_measures(*load_exports(spark, folder, DASHBOARD_REPORTS).values())
 
 
-def _summarize(clean: DataFrame, exports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def _summarize(
+    clean: DataFrame, exports: dict[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
     def deliver(name: str, table: DataFrame) -> DataFrame:
         return export_and_read(table, f"{folder}/{name}", table.schema)
 
@@ -113,7 +122,8 @@ def report_on(raw: DataFrame, output_folder: str, arrival: Sequence[str]) -> Rep
     """Clean raw rows, keeping the first by `arrival`, and replace all exports and the summary."""
     first_arrivals = clean_incidents(raw, arrival).select(*schemas.CLEAN_INCIDENTS.names)
     clean = replace_table(first_arrivals, f"{output_folder}/clean")
-    exports = export_reports(clean, f"{output_folder}/exports", EXPORT_SCHEMAS)
+    export_reports(clean, f"{output_folder}/exports", EXPORT_SCHEMAS)
+    exports = load_exports(raw.sparkSession, f"{output_folder}/exports", EXPORT_SCHEMAS)
 
     counted = {**exports, "raw": raw, "clean_incidents": clean}
     rows = run_together(raw.sparkSession, {name: table.count for name, table in counted.items()})

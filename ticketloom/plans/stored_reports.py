@@ -28,7 +28,8 @@ class StoredReport(ABC):
     def __init__(self, store: IncidentStore, path: str):
         self.store = store
         counts = pick(self.report_schema, self.keys, rows=LONG, active_users=LONG)
-        self._totals = LoadFolder(store.spark, f"{path}/totals", StructType([*counts, *self.addends]))
+        totals = StructType([*counts, *self.addends])
+        self._totals = LoadFolder(store.spark, f"{path}/totals", totals)
         self._report = LoadFolder(store.spark, f"{path}/report", self.report_schema)
 
     @abstractmethod
@@ -46,12 +47,12 @@ class StoredReport(ABC):
         pending = [load for load in self.store.loads() if load > last_reflected]
         if not pending:
             return
-        gains = total_changes(
-            self._entries(self.store.changes_of(pending)),
-            self._entries(self.store.changes_through(last_reflected)),
-            self.keys,
-            self.addends.names,
-        )
+        if reflected:
+            changes = self._entries(self.store.changes_of(pending))
+            earlier = self._entries(self.store.changes_through(last_reflected))
+        else:
+            changes, earlier = self._entries(self.store.changes_through(pending[-1])), None
+        gains = total_changes(changes, earlier, self.keys, self.addends.names)
         sums = [F.sum(name).alias(name) for name in gains.columns if name not in self.keys]
         totals = gains.unionByName(self._totals.read(reflected)).groupBy(*self.keys).agg(*sums)
         self._totals.write(totals.where(F.col("rows") > 0), pending[-1])

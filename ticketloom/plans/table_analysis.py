@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators import table_analyses
 from ticketloom.operators.profiling import raw_profile
+from ticketloom.operators.summaries import clean_verification
 from ticketloom.operators.table_cleaning import clean_table
 from ticketloom.session import run_together
 from ticketloom.sources.tables import replace_table
@@ -61,9 +62,7 @@ def run_table_analysis(raw: DataFrame, output_folder: str) -> TableAnalysisRun:
     """Run all stages in order. The analyses share one stored table and run side by side."""
     profile = replace_table(raw_profile(raw), f"{output_folder}/raw_profile")
     table = replace_table(clean_table(raw), f"{output_folder}/clean_table")
-    verification = replace_table(
-        table_analyses.clean_verification(table), f"{output_folder}/clean_verification"
-    )
+    verification = replace_table(clean_verification(table), f"{output_folder}/clean_verification")
     log.info("rebuilt the clean table: %s", verification.first().asDict())
 
     def deliver(name: str) -> DataFrame:

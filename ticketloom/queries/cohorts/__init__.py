@@ -52,3 +52,14 @@ def user_volume_deciles(spark: SparkSession, tables: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, tables: str) -> DataFrame:
     """Exact daily, trailing 7-day and trailing 30-day active users."""
     return user_activity.rolling_active_users(clean_rows(spark, tables))
+
+
+def retention_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """The retention matrix of each department in the roster."""
+    clean, roster = clean_rows(spark, tables), read_table(spark, tables, "user_roster")
+    return retention_variants.retention_by_attribute(clean, roster, "department")
+
+
+def pooled_retention_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """One retention curve over all users whose cohort is old enough for each month."""
+    return retention_variants.pooled_retention_curve(clean_rows(spark, tables))

@@ -10,5 +10,6 @@ SELECT e.cohort_month, month_number, count(DISTINCT e.user_id) AS onboarded_user
        if(observed, count(DISTINCT c.user_id), NULL) AS active_users,
        100 * active_users / onboarded_users AS retention_pct
 FROM expected e
-LEFT JOIN clean_incidents c ON c.user_id = e.user_id AND date_trunc('month', opened_at) = month_start
+LEFT JOIN clean_incidents c
+    ON c.user_id = e.user_id AND date_trunc('month', opened_at) = month_start
 GROUP BY 1, 2, observed

@@ -1,14 +1,17 @@
 -- uses: dated_activity
 WITH active AS (
-    SELECT DISTINCT user_id, month_start, min(month_start) OVER (PARTITION BY user_id) AS first_month
+    SELECT DISTINCT user_id, month_start,
+           min(month_start) OVER (PARTITION BY user_id) AS first_month
     FROM dated_activity
 ), moves AS (
     SELECT month_start, first_month, was_active
     FROM active FULL JOIN (
-        SELECT user_id, month_start + INTERVAL 1 MONTH AS month_start, true AS was_active FROM active
+        SELECT user_id, month_start + INTERVAL 1 MONTH AS month_start, true AS was_active
+        FROM active
     ) USING (user_id, month_start)
 ), calendar AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))
+               AS month_start
     FROM active
 )
 SELECT strftime(month_start, '%Y-%m') AS incident_month,

@@ -55,7 +55,8 @@ def yoy_change(spark: SparkSession, tables: str) -> DataFrame:
 
 def incident_slices(spark: SparkSession, tables: str) -> DataFrame:
     """The detail rows behind each saved view."""
-    rows = slicers.rows_of_views(clean_rows(spark, tables), read_table(spark, tables, "saved_views"))
+    views = read_table(spark, tables, "saved_views")
+    rows = slicers.rows_of_views(clean_rows(spark, tables), views)
     return rows.select("view_id", *DETAIL_COLUMNS)
 
 

@@ -9,7 +9,7 @@ WITH placed AS (
 )
 SELECT cohort_month, months_since_onboard, retention_pct,
        '#' || array_to_string([
-           printf('%02X', round((outer_rgb[i] * away + middle_rgb[i] * (500 - away)) / 500)::INTEGER)
+           printf('%02X', round((outer_rgb[i] * away + middle_rgb[i] * (500 - away)) / 500)::INT)
            FOR i IN [1, 2, 3]
        ], '') AS color
 FROM placed

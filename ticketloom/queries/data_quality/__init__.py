@@ -55,3 +55,8 @@ def label_alias_discovery(spark: SparkSession, tables: str) -> DataFrame:
 def linked_ticket_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Incident ids that shared ticket numbers tie into one case."""
     return linking.linked_ticket_groups(raw_rows(spark, tables))
+
+
+def reported_hours_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How the reported hours compare with the dates, and where negative durations come from."""
+    return reconciliation.reported_hours_audit(clean_rows(spark, tables))

@@ -14,5 +14,5 @@ WITH checks AS (
     FROM incident_values
 )
 SELECT ingest_seq, rule_name, incident_id
-FROM (UNPIVOT checks ON COLUMNS(* EXCLUDE (ingest_seq, incident_id)) INTO NAME rule_name VALUE broken)
+FROM checks UNPIVOT (broken FOR rule_name IN (COLUMNS(* EXCLUDE (ingest_seq, incident_id))))
 WHERE broken

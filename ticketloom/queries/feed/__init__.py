@@ -58,3 +58,8 @@ def state_history(spark: SparkSession, tables: str) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated, late and back-dated messages in each delivery."""
     return feed_history.late_arrival_audit(_feed(spark, tables))
+
+
+def time_in_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The hours that incidents spend new, in progress and on hold with each assignment group."""
+    return feed_history.time_in_state(feed_history.state_history(_feed(spark, tables)))

@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY updated_at, feed_seq) AS place,
            place - row_number() OVER (
-               PARTITION BY incident_id, state, priority, assignment_group ORDER BY updated_at, feed_seq
+               PARTITION BY incident_id, state, priority, assignment_group
+               ORDER BY updated_at, feed_seq
            ) AS island
     FROM feed_messages
     WHERE incident_id IS NOT NULL AND updated_at IS NOT NULL

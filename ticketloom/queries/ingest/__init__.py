@@ -20,7 +20,7 @@ def _ingested(spark: SparkSession, tables: str) -> Intake:
 
 
 def csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Every CSV record with its file and line: its columns bound by header, or why it is rejected."""
+    """Every CSV record with its file and line: its columns, or why it is rejected."""
     records = _ingested(spark, tables).rows
     return records.select("file_name", "line_no", "reject_reason", *INCIDENT_COLUMNS)
 
@@ -39,10 +39,10 @@ def _cells(name: str, report: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def csv_to_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole reporting job on the archived files: each exported report cell, and the clean rows."""
+    """The whole reporting job on the archived files: each exported cell, and the clean rows."""
     folder = scratch_folder(spark, "reporting")
     restore_files(read_table(spark, tables, "export_lines"), f"{folder}/input")
     exports = run_reporting(spark, f"{folder}/input", f"{folder}/output").exports
-    clean_rows = exports["clean_incidents"].agg(F.lit("all").alias("of"), F.count("*").alias("rows"))
+    total = exports["clean_incidents"].agg(F.lit("all").alias("of"), F.count("*").alias("rows"))
     reports = [_cells(name, exports[name], keys) for name, keys in REPORT_KEYS.items()]
-    return reduce(DataFrame.unionByName, reports, _cells("clean_incidents", clean_rows, ("of",)))
+    return reduce(DataFrame.unionByName, reports, _cells("clean_incidents", total, ("of",)))

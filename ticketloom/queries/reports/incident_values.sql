@@ -5,7 +5,7 @@ SELECT t.* REPLACE (
                CASE
                    WHEN regexp_full_match(months_since_onboard, '[+-]?\d+(\.\d*)?')
                        THEN try_cast(split_part(months_since_onboard, '.', 1) AS BIGINT)
-                   WHEN regexp_full_match(months_since_onboard, '[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+')
+                   WHEN months_since_onboard SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+'
                        THEN try_cast(trunc(try_cast(months_since_onboard AS DOUBLE)) AS BIGINT)
                END, 0) AS months_since_onboard,
            o.parsed AS opened_at,

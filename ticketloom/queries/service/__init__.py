@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators import quality, repeats, workload
+from ticketloom.operators import breach_rates, quality, repeats, workload
 from ticketloom.queries.inputs import clean_rows, stored_clean_rows
+from ticketloom.sources.scratch import materialize
 
 
 def daily_backlog(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,3 +36,14 @@ def quality_trend_slopes(spark: SparkSession, tables: str) -> DataFrame:
 def repeat_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """Incidents that repeat one of the past week by the same user in the same category."""
     return repeats.repeat_incidents(clean_rows(spark, tables))
+
+
+def cohort_breach_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each cohort's breach rate with a 95% interval, and whether it really stands out."""
+    report = quality.resolution_quality(clean_rows(spark, tables))
+    return breach_rates.cohort_breach_intervals(materialize(report, "quality"))
+
+
+def breach_rate_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's change in the breach rate, split into priority mix and performance."""
+    return breach_rates.breach_rate_change(clean_rows(spark, tables))

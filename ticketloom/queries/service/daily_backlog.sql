@@ -10,6 +10,7 @@ WITH stays AS (
 SELECT priority, backlog_date,
        count(*) FILTER (step = 'entered') AS opened,
        count(*) FILTER (step = 'gone') AS resolved,
-       (sum(opened - resolved) OVER (PARTITION BY priority ORDER BY backlog_date))::BIGINT AS backlog
+       (sum(opened - resolved) OVER (PARTITION BY priority ORDER BY backlog_date))::BIGINT
+           AS backlog
 FROM (UNPIVOT stays ON entered, gone INTO NAME step VALUE backlog_date)
 GROUP BY 1, 2

@@ -6,7 +6,7 @@ WITH spans AS (
     WHERE opened_at IS NOT NULL AND state <> 'Unknown'
 ), durations AS (
     SELECT priority, is_event,
-           greatest(ceil(date_diff('second', opened_at, ended_at) / 3600), 0)::BIGINT AS elapsed_hrs,
+           greatest(ceil(epoch(ended_at - opened_at) / 3600), 0)::BIGINT AS elapsed_hrs,
            count(*) OVER (PARTITION BY priority ORDER BY elapsed_hrs DESC) AS at_risk
     FROM spans
     WHERE ended_at IS NOT NULL

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators import profiling, table_analyses, table_cleaning
+from ticketloom.operators import profiling, summaries, table_analyses, table_cleaning
 from ticketloom.plans.table_analysis import run_table_analysis
 from ticketloom.queries.inputs import raw_rows, table_rows
 from ticketloom.schemas import TIME_COLUMNS
@@ -53,9 +53,8 @@ def date_text_rewrite(spark: SparkSession, tables: str) -> DataFrame:
 
 def label_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw row's six labels as the stored table spells them."""
-    return table_cleaning.normalize_labels(raw_rows(spark, tables)).select(
-        "ingest_seq", "priority", "state", "sla_breached", "category", "assignment_group", "location"
-    )
+    labels = ["priority", "state", "sla_breached", "category", "assignment_group", "location"]
+    return table_cleaning.normalize_labels(raw_rows(spark, tables)).select("ingest_seq", *labels)
 
 
 def number_coerce(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +71,7 @@ def clean_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_verification(spark: SparkSession, tables: str) -> DataFrame:
     """The clean table's rows, users, cohorts and date range."""
-    return table_analyses.clean_verification(table_rows(spark, tables))
+    return summaries.clean_verification(table_rows(spark, tables))
 
 
 def cohort_sizes(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ WITH prefixes AS (
 SELECT ingest_seq,
        period AS months_since_onboard,
        CASE WHEN trim(hours, ' ') <> '' THEN coalesce(try_cast(
-           regexp_extract(hours, '^[\t-\r ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1) AS DOUBLE), 0)
-       END AS resolution_hrs,
+           regexp_extract(hours, '^[\t-\r ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1) AS DOUBLE
+       ), 0) END AS resolution_hrs,
        coalesce(reopens, 0) AS reopen_count
 FROM integers

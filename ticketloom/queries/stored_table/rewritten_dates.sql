@@ -3,9 +3,11 @@ WITH texts AS (
     SELECT ingest_seq,
            CASE
                WHEN o SIMILAR TO '(?s).{4}-..-.. ..:..:..' THEN o
-               WHEN o SIMILAR TO '(?s)../../.{4} ..:..' THEN format('{}-{}-{} {}:00', o[7:10], o[4:5], o[1:2], o[12:])
+               WHEN o SIMILAR TO '(?s)../../.{4} ..:..'
+                   THEN format('{}-{}-{} {}:00', o[7:10], o[4:5], o[1:2], o[12:])
                WHEN o SIMILAR TO '(?s)..-..-.{4}' THEN format('{}-{} 00:00:00', o[7:10], o[1:5])
-               WHEN o SIMILAR TO '(?s).{4}/../.. ..:..' THEN format('{}-{}-{}:00', o[1:4], o[6:7], o[9:])
+               WHEN o SIMILAR TO '(?s).{4}/../.. ..:..'
+                   THEN format('{}-{}-{}:00', o[1:4], o[6:7], o[9:])
                WHEN o SIMILAR TO '(?s).{4}-..-..' THEN format('{} 00:00:00', o)
            END AS opened_at,
            if(r SIMILAR TO ' *(NULL|null|N/A|n/a)? *', NULL,

@@ -12,5 +12,7 @@ JOIN date_text_rewrite d USING (ingest_seq)
 JOIN label_normalize l USING (ingest_seq)
 JOIN number_coerce n USING (ingest_seq)
 WHERE ingest_seq IN (
-    SELECT min(ingest_seq) FROM incidents_raw WHERE NOT incident_id SIMILAR TO ' *' GROUP BY incident_id
+    SELECT min(ingest_seq) FROM incidents_raw
+    WHERE incident_id NOT SIMILAR TO ' *'
+    GROUP BY incident_id
 )

@@ -1,7 +1,8 @@
 """A Spark session tuned for these jobs, and a way to run independent jobs on it at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ Result = TypeVar("Result")
 # No result depends on any of these settings; the library also runs on a session built elsewhere.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 RECOMMENDED_SETTINGS = {
@@ -20,29 +21,42 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Leave whole-stage code generation where the JVM would refuse to compile its output.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streams drop no late row, so their state keeps growing and belongs off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def build_session(
     name: str = "ticketloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. A recommended setting applies only where nobody chose another."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = builder.getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those `settings` for which nobody chose a value."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def run_together(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Run independent jobs concurrently, so that the small last stages of one idle no cores."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
         started = {
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }

@@ -2,6 +2,9 @@
 
 An input folder holds *files*. A file is either one CSV or a subfolder of headed parts, as Spark
 writes them. Arrival order is `file_name`, then `part`, then `line_no`. A record is one line.
+
+A large file is read in many splits. Counting each split's lines is enough to number every line
+where it lies, so lines are never shuffled and no file has to fit one task.
 """
 
 import re
@@ -21,8 +24,10 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def _with_split(text: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
-        "value",
+        without_return.alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
     )
@@ -39,12 +44,17 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return _with_split(reader.format("text").load(folder))
 
 
+def with_position(text: DataFrame) -> DataFrame:
+    """Add a `position` that counts up line by line within each split."""
+    return text.withColumn("position", F.monotonically_increasing_id())
+
+
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _names_below(spark: SparkSession, folder: str) -> dict[str, Column]:
-    """`file_name` and `part` of a split's `path`. A folder `file_name=x` holds the parts of `x`."""
+    """`file_name` and `part` of a `path`. A folder `file_name=x` holds the parts of `x`."""
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/")))
     relative = _unescaped(F.regexp_replace("path", rf"\A(?:[^/]*/+){{1,{depth}}}", ""))
     entry = F.substring_index(relative, "/", 1)
@@ -56,26 +66,12 @@ def _names_below(spark: SparkSession, folder: str) -> dict[str, Column]:
     }
 
 
-def _positioned(text: DataFrame) -> DataFrame:
-    """Add each line's `line_text` and a `position` that counts up within its split."""
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.withColumns(
-        {"position": F.monotonically_increasing_id(), "line_text": without_return}
-    )
-
-
-def index_splits(text: DataFrame, folder: str) -> DataFrame:
-    """One stored row per split of the files read from `folder`: its file, header and first line.
-
-    A large file is read in many splits. Counting each split's lines is enough to number every
-    line afterwards where it lies, without shuffling the lines.
-    """
+def index_splits(lines: DataFrame, folder: str) -> DataFrame:
+    """One stored row per split of positioned lines: its file, header layout and numbering."""
     in_file = Window.partitionBy("path").orderBy("offset")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     splits = (
-        _positioned(text)
-        .groupBy("path", "offset")
+        lines.groupBy("path", "offset")
         .agg(
             F.count("*").alias("lines"),
             F.min("position").alias("first_position"),
@@ -85,7 +81,7 @@ def index_splits(text: DataFrame, folder: str) -> DataFrame:
             {
                 "to_line_no": lines_before + 1 - F.col("first_position"),
                 "header": F.first("first_line").over(in_file),
-                **_names_below(text.sparkSession, folder),
+                **_names_below(lines.sparkSession, folder),
             }
         )
         .withColumn("layout", header_layout(F.col("header"), INCIDENT_COLUMNS))
@@ -94,20 +90,24 @@ def index_splits(text: DataFrame, folder: str) -> DataFrame:
     return materialize(splits, "csv-splits")
 
 
-def number_lines(text: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give lines their `ARRIVAL_ORDER` and their header's `layout`, from their `index_splits`."""
+def number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give positioned lines their `ARRIVAL_ORDER` and their header's `layout`."""
     return (
         Lookup(splits, ["path", "offset"])
-        .joined_to(_positioned(text))
+        .joined_to(lines)
         .withColumn("line_no", F.col("position") + F.col("to_line_no"))
         .select(*ARRIVAL_ORDER, "line_text", "layout")
     )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all CSV files in `folder`, headers included."""
-    text = read_text(spark, folder)
-    return number_lines(text, index_splits(text, folder))
+    """The numbered lines of all CSV files in `folder`, headers included.
+
+    The files are read once, into a scratch table. Two scans could not be relied on to agree, since
+    Spark cuts files by the number of cores that it has at the moment.
+    """
+    lines = materialize(with_position(read_text(spark, folder)), "csv-lines")
+    return number_lines(lines, index_splits(lines, folder))
 
 
 def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Headed CSV exports for dashboard tools, and their typed reading. An export is a folder of parts."""
+"""Headed CSV exports for dashboard tools, each a folder of parts, and their typed reading."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

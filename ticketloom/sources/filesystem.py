@@ -1,4 +1,6 @@
-"""The few questions that the library asks a file system directly, for any Hadoop-style URL."""
+"""The few things that the library asks of a file system directly, for any Hadoop-style URL."""
+
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,10 +23,16 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist, and have it removed when the application ends."""
-    file_system, located = _locate(spark, path)
-    if file_system.exists(located):
-        raise FileExistsError(path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+class TemporaryFolder:
+    """A newly made folder with a random name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._located = _locate(spark, self.path)
+        self._file_system.mkdirs(self._located)
+        self._file_system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was put in it."""
+        self._file_system.delete(self._located, True)
+        self._file_system.cancelDeleteOnExit(self._located)

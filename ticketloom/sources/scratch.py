@@ -1,17 +1,22 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.sources.filesystem import make_temporary_folder
+from ticketloom.sources.filesystem import TemporaryFolder
 from ticketloom.sources.tables import replace_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session can do without."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
@@ -22,10 +27,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder below `shared_root`. It lasts as long as the application or its scope."""
+    folder = TemporaryFolder(spark, shared_root(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

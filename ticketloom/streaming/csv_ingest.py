@@ -7,7 +7,7 @@ from ticketloom.operators.csv_records import file_ledger, parse_records
 from ticketloom.operators.dedup import keep_first
 from ticketloom.plans.ingest import ACCEPTED, QUARANTINED, with_outcome
 from ticketloom.schemas import CSV_RECORDS, LONG, TEXT, schema
-from ticketloom.sources.csv_files import index_splits, number_lines, stream_text
+from ticketloom.sources.csv_files import index_splits, number_lines, stream_text, with_position
 from ticketloom.sources.loads import LoadFolder
 from ticketloom.streaming.job import StreamJob
 
@@ -38,8 +38,10 @@ class CsvIngestStream(StreamJob):
         return self._records.read(batches, f"outcome={QUARANTINED}")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        splits = index_splits(batch, self.landing_folder)
-        records = parse_records(number_lines(batch, splits))
+        # A batch is cut into splits once, so its two scans agree on every position.
+        lines = with_position(batch)
+        splits = index_splits(lines, self.landing_folder)
+        records = parse_records(number_lines(lines, splits))
         passes = F.col("reject_reason").isNull()
         self._records.write(with_outcome(records, passes), number, ["outcome"])
 

@@ -5,6 +5,8 @@ deduplication cannot take a row back, so each batch is merged into an `IncidentS
 changes also say what was displaced.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +30,42 @@ def lowest(sequence: str) -> Precedence:
     return Precedence(schema(**{sequence: LONG}), order=[(sequence, True)], identity=[sequence])
 
 
-class CleanIncidentStream(StreamJob):
-    """Keeps the clean first version of each incident, by the `sequence` column of raw rows."""
+class StoreStream(StreamJob):
+    """A stream that cleans its rows and merges the `columns` of each batch into a store."""
 
-    def __init__(self, spark: SparkSession, folder: str, sequence: str = "feed_seq"):
+    def __init__(
+        self, spark: SparkSession, folder: str, precedence: Precedence, columns: Sequence[str]
+    ):
         super().__init__(spark, folder)
-        self.store = IncidentStore(spark, f"{folder}/incidents", lowest(sequence))
+        self.store = IncidentStore(spark, f"{folder}/incidents", precedence, columns)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_month_and_hours(read_values(stream)).select(*self.store.columns)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self.store.merge(with_month_and_hours(read_values(batch)), number)
+        # A merge reads its load twice, and Spark would clean the whole batch each time.
+        batch.persist()
+        try:
+            self.store.merge(batch, number)
+        finally:
+            batch.unpersist()
+
+    def compact(self) -> None:
+        self.store.compact()
+
+
+class CleanIncidentStream(StoreStream):
+    """Keeps the clean first version of each incident, by the raw `sequence` column."""
+
+    def __init__(self, spark: SparkSession, folder: str, sequence: str = "feed_seq"):
+        super().__init__(spark, folder, lowest(sequence), CLEAN_INCIDENTS.names)
 
     def result(self) -> DataFrame:
         return self.store.current()
 
 
-class ReportStream(StreamJob):
-    """Keeps a report on the first version of each incident, by the `sequence` column of raw rows."""
+class ReportStream(StoreStream):
+    """Keeps a report on the first version of each incident, by the raw `sequence` column."""
 
     def __init__(
         self,
@@ -52,24 +74,18 @@ class ReportStream(StreamJob):
         report: type[StoredReport],
         sequence: str = "ingest_seq",
     ):
-        super().__init__(spark, folder)
-        self.store = IncidentStore(
-            spark, f"{folder}/incidents", lowest(sequence), report.inputs, followed=report.inputs
-        )
+        super().__init__(spark, folder, lowest(sequence), report.inputs)
         self.report = report(self.store, folder)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_month_and_hours(read_values(stream)).select(*self.store.columns)
-
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self.store.merge(batch, number)
+        super().apply_batch(batch, number)
         self.report.refresh()
 
     def result(self) -> DataFrame:
         return self.report.read()
 
 
-class OverdueStream(StreamJob):
+class OverdueStream(StoreStream):
     """Keeps the list of open incidents that are older than their SLA target.
 
     The clock is the newest `updated_at` of the feed, so a replay gives the same list. It moves for
@@ -77,18 +93,14 @@ class OverdueStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, targets: DataFrame):
-        super().__init__(spark, folder)
         columns = ["incident_id", "priority", "state", "opened_at"]
+        super().__init__(spark, folder, NEWEST_MESSAGE, columns)
         listed = pick(CLEAN_INCIDENTS, columns, target_hrs=DOUBLE, age_hrs=DOUBLE)
         self.targets = targets
-        self.store = IncidentStore(spark, f"{folder}/incidents", NEWEST_MESSAGE, columns)
         self._overdue = LoadFolder(spark, f"{folder}/overdue", listed)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return read_values(stream).select(*self.store.columns)
-
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self.store.merge(batch, number)
+        super().apply_batch(batch, number)
         now = self.store.changes_through(number).select(F.max("updated_at")).scalar()
         identified = self.store.current().where(F.col("incident_id").isNotNull())
         self._overdue.write(overdue_incidents(identified, self.targets, now), number)

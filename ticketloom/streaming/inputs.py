@@ -30,7 +30,8 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     files = len(table.inputFiles())
     if files < batches:
         batch_rows = max(1, math.ceil(table.count() / batches))
-        batch_files = min(batch_rows // _SMALLEST_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        batch_files = min(batch_rows // _SMALLEST_FILE_ROWS + 1, cores)
         path = f"{scratch_folder(spark, 'replay')}/table"
         table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())

@@ -5,6 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.session import default_settings
+from ticketloom.sources.scratch import scratch_scope
+
+# The streams drop no late row, so their state keeps growing and belongs off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose batches update tables under `folder`, where its checkpoint also lives.
@@ -31,17 +42,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as of the last complete batch."""
 
+    def compact(self) -> None:
+        """Gather the job's many small loads, where it can. The stream must not be running."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at intervals such as `5 minutes`, or by default until the input is used up."""
+        """Run a batch at an interval such as `5 minutes`, or by default until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(scratch_scope()(self.apply_batch))
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived so far and return the result."""

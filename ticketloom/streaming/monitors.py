@@ -1,7 +1,7 @@
 """Monitors on the feed: breach rates in sliding windows, and bursts of incidents from one user.
 
 Neither sets a watermark, because messages come months late and all must count. Their state grows
-with the feed, so run them with the RocksDB state store, as `session.build_session` does.
+with the feed and is keyed by incident, so it spreads evenly over the state store's partitions.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

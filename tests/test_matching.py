@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from tests.support import assert_same_rows, raw_frame
-from ticketloom.operators.aliases import label_alias_discovery
+from ticketloom.operators.aliases import SHORT_LABEL, label_alias_discovery
 from ticketloom.operators.linking import linked_ticket_groups
 
 
@@ -27,7 +27,8 @@ def test_aliases_are_found_at_every_length_and_position(spark):
             label = label[:at] + rng.choice(["", "", *letters]) + label[at + rng.randrange(2) :]
         return label
 
-    common = ["".join(rng.choices(letters, k=length)) for length in [*range(1, 21), 33, 64, 150]]
+    lengths = [*range(1, 21), 33, *range(SHORT_LABEL - 2, SHORT_LABEL + 9), 64, 150]
+    common = ["".join(rng.choices(letters, k=length)) for length in lengths]
     counts = Counter({misspelt(label): 1 for label in common for _ in range(40)})
     counts.update({label: rng.choice([20, 21, 400]) for label in common})
     expected = []

@@ -1,8 +1,30 @@
-"""Two hints that change how Spark evaluates long cleaning expressions, never their values."""
+"""Hints that change how long expressions are built and evaluated, never their values."""
 
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that a function returns, for as long as the Spark context lives.
+
+    Every node of an expression costs several calls into the JVM, which a job would otherwise pay
+    again for each load or batch.
+    """
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reused(*arguments: Hashable) -> Built:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return reused
+
 
 def own_method(value: Column) -> Column:
     """`value`, compiled into a JVM method of its own.

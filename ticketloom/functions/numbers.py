@@ -24,7 +24,8 @@ def integer_prefix(text: Column) -> Column:
     prefix = F.regexp_extract(text, _INTEGER_PREFIX, 1)
     limit = F.when(text.rlike(r"\A\s*+-"), _LONG_MIN).otherwise(_LONG_MAX)
     number = F.coalesce(prefix.try_cast("long"), limit)
-    return F.when(text.rlike(_INTEGER_PREFIX), number).when(text.isNotNull(), 0)
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.cast("long"))
+    return plain.when(text.rlike(_INTEGER_PREFIX), number).when(text.isNotNull(), 0)
 
 
 def decimal_prefix(text: Column) -> Column:

@@ -1,8 +1,12 @@
 """Misspelt labels and the common label that each probably means.
 
-Labels are never compared pair by pair. A common label is cut into `PIECES` pieces. Two edits leave
-all but two of them intact, so a misspelling shares a *stencil* with it: the label with two pieces
-cut out. Stencils are matched by an equi-join, and only the matches get a real edit distance.
+Labels are never compared pair by pair. Each gets a few *signatures*, chosen so that two labels
+within two edits share one. These are matched by an equi-join, and only the matches get a real edit
+distance. The kind of signature depends on the length of the common label:
+
+* Up to `SHORT_LABEL` characters, it is the label with up to two characters deleted.
+* A longer one would have too many of those. It is cut into `PIECES` pieces, of which two edits can
+  spoil only two, and the signature is a stencil: the label with two pieces cut out.
 """
 
 from collections.abc import Sequence
@@ -11,17 +15,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.dedup import keep_first
+from ticketloom.operators.joins import possibly_matching
 from ticketloom.sources.scratch import materialize
 
 FREE_LABELS = ("category", "assignment_group", "location")
 MAX_DISTANCE = 2
+SHORT_LABEL = 48
 PIECES = 8
 
 
-def _each(first: Column | int, last: int) -> Column:
+def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def _deletions(labels: DataFrame) -> DataFrame:
+    """Each label without two of its positions; the two past its end stand for no deletion."""
+    label, first, second = F.col("label"), F.col("first"), F.col("second")
+    rest = F.overlay(F.overlay(label, F.lit(""), second, 1), F.lit(""), first, 1)
+    return (
+        labels.withColumn("first", _each(1, F.col("length") + 1))
+        .withColumn("second", _each(first + 1, F.col("length") + 2))
+        .select("label_id", "rows", F.xxhash64("column_name", rest).alias("signature"))
+    )
+
+
 def _stencils(labels: DataFrame, growth: int) -> DataFrame:
     """Each label's stencils, were it a common label with two pieces each `growth` off in length."""
     label, first, second = F.col("label"), F.col("first"), F.col("second")
@@ -46,10 +63,25 @@ def _stencils(labels: DataFrame, growth: int) -> DataFrame:
         .withColumn("second", _each(first + 1, PIECES - 1))
         .withColumn("first_growth", _each(-growth, growth))
         .withColumn("second_growth", _each(-growth, growth))
-        .select("label_id", "rows", stencil.alias("stencil"))
+        .select("label_id", "rows", stencil.alias("signature"))
     )
 
 
+def _signatures(labels: DataFrame, misspelt: bool) -> DataFrame:
+    """A misspelt label can be longer or shorter than its target, so it may need both kinds."""
+    slack = MAX_DISTANCE if misspelt else 0
+    short = labels.where(F.col("length") <= SHORT_LABEL + slack)
+    long = labels.where(F.col("length") > SHORT_LABEL - slack)
+    return _deletions(short).unionByName(_stencils(long, growth=int(misspelt)))
+
+
+def _with_similar_length(labels: DataFrame, common: DataFrame) -> DataFrame:
+    """The labels about as long as a common one, which rules out most pasted notes cheaply."""
+    length = F.col("length")
+    nearby = _each(length - MAX_DISTANCE, length + MAX_DISTANCE)
+    return possibly_matching(labels, common.withColumn("length", nearby), ["column_name", "length"])
+
+
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.withColumnsRenamed({n: f"{prefix}_{n}" for n in ("label_id", "label", "rows")})
 
@@ -70,10 +102,12 @@ def label_alias_discovery(
     )
     labels = materialize(counts, "labels")
     common = labels.where(F.col("rows") >= dominance)
+    suspects = _with_similar_length(labels, common)
     dominated = F.col("target_rows") >= F.col("alias_rows") * dominance
+    # Spark's size estimate misses the hundreds of signatures per label, so it must not broadcast.
     candidates = (
-        _prefixed(_stencils(labels, growth=1), "alias")
-        .join(_prefixed(_stencils(common, growth=0), "target"), "stencil")
+        _prefixed(_signatures(suspects, misspelt=True), "alias")
+        .join(_prefixed(_signatures(common, misspelt=False), "target").hint("merge"), "signature")
         .where(dominated)
         .select("alias_label_id", "target_label_id")
         .distinct()

@@ -6,13 +6,12 @@ rules, which keeps more of the source text.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import LAYOUTS, hours_between, parse_time
-from ticketloom.functions.evaluation import own_method
+from ticketloom.functions.evaluation import built_once, own_method
 from ticketloom.functions.labels import VOCABULARIES, Vocabulary
 from ticketloom.functions.months import month_label
 from ticketloom.functions.numbers import truncated_number
@@ -22,7 +21,7 @@ from ticketloom.operators.dedup import keep_first
 from ticketloom.schemas import INCIDENT_COLUMNS, TIME_COLUMNS, require_columns
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CleaningRules:
     """What counts as missing, which date layouts are read and which spellings are known."""
 
@@ -34,12 +33,14 @@ class CleaningRules:
         """One raw column without outer white space, null if it holds a missing word."""
         return unless_missing(self.stripped[name], self.missing_words)
 
-    @cached_property
+    @property
+    @built_once
     def stripped(self) -> dict[str, Column]:
         """Each incident column without outer white space."""
         return {name: own_method(strip(F.col(name))) for name in INCIDENT_COLUMNS}
 
-    @cached_property
+    @property
+    @built_once
     def typed(self) -> dict[str, Column]:
         """Each incident column's clean value, in terms of its stripped text."""
         return {name: own_method(self._value_of(name)) for name in INCIDENT_COLUMNS}
@@ -67,7 +68,7 @@ def read_values(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
     return raw.withColumns(rules.stripped).withColumns(rules.typed)
 
 
-@cache
+@built_once
 def _month_and_hours() -> dict[str, Column]:
     opened, resolved = F.col("opened_at"), F.col("resolved_at")
     return {

@@ -1,12 +1,10 @@
 """From numbered CSV lines to raw incident records, each accepted or rejected with a reason."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.csv_text import split_fields, unquote
-from ticketloom.functions.evaluation import own_method
+from ticketloom.functions.evaluation import built_once, own_method
 from ticketloom.functions.text import is_blank
 from ticketloom.operators.joins import Lookup
 from ticketloom.operators.running import over_slices
@@ -15,7 +13,7 @@ from ticketloom.schemas import CSV_RECORDS, INCIDENT_COLUMNS
 REJECT_REASONS = BAD_HEADER, BAD_LINE = "bad_header", "bad_line"
 
 
-@cache
+@built_once
 def _bound_fields() -> dict[str, Column]:
     fields, positions = F.col("fields"), F.col("layout.positions")
     return {

@@ -1,7 +1,6 @@
 """Audits of the raw table, taken before anything is cleaned or deduplicated."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,71 +28,73 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     return counts.withColumn("duplicates", F.col("total_rows") - F.col("unique_incident_ids"))
 
 
-def _blank_counts(columns: Sequence[str]) -> list[Column]:
-    return [F.count_if(is_blank(F.col(name))).alias(f"null_{name}") for name in columns]
-
-
 def blank_audit(raw: DataFrame, columns: Sequence[str] = KEY_FIELDS) -> DataFrame:
     """One row with `null_<column>`: how many values are null or only spaces. `N/A` is not blank."""
-    return raw.agg(*_blank_counts(columns))
-
-
-def _spellings(raw: DataFrame, column: str) -> DataFrame:
-    return raw.groupBy(column).agg(F.count("*").alias("cnt"))
+    return raw.agg(*(F.count_if(is_blank(F.col(name))).alias(f"null_{name}") for name in columns))
 
 
 def value_counts(raw: DataFrame, column: str) -> DataFrame:
     """How often each spelling of a column occurs, the most frequent first."""
-    return _spellings(raw, column).orderBy(F.desc("cnt"), column)
-
-
-def _cohort_counts(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("cohort_month").agg(
-        F.count_distinct("user_id").alias("users"), F.count("*").alias("incidents")
-    )
+    return raw.groupBy(column).agg(F.count("*").alias("cnt")).orderBy(F.desc("cnt"), column)
 
 
 def cohort_distribution(raw: DataFrame) -> DataFrame:
     """Distinct users and rows under each raw cohort label."""
-    return _cohort_counts(raw).orderBy("cohort_month")
+    return (
+        raw.groupBy("cohort_month")
+        .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("incidents"))
+        .orderBy("cohort_month")
+    )
 
 
-def _done_without_date_count() -> Column:
+def _is_done_without_date() -> Column:
     done = ascii_upper(F.trim("state")).isin(*(state.upper() for state in DONE_STATES))
-    return F.count_if(done & is_missing_date(F.col("resolved_at"))).alias("resolved_missing_date")
+    return is_missing_date(F.col("resolved_at")) & done
 
 
 def resolved_missing_date(raw: DataFrame) -> DataFrame:
     """One row: how many resolved or closed rows lack a resolution date."""
-    return raw.agg(_done_without_date_count())
+    return raw.agg(F.count_if(_is_done_without_date()).alias("resolved_missing_date"))
 
 
-def _entry(audit: str, item: Column | str | None, measure: str, count: str) -> Column:
+def _tally(audit: str, item: Column | str | None = None, member: Column | None = None) -> Column:
+    """A row's mark for one item of an audit, with the value whose distinct count is wanted."""
     return F.struct(
         F.lit(audit).alias("audit"),
         F.lit(item).cast("string").alias("item"),
-        F.lit(measure).alias("measure"),
-        F.col(count).alias("n"),
+        F.lit(member).cast("string").alias("member"),
     )
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:
-    """All audits in one long table of audit, item, measure and count.
-
-    The audits group by different keys, so each aggregates its own few columns at the scan instead
-    of multiplying every row into one shared aggregate.
-    """
-    ids = duplicate_audit(raw)
-    gaps = raw.agg(*_blank_counts(KEY_FIELDS), _done_without_date_count())
-    blanks = [_entry("blanks", name, "rows", f"null_{name}") for name in KEY_FIELDS]
-    undated = _entry("resolved_missing_date", None, "rows", "resolved_missing_date")
-    cohort = F.col("cohort_month")
-    audits = [
-        (ids, [_entry("ids", None, name, name) for name in ids.columns]),
-        (gaps, [*blanks, undated]),
-        (_spellings(raw, "priority"), [_entry("priority", F.col("priority"), "rows", "cnt")]),
-        (_spellings(raw, "state"), [_entry("state", F.col("state"), "rows", "cnt")]),
-        (_cohort_counts(raw), [_entry("cohorts", cohort, n, n) for n in ("users", "incidents")]),
-    ]
-    parts = [counts.select(F.inline(F.array(*entries))) for counts, entries in audits]
-    return reduce(DataFrame.unionByName, parts)
+    """All of the audits above from one scan, as a long table of audit, item, measure and count."""
+    gaps = [(is_blank(F.col(name)), _tally("blanks", name)) for name in KEY_FIELDS]
+    gaps.append((_is_done_without_date(), _tally("resolved_missing_date")))
+    marks = F.array(
+        _tally("ids", member=F.col("incident_id")),
+        _tally("cohorts", F.col("cohort_month"), F.col("user_id")),
+        _tally("priority", F.col("priority")),
+        _tally("state", F.col("state")),
+        *(F.when(found, tally) for found, tally in gaps),
+    )
+    always_shown = F.array(_tally("ids"), *(tally for _, tally in gaps))
+    zeros = raw.sparkSession.range(1).select(F.inline(always_shown), F.lit(0).alias("weight"))
+    items = (
+        raw.select(F.inline(marks), F.lit(1).alias("weight"))
+        .where(F.col("audit").isNotNull())
+        .unionByName(zeros)
+        .groupBy("audit", "item")
+        .agg(F.sum("weight").alias("rows"), F.count_distinct("member").alias("members"))
+    )
+
+    def named(**counts: Column) -> Column:
+        return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+
+    audit, rows, members = F.col("audit"), F.col("rows"), F.col("members")
+    of_ids = named(total_rows=rows, unique_incident_ids=members, duplicates=rows - members)
+    measures = (
+        F.when(audit == "ids", of_ids)
+        .when(audit == "cohorts", named(users=members, incidents=rows))
+        .otherwise(named(rows=rows))
+    )
+    return items.select("audit", "item", F.explode(measures).alias("measure", "n"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import SECONDS_PER_HOUR, epoch_seconds, seconds_between
 from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
-from ticketloom.operators.joins import Lookup
+from ticketloom.operators.joins import Lookup, possibly_matching
 from ticketloom.operators.running import over_slices
 from ticketloom.sources.scratch import materialize
 
@@ -76,20 +76,41 @@ def repeat_incidents(
     )
 
 
-def with_burst_start(openings: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Add the `burst_start` of each opening; a user's burst ends at a gap over `max_gap_seconds`.
+def changed_bursts(new: DataFrame, earlier: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The bursts that hold one of the `new` openings, with their end and distinct incidents.
 
-    Openings in one time slot of that length always share a burst, so bursts are found among a
-    user's slots, which the calendar limits, and not among their openings.
+    A user's burst ends at a gap over `max_gap_seconds`. Openings in one time slot of that length
+    always share a burst, so bursts are found among a user's slots, which the calendar limits. Only
+    the openings of changed bursts are then shuffled to be counted.
     """
-    slot = F.floor(epoch_seconds(F.col("opened_at")) / max_gap_seconds)
-    slotted = openings.withColumn("slot", slot)
+    openings = (
+        possibly_matching(earlier, new, ["user_id"])
+        .withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .withColumn("slot", F.floor(epoch_seconds(F.col("opened_at")) / max_gap_seconds))
+    )
     in_order = Window.partitionBy("user_id").orderBy("slot")
     gap = seconds_between(F.lag("last").over(in_order), F.col("first"))
+    burst = ["user_id", "burst_start"]
     slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("opened_at").alias("first"), F.max("opened_at").alias("last"))
+        openings.groupBy("user_id", "slot")
+        .agg(
+            F.min("opened_at").alias("first"),
+            F.max("opened_at").alias("last"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .withColumn("start", F.when(gap.isNull() | (gap > max_gap_seconds), F.col("first")))
-        .select("user_id", "slot", F.max("start").over(in_order).alias("burst_start"))
+        .withColumn("burst_start", F.max("start").over(in_order))
+        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*burst)))
+        .where("changed")
+        .select(*burst, "slot")
+    )
+    return (
+        Lookup(materialize(slots, "slots"), ["user_id", "slot"])
+        .joined_to(openings)
+        .groupBy(*burst)
+        .agg(
+            F.max("opened_at").alias("burst_end"),
+            F.count_distinct("incident_id").alias("incidents"),
+        )
     )
-    return Lookup(materialize(slots, "slots"), ["user_id", "slot"]).joined_to(slotted).drop("slot")

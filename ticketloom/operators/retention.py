@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.functions.evaluation import built_once
 from ticketloom.functions.rounding import Ties, rounded, rounded_percent
 from ticketloom.schemas import HORIZON, RETENTION_LONG
 
@@ -29,10 +30,14 @@ def bit_counts(mask: Column, horizon: int = HORIZON) -> Column:
     return F.array(*(F.sum(F.getbit(mask, F.lit(period))) for period in range(horizon)))
 
 
+@built_once
+def _retention_pct(ties: Ties) -> Column:
+    return rounded_percent(F.col("active_users"), F.col("cohort_size"), ties)
+
+
 def with_retention_pct(cells: DataFrame, ties: Ties = Ties.TO_EVEN) -> DataFrame:
     """Add each cell's `active_users` as a rounded percentage of its `cohort_size`."""
-    share = rounded_percent(F.col("active_users"), F.col("cohort_size"), ties)
-    return cells.withColumn("retention_pct", share)
+    return cells.withColumn("retention_pct", _retention_pct(ties))
 
 
 def retention_long(

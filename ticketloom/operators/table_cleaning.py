@@ -6,13 +6,12 @@ rules of the reports, and `reconciliation` shows where the two disagree.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions import dates
-from ticketloom.functions.evaluation import own_method
+from ticketloom.functions.evaluation import built_once, own_method
 from ticketloom.functions.labels import UNKNOWN, VOCABULARIES
 from ticketloom.functions.numbers import decimal_prefix, integer_prefix
 from ticketloom.functions.rounding import Ties
@@ -28,7 +27,7 @@ def _step(**columns: Column) -> dict[str, Column]:
     return {name: own_method(value) for name, value in columns.items()}
 
 
-@cache
+@built_once
 def _date_texts() -> dict[str, Column]:
     resolved = F.col("resolved_at")
     rewritten = F.coalesce(dates.rewrite_as_iso(resolved, dates.RESOLVED_SHAPES), resolved)
@@ -38,14 +37,14 @@ def _date_texts() -> dict[str, Column]:
     )
 
 
-@cache
+@built_once
 def _times() -> dict[str, Column]:
     return _step(
         _opened=dates.read_iso(F.col("opened_at")), _resolved=dates.read_iso(F.col("resolved_at"))
     )
 
 
-@cache
+@built_once
 def _calendar_parts() -> dict[str, Column]:
     readable = F.when(F.col("_opened").isNotNull(), F.col("opened_at"))
     return _step(
@@ -55,7 +54,7 @@ def _calendar_parts() -> dict[str, Column]:
     )
 
 
-@cache
+@built_once
 def _labels() -> dict[str, Column]:
     def free_label(name: str) -> Column:
         return F.coalesce(F.trim(name), F.lit(UNKNOWN))
@@ -72,7 +71,7 @@ def _labels() -> dict[str, Column]:
     )
 
 
-@cache
+@built_once
 def _numbers() -> dict[str, Column]:
     reported = F.col("resolution_hrs")
     return _step(
@@ -82,7 +81,7 @@ def _numbers() -> dict[str, Column]:
     )
 
 
-@cache
+@built_once
 def _hours() -> dict[str, Column]:
     a_date_is_absent = F.col("opened_at").isNull() | F.col("resolved_at").isNull()
     reported = F.when(a_date_is_absent, F.col("resolution_hrs"))

@@ -5,11 +5,11 @@ so their size depends on the span of time and not on the amount of data.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.evaluation import built_once
 from ticketloom.functions.labels import is_breached
 from ticketloom.functions.months import label_to_index
 from ticketloom.functions.rounding import (
@@ -22,7 +22,7 @@ from ticketloom.functions.rounding import (
 from ticketloom.schemas import MONTHLY_TREND
 
 
-@cache
+@built_once
 def trend_addends() -> dict[str, Column]:
     """What one clean incident adds to each sum of its month."""
     hours = F.col("resolution_hrs_calc")
@@ -34,7 +34,7 @@ def trend_addends() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _trend_columns(smoothing: int, by: tuple[str, ...]) -> list[dict[str, Column]]:
     """The report's derived columns, in steps that each build on the one before."""
     ties = Ties.TO_EVEN

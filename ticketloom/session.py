@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or batch generates more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.

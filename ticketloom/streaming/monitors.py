@@ -11,8 +11,7 @@ from ticketloom.functions.evaluation import computed_once
 from ticketloom.functions.labels import is_breached
 from ticketloom.functions.rounding import percent
 from ticketloom.operators.cleaning import read_values
-from ticketloom.operators.joins import possibly_matching
-from ticketloom.operators.repeats import with_burst_start
+from ticketloom.operators.repeats import changed_bursts
 from ticketloom.schemas import LONG, TEXT, TIME, schema
 from ticketloom.sources.loads import LoadFolder
 from ticketloom.streaming.job import StreamJob
@@ -91,20 +90,8 @@ class BurstStream(StreamJob):
         self._openings.write(batch, number)
         new = self._openings.read([number])
         earlier = self._openings.read([load for load in self._openings.loads() if load < number])
-        openings = new.withColumn("is_new", F.lit(True)).unionByName(
-            possibly_matching(earlier, new, ["user_id"]).withColumn("is_new", F.lit(False))
-        )
-        bursts = (
-            with_burst_start(openings, self.max_gap_minutes * 60)
-            .groupBy("user_id", "burst_start")
-            .agg(
-                F.max("opened_at").alias("burst_end"),
-                F.count_distinct("incident_id").alias("incidents"),
-                F.bool_or("is_new").alias("changed"),
-            )
-        )
-        worth_storing = F.col("changed") & (F.col("incidents") >= self.min_incidents)
-        self._bursts.write(bursts.where(worth_storing), number)
+        bursts = changed_bursts(new, earlier, self.max_gap_minutes * 60)
+        self._bursts.write(bursts.where(F.col("incidents") >= self.min_incidents), number)
 
     def result(self) -> DataFrame:
         """The stored bursts, less those that a later opening grew or joined into a larger one."""

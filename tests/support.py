@@ -137,19 +137,6 @@ def assert_matches_statement(result: DataFrame, tables: Path | str, name: str) -
     assert_same_rows(result, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The text that `explain` prints."""
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)

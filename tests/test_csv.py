@@ -9,11 +9,12 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, csv_text, rows_of, settings, tickets
+from tests.support import assert_same_rows, csv_text, rows_of, tickets
 from ticketloom.operators.csv_records import as_raw_table, parse_records
 from ticketloom.plans.ingest import ingest_csv
 from ticketloom.plans.reporting import refresh_dashboard, run_reporting
 from ticketloom.schemas import DOUBLE, INCIDENT_COLUMNS, LONG, TEXT, TIME, schema
+from ticketloom.session import temporary_settings
 from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_lines, read_multiline_csv
 from ticketloom.sources.exports import export_and_read, read_export, write_export
 from ticketloom.sources.line_archive import restore_files
@@ -23,7 +24,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     rows = tickets([{}] * 600)
     (tmp_path / "big file.csv").write_text(csv_text(rows))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_text(rows[:3]).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         records = parse_records(read_lines(spark, str(tmp_path)))
         numbered = rows_of(records, "file_name", "line_no", "incident_id")
     expected = [

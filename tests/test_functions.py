@@ -9,10 +9,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from ticketloom.functions import csv_text, dates, months, numbers, text
 from ticketloom.functions.labels import PRIORITY, SLA_FLAG, STATE
 from ticketloom.functions.rounding import Ties, fine_ratio, rounded, rounded_mean, rounded_ratio
+from ticketloom.session import temporary_settings
 
 LONG_MAX = 2**63 - 1
 
@@ -25,7 +26,7 @@ def check(spark, request):
         rows = spark.createDataFrame([(value,) for value in expected], f"value {kind}")
         assert dict(rows_of(rows.select("value", expression(F.col("value"))))) == expected
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield run
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.feed_history import late_arrival_audit, state_history
 from ticketloom.operators.hot_keys import split_off_hot_keys
@@ -14,12 +14,13 @@ from ticketloom.operators.joins import Lookup, possibly_matching
 from ticketloom.operators.repeats import repeat_incidents
 from ticketloom.operators.running import over_slices
 from ticketloom.queries.catalogue import QUERIES
+from ticketloom.session import temporary_settings
 from ticketloom.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
 def many_small_tasks(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -73,7 +74,7 @@ def test_the_key_filter_loses_no_match_and_passes_few_others(spark):
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(Lookup, "broadcast_bytes", 0)
     monkeypatch.setattr(Lookup, "hot_rows", 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -85,7 +86,7 @@ def skewed_join(spark):
 
 
 def test_a_small_lookup_is_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(skewed_join(spark))
 
 
@@ -98,6 +99,15 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, nothing_is_small):
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (3000,)
 
 
-@pytest.mark.parametrize("name", ["csv_raw_table", "linked_ticket_groups", "stream_csv_ingest"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_raw_table",
+        "incident_slices",
+        "linked_ticket_groups",
+        "sla_flag_audit",
+        "stream_csv_ingest",
+    ],
+)
 def test_queries_give_the_same_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     assert_matches_statement(QUERIES[name](spark, str(awkward_dir)), awkward_dir, name)

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from ticketloom.operators import quality, retention, slicers, trends
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.csv_records import parse_records
 from ticketloom.operators.reconciliation import cleaning_rule_diff
 from ticketloom.operators.table_cleaning import clean_table
 from ticketloom.operators.validation import with_broken_rules
+from ticketloom.session import temporary_settings
 from ticketloom.sources.line_archive import archived_lines
 from ticketloom.sources.tables import read_table
 
@@ -61,6 +62,6 @@ def test_the_cube_does_not_shuffle_its_copies(raw):
     ],
 )
 def test_generated_methods_are_small_enough_to_be_compiled(spark, awkward_dir, table, step):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(step(read_table(spark, str(awkward_dir), table)), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES

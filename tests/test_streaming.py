@@ -1,6 +1,7 @@
 """Streaming jobs on rows that arrive out of order, with a stop in the middle of a batch."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,13 +13,13 @@ from tests.support import (
     csv_text,
     messages,
     rows_of,
-    settings,
     stopping_in,
     tickets,
     write_parquet,
 )
 from ticketloom.plans.stored_reports import StoredRetention, StoredTrend
 from ticketloom.schemas import INCIDENT_FEED
+from ticketloom.session import temporary_settings
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.csv_ingest import CsvIngestStream
 from ticketloom.streaming.incidents import CleanIncidentStream, OverdueStream, ReportStream
@@ -38,7 +39,7 @@ JOBS = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -64,7 +65,11 @@ def test_a_shuffled_stream_resumes_after_a_stop(spark, tmp_path, awkward_dir, ta
 
 
 def deliver(spark, job, folder, rows):
-    write_parquet(folder / f"{rows[0]['feed_seq']}.parquet", rows, INCIDENT_FEED)
+    """Land one more file, dated months before the last, which must not get it skipped."""
+    number = rows[0]["feed_seq"]
+    modified = datetime(2025, 12 - number, 1).timestamp()
+    write_parquet(folder / f"{number}.parquet", rows, INCIDENT_FEED)
+    os.utime(folder / f"{number}.parquet", (modified, modified))
     return job.catch_up(stream_folder(spark, str(folder), INCIDENT_FEED, 1))
 
 
@@ -79,6 +84,18 @@ def test_a_late_opening_joins_two_bursts(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
 
 
+def test_state_partitions_are_chosen_without_changing_the_session(spark, tmp_path):
+    rows = messages([{"updated_at": datetime(2025, 7, 1, 6)}])
+    write_parquet(tmp_path / "in" / "0.parquet", rows, INCIDENT_FEED)
+    before = spark.conf.getAll
+    stream = stream_folder(spark, f"{tmp_path}/in", INCIDENT_FEED, 1)
+    windows = BreachWindowStream(spark, f"{tmp_path}/out").catch_up(stream, partitions=3)
+    starts = [(datetime(2025, 7, 1, 6) - timedelta(hours=back),) for back in (0, 6, 12, 18)]
+    assert_same_rows(windows.select("window_start"), starts)
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == before
+
+
 def test_the_overdue_list_follows_the_clock_and_resolutions(spark, tmp_path, targets):
     urgent = {"priority": "P1", "state": "New", "opened_at": "2025-07-01"}
     rows = messages(

@@ -104,7 +104,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         lookups = [spark.read.parquet(args.targets)] if args.job == "overdue" else []
         job = kind(spark, args.output, *lookups)
         arrivals = stream_folder(spark, args.landing, schema, args.files_per_batch)
-    job.start(arrivals, args.every).awaitTermination()
+    job.start(arrivals, args.every, args.partitions).awaitTermination()
     if args.compact:
         job.compact()
     _show(result=job.result())
@@ -157,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     command.add_argument("--compact", action="store_true", help="snapshot the store afterwards")
     command.add_argument("--files-per-batch", type=int, default=1000)
+    command.add_argument("--partitions", type=int, help="state partitions, fixed at first start")
     command.add_argument("--targets", help="table of SLA targets, for the overdue job")
 
     command = add(query, "tables")

@@ -46,7 +46,10 @@ def _layout_pattern(layout: str) -> str:
 
 
 def _rearranged(text: Column, shape: str, target: str) -> Column:
-    """A text of a fixed-width shape with its fields moved into `target`; absent ones are 00."""
+    """A text of a fixed-width shape with its fields moved into `target`; absent ones are 00.
+
+    Pieces that stand together in both, such as `HH:mm`, are copied as one run.
+    """
     if shape == target:
         return text
     target = _FIELD.sub(lambda field: field[0] if field[0] in shape else "00", target)
@@ -78,14 +81,14 @@ def _any_as_iso(text: Column, layouts: Sequence[str]) -> Column:
 
     Each field is replaced by its groups from all layouts; only those of the matching one hold text.
     """
-    pattern = "|".join(map(_layout_pattern, layouts))
+    pattern = r"\A(?:" + "|".join(map(_layout_pattern, layouts)) + ")"
     letters = [field[0] for field in _FIELD.findall(" ".join(layouts))]
 
     def groups(field: re.Match) -> str:
         return "".join(f"${n}" for n, letter in enumerate(letters, 1) if letter == field[0][0])
 
-    in_iso_order = F.regexp_replace(text, rf"\A(?:{pattern})", _FIELD.sub(groups, ISO_SHAPE))
-    return F.when(text.rlike(rf"\A(?:{pattern})"), F.rtrim(in_iso_order, F.lit(" :")))
+    in_iso_order = F.regexp_replace(text, pattern, _FIELD.sub(groups, ISO_SHAPE))
+    return F.when(text.rlike(pattern), F.rtrim(in_iso_order, F.lit(" :")))
 
 
 def parse_time(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:

@@ -13,7 +13,7 @@ FILTER_WORDS = 2**22
 
 
 class Lookup:
-    """A table with one row per key, to be joined to rows among which a key may be hot.
+    """A table with few rows per key, to be joined to rows among which a key may be hot.
 
     The table is measured first, so it should be stored or cheap. It is broadcast if it is small.
     Otherwise it is shuffled, with its rows for hot keys copied so that these spread over all tasks.

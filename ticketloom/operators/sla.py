@@ -5,28 +5,35 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import SECONDS_PER_HOUR
 from ticketloom.functions.labels import is_breached, is_open
+from ticketloom.operators.joins import Lookup
 from ticketloom.operators.quality import resolved_only
 
 
 def with_target(incidents: DataFrame, targets: DataFrame) -> DataFrame:
     """Add `target_hrs` from the priority's latest version at opening; null if there was none.
 
-    Each version gets its end date first, so an incident matches at most one.
+    Each incident keeps exactly one version: the one in force, or else the first, without its hours.
     """
-    versions = Window.partitionBy("priority").orderBy("valid_from")
-    periods = targets.select(
-        F.col("priority").alias("target_priority"),
+    in_order = Window.partitionBy("priority").orderBy("valid_from")
+    versions = targets.select(
+        "priority",
         "valid_from",
-        F.lead("valid_from").over(versions).alias("replaced_on"),
         "target_hrs",
+        F.lag("valid_from").over(in_order).alias("previous_from"),
+        F.lead("valid_from").over(in_order).alias("next_from"),
     )
-    day, replaced = F.col("opened_at").cast("date"), F.col("replaced_on")
-    in_force = (
-        (F.col("priority") == F.col("target_priority"))
-        & (day >= F.col("valid_from"))
-        & (replaced.isNull() | (day < replaced))
+
+    def has_begun(start: str) -> Column:
+        return (F.col("opened_at").cast("date") >= F.col(start)).eqNullSafe(True)
+
+    is_first = F.col("previous_from").isNull()
+    return (
+        Lookup(versions, ["priority"])
+        .joined_to(incidents, "left")
+        .where((has_begun("valid_from") | is_first) & ~has_begun("next_from"))
+        .withColumn("target_hrs", F.when(has_begun("valid_from"), F.col("target_hrs")))
+        .select(*incidents.columns, "target_hrs")
     )
-    return incidents.join(periods, in_force, "left").select(*incidents.columns, "target_hrs")
 
 
 def sla_flag_audit(clean: DataFrame, targets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.labels import PRIORITY, STATE, Vocabulary, is_breached
 from ticketloom.operators.dashboard import dashboard_measures
-from ticketloom.operators.joins import side_by_side
+from ticketloom.operators.joins import Lookup, side_by_side
 from ticketloom.operators.quality import resolution_quality
 from ticketloom.operators.retention import retention_long, retention_wide
 from ticketloom.operators.trends import monthly_trend
@@ -49,8 +49,8 @@ def rows_of_views(clean: DataFrame, views: DataFrame) -> DataFrame:
     tests = [first.isNull() | (month >= first), last.isNull() | (month <= last)]
     for choices, column in _FREE_FILTERS.items():
         tests.append(_is_unset(choices) | F.array_contains(choices, F.col(column)))
-    matches = clean.join(spelled_out, ["priority", "state"]).where(reduce(and_, tests))
-    return matches.select("view_id", *clean.columns)
+    candidates = Lookup(spelled_out, ["priority", "state"]).joined_to(clean)
+    return candidates.where(reduce(and_, tests)).select("view_id", *clean.columns)
 
 
 def sliced_measures(clean: DataFrame, views: DataFrame) -> DataFrame:

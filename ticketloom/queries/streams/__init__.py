@@ -12,7 +12,7 @@ from ticketloom.sources.scratch import scratch_folder
 from ticketloom.sources.tables import read_table, table_path
 from ticketloom.streaming.csv_ingest import CsvIngestStream
 from ticketloom.streaming.incidents import CleanIncidentStream, OverdueStream, ReportStream
-from ticketloom.streaming.inputs import replay_table
+from ticketloom.streaming.inputs import replay_table, state_partitions_for
 from ticketloom.streaming.monitors import BreachWindowStream, BurstStream
 
 BATCHES = 3
@@ -26,6 +26,10 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
     return replay_table(spark, table_path(tables, "incident_feed"), INCIDENT_FEED, BATCHES)
 
 
+def _state_partitions(spark: SparkSession, tables: str) -> int:
+    return state_partitions_for(read_table(spark, tables, "incident_feed"))
+
+
 def stream_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger of accepted and rejected lines per file, from loading the files as they land."""
     folder = scratch_folder(spark, "csv-stream")
@@ -57,13 +61,13 @@ def stream_retention(spark: SparkSession, tables: str) -> DataFrame:
 def stream_breach_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The breach rate per priority in 24-hour windows of the feed that start every six hours."""
     job = BreachWindowStream(spark, scratch_folder(spark, "breach-stream"))
-    return job.catch_up(_feed(spark, tables))
+    return job.catch_up(_feed(spark, tables), _state_partitions(spark, tables))
 
 
 def stream_user_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Bursts of three or more incidents from one user, such as alert storms."""
     job = BurstStream(spark, scratch_folder(spark, "burst-stream"))
-    return job.catch_up(_feed(spark, tables))
+    return job.catch_up(_feed(spark, tables), _state_partitions(spark, tables))
 
 
 def stream_overdue_incidents(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,12 +26,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_changing_settings = RLock()
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which nobody gave the session a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(
@@ -39,19 +40,26 @@ def build_session(
     """Start or join a session. A recommended setting applies only where nobody chose another."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = builder.getOrCreate()
-    _set_where_unset(spark, RECOMMENDED_SETTINGS)
+    for key, value in not_chosen(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those `settings` for which nobody chose a value."""
-    applied = _set_where_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block, one such block at a time."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(

@@ -16,6 +16,7 @@ from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS, require_columns
 from ticketloom.sources.filesystem import qualified
+from ticketloom.sources.landing import landing_reader
 from ticketloom.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("file_name", "part", "line_no")
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """As `read_text`, as a stream of the files that land in `folder`."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = landing_reader(spark, files_per_batch).options(**_TEXT_OPTIONS)
     return _with_split(reader.format("text").load(folder))
 
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketloom.schemas import require_columns
+from ticketloom.sources.landing import landing_reader
 from ticketloom.sources.scratch import scratch_folder
 
 _SMALLEST_FILE_ROWS = 10_000
+_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return landing_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -36,3 +37,9 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
         table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return stream_folder(spark, path, schema, math.ceil(files / batches))
+
+
+def state_partitions_for(table: DataFrame) -> int:
+    """How many partitions suit the state of a stream that replays `table`: at least one a core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(table.count() / _ROWS_PER_STATE_PARTITION))

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketloom.session import default_settings
+from ticketloom.session import not_chosen, temporary_settings
 from ticketloom.sources.scratch import scratch_scope
 
 # The streams drop no late row, so their state keeps growing and belongs off the heap.
@@ -45,8 +45,17 @@ class StreamJob(ABC):
     def compact(self) -> None:
         """Gather the job's many small loads, where it can. The stream must not be running."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as `5 minutes`, or by default until no input is left."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as `5 minutes`, or by default until no input is left.
+
+        A stream keeps its number of `partitions` from its first start on, and every batch commits
+        the state of each, however empty. It defaults to the session's shuffle partitions.
+        """
+        settings = not_chosen(self.spark, STATE_SETTINGS)
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -55,10 +64,10 @@ class StreamJob(ABC):
             .foreachBatch(scratch_scope()(self.apply_batch))
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived so far and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()

@@ -39,6 +39,12 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert [name for name, purpose in listed if purpose.endswith(".")] == list(QUERIES)
 
 
+@pytest.mark.parametrize("options", ["overdue", "bursts --compact"])
+def test_options_that_do_not_fit_a_stream_are_refused(options):
+    with pytest.raises(SystemExit):
+        main(f"stream {options} --landing in --output out".split())
+
+
 def test_from_files_to_cards(run, files, tmp_path):
     assert "top_breach_cohorts" in run(
         f"report --input {files} --output {tmp_path}/out --format multiline-csv"

@@ -106,7 +106,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         arrivals = stream_folder(spark, args.landing, schema, args.files_per_batch)
     job.start(arrivals, args.every, args.partitions).awaitTermination()
     if args.compact:
-        job.compact()
+        job.store.compact()
     _show(result=job.result())
 
 
@@ -177,6 +177,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "stream" and args.job == "overdue" and not args.targets:
         parser.error("the overdue job needs --targets")
+    if args.command == "stream" and args.compact and args.job in ("csv", "breaches", "bursts"):
+        parser.error(f"the {args.job} job has no incident store to compact")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ticketloom").setLevel(logging.INFO)
     args.run(build_session(f"ticketloom {args.command}"), args)

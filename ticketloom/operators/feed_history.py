@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import SECONDS_PER_HOUR, seconds_between
-from ticketloom.functions.evaluation import computed_once
 from ticketloom.functions.labels import is_open
 from ticketloom.functions.months import month_index
-from ticketloom.operators.cleaning import read_values
+from ticketloom.operators.cleaning import STANDARD_RULES, read_values
 from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
 from ticketloom.operators.running import Runner, over_slices, over_window
 
@@ -49,10 +48,10 @@ def state_history(feed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     Messages are ordered by `updated_at`, not by arrival; those without it or without an id are
     skipped. An incident with more than `hot_rows` messages is spread over several tasks.
     """
-    timed = read_values(feed.where(F.col("updated_at").isNotNull()))
-    messages = computed_once(timed.select("incident_id", "updated_at", "feed_seq", *TRACKED_FIELDS))
-    identified = messages.dropna(subset="incident_id")
-    ordinary, hot = split_off_hot_keys(identified, ["incident_id"], hot_rows)
+    usable = F.col("updated_at").isNotNull() & STANDARD_RULES.text("incident_id").isNotNull()
+    values = read_values(feed.where(usable))
+    messages = values.select("incident_id", "updated_at", "feed_seq", *TRACKED_FIELDS)
+    ordinary, hot = split_off_hot_keys(messages, ["incident_id"], hot_rows)
     history = _versions(ordinary.repartition("incident_id").distinct(), over_window)
     return history if hot is None else history.unionByName(_versions(hot.distinct(), over_slices))
 

@@ -22,7 +22,7 @@ COMPARED_FIELDS = (
     "incident_month",
 )
 
-# The two cleanings round ties differently, which alone can put hours 0.01 apart.
+# The two cleanings differ in their rounding of ties, which alone can put hours 0.01 apart.
 HOURS_TOLERANCE = 0.015
 
 

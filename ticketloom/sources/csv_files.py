@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS, require_columns
+from ticketloom.sources.exports import STRICT_READING
 from ticketloom.sources.filesystem import qualified
 from ticketloom.sources.landing import landing_reader
 from ticketloom.sources.scratch import materialize
@@ -117,8 +118,7 @@ def read_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
     This is Spark's own reader: each file is read by one task, all files must have the same header,
     and a malformed record is an error. `line_no` only orders the records and does not count them.
     """
-    options = {"escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.options(**options).csv(path, header=True)
+    rows = spark.read.options(**STRICT_READING).csv(path)
     require_columns(rows, INCIDENT_COLUMNS)
     return rows.select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {
+# Reading of quoted values, line breaks included, that fails on a bad record or header.
+STRICT_READING = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_STRICT_READING = _DIALECT | {
     "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     # The default is the NUL character, which the reader would then drop from quoted values.
     "charToEscapeQuoteEscaping": '"',
 }
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -30,10 +33,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Values may hold line breaks, so each part file is read by one task.
     """
-    header = spark.read.options(**_STRICT_READING).csv(path).columns
+    options = _DIALECT | STRICT_READING
+    header = spark.read.options(**options).csv(path).columns
     if header != schema.names:
         raise ValueError(f"{path} has the columns {header}, not {schema.names}")
-    return spark.read.schema(schema).options(**_STRICT_READING).csv(path)
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def export_and_read(rows: DataFrame, path: str, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
 
@@ -15,7 +16,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     headers = archive.where(F.col("line_no") == 1).select(
         "file_name", header_layout(F.col("line_text"), INCIDENT_COLUMNS).alias("layout")
     )
-    lines = Lookup(headers, ["file_name"]).joined_to(archive, "left")
+    lines = Lookup(materialize(headers, "csv-headers"), ["file_name"]).joined_to(archive, "left")
     return lines.select("file_name", F.lit("").alias("part"), "line_no", "line_text", "layout")
 
 

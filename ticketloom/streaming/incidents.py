@@ -50,9 +50,6 @@ class StoreStream(StreamJob):
         finally:
             batch.unpersist()
 
-    def compact(self) -> None:
-        self.store.compact()
-
 
 class CleanIncidentStream(StoreStream):
     """Keeps the clean first version of each incident, by the raw `sequence` column."""

@@ -42,9 +42,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result as of the last complete batch."""
 
-    def compact(self) -> None:
-        """Gather the job's many small loads, where it can. The stream must not be running."""
-
     def start(
         self, stream: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ticketloom.sources import scratch
+from ticketloom.sources.tables import replace_table
 
 
 def cluster_session(**configured: str) -> SimpleNamespace:
@@ -33,3 +35,11 @@ def test_a_scope_removes_the_folders_made_inside_it_and_no_others(spark):
         assert inside.is_dir()
     after = Path(scratch.scratch_folder(spark, "after"))
     assert (before.exists(), inside.exists(), after.exists()) == (True, False, True)
+
+
+def test_release_removes_scratch_tables_and_no_others(spark, tmp_path):
+    spent = scratch.materialize(spark.range(5), "spent")
+    given = replace_table(spark.range(5), str(tmp_path / "given"))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (spent, given)]
+    scratch.release(spent, given)
+    assert [path.exists() for path in files] == [False, True]

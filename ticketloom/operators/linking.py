@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.evaluation import computed_once
 from ticketloom.operators.cleaning import read_values
 from ticketloom.operators.joins import Lookup
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import materialize, release
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,15 +47,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         passes.append(Lookup(materialize(_leaders(edges, seed), "leaders"), ["node"]))
-        edges = materialize(_contracted(edges, passes[-1]), "edges")
+        spent, edges = edges, materialize(_contracted(edges, passes[-1]), "edges")
+        release(spent)
         if edges.isEmpty():
             break
+    release(edges)
     later = passes.pop()
     for leaders in reversed(passes):
         followed = later.joined_to(leaders.table.toDF("member", "node"), "left").select(
             F.col("member").alias("node"), F.coalesce("leader", "node").alias("leader")
         )
-        later = Lookup(materialize(followed, "components"), ["node"])
+        spent, later = later, Lookup(materialize(followed, "components"), ["node"])
+        release(spent.table, leaders.table)
     return later.table
 
 
@@ -72,14 +75,16 @@ def linked_ticket_groups(raw: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("greatest"))
         .drop("greatest")
     )
+    shared = materialize(shared, "shared-numbers")
     edges = (
-        Lookup(materialize(shared, "shared-numbers"), ["number"])
+        Lookup(shared, ["number"])
         .joined_to(pairs)
         .select("a", F.col("incident_id").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
     members = connected_components(edges)
+    release(shared)
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from ticketloom.sources.tables import replace_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,17 +23,21 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below `shared_root`. It lasts as long as the application or its scope."""
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_root(spark), purpose)
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder below `shared_root`. It lasts as long as the application or its scope."""
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -48,4 +54,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage. Unlike a cache, the table survives a lost executor, lets each reader
     prune columns, and gives the optimizer a measured size when it chooses a join.
     """
-    return replace_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/table")
+    folder = _new_folder(rows.sparkSession, purpose)
+    table = replace_table(rows, f"{folder.path}/table")
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again; others are ignored."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()

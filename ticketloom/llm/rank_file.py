@@ -27,15 +27,17 @@ class RankFileEncoder:
         self.size = max(self._ranks.values()) + 1
 
     @cached_property
-    def _memo(self) -> ChunkMemo:
-        encoding = tiktoken.Encoding(
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
-        def encode_chunks(chunks: Iterable[str]) -> pa.Array:
-            return pa.array(map(encoding.encode_ordinary, chunks), pa.list_(pa.int32()))
+    @cached_property
+    def _memo(self) -> ChunkMemo:
+        return ChunkMemo(self._encode_chunks)
 
-        return ChunkMemo(encode_chunks)
+    def _encode_chunks(self, chunks: Iterable[str]) -> pa.Array:
+        return pa.array(map(self._encoding.encode_ordinary, chunks), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; a null has none."""

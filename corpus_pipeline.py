@@ -13,9 +13,8 @@ from ticketloom.llm.bpe import BytePairCodec
 from ticketloom.llm.decontamination import drop_contaminated
 from ticketloom.llm.jaccard_join import drop_near_duplicates
 from ticketloom.llm.line_dedup import drop_repeated_lines
-from ticketloom.llm.queries import BYTE_TOKENIZER, severity_grades
+from ticketloom.llm.queries import BYTE_TOKENIZER, severity_model
 from ticketloom.llm.tables import store
-from ticketloom.llm.toxicity import fit_severity_model
 from ticketloom.llm.vocabulary import tokenizer_file
 from ticketloom.sources.scratch import release
 from ticketloom.sources.tables import read_table
@@ -23,9 +22,7 @@ from ticketloom.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds more likely toxic than not."""
-    labelled = read_table(spark, sf_dir, "documents")
-    model = fit_severity_model(labelled, severity_grades(spark, sf_dir))
-    return docs.where(~model.severity(spark)["toxic"])
+    return docs.where(~severity_model(spark, sf_dir).severity(spark)["toxic"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ class SparseRows:
     def transposed_times(self, residuals: np.ndarray) -> np.ndarray:
         return np.bincount(self.column, self.value * residuals[self.row], self.shape[1])
 
+    def columns(self, chosen: np.ndarray) -> "SparseRows":
+        """The matrix with only the `chosen` columns, given in ascending order."""
+        kept = np.isin(self.column, chosen)
+        column = np.searchsorted(chosen, self.column[kept])
+        return SparseRows((self.shape[0], len(chosen)), self.row[kept], column, self.value[kept])
+
 
 def _log_sigmoid(values: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, -values)
@@ -60,7 +66,9 @@ def _loss(features: SparseRows, ranks: np.ndarray, point: np.ndarray) -> tuple[f
     return loss, np.concatenate([by_weight, from_cut_on[:1], by_gap])
 
 
-def fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    features: SparseRows, ranks: np.ndarray, penalty: float, least_weight: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for `ranks` 0, 1, ..., which must all occur, under an L1 `penalty`.
 
     This is accelerated proximal gradient descent with backtracking and restarts. Each coordinate
@@ -80,6 +88,7 @@ def fit(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.nda
             steps = rate / curvature
             moved = ahead - steps * gradient
             trial = np.sign(moved) * np.maximum(np.abs(moved) - steps * penalties, 0)
+            trial[:n_features] = np.maximum(trial[:n_features], least_weight)
             change = trial - ahead
             trial_loss = _loss(features, ranks, trial)[0]
             if trial_loss <= loss + gradient @ change + (change**2 / steps).sum() / 2 + 1e-9:

@@ -20,7 +20,7 @@ from ticketloom.llm.substring_dedup import remove_repeated_strings
 from ticketloom.llm.tables import store
 from ticketloom.llm.text import without_markup
 from ticketloom.llm.token_counts import token_count
-from ticketloom.llm.toxicity import fit_severity_model
+from ticketloom.llm.toxicity import SeverityModel, fit_severity_model
 from ticketloom.llm.training_order import write_training_order
 from ticketloom.llm.vocabulary import tokenizer_file
 from ticketloom.sources.scratch import scratch_folder
@@ -46,10 +46,10 @@ def statement(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def severity_grades(spark: SparkSession, tables: str) -> DataFrame:
-    """The labels as grades: 0 if not toxic, 1 if toxic, and 2 if also of low quality."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    return read_table(spark, tables, "labels").select("doc_id", grade.alias("grade"))
+def severity_model(spark: SparkSession, tables: str) -> SeverityModel:
+    """The model of the labelled documents: grade 0 if not toxic, else 1 to 3 by their abuse."""
+    grades = read_table(spark, tables, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return fit_severity_model(read_table(spark, tables, "documents"), grades, top_grades=3)
 
 
 def training_order(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,9 +108,8 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's expected severity, from a model fitted on the labelled ones."""
-    documents = read_table(spark, tables, "documents")
-    model = fit_severity_model(documents, severity_grades(spark, tables))
-    scored = documents.select("doc_id", model.severity(spark).alias("severity"))
+    severity = severity_model(spark, tables).severity(spark).alias("severity")
+    scored = read_table(spark, tables, "documents").select("doc_id", severity)
     return scored.select("doc_id", "severity.*")
 
 

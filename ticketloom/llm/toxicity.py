@@ -1,6 +1,6 @@
-"""Grading how toxic texts are, by ordinal regression on their words.
+"""Grading how toxic texts are, by ordinal regression on their words and word stems.
 
-Spark draws a bounded sample of the graded documents, finds the words that go with the grade and
+Spark draws a bounded sample of the graded documents, finds the terms that go with the grade and
 turns the sample into sparse rows. The fitted model is small, and scoring shuffles nothing.
 """
 
@@ -24,29 +24,53 @@ from ticketloom.sources.scratch import release
 SEVERITY = "expected_severity double, grade int, toxic_probability double, toxic boolean"
 # Feature values are scaled to a text of this many words.
 USUAL_WORDS = 200
+# Stems let the forms and compounds of one insult share their evidence.
+STEM_LENGTHS = (3, 4, 5, 7)
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
-    lowered = pc.utf8_lower(texts.fill_null(""))
-    spaced = pc.replace_substring_regex(lowered, r"[^\pL\pM\pN\s]+", " ")
-    return pc.ascii_split_whitespace(spaced)
+def _word_counts(texts: pa.Array) -> tuple[pa.Array, ordinal.SparseRows]:
+    """The distinct words of the texts, each with a space to mark its end, and their counts."""
+    spaced = pc.replace_substring_regex(texts.fill_null(""), r"[^\pL\pM\pN\s]+", " ")
+    words = pc.ascii_split_whitespace(pc.utf8_lower(spaced))
+    coded = words.flatten().dictionary_encode()
+    cells = words.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    shape = len(texts), len(coded.dictionary)
+    ended = pc.binary_join_element_wise(coded.dictionary, "", " ")
+    return ended, ordinal.SparseRows(shape, cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
-def _counts(words: pa.ListArray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and count of each of `terms` that a row of words holds, row by row."""
-    term = pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy()
-    row = words.value_parent_indices().to_numpy()
-    cells, counts = np.unique((row << 32 | term)[term >= 0], return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
+def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length; null where a word is too short for one."""
+    yield words
+    for length in STEM_LENGTHS:
+        is_longer = pc.greater(pc.utf8_length(words), length)
+        yield pc.if_else(is_longer, pc.utf8_slice_codeunits(words, 0, length), None)
 
 
-def _features(texts: pa.Array, terms: pa.Array) -> ordinal.SparseRows:
-    """Damped counts of the terms. They weigh less in long texts, where any word turns up."""
-    words = _words(texts)
-    row, term, counts = _counts(words, terms)
-    relative_length = (words.value_lengths().to_numpy() + USUAL_WORDS) / (2 * USUAL_WORDS)
-    values = np.sqrt(counts) / relative_length[row] ** 0.25
-    return ordinal.SparseRows((len(texts), len(terms)), row, term, values)
+def _by_term(counts: ordinal.SparseRows, term_of_word: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row, term and count of each term that a row holds."""
+    term = term_of_word.fill_null(-1).to_numpy()[counts.column]
+    known = np.flatnonzero(term >= 0)
+    cells, cell = np.unique(counts.row[known] << 32 | term[known], return_inverse=True)
+    return cells >> 32, cells & 0xFFFFFFFF, np.bincount(cell, counts.value[known])
+
+
+def _features(texts: pa.Array, terms: list[str]) -> ordinal.SparseRows:
+    """Damped counts of the terms, row by row.
+
+    They weigh less in a long text, where any word turns up. A short stem weighs less too, so that
+    the fit prefers the most specific of several terms that explain the same texts.
+    """
+    words, counts = _word_counts(texts)
+    wanted = pa.array(terms, pa.string())
+    found = (_by_term(counts, pc.index_in(own, wanted)) for own in _terms_of(words))
+    row, term, count = map(np.concatenate, zip(*found))
+    relative_length = (counts.times(np.ones(len(words))) + USUAL_WORDS) / (2 * USUAL_WORDS)
+    specificity = np.array([1 if own.endswith(" ") else 1 - 1 / len(own) for own in terms])
+    values = np.sqrt(count) * specificity[term] / relative_length[row] ** 0.25
+    order = np.argsort(row, kind="stable")
+    return ordinal.SparseRows((len(texts), len(terms)), row[order], term[order], values[order])
 
 
 @dataclass(frozen=True)
@@ -60,7 +84,7 @@ class SeverityModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """A `SEVERITY` struct for each text."""
-        scores = _features(texts, pa.array(self.terms, pa.string())).times(self.weights)
+        scores = _features(texts, self.terms).times(self.weights)
         above = ordinal.exceedance(scores, self.thresholds)
         chances = -np.diff(above, axis=1, prepend=1, append=0)
         median = self.grades[(above > 0.5).sum(axis=1)]
@@ -92,31 +116,31 @@ def _sample(documents: DataFrame, grades: DataFrame, size: int) -> DataFrame:
     return keep_first(examples, ["doc_id"], [F.desc("text")])
 
 
-def _word_totals(batches: Batches) -> Iterator[Columns]:
+def _term_totals(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        words = _words(batch["text"])
-        terms = words.flatten().unique()
-        row, term, _ = _counts(words, terms)
-        yield {
-            "term": terms,
-            "texts": np.bincount(term, minlength=len(terms)),
-            "grades": np.bincount(term, batch["grade"].to_numpy()[row], len(terms)),
-        }
+        words, counts = _word_counts(batch["text"])
+        for terms in map(pc.dictionary_encode, _terms_of(words)):
+            row, term, _ = _by_term(counts, terms.indices)
+            yield {
+                "term": terms.dictionary,
+                "texts": np.bincount(term),
+                "grades": np.bincount(term, batch["grade"].to_numpy()[row]),
+            }
 
 
 def _telling_terms(examples: DataFrame, grades: np.ndarray, limit: int) -> list[str]:
-    """The `limit` words that go most clearly with high grades, by the Cochran-Armitage test."""
-    parts = map_batches(examples, _word_totals, "term string, texts long, grades double")
+    """The `limit` terms that go most clearly with high grades, by the Cochran-Armitage test."""
+    parts = map_batches(examples, _term_totals, "term string, texts long, grades double")
     totals = parts.groupBy("term").agg(F.sum("texts").alias("n"), F.sum("grades").alias("sum"))
     n = F.col("n")
     trend = (F.col("sum") - n * grades.mean()) / F.sqrt(n * (1 - n / (len(grades) + 1)))
-    rising = totals.where((n > 1) & (trend > 0) & (F.col("term") != ""))
+    rising = totals.where((n > 1) & (trend > 0) & (F.col("term") != " "))
     return [row["term"] for row in rising.orderBy(trend.desc(), "term").limit(limit).collect()]
 
 
 def _feature_rows(terms: list[str], batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        features = _features(batch["text"], pa.array(terms, pa.string()))
+        features = _features(batch["text"], terms)
         offsets = np.searchsorted(features.row, np.arange(len(batch) + 1))
         yield {
             "doc_id": batch["doc_id"],
@@ -126,9 +150,31 @@ def _feature_rows(terms: list[str], batches: Batches) -> Iterator[Columns]:
         }
 
 
+def _gathered(examples: DataFrame, terms: list[str]) -> tuple[ordinal.SparseRows, np.ndarray]:
+    """The features and grades of the sample, in the order of its ids."""
+    schema = "doc_id long, grade int, terms array<int>, values array<double>"
+    table = map_batches(examples, partial(_feature_rows, terms), schema).toArrow()
+    rows = table.sort_by("doc_id").combine_chunks().to_batches()[0]
+    (term, offsets), (value, _) = values_of(rows["terms"]), values_of(rows["values"])
+    features = ordinal.SparseRows((len(rows), len(terms)), row_numbers(offsets), term, value)
+    return features, rows["grade"].to_numpy()
+
+
+def _fitted(
+    terms: list[str], features: ordinal.SparseRows, grades: np.ndarray, penalty: float
+) -> tuple[SeverityModel, ordinal.SparseRows]:
+    """A model and the features that it uses. No weight is negative, so padding hides no insult."""
+    levels, ranks = np.unique(grades, return_inverse=True)
+    weights, thresholds = ordinal.fit(features, ranks, penalty, least_weight=0)
+    used = np.flatnonzero(weights)
+    model = SeverityModel([terms[n] for n in used], weights[used], thresholds, levels)
+    return model, features.columns(used)
+
+
 def fit_severity_model(
     documents: DataFrame,
     grades: DataFrame,
+    top_grades: int = 1,
     max_examples: int = 30_000,
     max_terms: int = 2_000,
     penalty: float = 0.5,
@@ -138,23 +184,26 @@ def fit_severity_model(
     At most `max_examples` documents are used, each as at most `max_terms` numbers; this bounds what
     is gathered for the fit. `penalty` is the weight of the L1 term that removes chance words.
 
+    Labels often say only whether a text is toxic. With `top_grades` above 1, a first fit finds the
+    abusive terms, the highest grade is split into that many by how much of them its texts hold, and
+    the model is fitted to these finer grades.
+
     Rows with a null are not examples. An id that repeats counts once, with its highest grade and
     greatest text. With fewer than two grades in the sample, the model gives every text the one
     that there is, or 0. Other columns are ignored.
     """
     examples = store(_sample(documents, grades, max_examples), "graded-sample")
     sampled = examples.select("grade").toArrow()["grade"].to_numpy()
-    levels = np.unique(sampled) if len(sampled) else np.zeros(1, np.int32)
-    terms, weights, thresholds = [], np.empty(0), np.empty(0)
-    if len(levels) > 1:
-        terms = _telling_terms(examples, sampled, max_terms)
-        schema = "doc_id long, grade int, terms array<int>, values array<double>"
-        table = map_batches(examples, partial(_feature_rows, terms), schema).toArrow()
-        rows = table.sort_by("doc_id").combine_chunks().to_batches()[0]
-        (term, offsets), (value, _) = values_of(rows["terms"]), values_of(rows["values"])
-        features = ordinal.SparseRows((len(rows), len(terms)), row_numbers(offsets), term, value)
-        ranks = np.searchsorted(levels, rows["grade"].to_numpy())
-        weights, thresholds = ordinal.fit(features, ranks, penalty)
+    if len(np.unique(sampled)) < 2:
+        release(examples)
+        return SeverityModel([], np.empty(0), np.empty(0), np.append(sampled, 0)[:1])
+    terms = _telling_terms(examples, sampled, max_terms)
+    features, sampled = _gathered(examples, terms)
     release(examples)
-    used = np.flatnonzero(weights)
-    return SeverityModel([terms[n] for n in used], weights[used], thresholds, levels)
+    model, features = _fitted(terms, features, sampled, penalty)
+    if top_grades == 1:
+        return model
+    is_top, abuse = sampled == sampled.max(), features.times(np.ones(len(model.terms)))
+    borders = np.quantile(abuse[is_top], np.arange(1, top_grades) / top_grades)
+    finer = sampled + is_top * np.searchsorted(borders, abuse)
+    return _fitted(model.terms, features, finer, penalty)[0]

@@ -26,8 +26,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has; `n_chars` follows. Every document stays."""
-    kept = drop_repeated_lines(docs)
+    """Drop lines that an earlier document has, and documents that had nothing else."""
+    kept = drop_repeated_lines(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -110,14 +110,15 @@ def _dropped_lines(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_length: int = 10, with_counts: bool = False
+    documents: DataFrame, min_length: int = 10, with_counts: bool = False, keep_emptied: bool = True
 ) -> DataFrame:
     """The documents without the lines of `text` that one with a smaller `doc_id` has too.
 
     Texts are split at line feeds. Lines are equal if they are so after stripping ASCII white space
     and lowering A-Z; those of fewer than `min_length` characters always stay. The first document
     with a line keeps all its copies of it. Other columns pass through. `with_counts` adds the
-    `n_lines` before and the `n_dropped`, in place of any columns of these names.
+    `n_lines` before and the `n_dropped`, in place of any columns of these names. Without
+    `keep_emptied`, a document goes if it lost lines and has only white space left.
 
     A null text is one empty line and comes back empty, as does a text that loses every line. Texts
     of any length are read whole. Rows that repeat an id count once, with the greatest text, and
@@ -130,9 +131,16 @@ def drop_repeated_lines(
     split = computed_once(marked.select("row", "dropped", _lines("row.text").alias("lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda n: F.col("lines")[n]), "\n")
-    columns = {name: F.col("row")[name] for name in documents.columns}
-    columns["text"] = F.coalesce(rebuilt, "row.text", F.lit(""))
-    if with_counts:
-        columns["n_lines"] = F.size("lines").cast("long")
-        columns["n_dropped"] = F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long")
-    return split.select([column.alias(name) for name, column in columns.items()])
+    outcomes = computed_once(
+        split.select(
+            "row",
+            F.coalesce(rebuilt, "row.text", F.lit("")).alias("text"),
+            F.size("lines").cast("long").alias("n_lines"),
+            F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+    )
+    if not keep_emptied:
+        outcomes = outcomes.where((F.col("n_dropped") == 0) | (_stripped("text") != ""))
+    own = ["text", "n_lines", "n_dropped"] if with_counts else ["text"]
+    columns = {name: F.col("row")[name] for name in documents.columns} | {n: F.col(n) for n in own}
+    return outcomes.select([column.alias(name) for name, column in columns.items()])

@@ -197,8 +197,8 @@ class LeakSearch:
         )
         so_far = Window.partitionBy(*_REGION).orderBy(place)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        changes = (F.expr(f"{_vote('enters', bit)} - {_vote('leaves', bit)}") for bit in range(BITS))
-        tallies = F.array([F.sum(change).over(so_far) for change in changes])
+        changes = (f"{_vote('enters', bit)} - {_vote('leaves', bit)}" for bit in range(BITS))
+        tallies = F.array([F.sum(F.expr(change)).over(so_far) for change in changes])
         return (
             steps.repartition(*_REGION)
             .withColumn("tallies", tallies)

@@ -48,7 +48,8 @@ class Graph:
         return found
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes == NONE, -np.inf, (self.vectors[nodes] @ queries[:, :, None])[:, :, 0])
+        cosines = (self.vectors[nodes] @ queries[:, :, None])[:, :, 0]
+        return np.where(nodes == NONE, -np.inf, cosines)
 
     def _search_layer(
         self, links: np.ndarray, queries: np.ndarray, met: np.ndarray, width: int

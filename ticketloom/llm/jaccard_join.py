@@ -12,7 +12,6 @@ from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
-import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -64,7 +64,7 @@ class RunLengthIndex:
         self.sample_lengths = _common_lengths(levels, order[self.run_starts] - 1, self.samples)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each place, its longest match among the suffixes that sort before it: where, how long.
+        """The place and length of each suffix's longest match among those that sort before it.
 
         All passages stream through the transform at once, from right to left. Inside a run a match
         grows by one symbol. At the start of a run it breaks off and moves to a sampled run end.

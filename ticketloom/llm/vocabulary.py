@@ -42,7 +42,7 @@ class Vocabulary:
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.size = max([*self.ids.values(), *self.special_ids.values()]) + 1
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
+        merges = [[self.ids[text] for text in (*pair, "".join(pair))] for pair in pairs]
         self.merges = np.array(merges, np.int64).reshape(-1, 3)
         self._check(spec)
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}

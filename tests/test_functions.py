@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from ticketloom.functions import csv_text, dates, months, numbers, text
+from ticketloom.functions.exact_mean import band_sum, magnitude_band, rounded_mean
 from ticketloom.functions.labels import PRIORITY, SLA_FLAG, STATE
-from ticketloom.functions.rounding import Ties, fine_ratio, rounded, rounded_mean, rounded_ratio
+from ticketloom.functions.rounding import Ties, fine_ratio, rounded, rounded_ratio
 from ticketloom.session import temporary_settings
 
 LONG_MAX = 2**63 - 1
@@ -183,12 +184,47 @@ def test_doubles_are_rounded_by_their_decimal_digits(check):
     check(lambda x: rounded(x, Ties.AWAY_FROM_ZERO), {0.15: 0.2, 0.25: 0.3, -2.45: -2.5}, "double")
 
 
+def means_of(spark, groups: list[list], partitions: int) -> list:
+    values = [(number, value) for number, group in enumerate(groups) for value in group]
+    rows = spark.createDataFrame(values, "name long, value double").repartition(partitions)
+    bands = rows.groupBy("name", magnitude_band("value")).agg(band_sum("value").alias("sum"))
+    sums = F.map_from_entries(F.collect_list(F.struct("band", "sum"))).alias("sums")
+    means = bands.groupBy("name").agg(sums).orderBy("name").select(rounded_mean("sums"))
+    return [mean for (mean,) in rows_of(means)]
+
+
 def test_mean_is_exact_and_survives_huge_values(spark):
-    groups = {"tie": [0.1, 0.2, 0.15], "huge": [1e300, 1e300], "inf": [float("inf")], "no": [None]}
-    values = [(name, value) for name, group in groups.items() for value in group]
-    rows = spark.createDataFrame(values, "name string, value double")
-    means = rows.groupBy("name").agg(rounded_mean(F.col("value"), Ties.AWAY_FROM_ZERO))
-    assert dict(rows_of(means)) == {"tie": 0.2, "huge": 1e300, "inf": float("inf"), "no": None}
+    cases = [
+        ([0.1, 0.2, 0.15], 0.2),
+        ([1e300, 1e300], 1e300),
+        ([1.7e308] * 3, 1.7e308),
+        ([float("inf"), 1.0], float("inf")),
+        ([None], None),
+        ([1e18, 30.0, -1e18], 10.0),
+        ([1e300, 0.3, -1e300, None], 0.1),
+        ([0.1, -5e-324], 0.0),
+        ([-0.1, 0.0], -0.1),
+        ([-0.1, 1e-200], 0.0),
+    ]
+    assert means_of(spark, [group for group, _ in cases], 3) == [mean for _, mean in cases]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_mean_of_any_magnitudes_is_that_of_exact_fractions(spark, partitions):
+    rng = random.Random(0)
+
+    def some(low: int, high: int) -> list[float]:
+        return [float(f"{rng.randint(-999, 999)}e{rng.randint(low, high)}") for _ in range(3)]
+
+    cancelling = (some(-9, 305) for _ in range(100))
+    groups = [[*large, *(-value for value in large), *some(-30, 9)] for large in cancelling]
+    groups += [some(-3, -1) + [rng.uniform(-1, 1)] * (n % 2) for n in range(200)]
+
+    def exact(group: list[float]) -> float:
+        mean = sum(Fraction(repr(value)) for value in group) / len(group)
+        return int(mean * 10 + Fraction(1 if mean > 0 else -1, 2)) / 10
+
+    assert means_of(spark, groups, partitions) == list(map(exact, groups))
 
 
 def test_fine_ratio_separates_shares_that_doubles_cannot(spark):

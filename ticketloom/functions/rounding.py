@@ -53,13 +53,3 @@ def hundredths(value: Column) -> Column:
 def fine_ratio(part: Column, whole: Column) -> Column:
     """A count's share of a larger one to 24 decimals, enough to tell apart any up to 10^12."""
     return (part.cast("decimal(14, 0)") / whole.cast("decimal(23, 0)")).cast("decimal(25, 24)")
-
-
-def rounded_mean(value: Column, ties: Ties) -> Column:
-    """Aggregate: the mean of arbitrary doubles to one decimal, exact to twelve decimal digits.
-
-    A group with a value too large for that, such as a reported `1e300`, gets a float mean.
-    """
-    exact, count = value.try_cast("decimal(24, 12)"), F.count(value)
-    exact_mean = rounded_ratio(F.sum(exact), count, ties)
-    return F.when(F.count(exact) == count, exact_mean).otherwise(rounded(F.avg(value), ties))

@@ -1,4 +1,4 @@
-"""Ranks and deciles of counts, read off a histogram instead of a sort of all rows.
+"""Deciles of counts, read off a histogram instead of a sort of all rows.
 
 N rows can be spread over at most sqrt(2N) different counts, so the histogram of counts stays small
 while the ranked rows, ties included, stay distributed.
@@ -12,21 +12,6 @@ from ticketloom.functions.rounding import percent
 DECILES = 10
 
 
-def with_rank(rows: DataFrame, group: str, count: str, name: str, up_to: int) -> DataFrame:
-    """The rows whose `count` ranks `up_to` or better within their group, with that rank as `name`.
-
-    Ties share a rank and leave a gap after it. Null is a group like any other.
-    """
-    levels = rows.groupBy(F.col(group).alias("_group"), F.col(count).alias("_level")).agg(
-        F.count("*").alias("_tied")
-    )
-    highest_first = Window.partitionBy("_group").orderBy(F.desc("_level"))
-    rank = F.sum("_tied").over(highest_first) - F.col("_tied") + 1
-    top = levels.withColumn(name, rank).where(F.col(name) <= up_to)
-    same_level = F.col(group).eqNullSafe(F.col("_group")) & (F.col(count) == F.col("_level"))
-    return rows.join(top, same_level).select(*rows.columns, name)
-
-
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

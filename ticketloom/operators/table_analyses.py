@@ -7,17 +7,10 @@ group, reported hours fill in for missing dates, and rounding ties go away from
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.exact_mean import band_sum, magnitude_band, rounded_mean
 from ticketloom.functions.labels import is_breached
-from ticketloom.functions.rounding import (
-    Ties,
-    fine_ratio,
-    percent,
-    rounded,
-    rounded_mean,
-    rounded_percent,
-)
+from ticketloom.functions.rounding import Ties, fine_ratio, percent, rounded, rounded_percent
 from ticketloom.operators.quality import resolved_only
-from ticketloom.operators.ranking import with_rank
 from ticketloom.operators.retention import retention_long
 from ticketloom.schemas import HORIZON
 
@@ -66,18 +59,41 @@ def retention_checkpoint(table: DataFrame, base: int = 0, at: int = 6) -> DataFr
     )
 
 
-def _per_month(table: DataFrame, *aggregates: Column) -> DataFrame:
-    return table.dropna(subset="incident_month").groupBy("incident_month").agg(*aggregates)
+def _sums_by_band() -> Column:
+    """Aggregate: the argument of `rounded_mean`, from the rows that have a `band` and its `sum`."""
+    entry = F.when(F.col("band").isNotNull(), F.struct("band", "sum"))
+    return F.map_from_entries(F.collect_list(entry)).alias("sums")
 
 
 def monthly_volume(table: DataFrame) -> DataFrame:
-    """Per month: incidents, users, breaches and mean hours, with changes from the previous row."""
-    months = _per_month(
-        table,
-        F.count("*").alias("total_incidents"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count_if(is_breached()).alias("sla_breached_count"),
-        rounded_mean(F.col(HOURS), TIES).alias("avg_resolution_hrs"),
+    """Per month: incidents, users, breaches and mean hours, with changes from the previous row.
+
+    Each incident is grouped once by its user and once by the band of its hours, in the same pass.
+    """
+    by_user = F.col("by_user")
+    months = (
+        table.dropna(subset="incident_month")
+        .withColumn("by_user", F.explode(F.lit([True, False])))
+        .withColumn(HOURS, F.when(~by_user, F.col(HOURS)))
+        .groupBy(
+            "incident_month",
+            F.when(by_user, F.col("user_id")).alias("user_id"),
+            F.when(~by_user, magnitude_band(HOURS)).alias("band"),
+        )
+        .agg(
+            F.count_if(by_user).alias("incidents"),
+            F.count_if(by_user & is_breached()).alias("breaches"),
+            band_sum(HOURS).alias("sum"),
+        )
+        .groupBy("incident_month")
+        .agg(
+            F.sum("incidents").alias("total_incidents"),
+            F.count("user_id").alias("active_users"),
+            F.sum("breaches").alias("sla_breached_count"),
+            _sums_by_band(),
+        )
+        .withColumn("avg_resolution_hrs", rounded_mean("sums"))
+        .drop("sums")
     )
     in_order = Window.orderBy("incident_month")
     total, hours = F.col("total_incidents"), F.col("avg_resolution_hrs")
@@ -91,8 +107,10 @@ def monthly_volume(table: DataFrame) -> DataFrame:
 
 def rolling_breach_rate(table: DataFrame, smoothing: int = 3) -> DataFrame:
     """The monthly breach rate and the mean of the last `smoothing` unrounded rates."""
-    months = _per_month(
-        table, F.count("*").alias("total"), F.count_if(is_breached()).alias("breached")
+    months = (
+        table.dropna(subset="incident_month")
+        .groupBy("incident_month")
+        .agg(F.count("*").alias("total"), F.count_if(is_breached()).alias("breached"))
     )
     recent = Window.orderBy("incident_month").rowsBetween(1 - smoothing, 0)
     breached, total = F.col("breached"), F.col("total")
@@ -108,27 +126,48 @@ def rolling_breach_rate(table: DataFrame, smoothing: int = 3) -> DataFrame:
 
 def table_resolution_quality(table: DataFrame) -> DataFrame:
     """Per cohort: resolved incidents, their mean and extreme hours, and their breach rate."""
-    resolved, breaches = F.count("*"), F.count_if(is_breached())
-    return (
+    cohorts = (
         resolved_only(table, HOURS)
+        .groupBy("cohort_month", magnitude_band(HOURS))
+        .agg(
+            band_sum(HOURS).alias("sum"),
+            F.min(HOURS).alias("least"),
+            F.max(HOURS).alias("most"),
+            F.count_if(is_breached()).alias("breaches"),
+        )
         .groupBy("cohort_month")
         .agg(
-            resolved.alias("total_resolved"),
-            rounded_mean(F.col(HOURS), TIES).alias("avg_resolution_hrs"),
-            rounded(F.min(HOURS), TIES).alias("min_hrs"),
-            rounded(F.max(HOURS), TIES).alias("max_hrs"),
-            breaches.alias("breaches"),
-            rounded_percent(breaches, resolved, TIES).alias("breach_rate_pct"),
+            F.sum("sum.count").alias("total_resolved"),
+            _sums_by_band(),
+            rounded(F.min("least"), TIES).alias("min_hrs"),
+            rounded(F.max("most"), TIES).alias("max_hrs"),
+            F.sum("breaches").alias("breaches"),
         )
-        .orderBy("cohort_month")
     )
+    return cohorts.select(
+        "cohort_month",
+        "total_resolved",
+        rounded_mean("sums").alias("avg_resolution_hrs"),
+        "min_hrs",
+        "max_hrs",
+        "breaches",
+        rounded_percent(F.col("breaches"), F.col("total_resolved"), TIES).alias("breach_rate_pct"),
+    ).orderBy("cohort_month")
 
 
 def top_users(table: DataFrame, places: int = 3) -> DataFrame:
-    """Each cohort's users with the most incidents; ties share a rank, so more rows can qualify."""
+    """Each cohort's users with the most incidents; ties share a rank, so more rows can qualify.
+
+    Spark applies the rank filter before the shuffle too, so only each task's leaders travel.
+    """
     counts = table.groupBy("cohort_month", "user_id").agg(F.count("*").alias("incident_count"))
-    ranked = with_rank(counts, "cohort_month", "incident_count", "rank_in_cohort", up_to=places)
-    return ranked.orderBy("cohort_month", "rank_in_cohort", "user_id")
+    rank = F.rank().over(Window.partitionBy("cohort_month").orderBy(F.desc("incident_count")))
+    return (
+        counts.withColumn("rank", rank)
+        .where(F.col("rank") <= places)
+        .select(*counts.columns, F.col("rank").cast("long").alias("rank_in_cohort"))
+        .orderBy("cohort_month", "rank_in_cohort", "user_id")
+    )
 
 
 def group_scorecard(table: DataFrame) -> DataFrame:

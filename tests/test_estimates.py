@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, clean_frame, rows_of, run_sql
+from ticketloom.models import linear
 from ticketloom.models.forecast import volume_forecast
-from ticketloom.models.incident_outcomes import breach_risk
+from ticketloom.models.incident_outcomes import breach_risk, resolution_hours
 from ticketloom.models.matrix_completion import complete_retention
 from ticketloom.models.segments import user_segments
 from ticketloom.queries import estimates
@@ -164,6 +165,42 @@ def test_breach_risk_ignores_held_out_outcomes(spark, awkward_dir):
     assert after == pytest.approx(before, abs=1e-6)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_uninformative_labels_do_not_make_a_model_worse_than_its_baseline(spark, seed):
+    rng, n = np.random.default_rng(seed), 2000 + 200 * seed
+    priority, team = rng.integers(4, size=n), rng.integers(36 if seed else 3, size=n)
+    rows = pd.DataFrame(
+        {
+            "incident_id": np.arange(n),
+            "incident_month": [f"2025-{1 + number % 12:02d}" for number in range(n)],
+            "opened_at": pd.Timestamp(2025, 1, 1) + pd.to_timedelta(rng.integers(7, size=n), "D"),
+            "priority": priority.astype(str),
+            "assignment_group": [f"{'tT'[number % 2]}{number // 2}" for number in team],
+            "category": rng.integers(12, size=n).astype(str),
+            "location": rng.integers(40, size=n).astype(str),
+            "state": "Closed",
+            "sla_breached": np.where(rng.random(n) < 0.2 + 0.2 * (team % 3), "Yes", "No"),
+            "resolution_hrs_calc": np.exp(rng.normal(2 + 0.5 * priority)),
+        }
+    )
+    clean = spark.createDataFrame(rows)
+    risks = breach_risk(clean).toPandas().set_index("incident_id").breach_probability
+    hours = resolution_hours(clean).toPandas().set_index("incident_id").predicted_hrs
+    for estimate, label, group in [
+        (risks, (rows.sla_breached == "Yes").astype(float), "assignment_group"),
+        (np.log1p(hours), np.log1p(rows.resolution_hrs_calc), "priority"),
+    ]:
+        training, cases = split_newest(rows.assign(label=label), "incident_month", 6)
+        baseline = squared_error(group_means(training, cases, group, "label"), cases.label)
+        assert squared_error(estimate, cases.label) <= 1.02 * baseline
+
+
+def test_a_fit_that_ends_at_its_cap_raises(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        breach_risk(clean_rows(spark, str(awkward_dir)))
+
+
 def test_a_model_copes_with_one_outcome_or_none(spark):
     months = [{"opened_at": f"2025-{month:02d}-01"} for month in range(1, 8)]
     assert rows_of(breach_risk(clean_frame(spark, months)), "breach_probability") == [(0.0,)] * 6

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.labels import is_breached, is_done
-from ticketloom.models.linear import estimate_probability, estimate_value, latest_values
+from ticketloom.models.linear import (
+    estimate_probability,
+    estimate_value,
+    improve_on_baseline,
+    latest_values,
+)
+from ticketloom.schemas import FREE_LABELS
 from ticketloom.sources.scratch import materialize
 
 HELD_OUT_MONTHS = 6
-_FREE_LABELS = ("category", "assignment_group", "location")
-FEATURES = ("priority", *_FREE_LABELS, "on_weekend")
+FEATURES = ("priority", *FREE_LABELS, "on_weekend")
 
 
 def _split(clean: DataFrame, outcome: Column, held_out_months: int) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +27,8 @@ def _split(clean: DataFrame, outcome: Column, held_out_months: int) -> tuple[Dat
         "incident_id",
         "incident_month",
         "priority",
-        *(F.lower(name).alias(name) for name in _FREE_LABELS),
+        F.col("assignment_group").alias("team"),
+        *(F.lower(name).alias(name) for name in FREE_LABELS),
         (F.weekday("opened_at") >= 5).alias("on_weekend"),
         outcome.alias("outcome"),
     )
@@ -36,7 +42,10 @@ def _split(clean: DataFrame, outcome: Column, held_out_months: int) -> tuple[Dat
 def breach_risk(clean: DataFrame, held_out_months: int = HELD_OUT_MONTHS) -> DataFrame:
     """Each held-out incident's probability of a breach, beside its actual flag as 1, 0 or null."""
     training, cases = _split(clean, is_breached().cast("long"), held_out_months)
-    return estimate_probability(training, cases, FEATURES, "outcome").select(
+    scored = improve_on_baseline(
+        estimate_probability, training, cases, FEATURES, "outcome", "team", "incident_month"
+    )
+    return scored.select(
         "incident_id",
         "incident_month",
         F.col("outcome").alias("actual"),
@@ -52,7 +61,10 @@ def resolution_hours(clean: DataFrame, held_out_months: int = HELD_OUT_MONTHS) -
     hours = F.col("resolution_hrs_calc")
     training, cases = _split(clean, F.when(is_done() & (hours >= 0), hours), held_out_months)
     on_log_scale = training.withColumn("log_hours", F.log1p("outcome"))
-    return estimate_value(on_log_scale, cases, FEATURES, "log_hours").select(
+    scored = improve_on_baseline(
+        estimate_value, on_log_scale, cases, FEATURES, "log_hours", "priority", "incident_month"
+    )
+    return scored.select(
         "incident_id",
         "incident_month",
         F.col("outcome").alias("actual_hrs"),

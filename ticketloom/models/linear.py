@@ -2,9 +2,12 @@
 
 Rows with equal features are summed into one cell first. That gives the same fit, and the
 optimizer's many passes then read a table whose size follows the labels and not the rows.
+
+With few rows, a model with many labels fits their noise. `improve_on_baseline` therefore starts
+from a group mean and moves toward the model only as far as the latest training periods bear out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
@@ -12,12 +15,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.sources.scratch import materialize
+from ticketloom.operators.joins import Lookup
+from ticketloom.sources.scratch import materialize, release
 
 # Hashing keeps a model's size fixed however many spellings the labels have.
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-4
+# A model must beat its baseline by this many standard errors before it is used at all.
+EVIDENCE = 2.0
 
 
 def latest_values(rows: DataFrame, column: str, count: int) -> list[str]:
@@ -56,6 +62,9 @@ def _fit_and_apply(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(_hashed(cells, features))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+    release(cells)
     # A fitted model refers to its session, which cannot always be sent to tasks; its weights can.
     weigh = ElementwiseProduct(
         scalingVec=model.coefficients, inputCol="features", outputCol="terms"
@@ -84,3 +93,47 @@ def estimate_value(
         F.avg(label).alias("label"), F.count("*").alias("weight")
     )
     return _fit_and_apply(LinearRegression(solver="l-bfgs"), cells, cases, features, ridge)
+
+
+def _with_baseline(training: DataFrame, cases: DataFrame, group: str, label: str) -> DataFrame:
+    """`cases` with the training mean of their `group` as `baseline`, or else the overall mean."""
+    means = materialize(training.groupBy(group).agg(F.avg(label).alias("baseline")), "baselines")
+    overall = F.lit(training.agg(F.avg(label)).first()[0]).cast("double")
+    with_mean = Lookup(means, [group]).joined_to(cases, "left")
+    filled = with_mean.withColumn("baseline", F.coalesce("baseline", overall))
+    return filled.dropna(subset="baseline")
+
+
+def _earned_weight(tried: DataFrame, label: str) -> float:
+    """A lower bound, from 0 to 1, of the step from baseline to estimate with the least error."""
+    step = F.col("estimate") - F.col("baseline")
+    gain = (F.col(label) - F.col("baseline")) * step
+    error = F.stddev(gain) * F.sqrt(F.count("*"))
+    weight = tried.agg(F.try_divide(F.sum(gain) - EVIDENCE * error, F.sum(step * step))).first()[0]
+    return min(max(weight or 0.0, 0.0), 1.0)
+
+
+def improve_on_baseline(
+    estimate: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame],
+    training: DataFrame,
+    cases: DataFrame,
+    features: Sequence[str],
+    label: str,
+    group: str,
+    period: str,
+) -> DataFrame:
+    """`cases` with an `estimate` between the training mean of their `group` and that of a model.
+
+    The model is first fitted without the latest third of the training periods and tried on those.
+    No training rows give no rows.
+    """
+    periods = training.select(period).distinct().count()
+    is_recent = F.col(period).isin(latest_values(training, period, -(-periods // 3)))
+    earlier = training.where(~is_recent)
+    recent = _with_baseline(earlier, training.where(is_recent), group, label)
+    weight = _earned_weight(estimate(earlier, recent, features, label), label)
+    cases = _with_baseline(training, cases, group, label)
+    if not weight:
+        return cases.withColumn("estimate", F.col("baseline"))
+    blend = F.col("baseline") + weight * (F.col("estimate") - F.col("baseline"))
+    return estimate(training, cases, features, label).withColumn("estimate", blend)

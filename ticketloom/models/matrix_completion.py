@@ -14,7 +14,7 @@ from ticketloom.operators.retention import period_mask
 from ticketloom.schemas import HORIZON
 from ticketloom.sources.scratch import materialize
 
-MAX_STEPS = 500
+MAX_STEPS = 100_000
 PRECISION = 1e-13
 
 
@@ -38,13 +38,13 @@ def _period_factors(users: np.ndarray) -> np.ndarray:
     for _ in range(MAX_STEPS):
         factors *= np.divide(totals, fit(factors).sum(axis=0), np.ones(HORIZON), where=totals > 0)
         if error(factors) < PRECISION:
-            break
+            return factors
         fitted = fit(factors)
         curvature = np.diag(fitted.sum(axis=0)) - fitted.T @ (fitted / row_totals)
         step = np.linalg.lstsq(curvature, totals - fitted.sum(axis=0), rcond=PRECISION)[0]
         step /= max(1.0, np.abs(step).max())
         factors = min((factors * np.exp(step * length) for length in (1, 0.5, 0.1, 0)), key=error)
-    return factors
+    raise ArithmeticError(f"the period factors did not converge in {MAX_STEPS} steps")
 
 
 def _connected_periods(patterns: list[int]) -> list[int]:

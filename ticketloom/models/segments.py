@@ -14,7 +14,7 @@ from ticketloom.sources.scratch import materialize
 
 SEGMENTS = 4
 RANDOM_STARTS = 8
-MAX_STEPS = 100
+MAX_STEPS = 100_000
 
 
 def _distances(points: np.ndarray, users: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
@@ -36,9 +36,9 @@ def _refined(points: np.ndarray, users: np.ndarray, groups: np.ndarray, k: int)
             spare = np.bincount(moved, minlength=k)[moved] > 1
             moved[np.where(spare, users * distances.min(axis=1), -1).argmax()] = empty
         if np.array_equal(moved, groups):
-            break
+            return groups
         groups = moved
-    return groups
+    raise ArithmeticError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
 def _segment_patterns(masks: np.ndarray, users: np.ndarray, k: int) -> np.ndarray:

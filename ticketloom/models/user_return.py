@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.months import label_to_index, month_index
-from ticketloom.models.linear import estimate_probability, latest_values
+from ticketloom.models.linear import estimate_probability, improve_on_baseline, latest_values
 from ticketloom.operators.retention import period_mask
 from ticketloom.sources.scratch import materialize
 
@@ -35,10 +35,16 @@ def month_six_return(clean: DataFrame, held_out_cohorts: int = HELD_OUT_COHORTS)
     volume = F.col("early_incidents")
     steps = {f"at_least_{step}": F.when(volume >= step, True) for step in _VOLUME_STEPS}
     is_case = F.col("user_id").isNotNull() & old_enough & (volume > 0)
-    cases = members.where(is_case).withColumns(steps)
+    cases = members.where(is_case).withColumns({**steps, "volume": F.least(volume, F.lit(5))})
     held_out = F.col("cohort_month").isin(latest_values(cases, "cohort_month", held_out_cohorts))
-    scored = estimate_probability(
-        cases.where(~held_out), cases.where(held_out), ["early_pattern", *steps], "actual"
+    scored = improve_on_baseline(
+        estimate_probability,
+        cases.where(~held_out),
+        cases.where(held_out),
+        features=["early_pattern", *steps],
+        label="actual",
+        group="volume",
+        period="cohort_month",
     )
     return scored.select(
         "cohort_month", "user_id", volume, "actual", F.col("estimate").alias("return_probability")

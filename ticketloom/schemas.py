@@ -35,6 +35,7 @@ INCIDENT_COLUMNS = (
     "reopen_count",
 )
 TIME_COLUMNS = ("opened_at", "resolved_at")
+FREE_LABELS = ("category", "assignment_group", "location")
 
 # Retention follows a cohort through this many periods, numbered from 0.
 HORIZON = 12
@@ -89,6 +90,29 @@ RESOLUTION_QUALITY = schema(
     sla_breaches=LONG,
     breach_rate_pct=DOUBLE,
 )
+REPORT_SCHEMAS = {
+    "retention_long": RETENTION_LONG,
+    "retention_wide": RETENTION_WIDE,
+    "monthly_trend": MONTHLY_TREND,
+    "resolution_quality": RESOLUTION_QUALITY,
+}
+REPORT_KEYS = {
+    "retention_long": ("cohort_month", "months_since_onboard"),
+    "retention_wide": ("cohort_month",),
+    "monthly_trend": ("incident_month",),
+    "resolution_quality": ("cohort_month",),
+}
+# The clean columns that the reports are made of.
+REPORT_INPUTS = (
+    "incident_id",
+    "user_id",
+    "cohort_month",
+    "months_since_onboard",
+    "state",
+    "sla_breached",
+    "incident_month",
+    "resolution_hrs_calc",
+)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:

@@ -3,7 +3,11 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_same_rows, raw_frame
+from ticketloom.operators import aliases
 from ticketloom.operators.aliases import SHORT_LABEL, label_alias_discovery
 from ticketloom.operators.linking import linked_ticket_groups
 
@@ -17,7 +21,9 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_aliases_are_found_at_every_length_and_position(spark):
+@pytest.mark.parametrize("few", [aliases.FEW, 0], ids=["as set", "every stencil crowded"])
+def test_aliases_are_found_at_every_length_and_position(spark, monkeypatch, few):
+    monkeypatch.setattr(aliases, "FEW", few)
     rng = random.Random(0)
     letters = "abcé😀"
 
@@ -27,7 +33,7 @@ def test_aliases_are_found_at_every_length_and_position(spark):
             label = label[:at] + rng.choice(["", "", *letters]) + label[at + rng.randrange(2) :]
         return label
 
-    lengths = [*range(1, 21), 33, *range(SHORT_LABEL - 2, SHORT_LABEL + 9), 64, 150]
+    lengths = [*range(1, SHORT_LABEL + 9), 33, *range(46, 57), 64, 150]
     common = ["".join(rng.choices(letters, k=length)) for length in lengths]
     counts = Counter({misspelt(label): 1 for label in common for _ in range(40)})
     counts.update({label: rng.choice([20, 21, 400]) for label in common})
@@ -47,6 +53,21 @@ def test_aliases_are_found_at_every_length_and_position(spark):
     assert_same_rows(label_alias_discovery(labels.toDF("category"), ["category"]), expected)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    ["20", "if(id = 7, 400, 20)", "if(id % 2 = 0, 20, 1)"],
+    ids=["even", "one dominant", "mixed"],
+)
+def test_matched_pairs_grow_in_step_with_templated_labels(spark, rows):
+    def pairs(count: int) -> int:
+        desk = F.format_string("north campus, building seven, second floor, west, desk %05d", "id")
+        spellings = spark.range(count).select(F.lit("location"), desk, F.expr(rows))
+        labels = aliases.count_labels(spellings.toDF("column_name", "spelling", "rows"))
+        return aliases.candidate_pairs(labels, dominance=20).count()
+
+    assert pairs(1000) <= 6 * pairs(250)
+
+
 def test_long_chains_stars_and_rings_are_each_one_group(spark):
     rng = random.Random(0)
     chain = [f"c{n:03d}" for n in rng.sample(range(300), 300)]

@@ -1,12 +1,14 @@
 """Misspelt labels and the common label that each probably means.
 
-Labels are never compared pair by pair. Each gets a few *signatures*, chosen so that two labels
-within two edits share one. These are matched by an equi-join, and only the matches get a real edit
-distance. The kind of signature depends on the length of the common label:
+Two labels within two edits agree everywhere but in two places, so they can be found by equi-joins:
 
-* Up to `SHORT_LABEL` characters, it is the label with up to two characters deleted.
-* A longer one would have too many of those. It is cut into `PIECES` pieces, of which two edits can
-  spoil only two, and the signature is a stencil: the label with two pieces cut out.
+* A long label is cut into `PIECES` pieces, and a *stencil* is the label with two of them cut out.
+  Labels under one stencil are compared only if one side has few. Under a crowded stencil, as with
+  numbered desks, the search starts again on just the parts that were cut out, a quarter as long.
+* A short text has *patterns* with up to two wildcards, each put in or in place of a character. A
+  shared pattern proves that two texts are close, so only its best target needs to be looked at.
+
+The matched pairs thus grow with the number of labels, and not with its square.
 """
 
 from collections.abc import Sequence
@@ -15,107 +17,157 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.dedup import keep_first
-from ticketloom.operators.joins import possibly_matching
+from ticketloom.operators.joins import Lookup, possibly_matching
+from ticketloom.schemas import FREE_LABELS
 from ticketloom.sources.scratch import materialize
 
-FREE_LABELS = ("category", "assignment_group", "location")
 MAX_DISTANCE = 2
-SHORT_LABEL = 48
+SHORT_LABEL = 12
 PIECES = 8
+FEW = 8
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _deletions(labels: DataFrame) -> DataFrame:
-    """Each label without two of its positions; the two past its end stand for no deletion."""
-    label, first, second = F.col("label"), F.col("first"), F.col("second")
-    rest = F.overlay(F.overlay(label, F.lit(""), second, 1), F.lit(""), first, 1)
+def _slack(edits: int) -> Column:
+    """A suspect can be longer or shorter than its target, by which the search is chosen."""
+    return F.when(F.col("is_target"), 0).otherwise(edits)
+
+
+def _patterns(entries: DataFrame) -> DataFrame:
+    """Each short text under each of its patterns; a wildcard at -1 stands for none."""
+    text, length, first, second = F.col("text"), F.length("text"), F.col("first"), F.col("second")
+    first_eats, second_eats = F.col("first_eats"), F.col("second_eats")
+
+    def eats(place: Column) -> Column:
+        return _each(0, place.between(0, length - 1).cast("int"))
+
+    def without(whole: Column, place: Column, count: Column) -> Column:
+        return F.overlay(whole, F.lit(""), F.greatest(place, F.lit(0)) + 1, count)
+
+    rest = without(without(text, second, second_eats), first, first_eats)
     return (
-        labels.withColumn("first", _each(1, F.col("length") + 1))
-        .withColumn("second", _each(first + 1, F.col("length") + 2))
-        .select("label_id", "rows", F.xxhash64("column_name", rest).alias("signature"))
+        entries.where(length <= SHORT_LABEL + _slack(MAX_DISTANCE))
+        .withColumn("first", _each(-1, length))
+        .withColumn("first_eats", eats(first))
+        .withColumn("second", _each(F.greatest(first + first_eats, F.lit(0)), length))
+        .withColumn("second_eats", eats(second))
+        .withColumn("context", F.xxhash64("context", first, second - first_eats, rest))
     )
 
 
-def _stencils(labels: DataFrame, growth: int) -> DataFrame:
-    """Each label's stencils, were it a common label with two pieces each `growth` off in length."""
-    label, first, second = F.col("label"), F.col("first"), F.col("second")
+def _stencils(entries: DataFrame) -> DataFrame:
+    """Each long text under each of its stencils, with what that cuts out as its new text."""
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
     first_growth = F.col("first_growth")
     both_growths = first_growth + F.col("second_growth")
-    length = F.col("length") - both_growths
+    length = F.length(text) - both_growths
 
     def start_of(piece: Column) -> Column:
         return F.floor(piece * length.cast("long") / PIECES).cast("int")
 
-    def between(start: Column, end: Column, shift: Column) -> Column:
-        return F.substring(label, start + shift + 1, end - start)
-
-    kept = (
-        F.left(label, start_of(first)),
-        between(start_of(first + 1), start_of(second), first_growth),
-        between(start_of(second + 1), length, both_growths),
-    )
-    stencil = F.xxhash64("column_name", length, first, second, *kept)
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + both_growths,
+        F.length(text),
+    ]
+    parts = [F.substring(text, start + 1, end - start) for start, end in zip(cuts, cuts[1:])]
+    stencil = F.xxhash64("context", length, first, second, *parts[::2])
     return (
-        labels.withColumn("first", _each(0, PIECES - 2))
+        entries.where(F.length(text) > SHORT_LABEL - _slack(MAX_DISTANCE))
+        .withColumn("first", _each(0, PIECES - 2))
         .withColumn("second", _each(first + 1, PIECES - 1))
-        .withColumn("first_growth", _each(-growth, growth))
-        .withColumn("second_growth", _each(-growth, growth))
-        .select("label_id", "rows", stencil.alias("signature"))
+        .withColumn("first_growth", _each(-_slack(1), _slack(1)))
+        .withColumn("second_growth", _each(-_slack(1), _slack(1)))
+        .withColumns({"context": stencil, "text": F.concat(*parts[1::2])})
+        .select(*entries.columns)
     )
 
 
-def _signatures(labels: DataFrame, misspelt: bool) -> DataFrame:
-    """A misspelt label can be longer or shorter than its target, so it may need both kinds."""
-    slack = MAX_DISTANCE if misspelt else 0
-    short = labels.where(F.col("length") <= SHORT_LABEL + slack)
-    long = labels.where(F.col("length") > SHORT_LABEL - slack)
-    return _deletions(short).unionByName(_stencils(long, growth=int(misspelt)))
-
-
-def _with_similar_length(labels: DataFrame, common: DataFrame) -> DataFrame:
-    """The labels about as long as a common one, which rules out most pasted notes cheaply."""
-    length = F.col("length")
-    nearby = _each(length - MAX_DISTANCE, length + MAX_DISTANCE)
-    return possibly_matching(labels, common.withColumn("length", nearby), ["column_name", "length"])
+def _contested(stencils: DataFrame, dominance: int) -> DataFrame:
+    """The stored entries that could have a match, and whether their context is `crowded`."""
+    rows, is_target = F.col("rows"), F.col("is_target")
+    ranges = stencils.groupBy("context").agg(
+        F.min(F.when(~is_target, rows * dominance)).alias("needed"),
+        F.max(F.when(is_target, rows)).alias("offered"),
+    )
+    open_contexts = materialize(ranges.where(F.col("needed") <= F.col("offered")), "stencils")
+    weight = F.when(is_target, rows).otherwise(rows * dominance)
+    entries = Lookup(open_contexts, ["context"]).joined_to(stencils)
+    entries = entries.where(weight.between(F.col("needed"), F.col("offered")))
+    entries = materialize(entries.select(*stencils.columns), "stencil-entries")
+    crowded = F.least(F.count_if(is_target), F.count_if(~is_target)) > FEW
+    sizes = entries.groupBy("context").agg(crowded.alias("crowded")).where("crowded")
+    marked = Lookup(materialize(sizes, "crowded-stencils"), ["context"]).joined_to(entries, "left")
+    return marked.fillna({"crowded": False})
+
+
+def _matched(entries: DataFrame, targets: DataFrame) -> DataFrame:
+    # Spark's size estimate misses the hundreds of entries per label, so it must not broadcast.
+    suspects = entries.where(~F.col("is_target")).select("context", "label_id")
+    offers = targets.select("context", F.col("label_id").alias("target_label_id")).hint("merge")
+    return suspects.toDF("context", "alias_label_id").join(offers, "context").drop("context")
+
+
+def candidate_pairs(labels: DataFrame, dominance: int) -> DataFrame:
+    """Ids of aliases and targets among which is each alias with its best target; some repeat."""
+    length, is_target = F.col("length"), F.col("is_target")
+    common = labels.where(F.col("rows") >= dominance)
+    nearby = common.withColumn("length", _each(length - MAX_DISTANCE, length + MAX_DISTANCE))
+    suspects = possibly_matching(labels, nearby, ["column_name", "length"])
+    entries = (
+        suspects.withColumn("is_target", F.lit(False))
+        .union(common.withColumn("is_target", F.lit(True)))
+        .withColumns({"context": F.xxhash64("column_name"), "text": F.col("label")})
+        .select("label_id", "rows", "is_target", "context", "text")
+    )
+    tasks = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = None
+    while pairs is None or not entries.isEmpty():
+        entries = entries.repartition(tasks, "label_id")
+        patterns = _patterns(entries)
+        best = keep_first(patterns.where(is_target), ["context"], [F.desc("rows"), "text"])
+        stencils = _contested(_stencils(entries), dominance)
+        sparse = stencils.where(~F.col("crowded"))
+        found = _matched(patterns, best).union(_matched(sparse, sparse.where(is_target)))
+        pairs = found if pairs is None else pairs.union(found)
+        entries = stencils.where("crowded").drop("crowded")
+    return pairs
+
+
+def count_spellings(clean: DataFrame, columns: Sequence[str] = FREE_LABELS) -> DataFrame:
+    """The `rows` of each non-null `spelling` in each `column_name`."""
+    values = clean.unpivot([], list(columns), "column_name", "spelling")
+    return values.groupBy("column_name", "spelling").agg(F.count("*").alias("rows")).dropna()
+
+
+def count_labels(spellings: DataFrame) -> DataFrame:
+    """A stored table of the `rows`, `length` and `label_id` of each lower-cased `label`."""
+    counts = spellings.groupBy("column_name", F.lower("spelling").alias("label")).agg(
+        F.sum("rows").alias("rows")
+    )
+    details = {"label_id": F.xxhash64("column_name", "label"), "length": F.length("label")}
+    return materialize(counts.withColumns(details), "labels")
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.withColumnsRenamed({n: f"{prefix}_{n}" for n in ("label_id", "label", "rows")})
 
 
-def label_alias_discovery(
-    clean: DataFrame, columns: Sequence[str] = FREE_LABELS, dominance: int = 20
-) -> DataFrame:
-    """Lower-cased labels within two edits of one with `dominance` times their rows, and that one.
-
-    Among several targets the closest wins, then the most common, then the first by code point.
-    """
-    counts = (
-        clean.unpivot([], list(columns), "column_name", "label")
-        .groupBy("column_name", F.lower("label").alias("label"))
-        .agg(F.count("*").alias("rows"))
-        .dropna(subset="label")
-        .withColumns({"label_id": F.xxhash64("column_name", "label"), "length": F.length("label")})
-    )
-    labels = materialize(counts, "labels")
-    common = labels.where(F.col("rows") >= dominance)
-    suspects = _with_similar_length(labels, common)
-    dominated = F.col("target_rows") >= F.col("alias_rows") * dominance
-    # Spark's size estimate misses the hundreds of signatures per label, so it must not broadcast.
-    candidates = (
-        _prefixed(_signatures(suspects, misspelt=True), "alias")
-        .join(_prefixed(_signatures(common, misspelt=False), "target").hint("merge"), "signature")
-        .where(dominated)
-        .select("alias_label_id", "target_label_id")
-        .distinct()
-    )
+def _aliases(spellings: DataFrame, dominance: int) -> DataFrame:
+    labels = count_labels(spellings)
     distance = F.levenshtein("alias_label", "target_label", MAX_DISTANCE).cast("long")
+    dominated = F.col("target_rows") >= F.col("alias_rows") * dominance
     close = (
-        candidates.join(_prefixed(labels, "alias"), "alias_label_id")
-        .join(_prefixed(common, "target"), ["target_label_id", "column_name"])
+        candidate_pairs(labels, dominance)
+        .distinct()
+        .join(_prefixed(labels, "alias"), "alias_label_id")
+        .join(_prefixed(labels, "target"), ["target_label_id", "column_name"])
         .withColumn("distance", distance)
         .where(dominated & (F.col("distance") > 0))
     )
@@ -123,3 +175,23 @@ def label_alias_discovery(
     return keep_first(close, ["column_name", "alias_label"], best_first).select(
         "column_name", "alias_label", "target_label", "distance", "alias_rows", "target_rows"
     )
+
+
+def label_alias_discovery(
+    clean: DataFrame, columns: Sequence[str] = FREE_LABELS, dominance: int = 20
+) -> DataFrame:
+    """Lower-cased labels within two edits of one with `dominance` times their rows, and that one.
+
+    Among several targets the closest wins, then the most common, then the first by code point.
+    """
+    return _aliases(count_spellings(clean, columns), dominance)
+
+
+def respellings(clean: DataFrame, dominance: int = 20) -> DataFrame:
+    """Each discovered `alias_label` with the commonest `spelling` of its target, for the rules."""
+    spellings = materialize(count_spellings(clean), "spellings")
+    target = ["column_name", "target_label"]
+    lowered = spellings.withColumn("target_label", F.lower("spelling"))
+    commonest = keep_first(lowered, target, [F.desc("rows"), "spelling"])
+    found = _aliases(spellings, dominance).join(commonest, target)
+    return found.select("column_name", "alias_label", "spelling")

@@ -9,6 +9,7 @@ from ticketloom.operators import quality, retention, slicers, trends
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.csv_records import parse_records
 from ticketloom.operators.reconciliation import cleaning_rule_diff
+from ticketloom.operators.table_analyses import top_users
 from ticketloom.operators.table_cleaning import clean_table
 from ticketloom.operators.validation import with_broken_rules
 from ticketloom.session import temporary_settings
@@ -65,3 +66,12 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, awkward_dir, t
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(step(read_table(spark, str(awkward_dir), table)), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
+
+
+def test_validation_does_not_shuffle_the_rows(raw):
+    assert not re.search(r"\) Exchange", plan_of(with_broken_rules(raw)))
+
+
+def test_only_each_tasks_top_users_are_shuffled_by_cohort(raw):
+    plan = plan_of(top_users(clean_table(raw)))
+    assert re.search(r"rank\(.*\), 3, Partial", plan) and "Join" not in plan

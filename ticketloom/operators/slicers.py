@@ -14,6 +14,8 @@ from ticketloom.operators.joins import Lookup, side_by_side
 from ticketloom.operators.quality import resolution_quality
 from ticketloom.operators.retention import retention_long, retention_wide
 from ticketloom.operators.trends import monthly_trend
+from ticketloom.schemas import REPORT_INPUTS
+from ticketloom.sources.scratch import materialize
 
 SLICERS = ("cohort_month", "incident_month", "priority", "category")
 
@@ -56,10 +58,10 @@ def rows_of_views(clean: DataFrame, views: DataFrame) -> DataFrame:
 def sliced_measures(clean: DataFrame, views: DataFrame) -> DataFrame:
     """The dashboard's cards for every saved view, from reports rebuilt on the view's rows alone.
 
-    All views are computed together. `clean` is read once per report, so it should be stored.
+    All views are computed together, and the rows are matched with them once for all reports.
     """
     by = ["view_id"]
-    rows = rows_of_views(clean, views)
+    rows = materialize(rows_of_views(clean, views).select(*by, *REPORT_INPUTS), "view-rows")
     wide = retention_wide(retention_long(rows, by=by), by=by)
     cards = dashboard_measures(wide, monthly_trend(rows, by=by), resolution_quality(rows, by), by)
     every_view = side_by_side(cards, views.select(*by), by=by)

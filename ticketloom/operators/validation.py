@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from ticketloom.functions.labels import UNKNOWN, is_done
 from ticketloom.functions.months import is_month_label
 from ticketloom.operators.cleaning import STANDARD_RULES, read_values
-from ticketloom.operators.joins import possibly_matching
+from ticketloom.operators.joins import Lookup, possibly_matching
 from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.sources.scratch import materialize
 
 
 def _defects() -> dict[str, Column]:
-    """The rules by name, over clean values; `first_seq` is set on each id's first arrival."""
+    """The rules by name, over clean values; `first_seq` is set on the rows of repeated ids."""
     incident, opened, resolved = F.col("incident_id"), F.col("opened_at"), F.col("resolved_at")
     return {
         "missing_id": incident.isNull(),
-        "duplicate_id": incident.isNotNull() & F.col("first_seq").isNull(),
+        "duplicate_id": F.col("ingest_seq") > F.col("first_seq"),
         "missing_user": F.col("user_id").isNull(),
         "bad_cohort": ~is_month_label(F.col("cohort_month")),
         "bad_opened_at": opened.isNull(),
@@ -29,15 +30,18 @@ def _defects() -> dict[str, Column]:
 def with_broken_rules(raw: DataFrame) -> DataFrame:
     """Every raw row verbatim, plus `broken_rules`: the names of the rules it breaks, maybe none.
 
-    First arrivals are joined back on the unique `ingest_seq` and not on the incident id, so the
-    copies of one incident never meet in a task.
+    Repeated ids are found from two narrow columns, and only they are joined back. Whole rows are
+    shuffled only if these ids are too many to broadcast.
     """
-    first_arrivals = (
-        raw.groupBy(STANDARD_RULES.text("incident_id"))
-        .agg(F.min("ingest_seq").alias("first_seq"))
-        .select("first_seq")
+    key = STANDARD_RULES.text("incident_id").alias("key")
+    repeated = (
+        raw.groupBy(key)
+        .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
     )
-    marked = raw.join(first_arrivals, F.col("ingest_seq") == F.col("first_seq"), "left")
+    first_arrivals = Lookup(materialize(repeated, "repeated-ids"), ["key"])
+    marked = first_arrivals.joined_to(raw.select("*", key), "left")
     values = read_values(marked.withColumn("verbatim", F.struct(*raw.columns)))
     names = F.array(*(F.when(test, name).otherwise("") for name, test in _defects().items()))
     return values.select("verbatim.*", F.array_remove(names, "").alias("broken_rules"))

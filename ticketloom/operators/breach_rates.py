@@ -37,18 +37,21 @@ def breach_rate_change(clean: DataFrame) -> DataFrame:
 
     `mix_pp` comes from work moving between priorities and `performance_pp` from the priorities' own
     rates, each weighed at the midpoint of the two months so that they add up to `change_pp`. A
-    priority that is absent from one month counts as a change of mix only.
+    priority that is absent from one month counts as a change of mix only. The rate is that of the
+    trend report, unrounded: all breaches over the incidents that have an id.
     """
     cells = (
         clean.dropna(subset="incident_month")
         .groupBy("incident_month", "priority")
-        .agg(F.count("*").alias("incidents"), F.count_if(is_breached()).alias("breaches"))
+        .agg(F.count("incident_id").alias("incidents"), F.count_if(is_breached()).alias("breaches"))
+        .withColumn("month_total", F.sum("incidents").over(Window.partitionBy("incident_month")))
     )
-    month_total = F.sum("incidents").over(Window.partitionBy("incident_month"))
-    placed = cells.withColumns(
+    incidents, breaches, month_total = F.col("incidents"), F.col("breaches"), F.col("month_total")
+    placed = cells.where(month_total > 0).withColumns(
         {
-            "share": F.col("incidents") / month_total,
-            "rate": percent(F.col("breaches"), F.col("incidents")),
+            "share": incidents / month_total,
+            "rate": percent(breaches, incidents),
+            "points": percent(breaches, month_total),
             "place": F.dense_rank().over(Window.orderBy("incident_month")),
         }
     )
@@ -59,11 +62,13 @@ def breach_rate_change(clean: DataFrame) -> DataFrame:
     share, old_share = (F.coalesce(of_month("share", back), F.lit(0.0)) for back in (0, 1))
     rate = F.coalesce(of_month("rate", 0), of_month("rate", 1))
     old_rate = F.coalesce(of_month("rate", 1), of_month("rate", 0))
+    points, old_points = (F.coalesce(of_month("points", back), F.lit(0.0)) for back in (0, 1))
+    mix = F.coalesce((share - old_share) * (rate + old_rate) / 2, F.lit(0.0))
     parts = {
-        "breach_rate_pct": share * rate,
-        "change_pp": share * rate - old_share * old_rate,
-        "mix_pp": (share - old_share) * (rate + old_rate) / 2,
-        "performance_pp": (rate - old_rate) * (share + old_share) / 2,
+        "breach_rate_pct": points,
+        "change_pp": points - old_points,
+        "mix_pp": mix,
+        "performance_pp": points - old_points - mix,
     }
     return (
         placed.withColumn("months_back", F.explode(F.lit([0, 1])))

@@ -91,14 +91,28 @@ def _any_as_iso(text: Column, layouts: Sequence[str]) -> Column:
     return F.when(text.rlike(pattern), F.rtrim(in_iso_order, F.lit(" :")))
 
 
+def _tiers(layouts: Sequence[str]) -> list[list[str]]:
+    """The layouts in order, in groups within which no text can have the shape of two."""
+    tiers: dict[int, list[str]] = {}
+    shapes = [re.sub("[MdHms]+", "n", layout) for layout in layouts]
+    for place, layout in enumerate(layouts):
+        tiers.setdefault(shapes[:place].count(shapes[place]), []).append(layout)
+    return list(tiers.values())
+
+
 def parse_time(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:
-    """The time that the text states in its layout; null for other texts and impossible times.
+    """The text's first valid reading in one of the layouts; null if it has none.
 
     Trying Spark's parser once per layout would cost a JVM exception for every miss, so a pattern
-    picks the layout, the fields are put in ISO order, and the result is cast once.
+    picks the layout, the fields are put in ISO order, and the result is cast once. Only a layout
+    with the same shape as an earlier one, such as month first after day first, needs another cast.
     """
-    padded = [_padded_as_iso(text, layout) for layout in layouts]
-    return F.coalesce(*padded, _any_as_iso(text, layouts)).try_cast("timestamp_ntz")
+
+    def reading(tier: Sequence[str]) -> Column:
+        padded = [_padded_as_iso(text, layout) for layout in tier]
+        return F.coalesce(*padded, _any_as_iso(text, tier)).try_cast("timestamp_ntz")
+
+    return F.coalesce(*map(reading, _tiers(layouts)))
 
 
 def matching_layout(text: Column, layouts: Sequence[str] = LAYOUTS) -> Column:

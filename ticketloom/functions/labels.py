@@ -23,6 +23,13 @@ class Vocabulary:
         """Every non-null value that `standardize` can return."""
         return [label for label in (*self.aliases, self.fallback) if label is not None]
 
+    def extended(self, aliases: Mapping[str, Sequence[str]]) -> "Vocabulary":
+        """This vocabulary with more spellings for some of its labels."""
+        if unknown := aliases.keys() - self.aliases.keys():
+            raise ValueError(f"not standard labels: {', '.join(sorted(unknown))}")
+        merged = {label: (*known, *aliases.get(label, ())) for label, known in self.aliases.items()}
+        return Vocabulary(merged, self.fallback)
+
     def standardize(self, text: Column, upper: Callable[[Column], Column] = F.upper) -> Column:
         """The label that `text` spells, ignoring case as far as `upper` does."""
         spellings = {

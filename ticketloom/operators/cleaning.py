@@ -4,8 +4,11 @@ It is strict about dates and forgiving about padding. `table_cleaning` holds the
 rules, which keeps more of the source text.
 """
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +21,54 @@ from ticketloom.functions.numbers import truncated_number
 from ticketloom.functions.rounding import Ties
 from ticketloom.functions.text import MISSING_WORDS, strip, unless_missing
 from ticketloom.operators.dedup import keep_first
-from ticketloom.schemas import INCIDENT_COLUMNS, TIME_COLUMNS, require_columns
+from ticketloom.operators.joins import Lookup
+from ticketloom.schemas import FREE_LABELS, INCIDENT_COLUMNS, TIME_COLUMNS, require_columns
 
 
 @dataclass(frozen=True, eq=False)
 class CleaningRules:
-    """What counts as missing, which date layouts are read and which spellings are known."""
+    """What counts as missing, which date layouts are read and which spellings are known.
+
+    `respellings` is a stored table `(column_name, alias_label, spelling)` for the free labels, such
+    as `aliases.respellings` finds. A label that lower-cases to an alias is replaced, once.
+    """
 
     missing_words: Sequence[str] = MISSING_WORDS
     layouts: Sequence[str] = LAYOUTS
     vocabularies: Mapping[str, Vocabulary] = field(default_factory=VOCABULARIES.copy)
+    respellings: DataFrame | None = None
+
+    def extended(
+        self,
+        aliases: Mapping[str, Mapping[str, Sequence[str]]] | None = None,
+        layouts: Sequence[str] = (),
+        missing_words: Sequence[str] = (),
+        respellings: DataFrame | None = None,
+    ) -> "CleaningRules":
+        """These rules with more of each kind. `aliases` lists spellings by column and label."""
+        more = {name: self.vocabularies[name].extended(aliases[name]) for name in aliases or ()}
+        return CleaningRules(
+            (*self.missing_words, *missing_words),
+            (*self.layouts, *layouts),
+            {**self.vocabularies, **more},
+            self.respellings if respellings is None else respellings,
+        )
+
+    @cached_property
+    def digest(self) -> str:
+        """A fingerprint by which a stored table can tell whether it was cleaned by these rules."""
+        vocabularies = {name: asdict(known) for name, known in self.vocabularies.items()}
+        content = [sorted(self.missing_words), self.layouts, vocabularies]
+        if self.respellings is not None:
+            content.append(self.respellings.agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+        return hashlib.sha256(json.dumps(content, sort_keys=True).encode()).hexdigest()
+
+    def tidy(self, text: Column) -> Column:
+        """A text without outer white space, null if it is a missing word."""
+        return unless_missing(strip(text), self.missing_words)
 
     def text(self, name: str) -> Column:
-        """One raw column without outer white space, null if it holds a missing word."""
+        """One incident column, as `tidy` would give it."""
         return unless_missing(self.stripped[name], self.missing_words)
 
     @property
@@ -59,13 +97,26 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 
 
+def _respelt(values: DataFrame, respellings: DataFrame) -> DataFrame:
+    for name in FREE_LABELS:
+        own = respellings.where(F.col("column_name") == name).select("alias_label", "spelling")
+        values = (
+            Lookup(own.toDF("_alias", "_spelling"), ["_alias"])
+            .joined_to(values.withColumn("_alias", F.lower(name)), "left")
+            .withColumn(name, F.coalesce("_spelling", name))
+            .drop("_alias", "_spelling")
+        )
+    return values
+
+
 def read_values(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Give every raw row tidy text, standard labels, parsed times and a whole period.
 
     No row is dropped, and columns other than the incident columns pass through untouched.
     """
     require_columns(raw, INCIDENT_COLUMNS)
-    return raw.withColumns(rules.stripped).withColumns(rules.typed)
+    values = raw.withColumns(rules.stripped).withColumns(rules.typed)
+    return values if rules.respellings is None else _respelt(values, rules.respellings)
 
 
 @built_once

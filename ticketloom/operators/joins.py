@@ -32,7 +32,7 @@ class Lookup:
         """`rows` with the table's other columns, by an inner or left join on the keys."""
         if self.bytes <= self.broadcast_bytes:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        is_hot = hot_key_test(rows, self.keys, self.hot_rows)
+        is_hot = None if rows.isStreaming else hot_key_test(rows, self.keys, self.hot_rows)
         if is_hot is None:
             return rows.join(self.table, self.keys, how)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -31,6 +31,7 @@ SCHEMAS = {
     "saved_views": schema(
         view_id=LONG, **dict.fromkeys(_VIEW_LISTS, ArrayType(TEXT)), from_month=TEXT, to_month=TEXT
     ),
+    "erasure_requests": schema(request_id=LONG, requested_on=DATE, user_id=TEXT),
     "orders": schema(o_orderkey=LONG, o_custkey=LONG, o_orderdate=TIME),
 }
 
@@ -65,8 +66,8 @@ ODD_DATES = [
 ]
 CHOICES = {
     "cohort_month": [*(f"2024-{month:02d}" for month in range(1, 14)), "0000-00", "#é,😀"],
-    "priority": ["P1", "critical", "2 - HIGH", "p3", "Low", "4 - Low", "Moderate", "P4"],
-    "state": ["Resolved", "closed", "CLOSED", "New", "in progress", "On Hold", "Cancelled"],
+    "priority": ["P1", "critical", "2 - HIGH", "p3", "Low", "4 - Low", "Moderate", "P4", "MEDIUM"],
+    "state": ["Resolved", "closed", "CLOSED", "New", "in progress", "On Hold", "Cancelled", "open"],
     "category": [*["Network"] * 40, *["Télétravail"] * 30, "NETWORK", "Netwrok", "teletravail"],
     "assignment_group": [*["Apps Desk"] * 60, "apps desk", "Aps Dsk", "Apps Desk!!!", "Crew"],
     "location": [*["Campus"] * 9, 'The "Yard", 2', "Мирвельск", "note\r\nmore\rend", "a\\b", "ß"],
@@ -125,7 +126,11 @@ def _csv_line(values: list[str | None], quoting: int = csv.QUOTE_MINIMAL) -> str
 
 def _export_lines(rng: random.Random) -> list[dict]:
     usual = list(INCIDENT_COLUMNS)
+    odd = ["Summary", "", *usual, "summary", "a.b`c", ' "x", y', "summary"]
+    odd += ["State", "incident_month"]
     files = {
+        "1 extra.csv._COPYING_": (odd, _csv_line(odd)),
+        "deep/" * 70 + "name.csv": (usual, _csv_line(usual)),
         "a plain+100%.csv": (usual, _csv_line(usual)),
         "B=bom.csv": (usual, "\ufeff" + _csv_line(usual, csv.QUOTE_ALL)),
         "_desk/reordered.csv": (["summary", *usual[::-1]], _csv_line(["summary", *usual[::-1]])),
@@ -140,7 +145,9 @@ def _export_lines(rng: random.Random) -> list[dict]:
     damage = [*["{}"] * 20, "", "  ", "\t", "{},", '"{}', 'x"{}', "{:.40}", "{}\r"]
     for name, (columns, header) in files.items():
         records = [_ticket(rng, 300) for _ in range(70)]
-        texts = [rng.choice(damage).format(_csv_line([*map(r.get, columns)])) for r in records]
+        notes = [*CHOICES["location"][-6:], " padded\xa0", "TBD", ""]
+        fields = ([record.get(name, rng.choice(notes)) for name in columns] for record in records)
+        texts = [rng.choice(damage).format(_csv_line(values)) for values in fields]
         lines += [
             {"file_name": name, "line_no": number, "line_text": text}
             for number, text in enumerate([header, *texts], start=1)
@@ -176,6 +183,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"view_id": 5, "from_month": "2025-03", "to_month": "2024-03"},
             {"view_id": 6, "cohort_months": ["0000-00"], "locations": ["ß"], "to_month": "2025"},
         ],
+        "erasure_requests": [
+            {"request_id": 5 * n, "requested_on": date(2025, 6, 9 - n % 4), "user_id": user}
+            for n, user in enumerate(["u1", "u1", " u2\t", "U3", "monitor", "u1", "x", *MISSING])
+        ],
         "orders": [
             {"o_orderkey": n, "o_custkey": rng.choice([None, *range(30)]), "o_orderdate": time}
             for n, time in enumerate(rng.choices(times, k=200))

@@ -3,7 +3,7 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
@@ -40,7 +40,7 @@ TICKET = {
     "reopen_count": "0",
 }
 
-_SPARK_TYPE_OF = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPE_OF = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
 
 
 def tickets(overrides: Iterable[dict]) -> list[dict]:
@@ -142,6 +142,20 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a job's tasks read from files and from shuffles, by the scheduler's counts."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    rows = 0
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            rows += stage.inputRecords() + stage.shuffleReadRecords()
+    return rows
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -8,15 +8,16 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, csv_text, rows_of, tickets
 from ticketloom.operators.csv_records import as_raw_table, parse_records
 from ticketloom.plans.ingest import ingest_csv
-from ticketloom.plans.reporting import refresh_dashboard, run_reporting
+from ticketloom.plans.reporting import EXPORT_NAMES, refresh_dashboard, run_reporting
 from ticketloom.schemas import DOUBLE, INCIDENT_COLUMNS, LONG, TEXT, TIME, schema
 from ticketloom.session import temporary_settings
 from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_lines, read_multiline_csv
-from ticketloom.sources.exports import export_and_read, read_export, write_export
+from ticketloom.sources.exports import export_and_read, publish_report, read_export, write_export
 from ticketloom.sources.line_archive import restore_files
 
 
@@ -68,7 +69,7 @@ def test_a_large_archived_file_is_restored_in_parts_and_keeps_its_order(spark, t
     ]
     archive = spark.createDataFrame(lines[::-1], "file_name string, line_no long, line_text string")
     restore_files(archive, str(tmp_path / "files"), lines_per_part=3)
-    assert len(list((tmp_path / "files" / "file_name=a").iterdir())) == 13
+    assert sorted(len(list(file.iterdir())) for file in tmp_path.glob("files/file=*")) == [3, 13]
     intake = ingest_csv(read_lines(spark, str(tmp_path / "files")), str(tmp_path / "raw"))
     in_order = as_raw_table(intake.accepted).orderBy("ingest_seq")
     assert rows_of(in_order, "incident_id") == [(row["incident_id"],) for row in rows]
@@ -105,9 +106,9 @@ def test_the_reporting_job_replaces_what_a_stopped_run_left(spark, tmp_path, cap
     first = tickets([{"sla_breached": "Yes"}, {"months_since_onboard": "6"}, {"user_id": "u2"}])
     (source / "1.csv").write_text(csv_text(first))
     (source / "2.csv").write_text(csv_text(tickets([{"user_id": "late"}]), INCIDENT_COLUMNS[::-1]))
-    leftover = output / "exports" / "monthly_trend" / "part-99999.csv"
-    leftover.parent.mkdir(parents=True)
-    leftover.write_text("incident_month\n1999-01\n")
+    (output / "exports" / "clean_incidents").mkdir(parents=True)
+    for leftover in ("monthly_trend.csv", "clean_incidents/part-99999.csv"):
+        (output / "exports" / leftover).write_text("incident_month\n1999-01\n")
 
     with caplog.at_level(logging.INFO, "ticketloom"):
         run = run_reporting(spark, str(source), str(output))
@@ -119,6 +120,38 @@ def test_the_reporting_job_replaces_what_a_stopped_run_left(spark, tmp_path, cap
         "recent_trend": [("2025-01", 3, 33.3, 2.0)],
         "top_breach_cohorts": [(1, "2025-01", 33.3, 2.0)],
     }
+    assert run.exports["clean_incidents"].count() == 3
+    assert {path.name for path in output.glob("exports/[!.]*")} == set(EXPORT_NAMES.values())
     logged = {"read 4 rows", "removed 1 duplicates", "exported 2 rows of retention_long"}
     assert logged <= set(caplog.messages)
     assert rows_of(refresh_dashboard(spark, f"{output}/exports"), "total_incidents") == [(3,)]
+
+
+def test_a_report_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path):
+    rows = [("é", 1, 1e7), ('a "b",\nc', None, -0.0), ("#Z", 10**12, None), (" x", 0, -2.5)]
+    report = spark.createDataFrame(rows, "label string, n long, hours double")
+    for published, text in [
+        (report, ' x,0,-2.5\n#Z,1000000000000,\n"a ""b"",\nc",,0.0\né,1,10000000.0\n'),
+        (report.limit(0), ""),
+    ]:
+        publish_report(published, ["label"], f"{tmp_path}/report.csv")
+        assert (tmp_path / "report.csv").read_bytes().decode() == f"label,n,hours\n{text}"
+
+
+def test_every_file_of_the_input_is_read_or_reported(spark, tmp_path, caplog):
+    unread = ["_branch.csv", ".late.csv", "b.csv._COPYING_", "desk/_part"]
+    (tmp_path / "in" / "desk").mkdir(parents=True)
+    for name in ["a.csv", "desk/_SUCCESS", *unread]:
+        (tmp_path / "in" / name).write_text(csv_text(tickets([{}])))
+    run = run_reporting(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert run.rows["raw"] == 1
+    assert sorted(run.skipped_files) == sorted(f"file:{tmp_path}/in/{name}" for name in unread)
+    assert sum(record.levelno == logging.WARNING for record in caplog.records) == len(unread)
+
+
+def test_files_split_anew_between_the_scans_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text(tickets([{}] * 200)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        lines = read_lines(spark, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="split anew"):
+        lines.collect()

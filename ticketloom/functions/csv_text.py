@@ -28,7 +28,7 @@ def unquote(field: Column) -> Column:
 
 
 def header_layout(header: Column, required: Sequence[str]) -> Column:
-    """A header's `width` and the zero-based `positions` of the required columns.
+    """A header's `names` and the zero-based `positions` of the required columns.
 
     It is null if the header is absent, malformed or does not name each of them exactly once. A
     leading byte-order mark is ignored.
@@ -37,5 +37,5 @@ def header_layout(header: Column, required: Sequence[str]) -> Column:
     wanted = F.lit(list(required))
     found = F.filter(names, lambda name: F.array_contains(wanted, name))
     positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
-    layout = F.struct(F.array_size(names).alias("width"), positions.alias("positions"))
+    layout = F.struct(names.alias("names"), positions.alias("positions"))
     return F.when(F.sort_array(found) == F.sort_array(wanted), layout)

@@ -8,9 +8,10 @@ from ticketloom.functions.evaluation import built_once, own_method
 from ticketloom.functions.text import is_blank
 from ticketloom.operators.joins import Lookup
 from ticketloom.operators.running import over_slices
-from ticketloom.schemas import CSV_RECORDS, INCIDENT_COLUMNS
+from ticketloom.schemas import CLEAN_INCIDENTS, CSV_RECORDS, INCIDENT_COLUMNS
 
 REJECT_REASONS = BAD_HEADER, BAD_LINE = "bad_header", "bad_line"
+EXTRAS = "extra_fields"
 
 
 @built_once
@@ -22,15 +23,26 @@ def _bound_fields() -> dict[str, Column]:
     }
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def _extra_fields() -> Column:
+    """A map of the fields under further header names; of a repeated name, the first counts."""
+    names = F.col("layout.names")
+
+    def field(name: Column) -> Column:
+        return unquote(F.element_at("fields", F.array_position(names, name).cast("int")))
+
+    extra = F.array_except(names, F.lit(["", *CLEAN_INCIDENTS.names]))
+    return F.map_from_arrays(extra, F.transform(extra, field)).alias(EXTRAS)
+
+
+def parse_records(lines: DataFrame, keep_extra: bool = False) -> DataFrame:
     """One record per line other than headers and blank lines, bound by its own file's header.
 
     An accepted record has the incident columns as untrimmed text. A rejected one has nulls there,
-    and a `reject_reason` and its `rejected_text` instead.
+    and a `reject_reason` and its `rejected_text` instead. `keep_extra` adds the map `EXTRAS`.
     """
     text, layout, fields = F.col("line_text"), F.col("layout"), F.col("fields")
     reason = F.when(layout.isNull(), BAD_HEADER).when(
-        ~F.array_size(fields).eqNullSafe(layout["width"]), BAD_LINE
+        ~F.array_size(fields).eqNullSafe(F.array_size(layout["names"])), BAD_LINE
     )
     accepted = F.col("reject_reason").isNull()
     return (
@@ -39,7 +51,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .withColumn("reject_reason", reason)
         .withColumns({"fields": F.when(accepted, fields), "rejected_text": F.when(~accepted, text)})
         .withColumns(_bound_fields())
-        .select(*CSV_RECORDS.names)
+        .select(*CSV_RECORDS.names, *([_extra_fields()] if keep_extra else []))
     )
 
 

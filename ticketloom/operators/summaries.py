@@ -1,5 +1,6 @@
 """Headline figures of a reporting run, drawn from the clean rows and the finished reports."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,3 +139,15 @@ def key_findings(wide: DataFrame, trend: DataFrame, quality: DataFrame) -> DataF
         for report, *found in findings
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def report_cells(reports: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Any reports as one table: each non-null `figure` by `report`, `row_key`, `measure`."""
+
+    def cells(name: str) -> DataFrame:
+        figures = [F.col(n).cast("double") for n in reports[name].columns if n not in keys[name]]
+        row_key = F.concat_ws("|", *keys[name]).alias("row_key")
+        keyed = reports[name].select(F.lit(name).alias("report"), row_key, *figures)
+        return keyed.unpivot(["report", "row_key"], None, "measure", "figure")
+
+    return reduce(DataFrame.unionByName, map(cells, reports)).dropna(subset="figure")

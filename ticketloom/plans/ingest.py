@@ -6,11 +6,13 @@ them and a rerun replaces both.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.csv_records import parse_records
 from ticketloom.operators.validation import with_broken_rules
+from ticketloom.sources.csv_files import pinned_splits, read_lines
+from ticketloom.sources.scratch import scratch_scope
 from ticketloom.sources.tables import replace_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -40,9 +42,15 @@ def _store(rows: DataFrame, passes: Column, path: str) -> Intake:
     return Intake(replace_table(with_outcome(rows, passes), path, partition_by=["outcome"]))
 
 
-def ingest_csv(lines: DataFrame, path: str) -> Intake:
+def ingest_csv(lines: DataFrame, path: str, keep_extra: bool = False) -> Intake:
     """Store numbered CSV lines as raw records; bad ones are quarantined with text and reason."""
-    return _store(parse_records(lines), F.col("reject_reason").isNull(), path)
+    return _store(parse_records(lines, keep_extra), F.col("reject_reason").isNull(), path)
+
+
+def ingest_files(spark: SparkSession, folder: str, path: str, keep_extra: bool = False) -> Intake:
+    """As `ingest_csv`, straight from a folder of CSV files and with no copy in between."""
+    with scratch_scope(), pinned_splits(spark):
+        return ingest_csv(read_lines(spark, folder), path, keep_extra)
 
 
 def validate_incidents(raw: DataFrame, path: str) -> Intake:

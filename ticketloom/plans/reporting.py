@@ -1,61 +1,51 @@
 """The reporting job: CSV files in; clean data, four reports and a summary out.
 
-    <output>/raw/                  accepted and quarantined records (Parquet)
-    <output>/clean/                the clean incidents (Parquet)
-    <output>/exports/<name>/       the clean incidents and each report (CSV)
-    <output>/summary/<name>/       totals, retention drops, recent months, worst cohorts (CSV)
+    <output>/raw/                       accepted and quarantined records (Parquet)
+    <output>/clean/                     the clean incidents (Parquet)
+    <output>/exports/clean_incidents/   the clean incidents (CSV, in parts)
+    <output>/exports/<report>.csv       each report as one file; see `EXPORT_NAMES`
+    <output>/summary/<name>/            totals, retention drops, recent months, worst cohorts (CSV)
 
-Every step replaces its own folder, so a stopped run is finished by running it again.
+Every step replaces its own output, so a stopped run is finished by running it again.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketloom import schemas
 from ticketloom.operators import summaries
-from ticketloom.operators.cleaning import clean_incidents
+from ticketloom.operators.cleaning import STANDARD_RULES, CleaningRules, clean_incidents
+from ticketloom.operators.csv_records import EXTRAS
 from ticketloom.operators.dashboard import dashboard_measures
 from ticketloom.operators.quality import resolution_quality
 from ticketloom.operators.retention import retention_drop, retention_long, retention_wide
 from ticketloom.operators.trends import monthly_trend
-from ticketloom.plans.ingest import ingest_csv
+from ticketloom.plans.ingest import ingest_files
+from ticketloom.schemas import CLEAN_INCIDENTS, REPORT_KEYS, REPORT_SCHEMAS
 from ticketloom.session import run_together
-from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_lines
-from ticketloom.sources.exports import export_and_read, read_export, write_export
+from ticketloom.sources import exports
+from ticketloom.sources.csv_files import ARRIVAL_ORDER, skipped_files
 from ticketloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-EXPORT_SCHEMAS = {
-    "clean_incidents": schemas.CLEAN_INCIDENTS,
-    "retention_long": schemas.RETENTION_LONG,
-    "retention_wide": schemas.RETENTION_WIDE,
-    "monthly_trend": schemas.MONTHLY_TREND,
-    "resolution_quality": schemas.RESOLUTION_QUALITY,
-}
-REPORT_KEYS = {
-    "retention_long": ("cohort_month", "months_since_onboard"),
-    "retention_wide": ("cohort_month",),
-    "monthly_trend": ("incident_month",),
-    "resolution_quality": ("cohort_month",),
+CLEAN = "clean_incidents"
+EXPORT_SCHEMAS = {CLEAN: CLEAN_INCIDENTS, **REPORT_SCHEMAS}
+# The names under which the dashboard looks for the exports.
+EXPORT_NAMES = {
+    CLEAN: "clean_incidents",
+    "retention_long": "cohort_matrix_long.csv",
+    "retention_wide": "cohort_matrix_wide.csv",
+    "monthly_trend": "monthly_trend.csv",
+    "resolution_quality": "resolution_quality.csv",
 }
 DASHBOARD_REPORTS = ("retention_wide", "monthly_trend", "resolution_quality")
-
-# The clean columns that the reports are made of.
-REPORT_INPUTS = (
-    "incident_id",
-    "user_id",
-    "cohort_month",
-    "months_since_onboard",
-    "state",
-    "sla_breached",
-    "incident_month",
-    "resolution_hrs_calc",
-)
+# Spark's CSV reader takes no more columns than 20,480.
+MAX_EXTRA_COLUMNS = 20_000
 
 _BUILDERS = {
     "retention_long": retention_long,
@@ -67,10 +57,16 @@ _BUILDERS = {
 
 @dataclass(frozen=True)
 class ReportingRun:
-    """A run's exports as read back, and the tables of its summary, by name."""
+    """A run's exports as read back, their numbers of rows, and the tables of its summary.
+
+    In the clean export as read back, the `extra_columns` are called `extra_0`, `extra_1` and so on.
+    """
 
     exports: dict[str, DataFrame]
+    rows: dict[str, int]
     summary: dict[str, DataFrame]
+    extra_columns: Sequence[str] = ()
+    skipped_files: Sequence[str] = ()
 
 
 def build_report(name: str, clean: DataFrame) -> DataFrame:
@@ -78,21 +74,34 @@ def build_report(name: str, clean: DataFrame) -> DataFrame:
     return _BUILDERS[name](clean).orderBy(*REPORT_KEYS[name])
 
 
-def export_reports(clean: DataFrame, folder: str, names: Iterable[str]) -> None:
-    """Replace the named CSV exports in `folder`. Each reads `clean`, so it should be stored."""
+def export_path(folder: str, name: str) -> str:
+    return f"{folder}/{EXPORT_NAMES[name]}"
+
 
-    def export(name: str) -> None:
-        rows = build_report(name, clean) if name in REPORT_KEYS else clean
-        write_export(rows.select(*EXPORT_SCHEMAS[name].names), f"{folder}/{name}")
+def _export(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    path, schema = export_path(folder, name), EXPORT_SCHEMAS[name]
+    if name == CLEAN:
+        return exports.export_and_read(rows, path, schema)
+    exports.publish_report(rows.select(*schema.names), REPORT_KEYS[name], path)
+    return exports.read_by_position(rows.sparkSession, path, schema)
 
-    run_together(clean.sparkSession, {name: partial(export, name) for name in names})
+
+def write_exports(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace the exports of these names in `folder`."""
+    jobs = {name: partial(_export, name, rows, folder) for name, rows in tables.items()}
+    run_together(next(iter(tables.values())).sparkSession, jobs)
+
+
+def export_reports(clean: DataFrame, folder: str, names: Iterable[str]) -> None:
+    """Build the named reports and export them. Each reads `clean`, so it should be stored."""
+    write_exports({name: _BUILDERS[name](clean) for name in names}, folder)
 
 
 def load_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named exports of `folder` with their declared types, each with its header checked."""
 
     def load(name: str) -> DataFrame:
-        return read_export(spark, f"{folder}/{name}", EXPORT_SCHEMAS[name])
+        return exports.read_export(spark, export_path(folder, name), EXPORT_SCHEMAS[name])
 
     return run_together(spark, {name: partial(load, name) for name in names})
 
@@ -102,40 +111,93 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_measures(*load_exports(spark, folder, DASHBOARD_REPORTS).values())
 
 
-def _summarize(
-    clean: DataFrame, exports: dict[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    def deliver(name: str, table: DataFrame) -> DataFrame:
-        return export_and_read(table, f"{folder}/{name}", table.schema)
-
-    tables = {
-        "totals": summaries.run_summary(clean),
-        "retention_drop": retention_drop(exports["retention_wide"]).orderBy("cohort_month"),
-        "recent_trend": summaries.recent_trend(exports["monthly_trend"]),
-        "top_breach_cohorts": summaries.top_breach_cohorts(exports["resolution_quality"]),
+def _extra_columns(raw: DataFrame) -> list[str]:
+    """The further columns that the headers of CSV records named, in code point order."""
+    if EXTRAS not in raw.columns:
+        return []
+    names = raw.select(F.explode(F.map_keys(EXTRAS))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(names) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_EXTRA_COLUMNS} extra columns")
+    return sorted(row[0] for row in names)
+
+
+def report_on(
+    raw: DataFrame,
+    output_folder: str,
+    arrival: Sequence[str],
+    rules: CleaningRules = STANDARD_RULES,
+) -> ReportingRun:
+    """Clean raw rows, keeping the first by `arrival`, and replace all exports and the summary.
+
+    If the rows were ingested with their extra columns, the clean export has those too.
+    """
+    spark, folder, extras = raw.sparkSession, f"{output_folder}/exports", _extra_columns(raw)
+    extra_values = [
+        rules.tidy(F.try_element_at(EXTRAS, F.lit(name))).alias(f"extra_{number}")
+        for number, name in enumerate(extras)
+    ]
+    first_arrivals = clean_incidents(raw, arrival, rules)
+    clean = first_arrivals.select(*CLEAN_INCIDENTS.names, *extra_values)
+    clean = replace_table(clean, f"{output_folder}/clean")
+    run = ReportingRun({}, {}, {}, extras)
+
+    def report(name: str, rows: DataFrame) -> DataFrame:
+        run.exports[name] = _export(name, rows, folder)
+        run.rows[name] = run.exports[name].count()
+        return run.exports[name]
+
+    def summarize(name: str, table: DataFrame) -> None:
+        path = f"{output_folder}/summary/{name}"
+        run.summary[name] = exports.export_and_read(table, path, table.schema)
+
+    def incidents() -> None:
+        path = export_path(folder, CLEAN)
+        exports.write_export(clean, path, [*CLEAN_INCIDENTS.names, *extras] if extras else ())
+        run.exports[CLEAN] = exports.read_by_position(spark, path, clean.schema)
+
+    def totals() -> None:
+        run.rows.update({"raw": raw.count(), CLEAN: clean.count()})
+        summarize("totals", summaries.run_summary(clean))
+
+    def retention() -> None:
+        long = report("retention_long", retention_long(clean))
+        wide = report("retention_wide", retention_wide(long))
+        summarize("retention_drop", retention_drop(wide).orderBy("cohort_month"))
+
+    def trend() -> None:
+        months = report("monthly_trend", monthly_trend(clean))
+        summarize("recent_trend", summaries.recent_trend(months))
+
+    def quality() -> None:
+        cohorts = report("resolution_quality", resolution_quality(clean))
+        summarize("top_breach_cohorts", summaries.top_breach_cohorts(cohorts))
+
+    branches = retention, trend, quality, incidents, totals
+    run_together(spark, {branch.__name__: branch for branch in branches})
+    log.info("read %d rows", run.rows["raw"])
+    log.info("removed %d duplicates", run.rows["raw"] - run.rows[CLEAN])
+    for name in EXPORT_NAMES:
+        log.info("exported %d rows of %s", run.rows[name], name)
+    return run
+
+
+def run_reporting(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    rules: CleaningRules = STANDARD_RULES,
+    keep_extra: bool = False,
+) -> ReportingRun:
+    """The whole job, from a folder of raw CSV files. Bad lines are quarantined and left out.
+
+    With `keep_extra`, whatever further columns the files have go into the clean export.
+    """
+    skipped = skipped_files(spark, input_folder)
+    intake = ingest_files(spark, input_folder, f"{output_folder}/raw", keep_extra)
+    jobs = {
+        "run": partial(report_on, intake.accepted, output_folder, ARRIVAL_ORDER, rules),
+        "quarantined": intake.quarantined.count,
     }
-    jobs = {name: partial(deliver, name, table) for name, table in tables.items()}
-    return run_together(clean.sparkSession, jobs)
-
-
-def report_on(raw: DataFrame, output_folder: str, arrival: Sequence[str]) -> ReportingRun:
-    """Clean raw rows, keeping the first by `arrival`, and replace all exports and the summary."""
-    first_arrivals = clean_incidents(raw, arrival).select(*schemas.CLEAN_INCIDENTS.names)
-    clean = replace_table(first_arrivals, f"{output_folder}/clean")
-    export_reports(clean, f"{output_folder}/exports", EXPORT_SCHEMAS)
-    exports = load_exports(raw.sparkSession, f"{output_folder}/exports", EXPORT_SCHEMAS)
-
-    counted = {**exports, "raw": raw, "clean_incidents": clean}
-    rows = run_together(raw.sparkSession, {name: table.count for name, table in counted.items()})
-    log.info("read %d rows", rows["raw"])
-    log.info("removed %d duplicates", rows["raw"] - rows["clean_incidents"])
-    for name in exports:
-        log.info("exported %d rows of %s", rows[name], name)
-    return ReportingRun(exports, _summarize(clean, exports, f"{output_folder}/summary"))
-
-
-def run_reporting(spark: SparkSession, input_folder: str, output_folder: str) -> ReportingRun:
-    """The whole job, from a folder of raw CSV files. Bad lines are quarantined and left out."""
-    intake = ingest_csv(read_lines(spark, input_folder), f"{output_folder}/raw")
-    log.info("quarantined %d lines", intake.quarantined.count())
-    return report_on(intake.accepted, output_folder, ARRIVAL_ORDER)
+    done = run_together(spark, jobs)
+    log.info("quarantined %d lines", done["quarantined"])
+    return replace(done["run"], skipped_files=skipped)

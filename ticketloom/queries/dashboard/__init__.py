@@ -5,13 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.operators import dashboard, slicers, trends
 from ticketloom.operators.quality import resolution_quality
 from ticketloom.operators.retention import retention_long, retention_wide
-from ticketloom.plans.reporting import (
-    DASHBOARD_REPORTS,
-    REPORT_INPUTS,
-    export_reports,
-    refresh_dashboard,
-)
+from ticketloom.plans.reporting import DASHBOARD_REPORTS, export_reports, refresh_dashboard
 from ticketloom.queries.inputs import clean_rows, stored_clean_rows
+from ticketloom.schemas import REPORT_INPUTS
 from ticketloom.sources.scratch import scratch_folder
 from ticketloom.sources.tables import read_table
 
@@ -62,8 +58,8 @@ def incident_slices(spark: SparkSession, tables: str) -> DataFrame:
 
 def sliced_measures(spark: SparkSession, tables: str) -> DataFrame:
     """The dashboard's cards under each saved view."""
-    clean = stored_clean_rows(spark, tables, *REPORT_INPUTS, "priority", "category", "location")
-    return slicers.sliced_measures(clean, read_table(spark, tables, "saved_views"))
+    views = read_table(spark, tables, "saved_views")
+    return slicers.sliced_measures(clean_rows(spark, tables), views)
 
 
 def slicer_cube(spark: SparkSession, tables: str) -> DataFrame:

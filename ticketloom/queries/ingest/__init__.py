@@ -1,14 +1,13 @@
 """Loading CSV exports, from the `export_lines` archive of their lines."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.csv_records import as_raw_table
+from ticketloom.operators.summaries import report_cells
 from ticketloom.plans.ingest import Intake, ingest_csv
-from ticketloom.plans.reporting import REPORT_KEYS, run_reporting
-from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.plans.reporting import CLEAN, ReportingRun, run_reporting
+from ticketloom.schemas import CLEAN_INCIDENTS, INCIDENT_COLUMNS, REPORT_KEYS
 from ticketloom.sources.line_archive import archived_lines, restore_files
 from ticketloom.sources.scratch import scratch_folder
 from ticketloom.sources.tables import read_table
@@ -30,19 +29,28 @@ def csv_raw_table(spark: SparkSession, tables: str) -> DataFrame:
     return as_raw_table(_ingested(spark, tables).accepted)
 
 
-def _cells(name: str, report: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    figures = [F.col(column).cast("double") for column in report.columns if column not in keys]
-    keyed = report.select(
-        F.lit(name).alias("report"), F.concat_ws("|", *keys).alias("row_key"), *figures
-    )
-    return keyed.unpivot(["report", "row_key"], None, "measure", "figure").dropna(subset="figure")
+def _reported(spark: SparkSession, tables: str, keep_extra: bool = False) -> ReportingRun:
+    folder = scratch_folder(spark, "reporting")
+    restore_files(read_table(spark, tables, "export_lines"), f"{folder}/input")
+    return run_reporting(spark, f"{folder}/input", f"{folder}/output", keep_extra=keep_extra)
 
 
 def csv_to_reports(spark: SparkSession, tables: str) -> DataFrame:
     """The whole reporting job on the archived files: each exported cell, and the clean rows."""
-    folder = scratch_folder(spark, "reporting")
-    restore_files(read_table(spark, tables, "export_lines"), f"{folder}/input")
-    exports = run_reporting(spark, f"{folder}/input", f"{folder}/output").exports
-    total = exports["clean_incidents"].agg(F.lit("all").alias("of"), F.count("*").alias("rows"))
-    reports = [_cells(name, exports[name], keys) for name, keys in REPORT_KEYS.items()]
-    return reduce(DataFrame.unionByName, reports, _cells("clean_incidents", total, ("of",)))
+    run = _reported(spark, tables)
+    total = spark.range(1).select(F.lit("all").alias("of"), F.lit(run.rows[CLEAN]).alias("rows"))
+    return report_cells(run.exports | {CLEAN: total}, REPORT_KEYS | {CLEAN: ["of"]})
+
+
+def csv_column_passthrough(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean export with whatever further columns the files bring, listed for each row."""
+    run = _reported(spark, tables, keep_extra=True)
+    export = run.exports[CLEAN]
+    names = F.lit(list(run.extra_columns)).cast("array<string>").alias("name")
+    values = F.array(export.columns[len(CLEAN_INCIDENTS) :]).cast("array<string>").alias("value")
+    filled = F.filter(F.arrays_zip(names, values), lambda entry: entry["value"].isNotNull())
+    return export.select(
+        *CLEAN_INCIDENTS.names,
+        filled["name"].alias("extra_names"),
+        filled["value"].alias("extra_values"),
+    )

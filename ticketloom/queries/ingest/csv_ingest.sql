@@ -1,16 +1,6 @@
 -- Each data line of the archived CSV files, bound by its file's header or rejected.
-WITH lines AS (
-    SELECT file_name, line_no,
-           if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS text
-    FROM export_lines
-), split AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(text || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN [
-               if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f)
-               FOR f IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)
-           ] END AS fields
-    FROM lines
-), judged AS (
+-- uses: csv_fields
+WITH judged AS (
     SELECT l.file_name, l.line_no, l.fields, h.fields AS header,
            CASE
                WHEN h.fields IS NULL OR list_bool_or([
@@ -22,7 +12,7 @@ WITH lines AS (
                ]) THEN 'bad_header'
                WHEN l.fields IS NULL OR len(l.fields) <> len(h.fields) THEN 'bad_line'
            END AS reject_reason
-    FROM split l LEFT JOIN split h ON h.file_name = l.file_name AND h.line_no = 1
+    FROM csv_fields l LEFT JOIN csv_fields h ON h.file_name = l.file_name AND h.line_no = 1
     WHERE l.line_no <> 1 AND trim(l.text, ' ') <> ''
 )
 SELECT file_name, line_no, reject_reason,

@@ -1,19 +1,6 @@
 -- Every non-null report cell, and the number of clean rows, of the accepted CSV records.
--- uses: clean_incidents, retention_long, retention_wide, monthly_trend, resolution_quality
+-- uses: clean_incidents, report_cells
 -- reads csv_raw_table as raw_rows
-WITH cells AS (
-    SELECT 'retention_long' AS report, cohort_month || '|' || months_since_onboard AS row_key,
-           * EXCLUDE (cohort_month, months_since_onboard)
-    FROM retention_long
-    UNION ALL BY NAME
-    SELECT 'retention_wide' AS report, * RENAME (cohort_month AS row_key) FROM retention_wide
-    UNION ALL BY NAME
-    SELECT 'monthly_trend' AS report, * RENAME (incident_month AS row_key) FROM monthly_trend
-    UNION ALL BY NAME
-    SELECT 'resolution_quality' AS report, * RENAME (cohort_month AS row_key)
-    FROM resolution_quality
-    UNION ALL BY NAME
-    SELECT 'clean_incidents' AS report, 'all' AS row_key, count(*) AS "rows" FROM clean_incidents
-)
-UNPIVOT (SELECT report, row_key, COLUMNS(* EXCLUDE (report, row_key))::DOUBLE FROM cells)
-ON COLUMNS(* EXCLUDE (report, row_key)) INTO NAME measure VALUE figure
+SELECT * FROM report_cells
+UNION ALL
+SELECT 'clean_incidents', 'all', 'rows', count(*) FROM clean_incidents

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators import quality, retention, summaries, trends
-from ticketloom.plans.reporting import REPORT_INPUTS, build_report
+from ticketloom.plans.reporting import build_report
 from ticketloom.queries.inputs import clean_rows, raw_rows, stored_clean_rows
-from ticketloom.schemas import CLEAN_INCIDENTS
+from ticketloom.schemas import CLEAN_INCIDENTS, REPORT_INPUTS
 from ticketloom.sources.exports import export_and_read
 from ticketloom.sources.scratch import scratch_folder
 

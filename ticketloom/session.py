@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -68,6 +69,7 @@ def run_together(
     """Run independent jobs concurrently, so that the small last stages of one idle no cores."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
         started = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
         return {name: future.result() for name, future in started.items()}

@@ -7,7 +7,9 @@ A large file is read in many splits. Counting each split's lines is enough to nu
 where it lies, so lines are never shuffled and no file has to fit one task.
 """
 
+import logging
 import re
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,14 +17,34 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS, require_columns
+from ticketloom.session import not_chosen, temporary_settings
 from ticketloom.sources.exports import STRICT_READING
-from ticketloom.sources.filesystem import qualified
+from ticketloom.sources.filesystem import glob, glob_at_any_depth, qualified
 from ticketloom.sources.landing import landing_reader
 from ticketloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("file_name", "part", "line_no")
+# A folder may hold a Parquet table of this name that gives an `entry` of it another `file_name`.
+NAME_TABLE = "_names"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# The names that Spark's readers pass over, and those among them that its writers leave behind.
+_HIDDEN = "{_*,.*,*._COPYING_}"
+_NO_LOSS = re.compile(rf"_SUCCESS|{NAME_TABLE}|\..*\.crc|_.*=.*(?<!\._COPYING_)")
+
+
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below `folder` that Spark will not read; each is logged as a warning.
+
+    By convention, a name that starts with `_` or `.` or ends in `._COPYING_` is not finished yet.
+    """
+    hidden = glob_at_any_depth(spark, folder, _HIDDEN)
+    skipped = [path for path in hidden if not _NO_LOSS.fullmatch(path.rpartition("/")[2])]
+    for path in skipped:
+        log.warning("skipped %s: rename it to have it read", path)
+    return skipped
 
 
 def _with_split(text: DataFrame) -> DataFrame:
@@ -55,23 +77,23 @@ def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _names_below(spark: SparkSession, folder: str) -> dict[str, Column]:
-    """`file_name` and `part` of a `path`. A folder `file_name=x` holds the parts of `x`."""
+def _with_names(splits: DataFrame, folder: str) -> DataFrame:
+    """Add the `file_name` and `part` of each `path` below `folder`."""
+    spark = splits.sparkSession
     depth = len(re.split("/+", qualified(spark, folder).rstrip("/")))
     relative = _unescaped(F.regexp_replace("path", rf"\A(?:[^/]*/+){{1,{depth}}}", ""))
     entry = F.substring_index(relative, "/", 1)
-    partition = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__)?"
-    partition_value = _unescaped(F.regexp_replace(entry, partition, ""))
-    return {
-        "file_name": F.when(entry.rlike(partition), partition_value).otherwise(entry),
-        "part": F.substr(relative, F.length(entry) + 2),
-    }
+    splits = splits.withColumns({"entry": entry, "part": F.substr(relative, F.length(entry) + 2)})
+    if not glob(spark, folder, NAME_TABLE):
+        return splits.withColumnRenamed("entry", "file_name")
+    names = spark.read.schema("entry string, file_name string").parquet(f"{folder}/{NAME_TABLE}/*")
+    named = splits.join(names, "entry", "left")
+    return named.withColumn("file_name", F.coalesce("file_name", "entry"))
 
 
 def index_splits(lines: DataFrame, folder: str) -> DataFrame:
     """One stored row per split of positioned lines: its file, header layout and numbering."""
     in_file = Window.partitionBy("path").orderBy("offset")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
     splits = (
         lines.groupBy("path", "offset")
         .agg(
@@ -81,34 +103,45 @@ def index_splits(lines: DataFrame, folder: str) -> DataFrame:
         )
         .withColumns(
             {
-                "to_line_no": lines_before + 1 - F.col("first_position"),
+                "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
                 "header": F.first("first_line").over(in_file),
-                **_names_below(lines.sparkSession, folder),
             }
         )
         .withColumn("layout", header_layout(F.col("header"), INCIDENT_COLUMNS))
-        .select("path", "offset", "file_name", "part", "to_line_no", "layout")
+        .drop("first_line", "header")
     )
-    return materialize(splits, "csv-splits")
+    return materialize(_with_names(splits, folder), "csv-splits")
 
 
 def number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give positioned lines their `ARRIVAL_ORDER` and their header's `layout`."""
+    """Give positioned lines their `ARRIVAL_ORDER` and their header's `layout`.
+
+    A line that does not fit the index of splits is an error, never a wrong number.
+    """
+    in_split = F.col("position") - F.col("first_position") + 1
+    line_no = F.when(in_split.between(1, F.col("lines")), F.col("lines_before") + in_split)
+    misfit = F.raise_error("the files were changed or split anew between two scans")
     return (
         Lookup(splits, ["path", "offset"])
-        .joined_to(lines)
-        .withColumn("line_no", F.col("position") + F.col("to_line_no"))
+        .joined_to(lines, "left")
+        .withColumn("line_no", line_no.otherwise(misfit))
         .select(*ARRIVAL_ORDER, "line_text", "layout")
     )
 
 
+def pinned_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which all scans cut files alike, even if the cluster gains or loses cores."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return temporary_settings(spark, not_chosen(spark, {"spark.sql.files.minPartitionNum": cores}))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all CSV files in `folder`, headers included.
 
-    The files are read once, into a scratch table. Two scans could not be relied on to agree, since
-    Spark cuts files by the number of cores that it has at the moment.
+    The files are scanned now to count the lines, and again when the result is used. Do both within
+    `pinned_splits`.
     """
-    lines = materialize(with_position(read_text(spark, folder)), "csv-lines")
+    lines = with_position(read_text(spark, folder))
     return number_lines(lines, index_splits(lines, folder))
 
 

@@ -1,7 +1,17 @@
-"""Headed CSV exports for dashboard tools, each a folder of parts, and their typed reading."""
+"""Headed CSV exports for dashboard tools, and their typed reading.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+A large table is exported as a folder of parts. A small report is published as one file, so that a
+dashboard's path to it survives every rerun.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from ticketloom.session import temporary_settings
+from ticketloom.sources.filesystem import TemporaryFolder, glob, publish_file
 
 # Reading of quoted values, line breaks included, that fails on a bad record or header.
 STRICT_READING = {
@@ -23,9 +33,16 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Replace the export at `path`. Null is written as an empty field."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_export(rows: DataFrame, path: str, header: Sequence[str] = ()) -> None:
+    """Replace the export at `path`. Null is written as an empty field.
+
+    A `header` gives the columns other names, which may differ from each other by case alone.
+    """
+    if not header:
+        rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+        return
+    with temporary_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        write_export(rows.toDF(*header), path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,7 +57,48 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**options).csv(path)
 
 
+def read_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export that was just written, and whose header therefore needs no check."""
+    options = _DIALECT | STRICT_READING | {"enforceSchema": True}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def export_and_read(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Export the columns of `schema` and return them as a dashboard would load them."""
     write_export(rows.select(*schema.names), path)
-    return read_export(rows.sparkSession, path, schema)
+    return read_by_position(rows.sparkSession, path, schema)
+
+
+def _field(column: StructField) -> Column:
+    shown_as = "decimal(38, 1)" if column.dataType == DoubleType() else column.dataType
+    text = F.col(column.name).cast(shown_as).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted), text, F.lit(""))
+
+
+def publish_report(report: DataFrame, order: Sequence[str], path: str) -> None:
+    """Replace the one file at `path` by a small report in `order`, with doubles to one decimal."""
+    spark = report.sparkSession
+    header = spark.range(1, numPartitions=1).select(F.lit(",".join(report.columns)).alias("line"))
+    records = report.select(
+        F.concat_ws(",", *map(_field, report.schema)).alias("line"), F.struct(*order).alias("place")
+    )
+    lines = records.unionByName(header, allowMissingColumns=True)
+    in_order = lines.repartition(1).sortWithinPartitions("place").select("line")
+    drafts = TemporaryFolder(spark, path.rpartition("/")[0], "_draft")
+    try:
+        in_order.write.option("maxRecordsPerFile", 0).text(f"{drafts.path}/report", lineSep="\n")
+        (draft,) = glob(spark, drafts.path, "report/part-*")
+        publish_file(spark, draft, path)
+    finally:
+        drafts.remove()
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `record_no` and `record_text` of each record of published reports, by `file_name`."""
+    records = F.regexp_extract_all("value", F.lit('((?:[^"\\n]++|"[^"]*+")*+)\\n'), 1)
+    return (
+        spark.read.text(list(paths), wholetext=True)
+        .select("_metadata.file_name", F.posexplode(records).alias("place", "record_text"))
+        .select("file_name", (F.col("place") + 1).cast("long").alias("record_no"), "record_text")
+    )

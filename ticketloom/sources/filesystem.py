@@ -1,5 +1,6 @@
 """The few things that the library asks of a file system directly, for any Hadoop-style URL."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -17,22 +18,54 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> JavaObject | tuple:
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, located = _locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(located) or ()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a Hadoop glob pattern."""
-    file_system, located = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name, removed when the application ends at the latest."""
+def glob_at_any_depth(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths anywhere below `folder` whose last part matches a Hadoop glob pattern."""
+    found, above = [], ""
+    while _matches(spark, folder, f"{above}*"):
+        found += glob(spark, folder, above + pattern)
+        above += "*/"
+    return found
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._file_system, self._located = _locate(spark, self.path)
+
+def publish_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its lasting name, so that readers never meet half of one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, located = _locate(spark, path)
+    hadoop.FileUtil.rename(file_system, hadoop.Path(draft), located, options)
+
+
+class OwnFolder:
+    """A folder that can be removed again only if it did not exist before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._located = _locate(spark, path)
+        self._is_own = not self._file_system.exists(self._located)
         self._file_system.mkdirs(self._located)
-        self._file_system.deleteOnExit(self._located)
 
     def remove(self) -> None:
-        """Remove the folder and all that was put in it."""
-        self._file_system.delete(self._located, True)
-        self._file_system.cancelDeleteOnExit(self._located)
+        """Remove the folder and all that was put in it, if this object made it."""
+        if self._is_own:
+            self._file_system.delete(self._located, True)
+            self._file_system.cancelDeleteOnExit(self._located)
+
+
+class TemporaryFolder(OwnFolder):
+    """A newly made folder with a random name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.deleteOnExit(self._located)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.sources.csv_files import NAME_TABLE
 from ticketloom.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
@@ -24,8 +25,9 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     """Write the archived files to the new `folder`, to run them through a file-based job again.
 
     Each becomes a subfolder of parts that repeat its header, so no task writes a large file alone.
+    Not every name can be a folder's, so a subfolder is named by a digest and the name kept as data.
     """
-    line_no = F.col("line_no")
+    line_no, digest = F.col("line_no"), F.sha2("file_name", 256)
     part = F.format_string("%015d", F.floor(F.greatest(line_no, F.lit(0)) / lines_per_part))
     lines = archive.withColumn("part", part)
     headers = (
@@ -38,9 +40,13 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         lines.where(line_no != 1)
         .unionByName(headers)
         .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", line_no != 1, line_no)
-        .select("file_name", "part", "line_text")
+        .withColumn("file", digest)
+        .sortWithinPartitions("file", "part", line_no != 1, line_no)
+        .select("file", "part", "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "part")
+        .partitionBy("file", "part")
         .text(folder, lineSep="\r\n")
     )
+    entry = F.concat(F.lit("file="), digest).alias("entry")
+    names = archive.select("file_name").distinct().select(entry, "file_name")
+    names.write.parquet(f"{folder}/{NAME_TABLE}")

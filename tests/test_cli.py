@@ -1,5 +1,7 @@
 """The jobs from the command line, as a user would chain them."""
 
+import json
+
 import pytest
 
 from tests.support import (
@@ -39,10 +41,12 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert [name for name, purpose in listed if purpose.endswith(".")] == list(QUERIES)
 
 
-@pytest.mark.parametrize("options", ["overdue", "bursts --compact"])
-def test_options_that_do_not_fit_a_stream_are_refused(options):
+@pytest.mark.parametrize(
+    "line", ["stream overdue --landing in", "report --input in --format parquet --keep-extra"]
+)
+def test_options_that_do_not_fit_a_job_are_refused(line):
     with pytest.raises(SystemExit):
-        main(f"stream {options} --landing in --output out".split())
+        main(f"{line} --output out".split())
 
 
 def test_from_files_to_cards(run, files, tmp_path):
@@ -65,6 +69,27 @@ def test_from_files_to_a_query_and_on_with_the_feed(spark, run, files, tmp_path)
     assert "i0001" in run(f"stream clean --landing {feed} --output {tmp_path}/b --compact")
 
 
+def test_edited_rules_reach_the_report_and_the_feed(run, files, tmp_path):
+    odd = {"priority": "p4", "opened_at": "30.6.2025", "category": "netwrok"}
+    (files / "desk.csv").write_text(csv_text(tickets([odd] + [{}] * 20)))
+    write_parquet(tmp_path / "incident_feed.parquet", messages([{}, odd]), INCIDENT_FEED)
+    rules = {
+        "aliases": {"priority": {"4 - Low": ["P4"]}},
+        "layouts": ["d.M.yyyy"],
+        "respellings": f"{tmp_path}/respellings.parquet",
+    }
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    run(f"ingest --input {files} --tables {tmp_path}")
+    run(f"aliases --tables {tmp_path} --output {tmp_path}")
+    options = f"--rules {tmp_path}/rules.json --output {tmp_path}"
+    run(f"report --input {files} {options}/a")
+    run(f"feed --tables {tmp_path} --keep latest --exports {tmp_path}/b/exports {options}/b")
+    for job in "ab":
+        clean = "".join(part.read_text() for part in tmp_path.glob(f"{job}/exports/clean*/*.csv"))
+        assert clean.count("2025-06-30 00:00:00,2025-01-10 11:30:00,4 - Low,Closed,Network") == 1
+        assert "\n2025-06,1," in (tmp_path / job / "exports" / "monthly_trend.csv").read_text()
+
+
 def test_the_table_job_delivers_every_stage(spark, run, awkward_dir, tmp_path):
     write_parquet(tmp_path / "clean_table" / "left-over.parquet", messages([{}]), INCIDENT_FEED)
     run(f"table --tables {awkward_dir} --output {tmp_path}")

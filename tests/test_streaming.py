@@ -13,6 +13,7 @@ from tests.support import (
     csv_text,
     messages,
     rows_of,
+    rows_read,
     stopping_in,
     tickets,
     write_parquet,
@@ -20,6 +21,7 @@ from tests.support import (
 from ticketloom.plans.stored_reports import StoredRetention, StoredTrend
 from ticketloom.schemas import INCIDENT_FEED
 from ticketloom.session import temporary_settings
+from ticketloom.sources.loads import LoadFolder
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.csv_ingest import CsvIngestStream
 from ticketloom.streaming.incidents import CleanIncidentStream, OverdueStream, ReportStream
@@ -29,7 +31,7 @@ from ticketloom.streaming.monitors import BreachWindowStream, BurstStream
 # By statement: the job, its further arguments, its input, and the table in whose write it stops.
 JOBS = {
     "stream_clean_incidents": (CleanIncidentStream, [], "incident_feed", "changes"),
-    "stream_monthly_trend": (ReportStream, [StoredTrend], "incidents_raw", "report"),
+    "stream_monthly_trend": (ReportStream, [StoredTrend], "incidents_raw", "monthly_trend"),
     "stream_retention": (ReportStream, [StoredRetention], "incidents_raw", "totals"),
     "stream_breach_windows": (BreachWindowStream, [], "incident_feed", "windows"),
     "stream_user_bursts": (BurstStream, [], "incident_feed", "bursts"),
@@ -57,7 +59,9 @@ def test_a_shuffled_stream_resumes_after_a_stop(spark, tmp_path, awkward_dir, ta
 
     def run():
         job = kind(spark, f"{tmp_path}/out", *([targets] if arguments is None else arguments))
-        return job.catch_up(stream_folder(spark, f"{tmp_path}/in", SCHEMAS[source], 1))
+        stream = stream_folder(spark, f"{tmp_path}/in", SCHEMAS[source], 1)
+        job.start(stream, compact_every=2).awaitTermination()
+        return job.result()
 
     with stopping_in(stopped_table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
@@ -84,6 +88,27 @@ def test_a_late_opening_joins_two_bursts(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
 
 
+def test_a_batch_of_openings_reads_only_the_days_near_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LoadFolder, "rows_per_page", 100)
+
+    def cost(days: int) -> int:
+        times = [datetime(2025, 7, 1) - timedelta(hours=hours) for hours in range(24 * days)]
+        rows = messages({"opened_at": str(time)} for time in [datetime(2025, 7, 1, 0, 9), *times])
+        job, landing = BurstStream(spark, f"{tmp_path}/{days}/out"), tmp_path / str(days) / "in"
+        deliver(spark, job, landing, rows[1:])
+        return rows_read(spark, lambda: deliver(spark, job, landing, rows[:1]))
+
+    assert cost(days=500) < 2 * cost(days=50)
+
+
+def test_a_batch_of_new_incidents_does_not_read_the_store(spark, tmp_path):
+    rows = messages([{}] * 2000)
+    job = CleanIncidentStream(spark, f"{tmp_path}/out")
+    deliver(spark, job, tmp_path / "in", rows[5:])
+    assert rows_read(spark, lambda: deliver(spark, job, tmp_path / "in", rows[:10])) < 100
+    assert job.result().count() == 2000
+
+
 def test_state_partitions_are_chosen_without_changing_the_session(spark, tmp_path):
     rows = messages([{"updated_at": datetime(2025, 7, 1, 6)}])
     write_parquet(tmp_path / "in" / "0.parquet", rows, INCIDENT_FEED)
@@ -123,6 +148,8 @@ def test_csv_files_are_loaded_once_even_in_parts_and_after_a_stop(spark, tmp_pat
         job.catch_up(job.arrivals(files_per_batch=1))
     ledger = job.catch_up(job.arrivals(files_per_batch=1))
     assert_same_rows(ledger, [("parts.csv", 4, 0, 1, 2), ("header.csv", 0, 0, 0, 0)])
+    job.compact()
+    assert job.result().count() == 2 and not list(tmp_path.glob("out/ledger/load=*"))
     assert job.accepted().count() == 4
     assert rows_of(job.quarantined(), "rejected_text") == [("cut short",)]
 

@@ -1,23 +1,28 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.operators.aliases import respellings
+from ticketloom.operators.cleaning import STANDARD_RULES, CleaningRules, clean_incidents
 from ticketloom.operators.csv_records import as_raw_table
+from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
-from ticketloom.plans.ingest import ingest_csv, validate_incidents
+from ticketloom.plans.ingest import ingest_files, validate_incidents
 from ticketloom.plans.reporting import refresh_dashboard, report_on, run_reporting
-from ticketloom.plans.stored_reports import StoredRetention, StoredTrend
+from ticketloom.plans.stored_reports import ALL_REPORTS, StoredRetention, StoredTrend
 from ticketloom.plans.table_analysis import run_table_analysis
 from ticketloom.queries.catalogue import QUERIES
 from ticketloom.schemas import INCIDENT_FEED, RAW_INCIDENTS
 from ticketloom.session import build_session
-from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_lines, read_multiline_csv
+from ticketloom.sources.csv_files import ARRIVAL_ORDER, read_multiline_csv, skipped_files
 from ticketloom.sources.exports import write_export
 from ticketloom.sources.tables import read_table, replace_table, table_path
 from ticketloom.streaming.csv_ingest import CsvIngestStream
@@ -45,15 +50,32 @@ def _show(**tables: DataFrame) -> None:
         table.show(SHOWN_ROWS, truncate=False)
 
 
+def _rules(spark: SparkSession, args: Namespace) -> CleaningRules:
+    """The standard rules plus a JSON file with the arguments of `CleaningRules.extended`."""
+    if args.rules is None:
+        return STANDARD_RULES
+    settings = json.loads(Path(args.rules).read_text(encoding="utf-8"))
+    if "respellings" in settings:
+        settings["respellings"] = spark.read.parquet(settings["respellings"])
+    return STANDARD_RULES.extended(**settings)
+
+
+def _loader(spark: SparkSession, args: Namespace) -> FeedLoader:
+    policy = FEED_POLICIES[args.keep]
+    return FeedLoader(spark, args.output, policy, ALL_REPORTS, rules=_rules(spark, args))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Clean raw incidents, export the reports as CSV and print a summary."""
+    rules = _rules(spark, args)
     if args.format == "csv":
-        run = run_reporting(spark, args.input, args.output)
+        run = run_reporting(spark, args.input, args.output, rules, args.keep_extra)
     elif args.format == "multiline-csv":
-        run = report_on(read_multiline_csv(spark, args.input), args.output, ARRIVAL_ORDER)
+        skipped_files(spark, args.input)
+        run = report_on(read_multiline_csv(spark, args.input), args.output, ARRIVAL_ORDER, rules)
     else:
-        run = report_on(spark.read.parquet(args.input), args.output, ["ingest_seq"])
-    _show(**run.summary)
+        run = report_on(spark.read.parquet(args.input), args.output, ["ingest_seq"], rules)
+    _show(**dict(sorted(run.summary.items())))
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -63,7 +85,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV files as the raw incident table."""
-    intake = ingest_csv(read_lines(spark, args.input), table_path(args.tables, "csv_records"))
+    skipped_files(spark, args.input)
+    intake = ingest_files(spark, args.input, table_path(args.tables, "csv_records"))
     replace_table(as_raw_table(intake.accepted), table_path(args.tables, "incidents_raw"))
     _show(lines=intake.rows.groupBy("outcome", "reject_reason").count())
 
@@ -81,17 +104,31 @@ def table(spark: SparkSession, args: Namespace) -> None:
     _show(verification=run.verification, analyses=run.control_totals())
 
 
+def aliases(spark: SparkSession, args: Namespace) -> None:
+    """Find misspelt labels and store their corrections, for a rules file to name."""
+    clean = clean_incidents(read_table(spark, args.tables, "incidents_raw"))
+    _show(respellings=replace_table(respellings(clean), table_path(args.output, "respellings")))
+
+
 def feed(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored incidents, trend and retention up to date with the feed."""
-    reports = {"monthly_trend": StoredTrend, "retention_long": StoredRetention}
-    loader = FeedLoader(spark, args.output, FEED_POLICIES[args.keep], reports)
-    loader.catch_up(
-        read_table(spark, args.tables, "incidents_raw"),
-        read_table(spark, args.tables, "incident_feed"),
-    )
+    """Bring the stored incidents and reports up to date with the feed, and publish them."""
+    loader = _loader(spark, args)
+    inputs = [read_table(spark, args.tables, name) for name in ("incidents_raw", "incident_feed")]
+    (loader.backfill if args.backfill else loader.catch_up)(*inputs)
     if args.compact:
-        loader.store.compact()
-    _show(monthly_trend=loader.reports["monthly_trend"].read())
+        loader.compact()
+    if args.exports:
+        loader.publish(args.exports)
+    _show(monthly_trend=loader.read_reports()["monthly_trend"])
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the users of the erasure requests from the feed job's folder."""
+    eraser = Eraser(_loader(spark, args))
+    eraser.erase(read_table(spark, args.tables, "erasure_requests"))
+    if args.exports:
+        eraser.loader.publish(args.exports)
+    _show(receipts=eraser.receipts())
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -102,11 +139,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         kind, schema = PARQUET_STREAMS[args.job]
         lookups = [spark.read.parquet(args.targets)] if args.job == "overdue" else []
-        job = kind(spark, args.output, *lookups)
+        job = kind(spark, args.output, *lookups, rules=_rules(spark, args))
         arrivals = stream_folder(spark, args.landing, schema, args.files_per_batch)
-    job.start(arrivals, args.every, args.partitions).awaitTermination()
+    job.start(arrivals, args.every, args.partitions, args.compact_every).awaitTermination()
     if args.compact:
-        job.store.compact()
+        job.compact()
     _show(result=job.result())
 
 
@@ -141,21 +178,31 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=folders[name])
         return command
 
-    command = add(report, "input", "output")
+    def with_rules(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command.add_argument("--rules", help="JSON file of further aliases and date layouts")
+        return command
+
+    command = with_rules(add(report, "input", "output"))
     command.add_argument("--format", choices=["csv", "multiline-csv", "parquet"], default="csv")
+    command.add_argument("--keep-extra", action="store_true", help="export further CSV columns too")
     add(dashboard, "exports")
     add(ingest, "input", "tables")
     add(validate, "tables", "output")
     add(table, "tables", "output")
+    add(aliases, "tables", "output")
 
-    command = add(feed, "tables", "output")
-    command.add_argument("--keep", choices=FEED_POLICIES, required=True, help="version that counts")
-    command.add_argument("--compact", action="store_true", help="snapshot the store afterwards")
+    nightly, erasure = (with_rules(add(run, "tables", "output")) for run in (feed, erase))
+    for command in (nightly, erasure):
+        command.add_argument("--keep", choices=FEED_POLICIES, required=True, help="version to keep")
+        command.add_argument("--exports", help="folder to publish the dashboard's files in")
+    nightly.add_argument("--backfill", action="store_true", help="clean anew if the rules changed")
+    nightly.add_argument("--compact", action="store_true", help="sum up the loads afterwards")
 
-    command = add(stream, "landing", "output")
+    command = with_rules(add(stream, "landing", "output"))
     command.add_argument("job", choices=["csv", *PARQUET_STREAMS])
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    command.add_argument("--compact", action="store_true", help="snapshot the store afterwards")
+    command.add_argument("--compact", action="store_true", help="sum up the batches afterwards")
+    command.add_argument("--compact-every", type=int, help="and after each so many batches")
     command.add_argument("--files-per-batch", type=int, default=1000)
     command.add_argument("--partitions", type=int, help="state partitions, fixed at first start")
     command.add_argument("--targets", help="table of SLA targets, for the overdue job")
@@ -177,8 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if args.command == "stream" and args.job == "overdue" and not args.targets:
         parser.error("the overdue job needs --targets")
-    if args.command == "stream" and args.compact and args.job in ("csv", "breaches", "bursts"):
-        parser.error(f"the {args.job} job has no incident store to compact")
+    if args.command == "report" and args.keep_extra and args.format != "csv":
+        parser.error("--keep-extra needs --format csv")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ticketloom").setLevel(logging.INFO)
     args.run(build_session(f"ticketloom {args.command}"), args)

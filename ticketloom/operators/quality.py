@@ -24,27 +24,42 @@ def resolved_only(clean: DataFrame, hours: str = "resolution_hrs_calc") -> DataF
     return clean.where(is_done() & F.col(hours).isNotNull())
 
 
+def quality_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The quality report from each cohort's counts, its sum of hours and its extremes."""
+    ties = Ties.TO_EVEN
+    resolved, breaches = F.col("total_resolved"), F.col("sla_breaches")
+    return totals.select(
+        *by,
+        "cohort_month",
+        resolved,
+        rounded_ratio(F.col("hour_hundredths"), F.col("rows") * 100, ties).alias("avg_hrs"),
+        rounded(F.col("least_hours"), ties).alias("min_hrs"),
+        rounded(F.col("most_hours"), ties).alias("max_hrs"),
+        breaches,
+        rounded_percent(breaches, resolved, ties).alias("breach_rate_pct"),
+    )
+
+
 def resolution_quality(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per cohort: resolved incidents, their mean and extreme hours, and their breach rate.
 
     Hours come from the dates only, and incidents without a flag stay in the rate's denominator.
     """
-    ties = Ties.TO_EVEN
     hours = F.col("resolution_hrs_calc")
-    resolved, breaches = F.count("incident_id"), F.count_if(is_breached())
-    return (
+    totals = (
         resolved_only(clean)
         .where(F.col("cohort_month").isNotNull())
         .groupBy(*by, "cohort_month")
         .agg(
-            resolved.alias("total_resolved"),
-            rounded_ratio(F.sum(hundredths(hours)), F.count("*") * 100, ties).alias("avg_hrs"),
-            rounded(F.min(hours), ties).alias("min_hrs"),
-            rounded(F.max(hours), ties).alias("max_hrs"),
-            breaches.alias("sla_breaches"),
-            rounded_percent(breaches, resolved, ties).alias("breach_rate_pct"),
+            F.count("*").alias("rows"),
+            F.count("incident_id").alias("total_resolved"),
+            F.count_if(is_breached()).alias("sla_breaches"),
+            F.sum(hundredths(hours)).alias("hour_hundredths"),
+            F.min(hours).alias("least_hours"),
+            F.max(hours).alias("most_hours"),
         )
     )
+    return quality_from_totals(totals, by)
 
 
 def resolution_percentiles(clean: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

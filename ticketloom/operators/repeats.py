@@ -1,11 +1,11 @@
 """Incidents that follow closely on others by the same user: repeats and bursts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import SECONDS_PER_HOUR, epoch_seconds, seconds_between
 from ticketloom.operators.hot_keys import HOT_KEY_ROWS, split_off_hot_keys
-from ticketloom.operators.joins import Lookup, possibly_matching
+from ticketloom.operators.joins import Lookup
 from ticketloom.operators.running import over_slices
 from ticketloom.sources.scratch import materialize
 
@@ -76,41 +76,46 @@ def repeat_incidents(
     )
 
 
-def changed_bursts(new: DataFrame, earlier: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """The bursts that hold one of the `new` openings, with their end and distinct incidents.
+def _slot(time: str, seconds: int) -> Column:
+    return F.floor(epoch_seconds(F.col(time)) / seconds)
 
-    A user's burst ends at a gap over `max_gap_seconds`. Openings in one time slot of that length
-    always share a burst, so bursts are found among a user's slots, which the calendar limits. Only
-    the openings of changed bursts are then shuffled to be counted.
+
+def joined_bursts(new: DataFrame, bursts: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """How `new` openings join the stored `bursts` near them: each part with its burst's new bounds.
+
+    A part is a stored burst, or a user's new openings in one time slot as long as the gap, which
+    always share a burst; the calendar thus limits a user's parts. The result has the parts, from
+    `first` to `last`, of the bursts that got an opening. Only stored ones have `incidents`.
     """
-    openings = (
-        possibly_matching(earlier, new, ["user_id"])
-        .withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("slot", F.floor(epoch_seconds(F.col("opened_at")) / max_gap_seconds))
+    slots = new.groupBy("user_id", _slot("opened_at", max_gap_seconds).alias("slot")).agg(
+        F.min("opened_at").alias("first"), F.max("opened_at").alias("last")
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    gap = seconds_between(F.lag("last").over(in_order), F.col("first"))
-    burst = ["user_id", "burst_start"]
-    slots = (
-        openings.groupBy("user_id", "slot")
-        .agg(
-            F.min("opened_at").alias("first"),
-            F.max("opened_at").alias("last"),
-            F.bool_or("is_new").alias("is_new"),
-        )
+    stored = bursts.withColumnsRenamed({"burst_start": "first", "burst_end": "last"})
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = seconds_between(reached, F.col("first"))
+    burst = Window.partitionBy("user_id", "burst_start")
+    return (
+        slots.unionByName(stored, allowMissingColumns=True)
         .withColumn("start", F.when(gap.isNull() | (gap > max_gap_seconds), F.col("first")))
         .withColumn("burst_start", F.max("start").over(in_order))
-        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*burst)))
-        .where("changed")
-        .select(*burst, "slot")
+        .withColumns({"burst_end": F.max("last").over(burst), "new": F.count("slot").over(burst)})
+        .where(F.col("new") > 0)
+        .select("user_id", "first", "last", "incidents", "burst_start", "burst_end")
     )
+
+
+def count_incidents(bursts: DataFrame, openings: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The distinct `incidents` of each of the stored bursts, whose openings must all be given.
+
+    No two bursts of a user share a time slot, so a long burst is joined slot by slot.
+    """
+    slots = F.sequence(_slot("burst_start", max_gap_seconds), _slot("burst_end", max_gap_seconds))
+    bounds = ["user_id", "burst_start", "burst_end"]
+    by_slot = bursts.select(*bounds).distinct().withColumn("slot", F.explode(slots))
     return (
-        Lookup(materialize(slots, "slots"), ["user_id", "slot"])
-        .joined_to(openings)
-        .groupBy(*burst)
-        .agg(
-            F.max("opened_at").alias("burst_end"),
-            F.count_distinct("incident_id").alias("incidents"),
-        )
+        Lookup(by_slot, ["user_id", "slot"])
+        .joined_to(openings.withColumn("slot", _slot("opened_at", max_gap_seconds)))
+        .groupBy(*bounds)
+        .agg(F.count_distinct("incident_id").alias("incidents"))
     )

@@ -1,4 +1,9 @@
-"""Reports that follow an `IncidentStore` by applying its changes instead of being rebuilt."""
+"""Reports that follow an `IncidentStore` by applying its changes instead of being rebuilt.
+
+    <path>/members/   what each load changed for each group and member, such as a month and a user
+    <path>/totals/    each group's sums, as of each load
+    <path>/<report>/  the report itself, as of each load
+"""
 
 from abc import ABC, abstractmethod
 
@@ -6,89 +11,135 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from ticketloom.operators.changes import total_changes
-from ticketloom.operators.retention import with_retention_pct
+from ticketloom.functions.labels import is_breached
+from ticketloom.functions.rounding import hundredths
+from ticketloom.operators.changes import member_changes
+from ticketloom.operators.joins import possibly_matching, side_by_side
+from ticketloom.operators.quality import quality_from_totals, resolved_only
+from ticketloom.operators.retention import retention_wide, with_retention_pct
 from ticketloom.operators.trends import trend_addends, trend_from_totals
 from ticketloom.plans.incident_store import IncidentStore
-from ticketloom.schemas import HORIZON, LONG, MONTHLY_TREND, RETENTION_LONG, pick, schema
-from ticketloom.sources.loads import LoadFolder
+from ticketloom.schemas import (
+    CLEAN_INCIDENTS,
+    DOUBLE,
+    HORIZON,
+    LONG,
+    REPORT_KEYS,
+    REPORT_SCHEMAS,
+    pick,
+    schema,
+)
+from ticketloom.sources.loads import LoadFolder, LoadLog
+
+_HOURS = "resolution_hrs_calc"
+_HUNDREDTHS = DecimalType(28)
 
 
 class StoredReport(ABC):
-    """A report, and the totals behind it, stored anew for each load of the store that it reflects.
+    """Reports on one set of totals: per group of `keys`, its rows, distinct members and `addends`.
 
-    The totals are one row per group of `keys`: its rows, its distinct users and sums of `addends`.
+    A refresh reads the store's new changes and the earlier counts of the members that they touch,
+    and nothing else of the store.
     """
 
+    names: tuple[str, ...]
     inputs: tuple[str, ...]
-    keys: tuple[str, ...]
+    member = "user_id"
     addends: StructType = schema()
-    report_schema: StructType
+    other_totals: StructType = schema()
 
     def __init__(self, store: IncidentStore, path: str):
-        self.store = store
-        counts = pick(self.report_schema, self.keys, rows=LONG, active_users=LONG)
-        totals = StructType([*counts, *self.addends])
-        self._totals = LoadFolder(store.spark, f"{path}/totals", totals)
-        self._report = LoadFolder(store.spark, f"{path}/report", self.report_schema)
+        spark, self.store, self.keys = store.spark, store, REPORT_KEYS[self.names[0]]
+        self._sums = StructType([*schema(rows=LONG, members=LONG), *self.addends])
+        by_member = pick(CLEAN_INCIDENTS, [*self.keys, self.member])
+        counts = StructType([*by_member, *self._sums])
+        totals = StructType([*pick(CLEAN_INCIDENTS, self.keys), *self._sums, *self.other_totals])
+        self.members = LoadLog(spark, f"{path}/members", counts, by_member.names)
+        self._totals = LoadFolder(spark, f"{path}/totals", totals)
+        self._reports = {n: LoadFolder(spark, f"{path}/{n}", REPORT_SCHEMAS[n]) for n in self.names}
 
     @abstractmethod
     def _entries(self, changes: DataFrame) -> DataFrame:
         """A row with `keys` and `addends` for each group that a change counts in."""
 
     @abstractmethod
-    def _finish(self, totals: DataFrame) -> DataFrame:
-        """The report from its totals."""
-
-    def refresh(self) -> None:
-        """Apply the store's loads that the report does not reflect yet, if there are any."""
-        reflected = self._report.loads()[-1:]
-        last_reflected = max(reflected, default=-1)
-        pending = [load for load in self.store.loads() if load > last_reflected]
-        if not pending:
-            return
-        if reflected:
-            changes = self._entries(self.store.changes_of(pending))
-            earlier = self._entries(self.store.changes_through(last_reflected))
+    def _finish(self, name: str, totals: DataFrame) -> DataFrame:
+        """The named report from the totals."""
+
+    def _summed(self, rows: DataFrame, *keys: str) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self._sums.names]
+        return rows.groupBy(*keys).agg(*sums).where(F.col("rows") > 0)
+
+    def _updated_totals(self, totals: DataFrame, gains: DataFrame) -> DataFrame:
+        return self._summed(totals.unionByName(gains, allowMissingColumns=True), *self.keys)
+
+    def _counted(self, changes: DataFrame) -> DataFrame:
+        signed = [(F.col(name) * F.col("sign")).alias(name) for name in self.addends.names]
+        rows = F.col("sign").alias("rows")
+        return self._entries(changes).select(*self.members.keys, rows, *signed)
+
+    def _count_members(self, counted: int, load: int) -> None:
+        if counted >= self.store.changes.last_snapshot():
+            changes = self._counted(self.store.changes.since(counted))
+            earlier = self.members.parts_with(changes)
+            earlier = possibly_matching(earlier, changes, self.members.keys)
         else:
-            changes, earlier = self._entries(self.store.changes_through(pending[-1])), None
-        gains = total_changes(changes, earlier, self.keys, self.addends.names)
-        sums = [F.sum(name).alias(name) for name in gains.columns if name not in self.keys]
-        totals = gains.unionByName(self._totals.read(reflected)).groupBy(*self.keys).agg(*sums)
-        self._totals.write(totals.where(F.col("rows") > 0), pending[-1])
-        self._report.write(self._finish(self._totals.read(pending[-1:])), pending[-1])
-
-    def read(self) -> DataFrame:
-        """The newest stored report, sorted by its key."""
-        return self._report.read_last().orderBy(*self.keys)
+            # A snapshot hides what happened since, so all that was counted is taken back.
+            earlier = self.members.read()
+            undone = earlier.withColumns({name: -F.col(name) for name in self._sums.names})
+            changes = self._counted(self.store.changes.read()).unionByName(undone.drop("members"))
+        gains = member_changes(changes, earlier, self.keys, self.member, self.addends.names)
+        self.members.append(gains, load, changes.count())
+
+    def refresh(self, load: int | None = None) -> None:
+        """Apply the store's loads that the reports do not reflect yet, up to `load` or the last."""
+        load = self.store.changes.last_load() if load is None else load
+        if (counted := self.members.last_load()) < load:
+            self._count_members(counted, load)
+        if (summed := self._totals.last_load()) < load:
+            gains = self.members.since(summed)
+            self._totals.write(self._updated_totals(self._totals.read_last(), gains), load)
+        for name, report in self._reports.items():
+            if report.last_load() < load:
+                report.write(self._finish(name, self._totals.read([load])), load)
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """The newest stored report of this name, or of the first of `names`, sorted by its key."""
+        name = name or self.names[0]
+        return self._reports[name].read_last().orderBy(*REPORT_KEYS[name])
+
+    def compact(self) -> None:
+        """Keep one count for each member that is left, and only the newest totals and reports."""
+        self.refresh()
+        self.members.compact(lambda counts: self._summed(counts, *self.members.keys))
+        for table in (self._totals, *self._reports.values()):
+            table.keep_last()
 
 
 class StoredTrend(StoredReport):
     """The monthly trend. A correction restates its old month, its new one and the rows after."""
 
-    inputs = ("incident_id", "user_id", "sla_breached", "incident_month", "resolution_hrs_calc")
-    keys = ("incident_month",)
+    names = ("monthly_trend",)
+    inputs = ("incident_id", "user_id", "sla_breached", "incident_month", _HOURS)
     addends = schema(
         total_incidents=LONG,
         sla_breached_count=LONG,
         timed_incidents=LONG,
-        hour_hundredths=DecimalType(28),
+        hour_hundredths=_HUNDREDTHS,
     )
-    report_schema = MONTHLY_TREND
 
     def _entries(self, changes: DataFrame) -> DataFrame:
         return changes.dropna(subset="incident_month").withColumns(trend_addends())
 
-    def _finish(self, totals: DataFrame) -> DataFrame:
-        return trend_from_totals(totals)
+    def _finish(self, name: str, totals: DataFrame) -> DataFrame:
+        return trend_from_totals(totals.withColumnRenamed("members", "active_users"))
 
 
 class StoredRetention(StoredReport):
-    """The long retention matrix. A group with a null period counts the whole cohort."""
+    """The retention matrix, long and wide. A group with a null period counts the whole cohort."""
 
+    names = ("retention_long", "retention_wide")
     inputs = ("incident_id", "user_id", "cohort_month", "months_since_onboard")
-    keys = ("cohort_month", "months_since_onboard")
-    report_schema = RETENTION_LONG
 
     def _entries(self, changes: DataFrame) -> DataFrame:
         period, whole_cohort = F.col("months_since_onboard"), F.lit(None).cast("long")
@@ -97,7 +148,50 @@ class StoredRetention(StoredReport):
             "months_since_onboard", F.explode(groups.otherwise(F.array(whole_cohort)))
         )
 
-    def _finish(self, totals: DataFrame) -> DataFrame:
-        size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    def _finish(self, name: str, totals: DataFrame) -> DataFrame:
+        if name == "retention_wide":
+            return retention_wide(self._reports["retention_long"].read_last())
+        size = F.max("members").over(Window.partitionBy("cohort_month"))
         cells = totals.withColumn("cohort_size", size).dropna(subset="months_since_onboard")
-        return with_retention_pct(cells)
+        return with_retention_pct(cells.withColumnRenamed("members", "active_users"))
+
+
+class StoredQuality(StoredReport):
+    """The quality report. Its members are the values of the hours, which give the extremes."""
+
+    names = ("resolution_quality",)
+    inputs = ("incident_id", "cohort_month", "state", "sla_breached", _HOURS)
+    member = _HOURS
+    addends = schema(total_resolved=LONG, sla_breaches=LONG, hour_hundredths=_HUNDREDTHS)
+    other_totals = schema(least_hours=DOUBLE, most_hours=DOUBLE)
+
+    def _entries(self, changes: DataFrame) -> DataFrame:
+        addends = {
+            "total_resolved": F.col("incident_id").isNotNull().cast("long"),
+            "sla_breaches": F.when(is_breached(), 1).otherwise(0),
+            "hour_hundredths": hundredths(F.col(_HOURS)),
+        }
+        return resolved_only(changes).dropna(subset="cohort_month").withColumns(addends)
+
+    def _updated_totals(self, totals: DataFrame, gains: DataFrame) -> DataFrame:
+        """Only a cohort that loses one of its extremes has all its values read again."""
+        by_value = ["cohort_month", _HOURS]
+        net = gains.groupBy(*by_value).agg(F.sum("members").alias("members"))
+        old = totals.select("cohort_month", F.explode(F.array(self.other_totals.names)))
+        old = old.toDF(*by_value)
+        lost = net.where(F.col("members") < 0).join(old, by_value, "left_semi")
+        values = net.where(F.col("members") > 0).select(*by_value).union(old)
+        if not lost.isEmpty():
+            counts = possibly_matching(self.members.read(), lost, ["cohort_month"])
+            left = self._summed(counts, *by_value).select(*by_value)
+            values = values.join(lost, by_value, "left_anti").union(left)
+        extremes = values.groupBy("cohort_month").agg(
+            F.min(_HOURS).alias("least_hours"), F.max(_HOURS).alias("most_hours")
+        )
+        return side_by_side(super()._updated_totals(totals, gains), extremes, by=self.keys)
+
+    def _finish(self, name: str, totals: DataFrame) -> DataFrame:
+        return quality_from_totals(totals)
+
+
+ALL_REPORTS = {"trend": StoredTrend, "retention": StoredRetention, "quality": StoredQuality}

@@ -1,14 +1,38 @@
 """Keeping stored incidents and reports current from the nightly `incident_feed`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.operators import feed_history
-from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader, FeedPolicy
-from ticketloom.plans.stored_reports import StoredReport, StoredRetention, StoredTrend
-from ticketloom.queries.inputs import raw_rows
-from ticketloom.sources.scratch import scratch_folder
+from ticketloom.operators.aliases import respellings
+from ticketloom.operators.cleaning import STANDARD_RULES, read_values, with_month_and_hours
+from ticketloom.operators.restatements import trend_restatements
+from ticketloom.operators.summaries import report_cells
+from ticketloom.plans.erasure import Eraser
+from ticketloom.plans.feed_loads import (
+    KEEP_FIRST,
+    KEEP_LATEST,
+    FeedLoader,
+    FeedPolicy,
+    all_versions,
+)
+from ticketloom.plans.reporting import CLEAN, export_path, load_exports
+from ticketloom.plans.stored_reports import ALL_REPORTS, StoredReport, StoredRetention, StoredTrend
+from ticketloom.queries.inputs import clean_rows, raw_rows
+from ticketloom.schemas import REPORT_KEYS
+from ticketloom.sources.exports import read_records
+from ticketloom.sources.scratch import materialize, scratch_folder
 from ticketloom.sources.tables import read_table, replace_table
 
+# What the desk adds to the standard cleaning rules, in the form of a `--rules` file.
+EDITED_RULES = {
+    "aliases": {
+        "priority": {"3 - Moderate": ["Moderate", "Medium"], "4 - Low": ["P4"]},
+        "state": {"New": ["Open"], "On Hold": ["Pending"]},
+    },
+    "layouts": ["d-M-yyyy H:m", "M/d/yyyy H:m"],
+}
+
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "incident_feed")
@@ -49,6 +73,48 @@ def incremental_retention_refresh(spark: SparkSession, tables: str) -> DataFrame
     return _refreshed_report(spark, tables, KEEP_FIRST, StoredRetention)
 
 
+def feed_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole nightly job: each record of the four files that it publishes for the dashboard."""
+    folder = scratch_folder(spark, "nightly")
+    loader = FeedLoader(spark, folder, KEEP_LATEST, ALL_REPORTS)
+    loader.catch_up(raw_rows(spark, tables), _feed(spark, tables))
+    loader.publish(f"{folder}/exports")
+    return read_records(spark, [export_path(f"{folder}/exports", name) for name in REPORT_KEYS])
+
+
+def report_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored record of how each delivery changed the trend's figures for earlier months."""
+    feed = _feed(spark, tables)
+    versions = with_month_and_hours(read_values(all_versions(raw_rows(spark, tables), feed)))
+    days = sorted(row["batch_date"] for row in feed.select("batch_date").distinct().collect())
+    restated = trend_restatements(versions, KEEP_LATEST.precedence.best_first(), days)
+    return replace_table(restated, f"{scratch_folder(spark, 'restatements')}/restatements")
+
+
+def rule_change_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean export after a store was cleaned anew by edited rules and discovered aliases."""
+    folder = scratch_folder(spark, "backfill")
+    extract, feed = raw_rows(spark, tables), _feed(spark, tables)
+    FeedLoader(spark, folder, KEEP_LATEST).catch_up(extract, feed, max_loads=1)
+    discovered = materialize(respellings(clean_rows(spark, tables)), "respellings")
+    rules = STANDARD_RULES.extended(**EDITED_RULES, respellings=discovered)
+    loader = FeedLoader(spark, folder, KEEP_LATEST, ALL_REPORTS, rules=rules)
+    loader.backfill(extract, feed)
+    loader.publish(f"{folder}/exports")
+    return load_exports(spark, f"{folder}/exports", [CLEAN])[CLEAN]
+
+
+def user_erasure(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored reports after all erasure requests, the incidents left, and those removed."""
+    loader = FeedLoader(spark, scratch_folder(spark, "erasure"), KEEP_LATEST, ALL_REPORTS)
+    loader.catch_up(raw_rows(spark, tables), _feed(spark, tables), max_loads=1)
+    eraser = Eraser(loader)
+    eraser.erase(read_table(spark, tables, "erasure_requests"))
+    left = loader.store.current().agg(F.lit("all").alias("of"), F.count("*").alias("rows"))
+    reports = loader.read_reports() | {"store": left, "requests": eraser.receipts()}
+    return report_cells(reports, REPORT_KEYS | {"store": ["of"], "requests": ["request_id"]})
+
+
 def state_history(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of each incident's state, priority and group, with validity periods."""
     path = f"{scratch_folder(spark, 'state-history')}/state_history"

@@ -26,8 +26,8 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
     return replay_table(spark, table_path(tables, "incident_feed"), INCIDENT_FEED, BATCHES)
 
 
-def _state_partitions(spark: SparkSession, tables: str) -> int:
-    return state_partitions_for(read_table(spark, tables, "incident_feed"))
+def _state_partitions(spark: SparkSession, tables: str, name: str = "incident_feed") -> int:
+    return state_partitions_for(read_table(spark, tables, name))
 
 
 def stream_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,19 +43,19 @@ def stream_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def stream_clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """The feed cleaned and deduplicated continuously into a stored table."""
     job = CleanIncidentStream(spark, scratch_folder(spark, "clean-stream"))
-    return job.catch_up(_feed(spark, tables))
+    return job.catch_up(_feed(spark, tables), _state_partitions(spark, tables))
 
 
 def stream_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly trend report, kept live from a stream of raw incidents."""
     job = ReportStream(spark, scratch_folder(spark, "trend-stream"), StoredTrend)
-    return job.catch_up(_extract(spark, tables))
+    return job.catch_up(_extract(spark, tables), _state_partitions(spark, tables, "incidents_raw"))
 
 
 def stream_retention(spark: SparkSession, tables: str) -> DataFrame:
     """The retention matrix, kept live from a stream of raw incidents."""
     job = ReportStream(spark, scratch_folder(spark, "retention-stream"), StoredRetention)
-    return job.catch_up(_extract(spark, tables))
+    return job.catch_up(_extract(spark, tables), _state_partitions(spark, tables, "incidents_raw"))
 
 
 def stream_breach_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,4 +74,4 @@ def stream_overdue_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """The live list of open incidents that have outrun their SLA target."""
     targets = read_table(spark, tables, "sla_targets")
     job = OverdueStream(spark, scratch_folder(spark, "overdue-stream"), targets)
-    return job.catch_up(_feed(spark, tables))
+    return job.catch_up(_feed(spark, tables), _state_partitions(spark, tables))

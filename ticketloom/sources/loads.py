@@ -1,13 +1,19 @@
 """Parquet tables that are written in numbered loads, so that a stopped job can resume."""
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.sources.filesystem import glob
+from ticketloom.sources.filesystem import OwnFolder, glob
+from ticketloom.sources.scratch import materialize, release
+
+log = logging.getLogger(__name__)
+
+NO_LOAD = -1
 
 
 class LoadFolder:
@@ -17,43 +23,154 @@ class LoadFolder:
     and writing it again replaces whatever a stopped attempt left.
     """
 
+    # Small pages let a filter skip most rows of a load that was written in sorted order.
+    rows_per_page = 2_000
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: dict[int, OwnFolder] = {}
 
     def loads(self, containing: str = "_SUCCESS") -> list[int]:
         """The numbers of the complete loads, or of those with another entry, in ascending order."""
         entries = glob(self.spark, self.path, f"load=*/{containing}")
-        return sorted(int(re.findall(r"/load=(\d+)/", entry)[-1]) for entry in entries)
+        return sorted({int(re.findall(r"/load=(\d+)/", entry)[-1]) for entry in entries})
+
+    def last_load(self) -> int:
+        """The number of the newest complete load, or `NO_LOAD`."""
+        return max(self.loads(), default=NO_LOAD)
 
-    def last_load(self) -> int | None:
-        """The number of the newest complete load, if there is one."""
-        return max(self.loads(), default=None)
+    def folder(self, load: int) -> str:
+        return f"{self.path}/load={load}"
 
     def write(self, rows: DataFrame, load: int, partition_by: Sequence[str] = ()) -> None:
         """Write `rows` with the table's types as one load."""
+        self._written.setdefault(load, OwnFolder(self.spark, self.folder(load)))
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         (
             rows.select(*typed, *partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .option("parquet.page.row.count.limit", self.rows_per_page)
             .partitionBy(*partition_by)
-            .parquet(f"{self.path}/load={load}")
+            .parquet(self.folder(load))
         )
 
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in and below some of the table's folders."""
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def read(self, loads: Sequence[int] | None = None, partition: str = "") -> DataFrame:
         """The rows of some or all complete loads, optionally of one `column=value` partition."""
         chosen = set(self.loads() if loads is None else loads)
         if partition:
             chosen &= set(self.loads(containing=partition))
-        paths = [f"{self.path}/load={load}/{partition}" for load in sorted(chosen)]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.scan([f"{self.folder(load)}/{partition}" for load in sorted(chosen)])
 
     def read_last(self) -> DataFrame:
         """The rows of the newest complete load, for a table that each load restates in full."""
         return self.read(self.loads()[-1:])
+
+    def retire_before(self, load: int) -> None:
+        """Give up the earlier loads. Only those made in this run are removed; others are logged."""
+        for number in [number for number in self._written if number < load]:
+            self._written.pop(number).remove()
+        if any(number < load for number in self.loads()):
+            log.info("the loads before %d in %s are superseded and can be deleted", load, self.path)
+
+    def keep_last(self) -> None:
+        """Retire all but the newest load, for a table that each load restates in full."""
+        self.retire_before(self.last_load())
+
+
+class LoadLog:
+    """A table whose loads add up, and which a snapshot can sum up so far.
+
+    With `keys`, each load is dealt by their hash into as many parts as it needs for `rows_per_part`
+    rows in each. Looking keys up then reads one part per key and load, however large the table is.
+    """
+
+    rows_per_part = 50_000
+    max_parts = 2**16
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
+    ):
+        self.keys = keys
+        self.appended = LoadFolder(spark, path, schema)
+        self._snapshots = LoadFolder(spark, f"{path}/snapshots", schema)
+
+    def last_snapshot(self) -> int:
+        return self._snapshots.last_load()
+
+    def last_load(self) -> int:
+        """The number of the newest load, also if only a snapshot holds it, or `NO_LOAD`."""
+        return max(self.appended.last_load(), self.last_snapshot())
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(parts))
+
+    def _write(self, table: LoadFolder, rows: DataFrame, load: int, size: int) -> None:
+        parts = min(2 ** (size // self.rows_per_part).bit_length(), self.max_parts)
+        if not self.keys or parts == 1:
+            table.write(rows.hint("rebalance") if self.keys else rows, load)
+        else:
+            dealt = rows.withColumns({"parts": F.lit(parts), "part": self._part(parts)})
+            table.write(dealt.hint("rebalance", "part"), load, ["parts", "part"])
+
+    def append(self, rows: DataFrame, load: int, size: int = 0) -> None:
+        """Add a load of about `size` rows."""
+        self._write(self.appended, rows, load, size)
+
+    def replace(self, rows: DataFrame, load: int, size: int = 0) -> None:
+        """Make about `size` rows the whole table as of `load`, in one step, and retire the rest."""
+        self._write(self._snapshots, rows, load, size)
+        self._snapshots.retire_before(load)
+        self.appended.retire_before(load + 1)
+
+    def compact(self, summed_up: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the loads by what they add up to, if there are any since the last snapshot."""
+        if self.last_load() > self.last_snapshot():
+            self.replace(summed_up(self.read()), self.last_load(), self.read().count())
+
+    def since(self, load: int) -> DataFrame:
+        """The rows appended after `load`, which must not be older than the last snapshot."""
+        return self.appended.read([number for number in self.appended.loads() if number > load])
+
+    def live_folders(self) -> list[str]:
+        """The last snapshot, if any, and the loads after it."""
+        snapshot = self.last_snapshot()
+        later = [self.appended.folder(load) for load in self.appended.loads() if load > snapshot]
+        return later if snapshot == NO_LOAD else [self._snapshots.folder(snapshot), *later]
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.appended.scan(self.live_folders())
+
+    def parts_with(self, wanted: DataFrame) -> DataFrame:
+        """The rows of just those parts in which one of the keys of `wanted` would lie."""
+        whole, dealt = [], {}
+        for folder in self.live_folders():
+            paths = glob(wanted.sparkSession, folder, "parts=*/part=*")
+            dealt |= {path: tuple(map(int, re.findall(r"\d+", path)[-2:])) for path in paths}
+            whole += [] if paths else [folder]
+        counts = {parts for parts, _ in dealt.values()}
+        finest = wanted.select(self._part(max(counts))).distinct().collect() if counts else []
+        touched = {(parts, row[0] % parts) for parts in counts for row in finest}
+        return self.appended.scan(whole + [path for path in dealt if dealt[path] in touched])
+
+    def scrub(self, cleared: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite each superseded load that is still there and loses rows to `cleared`."""
+        snapshot = self.last_snapshot()
+        for table, first_live in ((self.appended, snapshot + 1), (self._snapshots, snapshot)):
+            for load in [load for load in table.loads("part*") if load < first_live]:
+                rows = table.read([load])
+                kept = materialize(cleared(rows), "scrubbed")
+                if kept.count() < rows.count():
+                    table.write(kept, load)
+                release(kept)

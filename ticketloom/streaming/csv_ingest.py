@@ -7,8 +7,14 @@ from ticketloom.operators.csv_records import file_ledger, parse_records
 from ticketloom.operators.dedup import keep_first
 from ticketloom.plans.ingest import ACCEPTED, QUARANTINED, with_outcome
 from ticketloom.schemas import CSV_RECORDS, LONG, TEXT, schema
-from ticketloom.sources.csv_files import index_splits, number_lines, stream_text, with_position
-from ticketloom.sources.loads import LoadFolder
+from ticketloom.sources.csv_files import (
+    index_splits,
+    number_lines,
+    skipped_files,
+    stream_text,
+    with_position,
+)
+from ticketloom.sources.loads import LoadFolder, LoadLog
 from ticketloom.streaming.job import StreamJob
 
 _LEDGER = schema(
@@ -23,10 +29,11 @@ class CsvIngestStream(StreamJob):
         super().__init__(spark, folder)
         self.landing_folder = landing_folder
         self._records = LoadFolder(spark, f"{folder}/raw", CSV_RECORDS)
-        self._ledger = LoadFolder(spark, f"{folder}/ledger", _LEDGER)
+        self._ledger = LoadLog(spark, f"{folder}/ledger", _LEDGER)
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
-        """The stream to start this job with."""
+        """The stream to start this job with. Files that it will not read are logged."""
+        skipped_files(self.spark, self.landing_folder)
         return stream_text(self.spark, self.landing_folder, files_per_batch)
 
     def accepted(self, batches: list[int] | None = None) -> DataFrame:
@@ -50,7 +57,10 @@ class CsvIngestStream(StreamJob):
         batches = [number, *(row["batch"] for row in known.select("batch").distinct().collect())]
         stored = self.accepted(batches).unionByName(self.quarantined(batches))
         ledger = file_ledger(stored.join(splits, "file_name", "left_semi"), splits)
-        self._ledger.write(ledger.withColumn("batch", F.lit(number)), number)
+        self._ledger.append(ledger.withColumn("batch", F.lit(number)), number)
+
+    def compact(self) -> None:
+        self._ledger.compact()
 
     def result(self) -> DataFrame:
         return keep_first(self._ledger.read(), ["file_name"], [F.desc("batch")]).drop("batch")

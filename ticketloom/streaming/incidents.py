@@ -1,61 +1,89 @@
 """Streams that keep one version per incident, and tables that are derived from those versions.
 
-A version that should win can arrive after one that was already counted. Spark's streaming
-deduplication cannot take a row back, so each batch is merged into an `IncidentStore`, whose
-changes also say what was displaced.
+The winner of each incident lives in Spark's keyed state, so a batch costs its own size. A version
+that should win can arrive after one that was already counted. Only then is the `IncidentStore`
+asked for the displaced version, so that a report can take it back.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.cleaning import read_values, with_month_and_hours
+from ticketloom.functions.labels import is_open
+from ticketloom.operators.cleaning import (
+    STANDARD_RULES,
+    CleaningRules,
+    read_values,
+    with_month_and_hours,
+)
 from ticketloom.operators.sla import overdue_incidents
-from ticketloom.plans.incident_store import IncidentStore, Precedence
+from ticketloom.plans.incident_store import KEY, IncidentStore, Precedence
 from ticketloom.plans.stored_reports import StoredReport
 from ticketloom.schemas import CLEAN_INCIDENTS, DOUBLE, LONG, TIME, pick, schema
 from ticketloom.sources.loads import LoadFolder
+from ticketloom.sources.scratch import materialize
 from ticketloom.streaming.job import StreamJob
 
-NEWEST_MESSAGE = Precedence(
-    schema(updated_at=TIME, feed_seq=LONG),
-    order=[("updated_at", False), ("feed_seq", False)],
-    identity=["feed_seq"],
-)
 
+def _new_winners(versions: DataFrame, winner: Column) -> DataFrame:
+    """The versions that win in a batch, and whether their incident `was_known` before it.
 
-def lowest(sequence: str) -> Precedence:
-    """The version with the lowest value of a unique sequence column wins."""
-    return Precedence(schema(**{sequence: LONG}), order=[(sequence, True)], identity=[sequence])
+    `winner` aggregates the struct `version`. In a stream, the current time names the batch.
+    """
+    batch = F.current_timestamp()
+    return (
+        versions.withColumn("version", F.struct("*", batch.alias("batch")))
+        .groupBy(KEY)
+        .agg(winner.alias("winner"), F.min("version.batch"), F.max("version.batch"))
+        .toDF(KEY, "winner", "first_batch", "last_batch")
+        .where(F.col("winner.batch") == batch)
+        .select("winner.*", (F.col("first_batch") != F.col("last_batch")).alias("was_known"))
+    )
 
 
 class StoreStream(StreamJob):
-    """A stream that cleans its rows and merges the `columns` of each batch into a store."""
+    """Stores the clean `columns` of each incident's version with the lowest unique `sequence`."""
+
+    output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, precedence: Precedence, columns: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        sequence: str,
+        columns: Sequence[str],
+        rules: CleaningRules,
     ):
         super().__init__(spark, folder)
-        self.store = IncidentStore(spark, f"{folder}/incidents", precedence, columns)
+        self.sequence = sequence
+        self.rules = rules
+        lowest = Precedence(schema(**{sequence: LONG}), [(sequence, True)], [sequence])
+        self.store = IncidentStore(spark, f"{folder}/incidents", lowest, columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_month_and_hours(read_values(stream)).select(*self.store.columns)
+        versions = with_month_and_hours(read_values(stream, self.rules)).select(*self.store.columns)
+        return _new_winners(versions, F.min_by("version", F.struct(self.sequence, "version.batch")))
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        # A merge reads its load twice, and Spark would clean the whole batch each time.
-        batch.persist()
-        try:
-            self.store.merge(batch, number)
-        finally:
-            batch.unpersist()
+        winners = materialize(batch, "winners")
+        self.store.merge(winners, number, known=winners.where("was_known"))
+
+    def compact(self) -> None:
+        self.store.compact()
 
 
 class CleanIncidentStream(StoreStream):
     """Keeps the clean first version of each incident, by the raw `sequence` column."""
 
-    def __init__(self, spark: SparkSession, folder: str, sequence: str = "feed_seq"):
-        super().__init__(spark, folder, lowest(sequence), CLEAN_INCIDENTS.names)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sequence: str = "feed_seq",
+        rules: CleaningRules = STANDARD_RULES,
+    ):
+        super().__init__(spark, folder, sequence, CLEAN_INCIDENTS.names, rules)
 
     def result(self) -> DataFrame:
         return self.store.current()
@@ -70,37 +98,69 @@ class ReportStream(StoreStream):
         folder: str,
         report: type[StoredReport],
         sequence: str = "ingest_seq",
+        rules: CleaningRules = STANDARD_RULES,
     ):
-        super().__init__(spark, folder, lowest(sequence), report.inputs)
+        super().__init__(spark, folder, sequence, report.inputs, rules)
         self.report = report(self.store, folder)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         super().apply_batch(batch, number)
         self.report.refresh()
 
+    def compact(self) -> None:
+        self.report.compact()
+        super().compact()
+
     def result(self) -> DataFrame:
         return self.report.read()
 
 
-class OverdueStream(StoreStream):
+class OverdueStream(StreamJob):
     """Keeps the list of open incidents that are older than their SLA target.
 
-    The clock is the newest `updated_at` of the feed, so a replay gives the same list. It moves for
-    all incidents at once, which is why each batch restates the list and does not patch it.
+    Only the open incidents and the clock are stored. The clock is the newest `updated_at` of the
+    feed, so a replay gives the same list. It moves for all incidents at once, which is why each
+    batch restates the list and does not patch it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, targets: DataFrame):
-        columns = ["incident_id", "priority", "state", "opened_at"]
-        super().__init__(spark, folder, NEWEST_MESSAGE, columns)
-        listed = pick(CLEAN_INCIDENTS, columns, target_hrs=DOUBLE, age_hrs=DOUBLE)
+    output_mode = "update"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        targets: DataFrame,
+        rules: CleaningRules = STANDARD_RULES,
+    ):
+        super().__init__(spark, folder)
         self.targets = targets
+        self.rules = rules
+        still_open = pick(CLEAN_INCIDENTS, [KEY, "priority", "state", "opened_at"])
+        listed = pick(still_open, still_open.names, target_hrs=DOUBLE, age_hrs=DOUBLE)
+        self._open = LoadFolder(spark, f"{folder}/open", still_open)
+        self._clock = LoadFolder(spark, f"{folder}/clock", schema(updated_at=TIME))
         self._overdue = LoadFolder(spark, f"{folder}/overdue", listed)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        newness = ["updated_at", "feed_seq"]
+        versions = read_values(stream, self.rules).select(*self._open.schema.names, *newness)
+        return _new_winners(versions, F.max_by("version", F.struct(*newness)))
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        super().apply_batch(batch, number)
-        now = self.store.changes_through(number).select(F.max("updated_at")).scalar()
-        identified = self.store.current().where(F.col("incident_id").isNotNull())
-        self._overdue.write(overdue_incidents(identified, self.targets, now), number)
+        winners = materialize(batch, "winners")
+        if self._open.last_load() < number:
+            untouched = self._open.read_last().join(winners, KEY, "left_anti")
+            opened = winners.where(is_open() & F.col(KEY).isNotNull()).select(*untouched.columns)
+            self._open.write(untouched.union(opened), number)
+        if self._clock.last_load() < number:
+            times = self._clock.read_last().union(winners.select("updated_at"))
+            self._clock.write(times.agg(F.max("updated_at").alias("updated_at")), number)
+        now = self._clock.read_last().scalar()
+        self._overdue.write(overdue_incidents(self._open.read_last(), self.targets, now), number)
+
+    def compact(self) -> None:
+        for table in (self._open, self._clock, self._overdue):
+            table.keep_last()
 
     def result(self) -> DataFrame:
         return self._overdue.read_last()

@@ -38,18 +38,34 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Bring the stored tables up to date with one batch of the transformed stream."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Sum up the batches so far, so that later ones read and list fewer files."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored result as of the last complete batch."""
 
     def start(
-        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        partitions: int | None = None,
+        compact_every: int | None = None,
     ) -> StreamingQuery:
         """Run a batch at an interval such as `5 minutes`, or by default until no input is left.
 
         A stream keeps its number of `partitions` from its first start on, and every batch commits
-        the state of each, however empty. It defaults to the session's shuffle partitions.
+        the state of each, however empty. It defaults to the session's shuffle partitions. With
+        `compact_every`, the tables are compacted whenever that many batches have passed.
         """
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                self.apply_batch(batch, number)
+            if compact_every and (number + 1) % compact_every == 0:
+                self.compact()
+
         settings = not_chosen(self.spark, STATE_SETTINGS)
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
@@ -58,7 +74,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(scratch_scope()(self.apply_batch))
+            .foreachBatch(run_batch)
             .trigger(**trigger)
         )
         with temporary_settings(self.spark, settings):

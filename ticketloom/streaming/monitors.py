@@ -4,18 +4,36 @@ Neither sets a watermark, because messages come months late and all must count.
 with the feed and is keyed by incident, so it spreads evenly over the state store's partitions.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.evaluation import computed_once
 from ticketloom.functions.labels import is_breached
 from ticketloom.functions.rounding import percent
-from ticketloom.operators.cleaning import read_values
-from ticketloom.operators.repeats import changed_bursts
-from ticketloom.schemas import LONG, TEXT, TIME, schema
-from ticketloom.sources.loads import LoadFolder
+from ticketloom.operators.changes import ADDED, REMOVED
+from ticketloom.operators.cleaning import STANDARD_RULES, CleaningRules, read_values
+from ticketloom.operators.joins import possibly_matching
+from ticketloom.operators.repeats import count_incidents, joined_bursts
+from ticketloom.operators.time_spans import DAYS, shares_a_day_with, with_days
+from ticketloom.schemas import LONG, TEXT, TIME, pick, schema
+from ticketloom.sources.loads import LoadLog
+from ticketloom.sources.scratch import materialize
 from ticketloom.streaming.job import StreamJob
 
+_OPENING = schema(user_id=TEXT, incident_id=TEXT, opened_at=TIME)
+_BURST = schema(user_id=TEXT, burst_start=TIME, burst_end=TIME, incidents=LONG, **DAYS)
+
+
+def _newest_counts(updates: DataFrame) -> DataFrame:
+    """Each window's newest counts, which are its greatest because counts only grow."""
+    counts = [F.max(name).alias(name) for name in ("incidents", "breached")]
+    return updates.groupBy("window_start", "priority").agg(*counts)
+
+
+def _standing(bursts: DataFrame) -> DataFrame:
+    """The signed bursts that were not taken back."""
+    return bursts.groupBy(*_BURST.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0)
+
 
 class BreachWindowStream(StreamJob):
     """Counts distinct incidents, and those flagged as breached, per priority and sliding window."""
@@ -23,17 +41,23 @@ class BreachWindowStream(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: str = "24 hours",
+        slide: str = "6 hours",
+        rules: CleaningRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder)
         self.length = length
         self.slide = slide
+        self.rules = rules
         counts = schema(window_start=TIME, priority=TEXT, incidents=LONG, breached=LONG)
-        self._updates = LoadFolder(spark, f"{folder}/windows", counts)
+        self._updates = LoadLog(spark, f"{folder}/windows", counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = ["updated_at", "incident_id", "priority", "sla_breached"]
-        messages = computed_once(read_values(stream).select(*columns))
+        messages = computed_once(read_values(stream, self.rules).select(*columns))
         # Streams have no distinct count, so an incident passes once per window and count.
         counts = F.when(is_breached(), F.lit([False, True])).otherwise(F.lit([False]))
         as_breach = F.col("as_breach")
@@ -52,54 +76,64 @@ class BreachWindowStream(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self._updates.write(batch, number)
+        self._updates.append(batch, number)
+
+    def compact(self) -> None:
+        self._updates.compact(_newest_counts)
 
     def result(self) -> DataFrame:
-        """Each window's newest counts, which are its greatest because counts only grow."""
-        return (
-            self._updates.read()
-            .groupBy("window_start", "priority")
-            .agg(F.max("incidents").alias("incidents"), F.max("breached").alias("breached"))
-            .withColumn("breach_rate_pct", percent(F.col("breached"), F.col("incidents")))
-        )
+        rate = percent(F.col("breached"), F.col("incidents"))
+        return _newest_counts(self._updates.read()).withColumn("breach_rate_pct", rate)
 
 
 class BurstStream(StreamJob):
     """Finds runs of at least `min_incidents` by one user with no gap over `max_gap_minutes`.
 
     Spark's session windows would hold a user in one task and cannot count distinct incidents. Here
-    each batch looks at its users' stored openings and writes the bursts that it made or extended.
+    openings and bursts are stored in time order. A batch reads the bursts within a gap of its own
+    days, takes back those that it extends or joins, and recounts them from their days' openings.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_gap_minutes: int = 30, min_incidents: int = 3
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_gap_minutes: int = 30,
+        min_incidents: int = 3,
+        rules: CleaningRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder)
         self.max_gap_minutes = max_gap_minutes
         self.min_incidents = min_incidents
-        openings = schema(user_id=TEXT, incident_id=TEXT, opened_at=TIME)
-        bursts = schema(user_id=TEXT, burst_start=TIME, burst_end=TIME, incidents=LONG)
-        self._openings = LoadFolder(spark, f"{folder}/openings", openings)
-        self._bursts = LoadFolder(spark, f"{folder}/bursts", bursts)
+        self.rules = rules
+        self.openings = LoadLog(spark, f"{folder}/openings", pick(_OPENING, _OPENING.names, **DAYS))
+        self._bursts = LoadLog(spark, f"{folder}/bursts", pick(_BURST, _BURST.names, sign=LONG))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        openings = computed_once(read_values(stream).select(*self._openings.schema.names))
+        openings = computed_once(read_values(stream, self.rules).select(*_OPENING.names))
         return openings.dropna().dropDuplicates()
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        self._openings.write(batch, number)
-        new = self._openings.read([number])
-        earlier = self._openings.read([load for load in self._openings.loads() if load < number])
-        bursts = changed_bursts(new, earlier, self.max_gap_minutes * 60)
-        self._bursts.write(bursts.where(F.col("incidents") >= self.min_incidents), number)
+        dated = with_days(batch, "opened_at", "opened_at")
+        self.openings.append(dated.sortWithinPartitions("opened_at"), number)
+        if self._bursts.last_load() >= number:
+            return
+        new, gap = self.openings.appended.read([number]), self.max_gap_minutes * 60
+        is_near = shares_a_day_with(with_days(new, "opened_at", "opened_at", gap))
+        near = _standing(possibly_matching(self._bursts.read().where(is_near), new, ["user_id"]))
+        parts = materialize(joined_bursts(new, near, gap), "burst-parts")
+
+        is_inside = shares_a_day_with(with_days(parts, "burst_start", "burst_end"))
+        counted = count_incidents(parts, self.openings.read().where(is_inside), gap)
+        replaced = parts.dropna().select("user_id", "first", "last", "incidents", F.lit(REMOVED))
+        changes = counted.withColumn("sign", F.lit(ADDED)).union(replaced)
+        dated = with_days(changes, "burst_start", "burst_end")
+        self._bursts.append(dated.sortWithinPartitions("burst_start"), number)
+
+    def compact(self) -> None:
+        self.openings.compact(lambda rows: rows.orderBy("opened_at", "incident_id"))
+        self._bursts.compact(lambda rows: _standing(rows).orderBy("burst_start", "user_id"))
 
     def result(self) -> DataFrame:
-        """The stored bursts, less those that a later opening grew or joined into a larger one."""
-        widest_first = (
-            Window.partitionBy("user_id")
-            .orderBy("burst_start", F.desc("burst_end"), F.desc("incidents"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        covered = F.max("burst_end").over(widest_first) >= F.col("burst_end")
-        bursts = self._bursts.read().withColumn("covered", covered)
-        return bursts.where(~F.col("covered").eqNullSafe(True)).drop("covered")
+        large = self._bursts.read().where(F.col("incidents") >= self.min_incidents)
+        return _standing(large).drop("sign", *DAYS)

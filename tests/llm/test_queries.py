@@ -12,7 +12,9 @@ from tests.llm import test_substring_dedup, test_tokenizers
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import run_sql
 from ticketloom.llm import queries
+from ticketloom.llm.__main__ import main
 from ticketloom.llm.tables import store
+from ticketloom.llm.training_order import read_layout
 
 
 def sha256(content: str | bytes) -> str:
@@ -56,8 +58,14 @@ def test_token_queries(spark, tables, texts):
         (n, len(ids), sha256(",".join(map(str, ids))), sha256(texts[n]))
         for n, ids in enumerate(tokens)
     ]
-    written = queries.training_order(spark, str(tables)).agg(F.sum("n_tokens")).first()[0]
-    assert written == sum(map(len, tokens)) + len(texts)
+
+
+def test_the_command_line_keeps_the_shards_and_their_index(spark, tables, texts, tmp_path):
+    main(["training_order", "--tables", str(tables), "--output", str(tmp_path)])
+    tokens = sum(len(ids) + 1 for ids in test_tokenizers.expected_ids(test_tokenizers.BYTES, texts))
+    index = spark.read.parquet(f"{tmp_path}/training_order.parquet")
+    assert index.agg(F.sum("n_tokens")).first()[0] == tokens
+    assert read_layout(f"{tmp_path}/shards").n_tokens == tokens
 
 
 def test_unruled_urls_are_blocked_by_their_hosts(spark, data_dir):

@@ -52,12 +52,12 @@ def severity_model(spark: SparkSession, tables: str) -> SeverityModel:
     return fit_severity_model(read_table(spark, tables, "documents"), grades, top_grades=3)
 
 
-def training_order(spark: SparkSession, tables: str) -> DataFrame:
-    """Write all tokens to shuffled binary shards in a scratch folder; one row per slot."""
+def training_order(spark: SparkSession, tables: str, shards: str | None = None) -> DataFrame:
+    """One row per slot, after all tokens were written to `shards` or else a scratch folder."""
     return write_training_order(
         read_table(spark, tables, "documents"),
         RankFileEncoder(tokenizer_file("byte_bpe_50k.tiktoken")),
-        scratch_folder(spark, "training-order"),
+        shards or scratch_folder(spark, "training-order"),
         key="epoch-0",
         sequence_length=CONTEXT_TOKENS,
     )

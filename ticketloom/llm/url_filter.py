@@ -68,13 +68,12 @@ def _host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     """
     total = counts.agg(F.sum("count")).first()[0] or 0
     hosts = hosts.withColumns({"digest": F.unhex(F.md5("host")), "names": letter_runs("host")})
-    start, letters = F.col("start"), F.length("name")
+    from_each_letter = F.lit(rf"(?=(\p{{L}}{{1,{LONGEST_WORD}}}))")
+    longest = F.explode(F.regexp_extract_all(F.lower("host"), from_each_letter, 1))
     substrings = (
-        hosts.select("digest", F.explode("names").alias("name"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), letters)))
-        .select("digest", F.substring("name", start, LONGEST_WORD).alias("name"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), letters)))
-        .select("digest", F.left("name", "length").alias("word"))
+        hosts.select("digest", longest.alias("letters"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("letters"))))
+        .select("digest", F.left("letters", "length").alias("word"))
     )
     found = Lookup(counts, ["word"]).joined_to(substrings)
     known = found.groupBy("digest").agg(F.collect_set(F.struct("word", "count")).alias("known"))

@@ -107,9 +107,12 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkMemo:
-    """What a worker has already computed for chunks; the first `capacity` met are remembered."""
+    """What a worker has already computed for chunks.
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 750_000):
+    It remembers the first `capacity` bytes of distinct chunks, among which the frequent ones are.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 10 * 2**20):
         self._compute = compute
         self._capacity = capacity
         self._chunks = pa.array([], pa.binary())
@@ -121,5 +124,6 @@ class ChunkMemo:
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
         new = [chunk.decode(errors="replace") for chunk in coded.dictionary[known:].to_pandas()]
         values = pa.concat_arrays([*self._values, self._compute(new)])
-        self._chunks, self._values = coded.dictionary[: self._capacity], [values[: self._capacity]]
+        kept = np.searchsorted(bytes_of(coded.dictionary)[1], self._capacity, "right") - 1
+        self._chunks, self._values = coded.dictionary[:kept], [values[:kept]]
         return values.take(coded.indices[known:])

@@ -80,14 +80,15 @@ class StoredReport(ABC):
 
     def _count_members(self, counted: int, load: int) -> None:
         if counted >= self.store.changes.last_snapshot():
-            changes = self._counted(self.store.changes.since(counted))
+            changes = self._counted(self.store.changes.since(counted, load))
             earlier = self.members.parts_with(changes)
             earlier = possibly_matching(earlier, changes, self.members.keys)
         else:
             # A snapshot hides what happened since, so all that was counted is taken back.
             earlier = self.members.read()
             undone = earlier.withColumns({name: -F.col(name) for name in self._sums.names})
-            changes = self._counted(self.store.changes.read()).unionByName(undone.drop("members"))
+            everything = self._counted(self.store.changes.read(load))
+            changes = everything.unionByName(undone.drop("members"))
         gains = member_changes(changes, earlier, self.keys, self.member, self.addends.names)
         self.members.append(gains, load, changes.count())
 

@@ -1,6 +1,7 @@
 """Parquet tables that are written in numbered loads, so that a stopped job can resume."""
 
 import logging
+import math
 import re
 from collections.abc import Callable, Sequence
 
@@ -138,19 +139,22 @@ class LoadLog:
         if self.last_load() > self.last_snapshot():
             self.replace(summed_up(self.read()), self.last_load(), self.read().count())
 
-    def since(self, load: int) -> DataFrame:
+    def _appended_folders(self, after: int, through: float) -> list[str]:
+        return [self.appended.folder(n) for n in self.appended.loads() if after < n <= through]
+
+    def since(self, load: int, through: float = math.inf) -> DataFrame:
         """The rows appended after `load`, which must not be older than the last snapshot."""
-        return self.appended.read([number for number in self.appended.loads() if number > load])
+        return self.appended.scan(self._appended_folders(load, through))
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self, through: float = math.inf) -> list[str]:
         """The last snapshot, if any, and the loads after it."""
         snapshot = self.last_snapshot()
-        later = [self.appended.folder(load) for load in self.appended.loads() if load > snapshot]
+        later = self._appended_folders(snapshot, through)
         return later if snapshot == NO_LOAD else [self._snapshots.folder(snapshot), *later]
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.appended.scan(self.live_folders())
+    def read(self, through: float = math.inf) -> DataFrame:
+        """All rows, or for a reader who runs beside the next load, those up to load `through`."""
+        return self.appended.scan(self.live_folders(through))
 
     def parts_with(self, wanted: DataFrame) -> DataFrame:
         """The rows of just those parts in which one of the keys of `wanted` would lie."""

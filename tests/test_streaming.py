@@ -88,17 +88,18 @@ def test_a_late_opening_joins_two_bursts(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
 
 
-def test_a_batch_of_openings_reads_only_the_days_near_it(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("minutes", [60, 20], ids=["many bursts", "one endless burst"])
+def test_a_batch_of_openings_reads_only_the_days_near_it(spark, tmp_path, monkeypatch, minutes):
     monkeypatch.setattr(LoadFolder, "rows_per_page", 100)
 
-    def cost(days: int) -> int:
-        times = [datetime(2025, 7, 1) - timedelta(hours=hours) for hours in range(24 * days)]
+    def cost(size: int) -> int:
+        times = [datetime(2025, 7, 1) - n * timedelta(minutes=minutes) for n in range(size)]
         rows = messages({"opened_at": str(time)} for time in [datetime(2025, 7, 1, 0, 9), *times])
-        job, landing = BurstStream(spark, f"{tmp_path}/{days}/out"), tmp_path / str(days) / "in"
+        job, landing = BurstStream(spark, f"{tmp_path}/{size}/out"), tmp_path / str(size) / "in"
         deliver(spark, job, landing, rows[1:])
         return rows_read(spark, lambda: deliver(spark, job, landing, rows[:1]))
 
-    assert cost(days=500) < 2 * cost(days=50)
+    assert cost(12_000) < 2 * cost(1_200)
 
 
 def test_a_batch_of_new_incidents_does_not_read_the_store(spark, tmp_path):

@@ -88,7 +88,9 @@ def joined_bursts(new: DataFrame, bursts: DataFrame, max_gap_seconds: int) -> Da
     `first` to `last`, of the bursts that got an opening. Only stored ones have `incidents`.
     """
     slots = new.groupBy("user_id", _slot("opened_at", max_gap_seconds).alias("slot")).agg(
-        F.min("opened_at").alias("first"), F.max("opened_at").alias("last")
+        F.min("opened_at").alias("first"),
+        F.max("opened_at").alias("last"),
+        F.count("*").alias("openings"),
     )
     stored = bursts.withColumnsRenamed({"burst_start": "first", "burst_end": "last"})
     in_order = Window.partitionBy("user_id").orderBy("first", "last")
@@ -101,21 +103,25 @@ def joined_bursts(new: DataFrame, bursts: DataFrame, max_gap_seconds: int) -> Da
         .withColumn("burst_start", F.max("start").over(in_order))
         .withColumns({"burst_end": F.max("last").over(burst), "new": F.count("slot").over(burst)})
         .where(F.col("new") > 0)
-        .select("user_id", "first", "last", "incidents", "burst_start", "burst_end")
+        .select("user_id", "first", "last", "openings", "incidents", "burst_start", "burst_end")
     )
 
 
-def count_incidents(bursts: DataFrame, openings: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """The distinct `incidents` of each of the stored bursts, whose openings must all be given.
+def count_incidents(parts: DataFrame, repeated: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The `openings` and distinct `incidents` of each burst that the stored `parts` make up.
 
-    No two bursts of a user share a time slot, so a long burst is joined slot by slot.
+    The two differ only by incidents with several openings, which `repeated` must list. No two
+    bursts of a user share a time slot, so a long burst meets these slot by slot.
     """
-    slots = F.sequence(_slot("burst_start", max_gap_seconds), _slot("burst_end", max_gap_seconds))
     bounds = ["user_id", "burst_start", "burst_end"]
-    by_slot = bursts.select(*bounds).distinct().withColumn("slot", F.explode(slots))
-    return (
-        Lookup(by_slot, ["user_id", "slot"])
-        .joined_to(openings.withColumn("slot", _slot("opened_at", max_gap_seconds)))
+    bursts = parts.groupBy(*bounds).agg(F.sum("openings").alias("openings"))
+    slots = F.sequence(_slot("burst_start", max_gap_seconds), _slot("burst_end", max_gap_seconds))
+    surplus = (
+        Lookup(bursts.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
+        .joined_to(repeated.distinct().withColumn("slot", _slot("opened_at", max_gap_seconds)))
         .groupBy(*bounds)
-        .agg(F.count_distinct("incident_id").alias("incidents"))
+        .agg((F.count("*") - F.count_distinct("incident_id")).alias("surplus"))
     )
+    incidents = F.col("openings") - F.coalesce("surplus", F.lit(0))
+    counted = bursts.join(surplus, bounds, "left")
+    return counted.select(*bounds, "openings", incidents.alias("incidents"))

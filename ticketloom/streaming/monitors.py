@@ -21,7 +21,9 @@ from ticketloom.sources.scratch import materialize
 from ticketloom.streaming.job import StreamJob
 
 _OPENING = schema(user_id=TEXT, incident_id=TEXT, opened_at=TIME)
-_BURST = schema(user_id=TEXT, burst_start=TIME, burst_end=TIME, incidents=LONG, **DAYS)
+_BURST = schema(
+    user_id=TEXT, burst_start=TIME, burst_end=TIME, openings=LONG, incidents=LONG, **DAYS
+)
 
 
 def _newest_counts(updates: DataFrame) -> DataFrame:
@@ -90,10 +92,13 @@ class BurstStream(StreamJob):
     """Finds runs of at least `min_incidents` by one user with no gap over `max_gap_minutes`.
 
     Spark's session windows would hold a user in one task and cannot count distinct incidents. Here
-    openings and bursts are stored in time order. A batch reads the bursts within a gap of its own
-    days, takes back those that it extends or joins, and recounts them from their days' openings.
+    bursts are stored in time order. A batch reads those within a gap of its own days, takes back
+    the ones that it extends or joins, and adds up their openings. Keyed state names the incidents
+    that were opened at several times, and only their openings are stored, to be counted once.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -106,34 +111,48 @@ class BurstStream(StreamJob):
         self.max_gap_minutes = max_gap_minutes
         self.min_incidents = min_incidents
         self.rules = rules
-        self.openings = LoadLog(spark, f"{folder}/openings", pick(_OPENING, _OPENING.names, **DAYS))
+        repeated = pick(_OPENING, _OPENING.names, **DAYS)
+        self._repeated = LoadLog(spark, f"{folder}/repeated", repeated)
         self._bursts = LoadLog(spark, f"{folder}/bursts", pick(_BURST, _BURST.names, sign=LONG))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         openings = computed_once(read_values(stream, self.rules).select(*_OPENING.names))
-        return openings.dropna().dropDuplicates()
+        new = openings.dropna().dropDuplicates().withColumn("is_repeated", F.lit(False))
+        # An incident with several openings also passes on the one that came in its first batch.
+        incidents = (
+            openings.dropna()
+            .withColumn("batch", F.current_timestamp())
+            .groupBy("user_id", "incident_id")
+            .agg(
+                F.min_by("opened_at", "batch").alias("opened_at"),
+                (F.min("opened_at") != F.max("opened_at")).alias("is_repeated"),
+            )
+        )
+        return new.union(incidents.where("is_repeated"))
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        dated = with_days(batch, "opened_at", "opened_at")
-        self.openings.append(dated.sortWithinPartitions("opened_at"), number)
+        rows, gap = materialize(batch, "openings"), self.max_gap_minutes * 60
         if self._bursts.last_load() >= number:
             return
-        new, gap = self.openings.appended.read([number]), self.max_gap_minutes * 60
+        new, firsts = rows.where("NOT is_repeated"), rows.where("is_repeated")
+        repeated = firsts.union(new.join(firsts, ["user_id", "incident_id"], "left_semi"))
+        dated = with_days(repeated, "opened_at", "opened_at")
+        self._repeated.append(dated.sortWithinPartitions("opened_at"), number)
+
         is_near = shares_a_day_with(with_days(new, "opened_at", "opened_at", gap))
         near = _standing(possibly_matching(self._bursts.read().where(is_near), new, ["user_id"]))
         parts = materialize(joined_bursts(new, near, gap), "burst-parts")
-
         is_inside = shares_a_day_with(with_days(parts, "burst_start", "burst_end"))
-        counted = count_incidents(parts, self.openings.read().where(is_inside), gap)
-        replaced = parts.dropna().select("user_id", "first", "last", "incidents", F.lit(REMOVED))
+        counted = count_incidents(parts, self._repeated.read().where(is_inside), gap)
+        replaced = parts.dropna().drop("burst_start", "burst_end").select("*", F.lit(REMOVED))
         changes = counted.withColumn("sign", F.lit(ADDED)).union(replaced)
         dated = with_days(changes, "burst_start", "burst_end")
         self._bursts.append(dated.sortWithinPartitions("burst_start"), number)
 
     def compact(self) -> None:
-        self.openings.compact(lambda rows: rows.orderBy("opened_at", "incident_id"))
+        self._repeated.compact(lambda rows: rows.distinct().orderBy("opened_at", "incident_id"))
         self._bursts.compact(lambda rows: _standing(rows).orderBy("burst_start", "user_id"))
 
     def result(self) -> DataFrame:
         large = self._bursts.read().where(F.col("incidents") >= self.min_incidents)
-        return _standing(large).drop("sign", *DAYS)
+        return _standing(large).select("user_id", "burst_start", "burst_end", "incidents")

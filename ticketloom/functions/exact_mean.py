@@ -16,10 +16,16 @@ _WHOLE = "decimal(38, 0)"
 _BASE = f"{10**BAND_DIGITS}BD"
 
 
+def _is_hundredths(value: str) -> str:
+    """Whether a value has at most two decimals, as nearly all do, and so needs no printing."""
+    return f"(abs({value}) < 1e12 AND rint({value} * 100) / 100 = {value})"
+
+
 def _band(value: str) -> str:
-    """The highest band whose unit divides a finite value, which prints at most 18 digits."""
+    """A band whose unit divides a finite value, which prints at most 18 digits."""
     exponent = f"coalesce(log10(least(abs({value}), 1e308)), 0)"
-    return f"cast(floor(({exponent} + 2 - 18) / {BAND_DIGITS}) AS int)"
+    by_size = f"cast(floor(({exponent} + 2 - 18) / {BAND_DIGITS}) AS int)"
+    return f"if(NOT {_is_hundredths(value)}, {by_size}, 0)"
 
 
 def magnitude_band(value: str) -> Column:
@@ -31,17 +37,19 @@ def band_sum(value: str) -> Column:
     """Aggregate: the count of one band's values and their sum, in its own unit and the next."""
     text = f"cast({value} AS string)"
     exponent = f"if(contains({text}, 'E'), cast(substring_index({text}, 'E', -1) AS int), 0)"
-    shift = f"{exponent} + 2 - {BAND_DIGITS} * {_band(value)}"
+    shift = f"cast({exponent} + 2 - {BAND_DIGITS} * {_band(value)} AS string)"
+    units = f"cast(concat(substring_index({text}, 'E', 1), 'E', {shift}) AS {_WHOLE})"
     is_finite = f"abs({value}) < double('inf')"
-    shifted = f"concat(substring_index({text}, 'E', 1), 'E', cast({shift} AS string))"
-    units = f"cast(if({is_finite}, {shifted}, null) AS {_WHOLE})"
-    return F.expr(
-        f"""struct(
-            count({value}) AS count,
-            sum(cast({units} % {_BASE} AS {_WHOLE})) AS low,
-            sum(cast({units} div {_BASE} AS {_WHOLE})) AS high,
-            sum(if({is_finite}, null, {value})) AS infinite
-        )"""
+
+    def total(usual: str, otherwise: str) -> Column:
+        cases = f"WHEN {_is_hundredths(value)} THEN {usual} WHEN {is_finite} THEN {otherwise}"
+        return F.expr(f"sum(cast(CASE {cases} END AS {_WHOLE}))")
+
+    return F.struct(
+        F.count(value).alias("count"),
+        total(f"bigint(rint({value} * 100))", f"{units} % {_BASE}").alias("low"),
+        total("null", f"{units} div {_BASE}").alias("high"),
+        F.expr(f"sum(if({is_finite}, null, {value}))").alias("infinite"),
     )
 
 

@@ -29,6 +29,7 @@ from ticketloom.schemas import CLEAN_INCIDENTS, REPORT_KEYS, REPORT_SCHEMAS
 from ticketloom.session import run_together
 from ticketloom.sources import exports
 from ticketloom.sources.csv_files import ARRIVAL_ORDER, skipped_files
+from ticketloom.sources.scratch import materialize, release
 from ticketloom.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -160,9 +161,16 @@ def report_on(
         summarize("totals", summaries.run_summary(clean))
 
     def retention() -> None:
-        long = report("retention_long", retention_long(clean))
-        wide = report("retention_wide", retention_wide(long))
-        summarize("retention_drop", retention_drop(wide).orderBy("cohort_month"))
+        long = materialize(retention_long(clean), "retention")
+        wide = retention_wide(long)
+        drops = retention_drop(wide).orderBy("cohort_month")
+        jobs = {
+            "long": partial(report, "retention_long", long),
+            "wide": partial(report, "retention_wide", wide),
+            "drops": partial(summarize, "retention_drop", drops),
+        }
+        run_together(spark, jobs)
+        release(long)
 
     def trend() -> None:
         months = report("monthly_trend", monthly_trend(clean))

@@ -1,12 +1,16 @@
 """CSV files archived in a table with one row per line: `file_name`, `line_no`, `line_text`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.csv_text import header_layout
 from ticketloom.operators.joins import Lookup
 from ticketloom.schemas import INCIDENT_COLUMNS
+from ticketloom.session import run_together
 from ticketloom.sources.csv_files import NAME_TABLE
+from ticketloom.sources.filesystem import glob
 from ticketloom.sources.scratch import materialize
 
 LINES_PER_PART = 100_000
@@ -27,6 +31,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     Each becomes a subfolder of parts that repeat its header, so no task writes a large file alone.
     Not every name can be a folder's, so a subfolder is named by a digest and the name kept as data.
     """
+    if glob(archive.sparkSession, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
     line_no, digest = F.col("line_no"), F.sha2("file_name", 256)
     part = F.format_string("%015d", F.floor(F.greatest(line_no, F.lit(0)) / lines_per_part))
     lines = archive.withColumn("part", part)
@@ -36,17 +42,21 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .join(archive.where(line_no == 1), "file_name", "left")
         .fillna({"line_no": 1, "line_text": ""})
     )
-    (
+    texts = (
         lines.where(line_no != 1)
         .unionByName(headers)
         .repartition("file_name", "part")
         .withColumn("file", digest)
         .sortWithinPartitions("file", "part", line_no != 1, line_no)
         .select("file", "part", "line_text")
-        .write.option("maxRecordsPerFile", 0)
+        .write.mode("append")
+        .option("maxRecordsPerFile", 0)
         .partitionBy("file", "part")
-        .text(folder, lineSep="\r\n")
     )
     entry = F.concat(F.lit("file="), digest).alias("entry")
     names = archive.select("file_name").distinct().select(entry, "file_name")
-    names.write.parquet(f"{folder}/{NAME_TABLE}")
+    jobs = {
+        "texts": partial(texts.text, folder, lineSep="\r\n"),
+        "names": partial(names.write.parquet, f"{folder}/{NAME_TABLE}"),
+    }
+    run_together(archive.sparkSession, jobs)

@@ -18,17 +18,24 @@ from ticketloom.llm.arrays import offsets_of, run_heads
 from ticketloom.session import not_chosen
 
 # Spark's default of 64 MiB is too much for steps that hold several numbers for each byte of text.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+# Workers outlive their tasks, so they should hand freed memory back instead of pooling it.
+WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(16 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(32 * 2**20),
+}
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches, and let workers that share this file system import the library."""
+    """Bound the workers' memory, and let those that share this file system import the library."""
     for key, value in not_chosen(spark, BATCH_SETTINGS).items():
         spark.conf.set(key, value)
     environment = spark.sparkContext.environment
+    environment.update(WORKER_ENVIRONMENT | environment)
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     paths.append(str(Path(ticketloom.__file__).parent.parent))
     environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))

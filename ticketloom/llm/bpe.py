@@ -33,7 +33,7 @@ class CompatiblePairs(dict[int, bool]):
     `capacity` are kept.
     """
 
-    capacity = 2**19
+    capacity = 2**17
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()

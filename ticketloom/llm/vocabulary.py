@@ -112,7 +112,7 @@ class ChunkMemo:
     It remembers the first `capacity` bytes of distinct chunks, among which the frequent ones are.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 10 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 3 * 2**20):
         self._compute = compute
         self._capacity = capacity
         self._chunks = pa.array([], pa.binary())

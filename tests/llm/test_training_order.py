@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,13 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from ticketloom.llm.rank_file import RankFileEncoder
-from ticketloom.llm.training_order import permute, read_layout, read_sequences, write_training_order
+from ticketloom.llm.training_order import (
+    damaged_slots,
+    permute,
+    read_layout,
+    read_sequences,
+    write_training_order,
+)
 from ticketloom.llm.vocabulary import tokenizer_file
 
 LENGTH, PER_SHARD = 16, 50
@@ -74,6 +81,27 @@ def test_reading_resumes_at_any_slot(written):
         assert [sequence.tolist() for sequence in read_sequences(folder, slot)] == everything[slot:]
 
 
+def test_several_trainers_share_the_remaining_slots(written):
+    everything = [sequence.tolist() for sequence in read_sequences(written[0])]
+    for first in (7, 8, 9):
+        own = [sequence.tolist() for sequence in read_sequences(written[0], first, step=3)]
+        assert own == everything[first::3]
+
+
+def test_damage_is_found_and_never_read_past(spark, written, tmp_path):
+    assert damaged_slots(spark, written[0]).isEmpty()
+    # Damage made up for the test: a flipped bit, a shard cut short and a shard left out.
+    copy = tmp_path / "copy"
+    shutil.copytree(written[0], copy, ignore=shutil.ignore_patterns("shard-000002.bin"))
+    first, second = shard_bytes(copy)[:2]
+    (copy / "shard-000000.bin").write_bytes(bytes([first[0] ^ 1]) + first[1:])
+    (copy / "shard-000001.bin").write_bytes(second[: -2 * LENGTH])
+    damaged = sorted(row["slot"] for row in damaged_slots(spark, str(copy)).collect())
+    assert damaged == [0, *range(2 * PER_SHARD - 1, 3 * PER_SHARD)]
+    with pytest.raises(OSError, match=f"slot {2 * PER_SHARD - 1} "):
+        list(read_sequences(str(copy)))
+
+
 def test_files_do_not_depend_on_partitions_or_waves(spark, encoder, written, tmp_path):
     rows = documents(spark, TEXTS[::-1], IDS[::-1]).repartition(7)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -12,17 +12,17 @@ front to back and resumes at any slot with one seek. The folder holds:
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.evaluation import computed_once
@@ -247,12 +247,51 @@ def read_layout(folder: str) -> Layout:
         return Layout(**json.loads(stream.read()))
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in training order from `first_slot` on. A trainer needs no Spark for this."""
-    layout, (files, path) = read_layout(folder), _locate(folder)
-    first_shard, row = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
-    for shard in range(first_shard, layout.n_shards):
-        with files.open_input_file(f"{path}/{_shard_name(shard)}") as file:
-            file.seek(row * layout.stride if shard == first_shard else 0)
-            while sequence := file.read(layout.stride):
-                yield np.frombuffer(sequence, layout.token_type)
+def _read_slots(folder: str, layout: Layout, slots: Iterable[int]) -> Iterator[tuple[int, bytes]]:
+    """Each slot with its bytes, of which a shard that is cut short or missing has too few."""
+    files, path = _locate(folder)
+    for shard, own in groupby(slots, lambda slot: slot // layout.sequences_per_shard):
+        try:
+            file = files.open_input_file(f"{path}/{_shard_name(shard)}")
+        except FileNotFoundError:
+            file = pa.BufferReader(b"")
+        with file:
+            size = file.size()
+            for slot in own:
+                offset = slot % layout.sequences_per_shard * layout.stride
+                yield slot, file.read_at(layout.stride, offset) if offset < size else b""
+
+
+def read_sequences(folder: str, first_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """Every `step`th sequence in training order from `first_slot` on, without Spark.
+
+    Of n trainers that have consumed c sequences between them, number k reads from slot c + k in
+    steps of n. A slot that is not whole is an error, since skipping it would shift the order.
+    """
+    if first_slot < 0 or step < 1:
+        raise ValueError("slots are read forward, from 0 at the earliest")
+    layout = read_layout(folder)
+    for slot, content in _read_slots(folder, layout, range(first_slot, layout.n_sequences, step)):
+        if len(content) < layout.stride:
+            raise OSError(f"the shard of slot {slot} in {folder} is missing or cut short")
+        yield np.frombuffer(content, layout.token_type)
+
+
+def _checked_slots(folder: str, layout: Layout, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        contents = _read_slots(folder, layout, batch["slot"].to_pylist())
+        found = [hashlib.sha256(content).hexdigest() for _, content in contents]
+        yield dict(zip(batch.column_names, batch.columns), found=found)
+
+
+def damaged_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder's index whose bytes no longer have their checksum, as after a bad copy.
+
+    Only the index is shuffled. Each shard is read once, front to back, by one task.
+    """
+    folder = qualified(spark, folder)
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+    by_shard = index.repartition("shard").sortWithinPartitions("slot")
+    check = partial(_checked_slots, folder, read_layout(folder))
+    checked = map_batches(by_shard, check, f"{INDEX_SCHEMA}, found string")
+    return checked.where(F.col("found") != F.col("sha256")).drop("found")

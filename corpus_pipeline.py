@@ -6,6 +6,8 @@ whole, and no documents give no documents. From line deduplication on, rows that
 once; rows without an id are compared with nothing and stay.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ticketloom.llm.decontamination import drop_contaminated
 from ticketloom.llm.jaccard_join import drop_near_duplicates
 from ticketloom.llm.line_dedup import drop_repeated_lines
 from ticketloom.llm.queries import BYTE_TOKENIZER, severity_model
+from ticketloom.llm.stages import files_version, run_stages
 from ticketloom.llm.tables import store
 from ticketloom.llm.vocabulary import tokenizer_file
 from ticketloom.sources.scratch import release
@@ -70,3 +73,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         spent, docs = docs, store(stage(spark, docs, sf_dir), name)
         release(spent)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """As `run`, but each stage's table is kept in `folder` and returned under the stage's name.
+
+    Called again after a stop, it goes on after the last finished stage. It starts over if a file of
+    the input tables has changed. After a change to the stages or the tokenizer, use a new folder.
+    """
+    inputs = [read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    return run_stages(inputs[0], stages, folder, files_version(inputs))

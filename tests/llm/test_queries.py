@@ -115,3 +115,11 @@ def test_the_pipeline_on_empty_tables(spark, planted, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{planted[0]}/{name}").limit(0).write.parquet(str(tmp_path / name))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_resumable_run_keeps_each_stage_and_repeats_none(spark, planted, tmp_path):
+    first, second = (corpus_pipeline.run_resumably(spark, planted[0], str(tmp_path)) for _ in "12")
+    assert list(first) == [name for name, _ in corpus_pipeline.STAGES]
+    assert all(set(first[name].inputFiles()) == set(second[name].inputFiles()) for name in first)
+    kept = {row["doc_id"] for row in second["bpe"].select("doc_id").collect()}
+    assert kept == {None, *range(40), 60, 61, 64, 65, 66}

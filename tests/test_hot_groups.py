@@ -70,6 +70,17 @@ def test_the_key_filter_loses_no_match_and_passes_few_others(spark):
     assert passed.count() < 1010
 
 
+@pytest.mark.parametrize("n_keys, most_others", [(0, 0), (1000, 0.01), (4000, 0.2), (20_000, 1)])
+def test_the_key_filter_suits_its_load_and_is_not_sent_when_full(
+    spark, monkeypatch, n_keys, most_others
+):
+    monkeypatch.setattr("ticketloom.operators.joins.FILTER_WORDS", 256)
+    passed = possibly_matching(spark.range(n_keys + 50_000), spark.range(n_keys), ["id"])
+    matches, total = passed.agg(F.count_if(F.col("id") < n_keys), F.count("*")).first()
+    assert matches == n_keys and total - matches <= most_others * 50_000
+    assert ("Broadcast" in plan_of(passed)) == (most_others < 1)
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(Lookup, "broadcast_bytes", 0)

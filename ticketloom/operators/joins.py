@@ -1,15 +1,18 @@
 """Ways to bring tables together whose cost does not depend on a lucky size."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.hot_keys import HOT_KEY_ROWS, hot_key_test
 
 # The key filter has at most this many 64-bit words, whatever it is built from.
 FILTER_WORDS = 2**22
+# A key sets at most this many bits, all in one word.
+FILTER_HASHES = 4
 
 
 class Lookup:
@@ -49,15 +52,25 @@ def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stacked.groupBy(*by).agg(*values)
 
 
-def possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int | None = None
+) -> DataFrame:
     """Every row whose keys occur in `wanted`, nulls included, and some others, without a shuffle.
 
-    `wanted` is broadcast as a one-hash Bloom filter of at most `FILTER_WORDS` rows. The more keys
-    it has, the more unwanted rows pass, so the caller must still match on the keys themselves.
+    The wanted keys are counted, unless the caller knows that there are at most `n_keys`, and
+    broadcast as a Bloom filter with as many hashes as suit their number. If they would fill the
+    filter, none is sent and all rows pass. So the caller must still match on the keys themselves.
     """
     key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, 64).cast("int"))
-    key_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    if n_keys is None:
+        n_keys = wanted.agg(F.approx_count_distinct(key_hash)).first()[0]
+    hashes = min(FILTER_HASHES, int(math.log(2) * 64 * FILTER_WORDS / max(n_keys, 1)))
+    if not hashes:
+        return rows
+    word = F.pmod(F.shiftright(key_hash, 6 * FILTER_HASHES), FILTER_WORDS)
+    places = (F.pmod(F.shiftright(key_hash, 6 * n), 64).cast("int") for n in range(hashes))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(Column.bitwiseOR, single_bits)
+    key_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
     return rows.join(F.broadcast(key_filter), passes, "left_semi")

@@ -64,7 +64,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """
     keyed = raw.withColumn("key", STANDARD_RULES.text("incident_id"))
     repeated = keyed.groupBy("key").agg(F.count("key").alias("rows")).where(F.col("rows") > 1)
-    copies = read_values(possibly_matching(keyed, repeated, ["key"]))
+    copies = read_values(possibly_matching(keyed, materialize(repeated, "repeated-ids"), ["key"]))
 
     def name_if_differing(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)

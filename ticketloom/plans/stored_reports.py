@@ -81,16 +81,18 @@ class StoredReport(ABC):
     def _count_members(self, counted: int, load: int) -> None:
         if counted >= self.store.changes.last_snapshot():
             changes = self._counted(self.store.changes.since(counted, load))
+            n_changes = changes.count()
             earlier = self.members.parts_with(changes)
-            earlier = possibly_matching(earlier, changes, self.members.keys)
+            earlier = possibly_matching(earlier, changes, self.members.keys, n_changes)
         else:
             # A snapshot hides what happened since, so all that was counted is taken back.
             earlier = self.members.read()
             undone = earlier.withColumns({name: -F.col(name) for name in self._sums.names})
             everything = self._counted(self.store.changes.read(load))
             changes = everything.unionByName(undone.drop("members"))
+            n_changes = changes.count()
         gains = member_changes(changes, earlier, self.keys, self.member, self.addends.names)
-        self.members.append(gains, load, changes.count())
+        self.members.append(gains, load, n_changes)
 
     def refresh(self, load: int | None = None) -> None:
         """Apply the store's loads that the reports do not reflect yet, up to `load` or the last."""

@@ -16,18 +16,19 @@ MAX_PLACES = 2**PLACE_BITS
 
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The suffix array by prefix doubling, and the ranks by 1, 2, 4, ... leading symbols."""
-    order, rank = np.empty(len(text), np.int64), np.empty(len(text), np.int64)
+    order, rank = np.empty(len(text), np.int64), np.empty(len(text), np.int32)
     tied = places = np.arange(len(text))
-    keys, levels = text, []
+    keys, levels = text << PLACE_BITS | np.roll(text, -1), [text.astype(np.int32)]
     while len(tied):
         keys = np.sort(keys << PLACE_BITS | places)
         order[tied] = places = keys & (MAX_PLACES - 1)
         heads = run_heads(keys >> PLACE_BITS)
-        rank[places] = ranks = np.maximum.accumulate(tied * heads)
+        ranks = np.maximum.accumulate(tied * heads)
+        rank[places] = ranks.astype(np.int32)
         open_rows = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         tied, places = tied[open_rows], places[open_rows]
-        keys = ranks[open_rows] << PLACE_BITS | rank[places + 2 ** len(levels)]
-        levels.append(rank.astype(np.int32))
+        keys = ranks[open_rows] << PLACE_BITS | rank[2 ** len(levels) :].take(places)
+        levels.append(rank.copy())
     return order, levels[:-1]
 
 
@@ -35,17 +36,33 @@ def _common_lengths(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> n
     """How many symbols the suffixes at the different places `a` and `b` start with in common."""
     lengths = np.zeros(len(a), np.int64)
     for level, rank in reversed(list(enumerate(levels))):
-        lengths += (rank[a + lengths] == rank[b + lengths]) * 2**level
+        lengths += (rank.take(a + lengths) == rank.take(b + lengths)) * 2**level
     return lengths
 
 
+class _RunFinder:
+    """One bit for each row that starts a run. Counting these is faster than a binary search."""
+
+    def __init__(self, run_starts: np.ndarray, n_rows: int):
+        bits = np.zeros(n_rows + -n_rows % 64, bool)
+        bits[run_starts] = True
+        self.words = np.packbits(bits, bitorder="little").view("<u8")
+        self.run_before = offsets_of(np.bitwise_count(self.words).astype(np.int64)) - 1
+
+    def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run that each row lies in, and whether the row is its first."""
+        word = rows >> 6
+        up_to_row = self.words.take(word) << (~rows & 63).view(np.uint64)
+        return self.run_before.take(word) + np.bitwise_count(up_to_row), up_to_row >= 2**63
+
+
 class RunLengthIndex:
     """The runs of the transform and their samples. Neither text nor suffix array is kept."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         count = len(offsets) - 1
         text = np.insert(data.astype(np.int64) + count, offsets[1:], np.arange(count))
-        if len(text) > MAX_PLACES:
+        if max(len(text), count + 256) > MAX_PLACES:
             raise ValueError(f"an index holds at most {MAX_PLACES} symbols")
         self.separators = offsets[1:] + np.arange(count)
         order, levels = _sorted_suffixes(text)
@@ -74,13 +91,15 @@ class RunLengthIndex:
         still_streaming = np.searchsorted(-sizes[rows], -np.arange(sizes.max()))
         place, match, length = self.separators[rows], self.separators[rows - 1], np.zeros_like(rows)
         matches, lengths = np.zeros((2, self.separators[-1] + 1), np.int64)
+        finder = _RunFinder(self.run_starts, len(matches))
+        by_run = np.stack([self.samples, self.sample_lengths, self.shifts], axis=1, dtype=np.int32)
         for count in still_streaming.tolist():
             rows, place = rows[:count], place[:count] - 1
-            run = self.run_starts.searchsorted(rows, "right") - 1
-            breaks = self.run_starts[run] == rows
-            matches[place] = match = np.where(breaks, self.samples[run], match[:count] - 1)
-            lengths[place] = length = np.where(breaks, self.sample_lengths[run], length[:count] + 1)
-            rows = rows + self.shifts[run]
+            run, breaks = finder.locate(rows)
+            sample, sample_length, shift = by_run.take(run, axis=0).T
+            matches[place] = match = np.where(breaks, sample, match[:count] - 1)
+            lengths[place] = length = np.where(breaks, sample_length, length[:count] + 1)
+            rows = rows + shift
         return matches, lengths
 
     def repeats(self, window: int) -> np.ndarray:

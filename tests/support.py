@@ -142,18 +142,25 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
-def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The rows that a job's tasks read from files and from shuffles, by the scheduler's counts."""
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """The scheduler's counts for each stage of a job."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
-    rows = 0
-    for number in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(number):
-            stage = context.statusStore().lastStageAttempt(number)
-            rows += stage.inputRecords() + stage.shuffleReadRecords()
-    return rows
+    numbers = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    return [context.statusStore().lastStageAttempt(number) for number in known]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a job's tasks read from files and from shuffles."""
+    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages_of(spark, job))
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that a job's tasks write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
 
 
 class Stopped(Exception):

@@ -70,7 +70,7 @@ class Eraser:
 
     def _remove(self, noted: DataFrame, load: int) -> None:
         current = self.loader.store.current().select("*", incident_digest())
-        self.loader.store.remove(Lookup(noted.dropna(), ["digest"]).joined_to(current), load)
+        self.loader.store.remove(Lookup(noted.dropna(), ["digest"]).matched(current), load)
 
     def _purge(self, requests: DataFrame) -> None:
         loader = self.loader

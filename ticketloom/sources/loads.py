@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
+from ticketloom.operators.joins import possibly_matching
 from ticketloom.sources.filesystem import OwnFolder, glob
 from ticketloom.sources.scratch import materialize, release
 
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 
 NO_LOAD = -1
 
+_INDEX = StructType().add("key_hash", IntegerType()).add("file_name", StringType())
+
 
 class LoadFolder:
     """A table with one subfolder `load=<n>` per load.
@@ -45,8 +48,10 @@ class LoadFolder:
     def folder(self, load: int) -> str:
         return f"{self.path}/load={load}"
 
-    def write(self, rows: DataFrame, load: int, partition_by: Sequence[str] = ()) -> None:
-        """Write `rows` with the table's types as one load."""
+    def write(
+        self, rows: DataFrame, load: int, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    ) -> None:
+        """Write `rows` with the table's types as one load, by default in files of any size."""
         self._written.setdefault(load, OwnFolder(self.spark, self.folder(load)))
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         (
@@ -55,6 +60,8 @@ class LoadFolder:
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("parquet.page.row.count.limit", self.rows_per_page)
+            .option("maxRecordsPerFile", rows_per_file)
+            .option("compression", "zstd")
             .partitionBy(*partition_by)
             .parquet(self.folder(load))
         )
@@ -178,3 +185,40 @@ class LoadLog:
                 if kept.count() < rows.count():
                     table.write(kept, load)
                 release(kept)
+
+
+class IndexedLog(LoadLog):
+    """A `LoadLog` for wide rows, which are written where they are instead of being dealt by key.
+
+    A large load is cut into files of `rows_per_part` rows. Only its index, which names the file for
+    the hash of each key, is dealt into parts. Looking keys up then reads one part of the index and
+    one file per key and load. The index lies inside its load's folder and so goes with it; a load
+    that a stop left without one is read whole.
+    """
+
+    def _index(self, folder: str) -> LoadLog:
+        return LoadLog(self.appended.spark, f"{folder}/_index", _INDEX, ["key_hash"])
+
+    def _key_hash(self) -> Column:
+        return F.hash(*self.keys).alias("key_hash")
+
+    def _write(self, table: LoadFolder, rows: DataFrame, load: int, size: int) -> None:
+        if size < self.rows_per_part:
+            super()._write(table, rows, load, size)
+        else:
+            table.write(rows, load, (), self.rows_per_part)
+            entries = table.read([load]).select(self._key_hash(), "_metadata.file_name")
+            self._index(table.folder(load)).append(entries, 0, size)
+
+    def _files_with(self, folder: str, hashes: DataFrame, n_keys: int) -> list[str]:
+        index = self._index(folder)
+        if not index.live_folders() or n_keys > len(glob(hashes.sparkSession, folder, "part-*")):
+            return [folder]
+        entries = possibly_matching(index.parts_with(hashes), hashes, index.keys, n_keys)
+        return [f"{folder}/{row[0]}" for row in entries.select("file_name").distinct().collect()]
+
+    def parts_with(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the files that may hold a key of `wanted`; of all, if keys outnumber them."""
+        hashes, n_keys = wanted.select(self._key_hash()), wanted.count()
+        found = [self._files_with(folder, hashes, n_keys) for folder in self.live_folders()]
+        return self.appended.scan([path for paths in found for path in paths])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import clean_frame, plan_of, stages_of
 from ticketloom.operators import quality, retention, slicers, trends
 from ticketloom.operators.cleaning import clean_incidents
 from ticketloom.operators.csv_records import parse_records
@@ -52,6 +52,17 @@ def test_the_cube_does_not_shuffle_its_copies(raw):
     assert after_copying[: after_copying.index("Exchange")].count("HashAggregate") == 3
 
 
+def test_the_cube_takes_more_tasks_for_more_copies(spark, monkeypatch):
+    monkeypatch.setattr(slicers, "COPIES_PER_TASK", 320, raising=False)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    users = 20 * tasks
+    cube = slicers.slicer_cube(clean_frame(spark, [{"user_id": f"u{n}"} for n in range(users)]))
+    cells = []
+    stages = stages_of(spark, lambda: cells.extend(cube.collect()))
+    assert [(cell.incidents, cell.users) for cell in cells] == [(users, users)] * 16
+    assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) == tasks
+
+
 @pytest.mark.parametrize(
     ("table", "step"),
     [

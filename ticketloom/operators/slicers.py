@@ -1,5 +1,6 @@
 """Dashboard filters: the rows and cards behind saved views, and a cube over the slicers."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import compress
@@ -18,6 +19,8 @@ from ticketloom.schemas import REPORT_INPUTS
 from ticketloom.sources.scratch import materialize
 
 SLICERS = ("cohort_month", "incident_month", "priority", "category")
+# The cube's copies that one task merges, which it holds in memory.
+COPIES_PER_TASK = 500_000
 
 # A view's lists of free-text values and the incident column that each one filters.
 _FREE_FILTERS = {"cohort_months": "cohort_month", "categories": "category", "locations": "location"}
@@ -73,7 +76,8 @@ def slicer_cube(clean: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame
 
     A cube with a distinct count would shuffle a copy of each row per subset. Here rows are first
     reduced to one per user and finest cell and placed by user, so the copies are made and merged
-    again within a task, and only finished cells are shuffled.
+    again within a task, and only finished cells are shuffled. The reduced rows are stored and
+    counted, and dealt to as many tasks as it takes to merge them without spilling.
     """
     hours = F.col("resolution_hrs_calc")
     addends = {
@@ -88,11 +92,13 @@ def slicer_cube(clean: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame
         name: F.when(F.getbit("subset", F.lit(position)) == 1, F.col(name))
         for position, name in enumerate(slicers)
     }
+    totals = [value.alias(name) for name, value in addends.items()]
+    finest = materialize(clean.groupBy("user_id", *slicers).agg(*totals), "user-cells")
+    needed = math.ceil(finest.count() * len(subsets) / COPIES_PER_TASK)
+    tasks = max(needed, clean.sparkSession.sparkContext.defaultParallelism)
+    by_user = finest.repartition(tasks, "user_id") if needed > 1 else finest.repartition("user_id")
     cells = (
-        clean.groupBy("user_id", *slicers)
-        .agg(*(value.alias(name) for name, value in addends.items()))
-        .repartition("user_id")
-        .withColumn("subset", F.explode(F.lit(list(subsets))))
+        by_user.withColumn("subset", F.explode(F.lit(list(subsets))))
         .withColumns(masked)
         .groupBy("user_id", "subset", *slicers)
         .agg(*sums)

@@ -14,12 +14,13 @@ from tests.support import (
     rows_of,
     stopping_in,
 )
+from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
 from ticketloom.operators.joins import Lookup
 from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_LATEST, FeedLoader
 from ticketloom.session import temporary_settings
 from ticketloom.sources.loads import LoadLog
-from ticketloom.sources.tables import replace_table, table_path
+from ticketloom.sources.tables import read_table, replace_table, table_path
 
 INCIDENTS, NOISE = 1_000, 500
 # Less than any shuffle of all rows can take, since their noise does not compress.
@@ -81,3 +82,17 @@ def test_a_load_that_a_stop_left_without_an_index_is_read_whole(spark, tmp_path,
     rows = loader.store.current().collect()
     assert len(rows) == INCIDENTS + 1
     assert versions_of(rows, "i0002") == [("i0002", "feed", 1)]
+
+
+def test_a_backfill_shuffles_only_incidents_with_several_versions(spark, tmp_path, extract, feed):
+    rules = STANDARD_RULES.extended(layouts=["M/d/yyyy H:m"])
+    loader = FeedLoader(spark, str(tmp_path), KEEP_LATEST, rules=rules)
+    assert bytes_shuffled(spark, lambda: loader.backfill(extract, feed)) < HALF_THE_STORE
+    rows = loader.store.current().collect()
+    assert len(rows) == INCIDENTS + 1
+    assert versions_of(rows, "i0001", "i0002") == [("i0001", "extract", 1), ("i0002", "feed", 1)]
+
+
+def test_cleaning_in_place_gives_the_same_rows(spark, awkward_dir):
+    raw = read_table(spark, str(awkward_dir), "incidents_raw")
+    assert_same_rows(clean_incidents(raw, in_place=True), clean_incidents(raw))

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators import feed_history
 from ticketloom.operators.aliases import respellings
-from ticketloom.operators.cleaning import STANDARD_RULES, read_values, with_month_and_hours
+from ticketloom.operators.cleaning import (
+    STANDARD_RULES,
+    clean_incidents,
+    read_values,
+    with_month_and_hours,
+)
 from ticketloom.operators.restatements import trend_restatements
 from ticketloom.operators.summaries import report_cells
 from ticketloom.plans.erasure import Eraser
@@ -18,7 +23,7 @@ from ticketloom.plans.feed_loads import (
 )
 from ticketloom.plans.reporting import CLEAN, export_path, load_exports
 from ticketloom.plans.stored_reports import ALL_REPORTS, StoredReport, StoredRetention, StoredTrend
-from ticketloom.queries.inputs import clean_rows, raw_rows
+from ticketloom.queries.inputs import raw_rows
 from ticketloom.schemas import REPORT_KEYS
 from ticketloom.sources.exports import read_records
 from ticketloom.sources.scratch import materialize, scratch_folder
@@ -96,7 +101,7 @@ def rule_change_backfill(spark: SparkSession, tables: str) -> DataFrame:
     folder = scratch_folder(spark, "backfill")
     extract, feed = raw_rows(spark, tables), _feed(spark, tables)
     FeedLoader(spark, folder, KEEP_LATEST).catch_up(extract, feed, max_loads=1)
-    discovered = materialize(respellings(clean_rows(spark, tables)), "respellings")
+    discovered = materialize(respellings(clean_incidents(extract, in_place=True)), "respellings")
     rules = STANDARD_RULES.extended(**EDITED_RULES, respellings=discovered)
     loader = FeedLoader(spark, folder, KEEP_LATEST, ALL_REPORTS, rules=rules)
     loader.backfill(extract, feed)

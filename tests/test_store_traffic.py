@@ -18,6 +18,7 @@ from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
 from ticketloom.operators.joins import Lookup
 from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_LATEST, FeedLoader
+from ticketloom.plans.reporting import CLEAN, load_exports
 from ticketloom.session import temporary_settings
 from ticketloom.sources.loads import LoadLog
 from ticketloom.sources.tables import read_table, replace_table, table_path
@@ -96,3 +97,11 @@ def test_a_backfill_shuffles_only_incidents_with_several_versions(spark, tmp_pat
 def test_cleaning_in_place_gives_the_same_rows(spark, awkward_dir):
     raw = read_table(spark, str(awkward_dir), "incidents_raw")
     assert_same_rows(clean_incidents(raw, in_place=True), clean_incidents(raw))
+
+
+def test_publishing_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
+    loader, folder = FeedLoader(spark, str(tmp_path), KEEP_LATEST), f"{tmp_path}/exports"
+    loader.catch_up(extract, feed)
+    assert bytes_shuffled(spark, lambda: loader.publish(folder)) < HALF_THE_STORE
+    exported = load_exports(spark, folder, [CLEAN])[CLEAN]
+    assert_same_rows(exported, loader.store.current().select(*exported.columns))

@@ -105,3 +105,21 @@ def test_publishing_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
     assert bytes_shuffled(spark, lambda: loader.publish(folder)) < HALF_THE_STORE
     exported = load_exports(spark, folder, [CLEAN])[CLEAN]
     assert_same_rows(exported, loader.store.current().select(*exported.columns))
+
+
+def loaded_rows(loader, extract, feed) -> list:
+    """The rows of a store that was filled and read without shuffling most of them."""
+    rows = []
+
+    def load_and_read() -> None:
+        loader.catch_up(extract, feed)
+        rows.extend(loader.store.current().collect())
+
+    assert bytes_shuffled(loader.spark, load_and_read) < HALF_THE_STORE
+    assert len(rows) == INCIDENTS + 1
+    return rows
+
+
+def test_upserting_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
+    rows = loaded_rows(FeedLoader(spark, str(tmp_path), KEEP_LATEST), extract, feed)
+    assert versions_of(rows, "i0001", "i0002") == [("i0001", "extract", 1), ("i0002", "feed", 1)]

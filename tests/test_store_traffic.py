@@ -17,7 +17,7 @@ from tests.support import (
 from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
 from ticketloom.operators.joins import Lookup
 from ticketloom.plans.erasure import Eraser
-from ticketloom.plans.feed_loads import KEEP_LATEST, FeedLoader
+from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
 from ticketloom.plans.reporting import CLEAN, load_exports
 from ticketloom.session import temporary_settings
 from ticketloom.sources.loads import LoadLog
@@ -123,3 +123,8 @@ def loaded_rows(loader, extract, feed) -> list:
 def test_upserting_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
     rows = loaded_rows(FeedLoader(spark, str(tmp_path), KEEP_LATEST), extract, feed)
     assert versions_of(rows, "i0001", "i0002") == [("i0001", "extract", 1), ("i0002", "feed", 1)]
+
+
+def test_appending_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
+    rows = loaded_rows(FeedLoader(spark, str(tmp_path), KEEP_FIRST), extract, feed)
+    assert versions_of(rows, "i0002", "new") == [("i0002", "extract", 2), ("new", "feed", 2)]

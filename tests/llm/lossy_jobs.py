@@ -7,6 +7,7 @@ It is a program of its own because a local session retries tasks only if it was
 
 import hashlib
 import json
+import os
 import sys
 from pathlib import Path
 from unittest.mock import patch
@@ -40,6 +41,8 @@ def with_losses(blocks: Path, losses: Path):
 
 def main(tables: str, folder: str, *names: str) -> None:
     blocks = Path(folder, "blocks")
+    # This variable, which a host may set, overrides `spark.local.dir`.
+    os.environ["SPARK_LOCAL_DIRS"] = str(blocks)
     settings = {
         "spark.master": "local[3, 4]",
         "spark.local.dir": str(blocks),

@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from ticketloom.llm import substring_dedup
 from ticketloom.llm.arrays import bytes_of
 from ticketloom.llm.run_length_index import RunLengthIndex
 from ticketloom.llm.substring_dedup import remove_repeated_strings
+from ticketloom.llm.tables import store
 
 passage = st.text("ab\0", min_size=1, max_size=40).map(str.encode)
 passages = st.lists(passage, min_size=1, max_size=6)
@@ -89,6 +91,23 @@ def test_it_matches_brute_force(spark, window, shard_bytes):
     assert result(rows, window, shard_bytes) == brute_force(texts, window)
 
 
+def test_a_common_line_does_not_cost_a_row_for_each_window_around_it(spark, monkeypatch):
+    source, anchors = random.Random(9), []
+    # Made-up pages: one line, shorter than a window, between random digits.
+    line = prose(source, 40)[:70]
+    texts = [f"{source.randbytes(50).hex()}{line}{source.randbytes(50).hex()}" for _ in range(300)]
+
+    def counting_store(rows, purpose):
+        table = store(rows, purpose)
+        if purpose == "anchors":
+            anchors.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "store", counting_store)
+    assert result(documents(spark, texts), 100, 4000) == brute_force(texts, 100)
+    assert 0 < sum(anchors[1:]) < 12 * len(texts)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = documents(spark, ["abcdef", "abcdef", "abc", "xabcdey", "abcdef"], [1, 1, 1, 2, None])
     assert result(rows, 4) == [

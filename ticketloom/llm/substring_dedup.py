@@ -9,7 +9,9 @@ No index can hold the whole corpus, so equal strings are first brought to the sa
 3. Whole routes fill shards. A shard is indexed, and its matching statistics mark the repeats.
 
 A route too large for a shard is split. What comes first within its part may still repeat another
-part, so it goes through the steps again, anchored by whole windows, until no route is too large.
+part, so it goes through the steps again, until no route is too large. Longer anchors then tell
+apart the windows that only shared a short string, and still stand for several windows each. Just
+what even those leave undecided is anchored by whole windows, at a row for each.
 """
 
 from collections.abc import Iterator
@@ -202,9 +204,10 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
         .withColumn("bytes", F.substring("bytes", F.col("offset") + 1, shard_bytes + window - 1))
     )
     first_pass = _Pass(window, -(-window // 3), shard_bytes)
-    found = [first_pass.run(pieces)]
+    found, anchor_length = [first_pass.run(pieces)], window - window // 8
     while not (undecided := found[-1].select("doc_id", "offset", "bytes").dropna()).isEmpty():
-        found.append(replace(first_pass, anchor_length=window).run(undecided))
+        found.append(replace(first_pass, anchor_length=anchor_length).run(undecided))
+        anchor_length = window
     spans = reduce(DataFrame.union, found).where(F.col("bytes").isNull())
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("offset", "length")))
     repeats = store(by_document.toDF("doc_id", "repeats"), "repeats")

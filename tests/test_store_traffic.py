@@ -128,3 +128,18 @@ def test_upserting_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
 def test_appending_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
     rows = loaded_rows(FeedLoader(spark, str(tmp_path), KEEP_FIRST), extract, feed)
     assert versions_of(rows, "i0002", "new") == [("i0002", "extract", 2), ("new", "feed", 2)]
+
+
+def test_a_delivery_is_shuffled_only_once(spark, tmp_path, extract):
+    # Made-up messages that give each ticket other random digits for a location.
+    source = random.Random(2)
+    moves = [
+        {"incident_id": f"i{n + 1:04d}", "location": source.randbytes(NOISE).hex()}
+        for n in range(INCIDENTS)
+    ]
+    delivery, loader = feed_frame(spark, moves), FeedLoader(spark, str(tmp_path), KEEP_LATEST)
+    loader.catch_up(extract, delivery.limit(0))
+    delivered = sum(len(move["location"]) for move in moves)
+    assert bytes_shuffled(spark, lambda: loader.catch_up(extract, delivery)) < 1.5 * delivered
+    locations = loader.store.current().select("incident_id", "location")
+    assert_same_rows(locations, [tuple(move.values()) for move in moves])

@@ -12,6 +12,7 @@ from tests.support import (
     feed_frame,
     raw_frame,
     rows_of,
+    stages_of,
     stopping_in,
 )
 from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
@@ -20,7 +21,7 @@ from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
 from ticketloom.plans.reporting import CLEAN, load_exports
 from ticketloom.session import temporary_settings
-from ticketloom.sources.loads import LoadLog
+from ticketloom.sources.loads import IndexedLog, LoadLog
 from ticketloom.sources.tables import read_table, replace_table, table_path
 
 INCIDENTS, NOISE = 1_000, 500
@@ -143,3 +144,29 @@ def test_a_delivery_is_shuffled_only_once(spark, tmp_path, extract):
     assert bytes_shuffled(spark, lambda: loader.catch_up(extract, delivery)) < 1.5 * delivered
     locations = loader.store.current().select("incident_id", "location")
     assert_same_rows(locations, [tuple(move.values()) for move in moves])
+
+
+def test_an_index_is_sorted_in_little_memory_and_finds_a_key(spark, tmp_path, monkeypatch):
+    size = 2_000_000
+    rows = spark.range(size, numPartitions=4)
+    table = IndexedLog(spark, str(tmp_path), rows.schema, ["id"])
+    monkeypatch.setattr(LoadLog, "rows_per_part", size // 4)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        stages = stages_of(spark, lambda: table.append(rows, 0, size))
+    assert max(s.peakExecutionMemory() + s.memoryBytesSpilled() for s in stages) < 110 * size
+    found = table.parts_with(spark.range(7, 8))
+    assert len(found.inputFiles()) == 1
+    assert rows_of(found.where("id = 7")) == [(7,)]
+
+
+def test_a_load_whose_index_holds_file_names_is_still_merged(spark, tmp_path, extract, feed):
+    loader = FeedLoader(spark, str(tmp_path), KEEP_LATEST)
+    loader.catch_up(extract, feed.limit(0))
+    stored = loader.store.changes.appended
+    entries = stored.read().selectExpr("hash(incident_id) AS key_hash", "_metadata.file_name")
+    index = LoadLog(spark, f"{stored.folder(0)}/_index", entries.schema, ["key_hash"])
+    index.append(entries, 0, INCIDENTS)
+    loader.catch_up(extract, feed)
+    rows = loader.store.current().collect()
+    assert len(rows) == INCIDENTS + 1
+    assert versions_of(rows, "i0002") == [("i0002", "feed", 1)]

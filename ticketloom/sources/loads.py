@@ -3,11 +3,12 @@
 import logging
 import math
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from ticketloom.operators.joins import possibly_matching
 from ticketloom.sources.filesystem import OwnFolder, glob
@@ -17,7 +18,8 @@ log = logging.getLogger(__name__)
 
 NO_LOAD = -1
 
-_INDEX = StructType().add("key_hash", IntegerType()).add("file_name", StringType())
+# A file goes by the CRC-32 of its name, which would otherwise be most of each entry that is sorted.
+_INDEX = StructType().add("key_hash", IntegerType()).add("file_hash", LongType())
 
 
 class LoadFolder:
@@ -193,7 +195,7 @@ class IndexedLog(LoadLog):
     A large load is cut into files of `rows_per_part` rows. Only its index, which names the file for
     the hash of each key, is dealt into parts. Looking keys up then reads one part of the index and
     one file per key and load. The index lies inside its load's folder and so goes with it; a load
-    that a stop left without one is read whole.
+    that a stop left without one, or whose index has an older layout, is read whole.
     """
 
     def _index(self, folder: str) -> LoadLog:
@@ -207,15 +209,20 @@ class IndexedLog(LoadLog):
             super()._write(table, rows, load, size)
         else:
             table.write(rows, load, (), self.rows_per_part)
-            entries = table.read([load]).select(self._key_hash(), "_metadata.file_name")
+            file_hash = F.crc32(F.col("_metadata.file_name").cast("binary")).alias("file_hash")
+            entries = table.read([load]).select(self._key_hash(), file_hash)
             self._index(table.folder(load)).append(entries, 0, size)
 
     def _files_with(self, folder: str, hashes: DataFrame, n_keys: int) -> list[str]:
-        index = self._index(folder)
-        if not index.live_folders() or n_keys > len(glob(hashes.sparkSession, folder, "part-*")):
+        index, files = self._index(folder), glob(hashes.sparkSession, folder, "part-*")
+        if not index.live_folders() or n_keys > len(files):
             return [folder]
         entries = possibly_matching(index.parts_with(hashes), hashes, index.keys, n_keys)
-        return [f"{folder}/{row[0]}" for row in entries.select("file_name").distinct().collect()]
+        named = {row[0] for row in entries.select("file_hash").distinct().collect()}
+        if None in named:
+            return [folder]
+        names = [path.rpartition("/")[2] for path in files]
+        return [f"{folder}/{name}" for name in names if zlib.crc32(name.encode()) in named]
 
     def parts_with(self, wanted: DataFrame) -> DataFrame:
         """The rows of the files that may hold a key of `wanted`; of all, if keys outnumber them."""

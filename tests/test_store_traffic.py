@@ -16,6 +16,7 @@ from tests.support import (
     stopping_in,
 )
 from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
+from ticketloom.operators.dedup import split_repeated
 from ticketloom.operators.joins import Lookup
 from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
@@ -170,3 +171,20 @@ def test_a_load_whose_index_holds_file_names_is_still_merged(spark, tmp_path, ex
     rows = loader.store.current().collect()
     assert len(rows) == INCIDENTS + 1
     assert versions_of(rows, "i0002") == [("i0002", "feed", 1)]
+
+
+def test_finding_repeated_keys_shuffles_few_bytes_for_each(spark):
+    size = 200_000
+    rows = spark.range(size, numPartitions=2).union(spark.range(1))
+    assert bytes_shuffled(spark, lambda: split_repeated(rows, rows["id"])) < 10 * size
+    repeated, alone = split_repeated(rows, rows["id"])
+    assert rows_of(repeated) == [(0,), (0,)]
+    assert alone.count() == size - 1
+
+
+def test_the_extract_is_not_split_again_just_to_be_counted(spark, tmp_path, extract, feed):
+    loader = FeedLoader(spark, str(tmp_path), KEEP_FIRST)
+    stages = stages_of(spark, lambda: loader.catch_up(extract, feed.limit(0)))
+    # One pass each for the size, the repeated ids, their rows, the other rows and the index.
+    assert sum(stage.inputRecords() for stage in stages) < 6 * INCIDENTS
+    assert loader.store.current().count() == INCIDENTS

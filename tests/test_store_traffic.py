@@ -12,6 +12,7 @@ from tests.support import (
     feed_frame,
     raw_frame,
     rows_of,
+    rows_read,
     stages_of,
     stopping_in,
 )
@@ -77,6 +78,20 @@ def test_erasure_does_not_shuffle_the_incidents_that_stay(spark, tmp_path, extra
     assert sorted(rows_of(loader.store.current(), "incident_id")) == [*left, ("new",)]
 
 
+def test_more_loads_of_requests_do_not_read_the_store_again(spark, tmp_path, extract, feed):
+    requests = spark.createDataFrame(
+        [(n, date(2025, 8, n), f"u{10 * n}") for n in (1, 2, 3)],
+        "request_id long, requested_on date, user_id string",
+    )
+
+    def cost(loads: int) -> int:
+        eraser = Eraser(FeedLoader(spark, f"{tmp_path}/{loads}", KEEP_LATEST))
+        eraser.loader.catch_up(extract, feed)
+        return rows_read(spark, lambda: eraser.erase(requests, loads))
+
+    assert cost(3) < cost(1) + INCIDENTS
+
+
 def test_a_load_that_a_stop_left_without_an_index_is_read_whole(spark, tmp_path, extract, feed):
     with stopping_in("_index", write=1), pytest.raises(Stopped):
         FeedLoader(spark, str(tmp_path), KEEP_LATEST).catch_up(extract, feed)

Search the store once for all requests in user_erasure

Symptom: user_erasure read 71.1 million rows for 2.4 million rows of input.
Evidence: Each of the three loads of requests scanned the whole store twice, to note its incidents and again to remove them by digest: 16.5 million rows.
Fix: Find the incidents of all pending requests in one pass and keep them in scratch space; each load notes and removes its share of that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4004 -> 3047 s, shuffle 3.53 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 6.82 GB, longest task 71 -> 35 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 18498 -> 15249 s, shuffle 24.75 -> 23.36 GB, spill 0.00 -> 0.00 GB, read 81.90 -> 48.86 GB, longest task 72 -> 90 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3230 -> 2897 s, shuffle 3.32 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 6.58 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,6 +5,8 @@ note is the record for the requester, and it keeps any later message from bringi
 The incidents then leave the store as ordinary changes, which the reports subtract. At the end, one
 purge clears every file of the folder that could still name the users. The source tables and earlier
 exports are outside the folder and are not touched.
+
+The store is searched once for all loads. What is found lies in scratch space until the run ends.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.dedup import keep_first
-from ticketloom.operators.joins import Lookup
+from ticketloom.operators.joins import Lookup, possibly_matching
 from ticketloom.plans.feed_loads import FeedLoader, in_loads, incident_digest
 from ticketloom.schemas import LONG, schema
 from ticketloom.sources.loads import LoadFolder
@@ -54,23 +56,34 @@ class Eraser:
     def _loads(self, requests: DataFrame, max_loads: int) -> Iterator[Callable[[int], None]]:
         noted = self.loader.erased.read()
         if self._is_unfinished():
-            yield partial(self._remove, noted)
+            yield partial(self._remove, noted, self.loader.store.current())
         pending = materialize(requests.join(noted, "request_id", "left_anti"), "requests")
-        days = sorted(row[0] for row in pending.select("requested_on").distinct().collect())
-        for span in in_loads(days, max_loads):
-            yield partial(self._apply, pending.where(F.col("requested_on").isin(*span)))
+        per_day = dict(pending.groupBy("requested_on").count().collect())
+        if not per_day:
+            return
+        named = self._named_incidents(pending, sum(per_day.values()))
+        for days in in_loads(sorted(per_day), max_loads):
+            chosen = F.col("requested_on").isin(*days)
+            yield partial(self._apply, pending.where(chosen), named.where(chosen))
+
+    def _named_incidents(self, requests: DataFrame, n_requests: int) -> DataFrame:
+        """A stored table of the users' current incidents, each with its user's first request.
+
+        Removing one user's incidents changes nobody else's, so it holds for all loads.
+        """
+        first = keep_first(requests, ["user_id"], ["requested_on", "request_id"])
+        suspects = possibly_matching(self.loader.store.current(), requests, ["user_id"], n_requests)
+        return materialize(Lookup(first, ["user_id"]).joined_to(suspects), "named-incidents")
 
-    def _apply(self, requests: DataFrame, load: int) -> None:
+    def _apply(self, requests: DataFrame, named: DataFrame, load: int) -> None:
         erased, number = self.loader.erased, self.loader.erased.last_load() + 1
-        first = keep_first(requests, ["user_id"], ["requested_on", "request_id"])
-        named = Lookup(first, ["user_id"]).joined_to(self.loader.store.current())
         every_request = requests.select("request_id", F.lit(None))
         erased.append(named.select("request_id", incident_digest()).union(every_request), number)
-        self._remove(erased.since(number - 1), load)
+        self._remove(erased.since(number - 1), named, load)
 
-    def _remove(self, noted: DataFrame, load: int) -> None:
-        current = self.loader.store.current().select("*", incident_digest())
-        self.loader.store.remove(Lookup(noted.dropna(), ["digest"]).matched(current), load)
+    def _remove(self, noted: DataFrame, incidents: DataFrame, load: int) -> None:
+        digested = incidents.select("*", incident_digest())
+        self.loader.store.remove(Lookup(noted.dropna(), ["digest"]).matched(digested), load)
 
     def _purge(self, requests: DataFrame) -> None:
         loader = self.loader

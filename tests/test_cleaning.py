@@ -4,9 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, raw_frame, rows_of
+from tests.support import assert_same_rows, raw_frame, rows_of, stages_of
 from ticketloom.functions.labels import VOCABULARIES, Vocabulary
-from ticketloom.operators.cleaning import CleaningRules, clean_incidents
+from ticketloom.operators.cleaning import (
+    STANDARD_RULES,
+    CleaningRules,
+    clean_incidents,
+    read_values,
+)
 from ticketloom.operators.reconciliation import cleaning_rule_diff
 from ticketloom.operators.table_cleaning import clean_table
 
@@ -87,3 +92,12 @@ def test_rules_can_be_replaced(spark):
     texts = {"user_id": "-", "number": "TBD", "opened_at": "3/4/2023", "priority": "p4"}
     clean = clean_incidents(raw_frame(spark, [texts]), rules=rules)
     assert rows_of(clean, *texts) == [(None, "TBD", datetime(2023, 3, 4), "Low")]
+
+
+def test_rules_measure_their_respellings_once(spark):
+    known = spark.sql("SELECT 'category' column_name, 'netwrk' alias_label, 'Network' spelling")
+    rules = STANDARD_RULES.extended(respellings=known)
+    raw = raw_frame(spark, [{"category": "NETWRK", "location": "netwrk"}, {"category": None}])
+    labels = read_values(raw, rules).select("category", "location")
+    assert_same_rows(labels, [("Network", "netwrk"), (None, "Campus")])
+    assert not stages_of(spark, lambda: read_values(raw, rules))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -17,8 +18,9 @@ from tests.support import (
     stopping_in,
 )
 from ticketloom.operators.cleaning import STANDARD_RULES, clean_incidents
-from ticketloom.operators.dedup import split_repeated
+from ticketloom.operators.dedup import repeated_keys, split_repeated
 from ticketloom.operators.joins import Lookup
+from ticketloom.plans import feed_loads
 from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
 from ticketloom.plans.reporting import CLEAN, load_exports
@@ -116,6 +118,41 @@ def test_cleaning_in_place_gives_the_same_rows(spark, awkward_dir):
     assert_same_rows(clean_incidents(raw, in_place=True), clean_incidents(raw))
 
 
+def test_known_repeats_save_a_pass_of_loading_and_of_cleaning(spark, tmp_path, extract, feed):
+    repeats = repeated_keys(extract, STANDARD_RULES.text("incident_id"))
+
+    def cost(folder: str, **known) -> int:
+        def load_and_clean() -> None:
+            loader = FeedLoader(spark, f"{tmp_path}/{folder}", KEEP_FIRST)
+            loader.catch_up(extract, feed.limit(0), **known)
+            clean_incidents(extract, in_place=True, **known)
+
+        return sum(stage.inputRecords() for stage in stages_of(spark, load_and_clean))
+
+    assert cost("known", repeats=repeats) <= cost("searched") - 2 * INCIDENTS
+
+
+def test_known_repeats_give_the_same_rows_with_missing_and_padded_ids(spark, tmp_path, feed):
+    odd = [{"incident_id": key} for key in (None, "TBD", "", "A", " A", "A\t")]
+    raw = raw_frame(spark, [*odd, *[{"category": None}] * LoadLog.rows_per_part]).coalesce(1)
+    repeats = repeated_keys(raw, STANDARD_RULES.text("incident_id"))
+    loader = FeedLoader(spark, str(tmp_path), KEEP_FIRST)
+    loader.catch_up(raw, feed.limit(0), repeats=repeats)
+    clean = clean_incidents(raw, in_place=True, repeats=repeats)
+    expected = rows_of(clean_incidents(raw), "incident_id", "ingest_seq")
+    assert_same_rows(clean.select("incident_id", "ingest_seq"), expected)
+    assert_same_rows(loader.store.current().select("incident_id", "origin_seq"), expected)
+
+
+def test_a_backfill_sums_up_the_deliveries_once(spark, tmp_path, feed):
+    rules = STANDARD_RULES.extended(layouts=["M/d/yyyy H:m"])
+    loader = FeedLoader(spark, str(tmp_path), KEEP_LATEST, rules=rules)
+    with patch.object(feed_loads, "_deliveries", wraps=feed_loads._deliveries) as summed:
+        loader.backfill(raw_frame(spark, []), feed)
+    assert summed.call_count == 1
+    assert_same_rows(loader.store.current().select("incident_id"), [("i0002",), ("new",)])
+
+
 def test_publishing_does_not_shuffle_the_store(spark, tmp_path, extract, feed):
     loader, folder = FeedLoader(spark, str(tmp_path), KEEP_LATEST), f"{tmp_path}/exports"
     loader.catch_up(extract, feed)

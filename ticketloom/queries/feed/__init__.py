@@ -11,6 +11,7 @@ from ticketloom.operators.cleaning import (
     read_values,
     with_month_and_hours,
 )
+from ticketloom.operators.dedup import repeated_keys
 from ticketloom.operators.restatements import trend_restatements
 from ticketloom.operators.summaries import report_cells
 from ticketloom.plans.erasure import Eraser
@@ -100,8 +101,10 @@ def rule_change_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The clean export after a store was cleaned anew by edited rules and discovered aliases."""
     folder = scratch_folder(spark, "backfill")
     extract, feed = raw_rows(spark, tables), _feed(spark, tables)
-    FeedLoader(spark, folder, KEEP_LATEST).catch_up(extract, feed, max_loads=1)
-    discovered = materialize(respellings(clean_incidents(extract, in_place=True)), "respellings")
+    repeats = repeated_keys(extract, STANDARD_RULES.text("incident_id"))
+    FeedLoader(spark, folder, KEEP_LATEST).catch_up(extract, feed, max_loads=1, repeats=repeats)
+    clean = clean_incidents(extract, in_place=True, repeats=repeats)
+    discovered = materialize(respellings(clean), "respellings")
     rules = STANDARD_RULES.extended(**EDITED_RULES, respellings=discovered)
     loader = FeedLoader(spark, folder, KEEP_LATEST, ALL_REPORTS, rules=rules)
     loader.backfill(extract, feed)

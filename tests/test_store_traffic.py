@@ -24,6 +24,7 @@ from ticketloom.plans import feed_loads
 from ticketloom.plans.erasure import Eraser
 from ticketloom.plans.feed_loads import KEEP_FIRST, KEEP_LATEST, FeedLoader
 from ticketloom.plans.reporting import CLEAN, load_exports
+from ticketloom.plans.stored_reports import StoredTrend
 from ticketloom.session import temporary_settings
 from ticketloom.sources.loads import IndexedLog, LoadLog
 from ticketloom.sources.tables import read_table, replace_table, table_path
@@ -240,3 +241,32 @@ def test_the_extract_is_not_split_again_just_to_be_counted(spark, tmp_path, extr
     # One pass each for the size, the repeated ids, their rows, the other rows and the index.
     assert sum(stage.inputRecords() for stage in stages) < 6 * INCIDENTS
     assert loader.store.current().count() == INCIDENTS
+
+
+def test_a_delivery_is_not_read_again_just_to_be_counted(spark, tmp_path):
+    odd = [{"incident_id": key} for key in (None, "TBD", "i0009", " i0009")]
+    messages = feed_frame(spark, [*odd, *[{"user_id": None}] * INCIDENTS]).coalesce(1)
+    delivery = replace_table(messages, f"{tmp_path}/delivery")
+    loader = FeedLoader(spark, str(tmp_path), KEEP_LATEST)
+    stages = stages_of(spark, lambda: loader.catch_up(raw_frame(spark, [{}]), delivery))
+    # One pass each for the ledger, the quarantine, the key filter, the merge and the index.
+    assert sum(stage.inputRecords() for stage in stages) < 6 * INCIDENTS
+    rows = loader.store.current().collect()
+    assert len(rows) == INCIDENTS + 1
+    assert versions_of(rows, "i0001", "i0009") == [("i0001", "extract", 1), ("i0009", "feed", 9)]
+    assert_same_rows(loader.quarantined().select("incident_id"), [(None,), ("TBD",)])
+
+
+def test_a_report_counts_only_the_loads_of_earlier_runs(spark, tmp_path, extract, feed):
+    loader = FeedLoader(spark, str(tmp_path), KEEP_FIRST)
+    loader.catch_up(extract, feed.limit(0))
+    now = StoredTrend(loader.store, f"{tmp_path}/now")
+    # One pass over the store's changes and one over the users' counts.
+    assert sum(stage.inputRecords() for stage in stages_of(spark, now.refresh)) < 2.5 * INCIDENTS
+
+    later = StoredTrend(FeedLoader(spark, str(tmp_path), KEEP_FIRST).store, f"{tmp_path}/later")
+    later.refresh()
+    for report in (now, later):
+        assert rows_of(report.read(), "total_incidents", "active_users") == [(INCIDENTS, INCIDENTS)]
+        parts = len(report.members.read().inputFiles())
+        assert INCIDENTS <= parts * LoadLog.rows_per_part < 4 * INCIDENTS

@@ -45,6 +45,7 @@ class StoredReport(ABC):
     names: tuple[str, ...]
     inputs: tuple[str, ...]
     member = "user_id"
+    groups_per_change = 1
     addends: StructType = schema()
     other_totals: StructType = schema()
 
@@ -79,9 +80,9 @@ class StoredReport(ABC):
         return self._entries(changes).select(*self.members.keys, rows, *signed)
 
     def _count_members(self, counted: int, load: int) -> None:
+        n_changes = self.groups_per_change * self.store.changes.size_after(counted, load)
         if counted >= self.store.changes.last_snapshot():
             changes = self._counted(self.store.changes.since(counted, load))
-            n_changes = changes.count()
             earlier = self.members.parts_with(changes)
             earlier = possibly_matching(earlier, changes, self.members.keys, n_changes)
         else:
@@ -90,7 +91,7 @@ class StoredReport(ABC):
             undone = earlier.withColumns({name: -F.col(name) for name in self._sums.names})
             everything = self._counted(self.store.changes.read(load))
             changes = everything.unionByName(undone.drop("members"))
-            n_changes = changes.count()
+            n_changes += earlier.count()
         gains = member_changes(changes, earlier, self.keys, self.member, self.addends.names)
         self.members.append(gains, load, n_changes)
 
@@ -143,6 +144,7 @@ class StoredRetention(StoredReport):
 
     names = ("retention_long", "retention_wide")
     inputs = ("incident_id", "user_id", "cohort_month", "months_since_onboard")
+    groups_per_change = 2
 
     def _entries(self, changes: DataFrame) -> DataFrame:
         period, whole_cohort = F.col("months_since_onboard"), F.lit(None).cast("long")

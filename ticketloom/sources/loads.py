@@ -198,6 +198,10 @@ class IndexedLog(LoadLog):
     that a stop left without one, or whose index has an older layout, is read whole.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema, keys)
+        self._sizes: dict[str, int] = {}
+
     def _index(self, folder: str) -> LoadLog:
         return LoadLog(self.appended.spark, f"{folder}/_index", _INDEX, ["key_hash"])
 
@@ -212,6 +216,24 @@ class IndexedLog(LoadLog):
             file_hash = F.crc32(F.col("_metadata.file_name").cast("binary")).alias("file_hash")
             entries = table.read([load]).select(self._key_hash(), file_hash)
             self._index(table.folder(load)).append(entries, 0, size)
+        self._sizes[table.folder(load)] = size
+
+    def replace(self, rows: DataFrame, load: int, size: int = 0) -> None:
+        self._sizes.clear()
+        super().replace(rows, load, size)
+
+    def size_after(self, load: int, through: float = math.inf) -> int:
+        """About how many rows the live folders after `load` have.
+
+        Only those that an earlier run wrote, or that came without a size, are counted.
+        """
+        if load < self.last_snapshot():
+            folders = self.live_folders(through)
+        else:
+            folders = self._appended_folders(load, through)
+        sizes = {folder: self._sizes.get(folder, 0) for folder in folders}
+        unknown = [folder for folder in folders if not sizes[folder]]
+        return sum(sizes.values()) + (self.appended.scan(unknown).count() if unknown else 0)
 
     def _files_with(self, folder: str, hashes: DataFrame, n_keys: int) -> list[str]:
         index, files = self._index(folder), glob(hashes.sparkSession, folder, "part-*")
@@ -224,8 +246,12 @@ class IndexedLog(LoadLog):
         names = [path.rpartition("/")[2] for path in files]
         return [f"{folder}/{name}" for name in names if zlib.crc32(name.encode()) in named]
 
-    def parts_with(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the files that may hold a key of `wanted`; of all, if keys outnumber them."""
-        hashes, n_keys = wanted.select(self._key_hash()), wanted.count()
+    def parts_with(self, wanted: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """The rows of the files that may hold a key of `wanted`; of all, if keys outnumber them.
+
+        The wanted keys are counted, unless the caller knows that there are at most `n_keys`.
+        """
+        hashes = wanted.select(self._key_hash())
+        n_keys = wanted.count() if n_keys is None else n_keys
         found = [self._files_with(folder, hashes, n_keys) for folder in self.live_folders()]
         return self.appended.scan([path for paths in found for path in paths])
